@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,14 +41,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a way that evaluates each only once per row.
+def compute_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns, given as SQL, in a way that evaluates each only once per row.
 
     Catalyst copies the expression of an ordinary column into every filter that mentions it, which would parse a line
     several times. The output of a generator, here one of a single row, is never copied.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(record)))
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """Group by the columns ``keys`` and compute the named ``measures``, which are given as SQL."""
+    return frame.groupBy(*keys).agg(*(F.expr(f"{expression} AS {name}") for name, expression in measures.items()))
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -58,15 +64,22 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def lookup_join(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a large table to a materialised lookup table that has one row per key.
+def collect_columns(frame: DataFrame, limit: int, what: str, *order: str) -> dict[str, np.ndarray]:
+    """Like ``collect_bounded``, for numbers: one array per column, sorted by the columns ``order``."""
+    table = frame.limit(limit + 1).toArrow()
+    if len(table) > limit:
+        raise InputError(f"found more than {limit:,} {what}")
+    table = table.sort_by([(name, "ascending") for name in order])
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Prepare a narrow table of at most ``n_rows`` rows for a join with a large one.
 
-    The lookup is counted and broadcast if it is small. Otherwise both sides are shuffled, and adaptive execution
-    splits the partitions of hot keys.
+    A small table is broadcast. Otherwise both sides are shuffled, and adaptive execution splits the partitions of hot
+    keys.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        lookup = F.broadcast(lookup)
-    return frame.join(lookup, list(keys))
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

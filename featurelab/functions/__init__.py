@@ -1 +1,5 @@
-"""Column expressions. Nothing here reads data or starts a job."""
+"""Expressions over rows. Nothing here reads data or starts a job.
+
+Most are Spark SQL text. A ``Column`` costs a dozen calls into the JVM for each operator, which for a parser or a
+model adds up to seconds per job.
+"""

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featurelab.functions.sql import constants
 from featurelab.models.model import Model, Tree
 
 RESULT_TYPE = "struct<leaf: int, scores: array<double>>"
@@ -69,7 +70,7 @@ def _pack(model: Model) -> _Ensemble | _Linear:
     return _Linear(*model.linear_form(), model.reads_presence)
 
 
-def batch_scores(models: Sequence[Model], model_id: Column, features: Column) -> Column:
+def batch_scores(models: Sequence[Model], model_id: str, features: str) -> Column:
     """The first tree's ``leaf`` and the ``scores`` of the row's model; null for a row of none of ``models``.
 
     Spark sends the packed models to each executor once. Features travel only for rows that need them.
@@ -89,6 +90,5 @@ def batch_scores(models: Sequence[Model], model_id: Column, features: Column) ->
             results.append(pa.StructArray.from_arrays([leaves, lists], ["leaf", "scores"]))
         return pa.concat_arrays(results).take(result_of_row)
 
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    position = F.coalesce(F.array_position(ids, model_id), F.lit(0))
-    return score_batch(position, F.when(position > 0, features))
+    position = f"coalesce(array_position({constants((model.model_id for model in models), 'BIGINT')}, {model_id}), 0)"
+    return score_batch(F.expr(position), F.expr(f"IF({position} > 0, {features}, NULL)"))

@@ -6,17 +6,14 @@ The entropy of ``N`` lines that fall into groups of ``n`` lines is ``(N log N -
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SCORE_DECIMALS = 9
 
 
-def n_log_n(count: Column) -> Column:
+def n_log_n(count: str) -> str:
     """``count * log2(count)``, which is 0 for an empty group."""
-    return count * F.log2(F.greatest(count, F.lit(1)))
+    return f"({count}) * log2(greatest({count}, 1))"
 
 
-def comparable(score: Column) -> Column:
-    """A score cut to nine decimals, so that the order of a floating-point sum cannot break a tie."""
-    return F.round(score, SCORE_DECIMALS)
+def comparable(score: str) -> str:
+    """A score rounded to nine decimals, so that the order of a floating-point sum cannot break a tie."""
+    return f"round({score}, {SCORE_DECIMALS})"

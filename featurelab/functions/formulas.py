@@ -1,20 +1,23 @@
-"""Models written out as Spark SQL formulas, so that scoring runs as generated JVM code.
-
-The formulas are built as text: a forest has thousands of terms, and building each as a ``Column`` would cost a call
-into the JVM apiece.
-"""
+"""Models written out as Spark SQL formulas, so that scoring runs as generated JVM code."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+
+import numpy as np
 
+from featurelab.functions.sql import array, constants, double
 from featurelab.models.model import Model, Tree
 
 # Beyond these sizes a formula nests too deeply for the SQL analyser.
 MAX_TERMS_PER_SUM = 128
 MAX_TREE_DEPTH = 30
 
+# With more classes than this, a step over all of them is a loop. Loops are interpreted, but their size is fixed.
+MAX_CLASSES_WRITTEN_OUT = 16
+
+DEFAULT_THRESHOLD = 0.5
+
 
 def fits_formula(model: Model) -> bool:
     if model.trees:
@@ -33,20 +36,6 @@ def features_read(model: Model) -> set[int]:
     return set(range(model.n_features))
 
 
-def double(value: float) -> str:
-    """A literal that keeps every bit of ``value``."""
-    return f"{float(value)!r}D" if math.isfinite(value) else f"DOUBLE('{value}')"
-
-
-def double_array(values: Iterable[float]) -> str:
-    """An array constant. As one text that Catalyst folds, it parses much faster than a list of literals."""
-    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS ARRAY<DOUBLE>)"
-
-
-def array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
-
-
 def linear_scores(model: Model) -> str:
     """Intercept plus weighted features, for each class or for the one value of a regressor."""
     inputs = [feature_column(feature) for feature in range(model.n_features)]
@@ -77,11 +66,54 @@ def tree_scores(model: Model, leaves: str) -> str:
     """The trees' combined class shares or value, given the column ``leaves`` that ``leaves_reached`` filled."""
     tables = [model.leaf_scores(tree) for tree in model.trees]
 
-    def total(output: int) -> str:
-        votes = (f"get({double_array(table[:, output])}, get({leaves}, {tree}))" for tree, table in enumerate(tables))
+    def combined(output: int) -> str:
+        by_leaf = (constants(table[:, output].tolist(), "DOUBLE") for table in tables)
+        votes = (f"get({scores}, get({leaves}, {tree}))" for tree, scores in enumerate(by_leaf))
         return f"({' + '.join(votes)}) / {model.n_votes}"
 
-    return array(map(total, range(tables[0].shape[1])))
+    return array(map(combined, range(tables[0].shape[1])))
+
+
+def prediction(model: Model, scores: str, top: str) -> str:
+    """A regressor's value, or the label of the first class whose score is the ``top`` one."""
+    if not model.is_classifier:
+        return f"get({scores}, 0)"
+    class_index = f"INT(array_position({scores}, {top})) - 1"
+    threshold = model.params.get("threshold", DEFAULT_THRESHOLD)
+    if model.gives_log_odds and threshold != DEFAULT_THRESHOLD:
+        class_index = f"INT(1 / (1 + exp(-get({scores}, 1))) > {double(threshold)})"
+    return f"get({constants(model.labels, 'DOUBLE')}, {class_index})"
+
+
+def odds(model: Model, scores: str, top: str) -> str:
+    """Numbers in proportion to the probabilities, in ascending order of the labels.
+
+    Logarithms are measured from the ``top`` score, so that the odds cannot all vanish.
+    """
+
+    def of_class(index: int | str) -> str:
+        score = f"get({scores}, {index})"
+        return score if model.trees else f"IF({score} = {top}, 1D, exp({score} - {top}))"
+
+    return _for_each(np.argsort(model.labels).tolist(), of_class)
+
+
+def total(model: Model, numbers: str) -> str:
+    """The sum of an array with one number per class."""
+    if len(model.labels) > MAX_CLASSES_WRITTEN_OUT:
+        return f"aggregate({numbers}, 0D, (so_far, number) -> so_far + number)"
+    return " + ".join(f"get({numbers}, {index})" for index in range(len(model.labels)))
+
+
+def shares(model: Model, numbers: str, whole: str) -> str:
+    """An array with one number per class, divided by their sum ``whole``."""
+    return _for_each(list(range(len(model.labels))), lambda index: f"try_divide(get({numbers}, {index}), {whole})")
+
+
+def _for_each(class_indices: list[int], formula: Callable[[int | str], str]) -> str:
+    if len(class_indices) > MAX_CLASSES_WRITTEN_OUT:
+        return f"transform({constants(class_indices, 'INT')}, index -> {formula('index')})"
+    return array(map(formula, class_indices))
 
 
 def in_small_methods(formula: str) -> str:

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from featurelab.functions.sql import double, matches
 
 # The quantifiers are possessive: matching never backtracks, however long a line is.
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -17,25 +16,25 @@ NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 LARGEST_EXACT_INTEGER = 2**53
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> str:
     """The value of ``text``, ignoring spaces around it, or null if it is no number."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A *+{NUMBER} *+\z") & (F.abs(value) < math.inf), value)
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"IF({matches(text, f' *+{NUMBER} *+')} AND abs({value}) < {double(math.inf)}, {value}, NULL)"
 
 
-def all_finite(numbers: Column) -> Column:
+def all_finite(numbers: str) -> str:
     """Whether an array exists and holds neither a null nor an infinity."""
     # array_contains gives null, not false, for an array that holds a null.
-    overflows = F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf)
-    return overflows.eqNullSafe(False)
+    overflows = " OR ".join(f"array_contains({numbers}, {double(limit)})" for limit in (math.inf, -math.inf))
+    return f"(({overflows}) <=> false)"
 
 
-def without_negative_zero(value: Column) -> Column:
+def without_negative_zero(value: str) -> str:
     """Turn -0.0 into 0.0, so that equal numbers also hash and print alike."""
-    return value + 0.0
+    return f"({value} + 0D)"
 
 
-def number_text(value: Column) -> Column:
+def number_text(value: str) -> str:
     """Spell a double so that it reads back exactly; whole numbers get no point."""
-    is_whole = (value == F.rint(value)) & (F.abs(value) < LARGEST_EXACT_INTEGER)
-    return F.when(is_whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    is_whole = f"{value} = rint({value}) AND abs({value}) < {LARGEST_EXACT_INTEGER}"
+    return f"IF({is_whole}, STRING(BIGINT({value})), STRING({value}))"

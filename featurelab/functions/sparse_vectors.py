@@ -1,33 +1,31 @@
-"""Expressions over sparse examples: ascending ``features`` and their non-zero ``feature_values``."""
+"""Reshaping sparse examples, which have ascending ``features`` and their non-zero ``feature_values``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from featurelab.functions.sql import array
+
+SPARSE_COLUMNS = ("label", "features", "feature_values")
 
 # A feature number that no input can hold. It stands for something that every line has: the count of lines in a table
 # of per-feature counts, the intercept in a table of coefficients.
 EVERY_LINE = -1
 
 
-def entries() -> Column:
-    """Generate a ``feature`` and ``value`` row per entry of a line, and one more with ``EVERY_LINE`` and 1.
+def entries(examples: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``feature`` and ``value`` for each entry of a line, and once more with ``EVERY_LINE`` and 1.
 
     The extra row lets one aggregation count the lines along with the entries, lines without entries included.
     """
-    features = F.concat(F.array(F.lit(EVERY_LINE)), "features").alias("feature")
-    values = F.concat(F.array(F.lit(1.0)), "feature_values").alias("value")
-    return F.inline(F.arrays_zip(features, values)).alias("feature", "value")
+    features = f"posexplode(concat(features, array({EVERY_LINE}))) AS (place, feature)"
+    cells = examples.selectExpr(*columns, "feature_values", features)
+    return cells.selectExpr(*columns, "feature", "coalesce(get(feature_values, place), 1D) AS value")
 
 
-def dense_values(features: Sequence[int]) -> Column:
+def dense_values(features: Sequence[int]) -> str:
     """The line's values of ``features``, in that order, with 0 where it has no entry."""
-    wanted = F.lit(list(features)).cast("array<int>")
-
-    def value_of(feature: Column) -> Column:
-        position = F.array_position("features", feature).cast("int") - 1
-        return F.coalesce(F.get("feature_values", position), F.lit(0.0))
-
-    return F.transform(wanted, value_of)
+    values = (f"coalesce(get(feature_values, INT(array_position(features, {feature})) - 1), 0D)" for feature in features)
+    return f"CAST({array(values)} AS ARRAY<DOUBLE>)"

@@ -4,27 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 N_FOLDS = 5
 
+# A line's fold, from 0. It follows from the position in the file, so a line that is sent again keeps its fold.
+FOLD = f"INT(pmod(line_no, {N_FOLDS}))"
 
-def fold() -> Column:
-    """A line's fold, from 0. It follows from the position in the file, so a line that is sent again keeps its fold."""
-    return F.pmod("line_no", F.lit(N_FOLDS)).cast("int")
-
-
-def is_test_line() -> Column:
-    """Whether a line belongs to the fold that is held out when a single split is enough."""
-    return fold() == 0
+# The fold that is held out when a single split is enough.
+IS_TEST_LINE = f"({FOLD} = 0)"
 
 
-def utc_time(moment: date) -> Column:
+def utc_time(moment: date) -> str:
     """A date or naive datetime as a ``timestamp_ntz`` literal, untouched by the session's time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
-def hour_start(moment: Column) -> Column:
+def hour_start(moment: str) -> str:
     """A ``timestamp_ntz`` cut to the full hour. Unlike ``date_trunc``, this never enters the session's time zone."""
-    return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
+    return f"timestampadd(HOUR, hour({moment}), CAST(DATE({moment}) AS TIMESTAMP_NTZ))"

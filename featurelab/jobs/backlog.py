@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.frames import collect_bounded, concurrently
 from featurelab.functions.splits import utc_time
+from featurelab.functions.sql import is_in
 from featurelab.jobs.prediction import parse_for
 from featurelab.jobs.tally import Tally
 from featurelab.models.model import Model
@@ -28,7 +28,7 @@ MAX_DAYS = 100_000
 
 def arrival_days(lines: DataFrame) -> list[date]:
     """The UTC days on which lines arrived, oldest first."""
-    days = lines.select(F.col("arrived_at").cast("date")).distinct()
+    days = lines.selectExpr("DATE(arrived_at)").distinct()
     return sorted(day for (day,) in collect_bounded(days, MAX_DAYS, "days"))
 
 
@@ -64,18 +64,21 @@ def score_backlog(
 def read_backlog(spark: SparkSession, output_path: str, *, is_classifier: bool) -> DataFrame:
     """The predictions of the finished days, with their ``arrival_day``."""
     predictions = read_predictions(spark, output_path, is_classifier=is_classifier, keys=["arrival_day date"])
-    return predictions.where(F.col("arrival_day").isin(finished_days(spark, output_path)))
+    return predictions.where(_is_one_of(finished_days(spark, output_path)))
+
+
+def _is_one_of(days: Iterable[date]) -> str:
+    return is_in("arrival_day", (f"DATE '{day}'" for day in days))
 
 
 def _score_days(lines: DataFrame, models: Sequence[Model], output_path: str, days: Sequence[date]) -> None:
-    arrived, day_column = F.col("arrived_at"), F.col("arrival_day")
     # Parquet can skip row groups by a range of the time, but not by a list of days.
-    period = lines.where((arrived >= utc_time(days[0])) & (arrived < utc_time(days[-1] + timedelta(days=1))))
-    due = period.withColumn("arrival_day", arrived.cast("date")).where(day_column.isin(*days))
+    period = lines.where(f"arrived_at >= {utc_time(days[0])} AND arrived_at < {utc_time(days[-1] + timedelta(days=1))}")
+    due = period.selectExpr("*", "DATE(arrived_at) AS arrival_day").where(_is_one_of(days))
     scored = score_with_each(parse_for(models, due), models)
 
     ids = [model.model_id for model in models]
-    tally = Tally({(day, id_): (day_column == day) & (F.col("model_id") == id_) for day in days for id_ in ids})
+    tally = Tally({(day, id_): f"{_is_one_of([day])} AND model_id = {id_}" for day in days for id_ in ids})
     records = tally.watch(scored.select("model_id", "arrival_day", "line_id", "prediction", "probability"))
     writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("model_id", "arrival_day").json(output_path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.jobs.prediction import parse_for
 from featurelab.models.model import Model
@@ -25,7 +24,7 @@ def open_table(spark: SparkSession, path: str, n_buckets: int = 16) -> KeyedTabl
         SCHEMA,
         keys=["model_id", "file_name", "line_no"],
         order=["arrived_at", "line_id"],
-        locality=[F.col("file_name"), F.floor(F.col("line_no") / LINES_PER_RUN)],
+        locality=["file_name", f"line_no DIV {LINES_PER_RUN}"],
         n_buckets=n_buckets,
     )
 

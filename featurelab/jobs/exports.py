@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featurelab.functions.sparse_vectors import dense_values
 from featurelab.sources.lines import write_lines
 from featurelab.sources.sparse import sparse_line
-from featurelab.sources.tabbed import cell_texts, training_line
+from featurelab.sources.tabbed import CELL_TEXTS, training_line
 
 
 def export_as_sparse(examples: DataFrame, folder: str) -> DataFrame:
@@ -18,14 +17,14 @@ def export_as_sparse(examples: DataFrame, folder: str) -> DataFrame:
 
     A positive label becomes 1 and any other 0. Zeros and the weight are dropped; other cells keep their spelling.
     """
-    label = F.when(F.col("label") > 0, "1").otherwise("0")
-    lines = examples.select("line_id", sparse_line(label, F.col("features"), cell_texts()).alias("line"))
+    line = sparse_line("IF(label > 0, '1', '0')", "features", CELL_TEXTS)
+    lines = examples.selectExpr("line_id", f"{line} AS line")
     write_lines(lines, folder)
     return lines
 
 
 def export_as_training(examples: DataFrame, features: Sequence[int], folder: str) -> DataFrame:
     """Write ``features`` of sparse examples as training text with weight 1, and give those examples in dense form."""
-    dense = examples.select("line_id", "label", dense_values(features).alias("features"))
-    write_lines(dense.select(training_line(F.col("features"), F.col("label"), F.lit(1.0)).alias("line")), folder)
+    dense = examples.selectExpr("line_id", "label", f"{dense_values(features)} AS features")
+    write_lines(dense.selectExpr(f"{training_line('features', 'label', '1D')} AS line"), folder)
     return dense

@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.errors import RejectedLinesError
 from featurelab.jobs.tally import Tally
 from featurelab.sources import storage
-from featurelab.sources.lines import read_lines
-from featurelab.sources.sparse import BINARY_LABELS, SKIPPED, parse_sparse
+from featurelab.sources.lines import IS_INVALID, IS_VALID, read_lines
+from featurelab.sources.sparse import BINARY_LABELS, parse_sparse
 from featurelab.sources.tabbed import TabbedLayout, infer_layout, parse_tabbed
 
 log = logging.getLogger(__name__)
@@ -29,14 +29,6 @@ class LineCounts(NamedTuple):
     n_invalid: int
 
 
-def is_valid() -> Column:
-    return F.col("reason").isNull()
-
-
-def is_invalid() -> Column:
-    return F.col("reason") != SKIPPED
-
-
 def load_tabbed(
     spark: SparkSession, data_path: str, table_path: str, layout: TabbedLayout | None = None, *, labelled: bool = True
 ) -> LineCounts:
@@ -60,7 +52,7 @@ def load_sparse(
     """
     widest = Observation()
     parsed = parse_sparse(read_lines(spark, data_path), labels)
-    parsed = parsed.observe(widest, F.coalesce(F.max(F.when(is_valid(), F.col("last_index"))), F.lit(0)).alias("width"))
+    parsed = parsed.observe(widest, F.expr(f"coalesce(max(IF({IS_VALID}, last_index, 0)), 0) AS width"))
     counts = _write_valid(parsed, ["line_id", "label", "features", "feature_values"], table_path)
     storage.write_text(spark, storage.join(table_path, WIDTH_FILE), f"{widest.get['width']}\n")
     return counts
@@ -82,7 +74,7 @@ def quarantine_sparse(
     strict: bool = False,
 ) -> int:
     """Write every broken sparse line with its place, reason and raw text, and count them. ``strict`` fails on any."""
-    rejected = parse_sparse(read_lines(spark, data_path, numbered=True), labels).where(is_invalid())
+    rejected = parse_sparse(read_lines(spark, data_path, numbered=True), labels).where(IS_INVALID)
     return _quarantine(rejected.select("line_id", "file_name", "line_no", "reason", "line"), quarantine_path, strict)
 
 
@@ -93,22 +85,22 @@ def quarantine_tabbed(
 
     def rejected(source: str) -> DataFrame:
         path, layout = sources[source]
-        broken = parse_tabbed(read_lines(spark, path, numbered=True), layout).where(is_invalid())
+        broken = parse_tabbed(read_lines(spark, path, numbered=True), layout).where(IS_INVALID)
         return broken.select(F.lit(source).alias("source"), "line_id", "file_name", "line_no", "reason", "bad_cell", "line")
 
     return _quarantine(reduce(DataFrame.union, map(rejected, sources)), quarantine_path, strict)
 
 
 def _write_valid(parsed: DataFrame, columns: Sequence[str], table_path: str) -> LineCounts:
-    tally = Tally({"n_valid": is_valid(), "n_invalid": is_invalid()})
-    storage.write_folder(tally.watch(parsed.select("reason", *columns)).where(is_valid()).drop("reason"), table_path, "parquet")
+    tally = Tally({"n_valid": IS_VALID, "n_invalid": IS_INVALID})
+    storage.write_folder(tally.watch(parsed.select("reason", *columns)).where(IS_VALID).drop("reason"), table_path, "parquet")
     counts = LineCounts(**tally.counts())
     log.info("wrote %d lines to %s and left out %d invalid ones", counts.n_valid, table_path, counts.n_invalid)
     return counts
 
 
 def _quarantine(rejected: DataFrame, quarantine_path: str, strict: bool) -> int:
-    tally = Tally({"rejected": F.lit(True)})
+    tally = Tally({"rejected": "true"})
     storage.write_folder(tally.watch(rejected), quarantine_path, "parquet")
     n_rejected = tally.counts()["rejected"]
     log.info("put %d lines into quarantine at %s", n_rejected, quarantine_path)

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.errors import InputError, RequestError
 from featurelab.jobs.tally import Tally
 from featurelab.models.catalogue import model_kind
 from featurelab.models.model import Model
-from featurelab.operators.scoring import INVALID_LINE, NEGATIVE_FEATURE, NO_MODEL, SCORED, offer_to_each, score_requested
+from featurelab.operators.scoring import IS_SCORED, UNSCORED, offer_to_each, score_requested
 from featurelab.sources import storage
 from featurelab.sources.lines import is_table, read_lines
 from featurelab.sources.model_store import DEFAULT_N_FEATURES, load_models
@@ -22,8 +21,6 @@ from featurelab.sources.tabbed import TabbedLayout, parse_tabbed
 
 log = logging.getLogger(__name__)
 
-UNSCORED = (INVALID_LINE, NO_MODEL, NEGATIVE_FEATURE)
-
 
 @dataclass(frozen=True)
 class Scoring:
@@ -66,7 +63,7 @@ def score_all(spark: SparkSession, data_path: str, models: Sequence[Model], pred
     offered = offer_to_each(parse_for(models, read_lines(spark, data_path, numbered=True)), models)
     tally = _tally(models)
     records = tally.watch(offered.select("model_id", "status", *keys, "prediction", "probability"))
-    storage.write_folder(records.where(F.col("status") == SCORED).drop("status"), predictions_path, "json", "model_id")
+    storage.write_folder(records.where(IS_SCORED).drop("status"), predictions_path, "json", "model_id")
     return _report(tally, models)
 
 
@@ -90,9 +87,8 @@ def parse_for(models: Sequence[Model], lines: DataFrame) -> DataFrame:
 
 
 def _tally(models: Sequence[Model]) -> Tally:
-    status = F.col("status")
-    scored = {model.model_id: (F.col("model_id") == model.model_id) & (status == SCORED) for model in models}
-    return Tally(scored | {name: status == name for name in UNSCORED})
+    scored = {model.model_id: f"model_id = {model.model_id} AND {IS_SCORED}" for model in models}
+    return Tally(scored | {status: f"status = '{status}'" for status in UNSCORED})
 
 
 def _report(tally: Tally, models: Sequence[Model]) -> Scoring:

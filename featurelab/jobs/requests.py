@@ -9,7 +9,6 @@ from contextlib import ExitStack
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from featurelab.errors import Refusal
 from featurelab.frames import cached, concurrently
@@ -63,15 +62,15 @@ def train_requests(requests: DataFrame, training_sets: Mapping[str, DataFrame],
 
 def _train(request: Row, training_sets: Mapping[str, DataFrame], folder: ModelFolder) -> dict:
     recipe = Recipe.parse(request.model_name, request.params)
-    parsed = training_sets[recipe.kind.name]
+    parsed = training_sets[recipe.kind.name].select(*TRAINING_COLUMNS)
     training = fit(parsed, recipe, request.request_id)
     save_training(parsed.sparkSession, training, folder.model_path, folder.labels_path)
-    n_lines, error = _training_error(parsed.select(*TRAINING_COLUMNS), training.model)
+    n_lines, error = _training_error(parsed, training.model)
     return {"status": "trained", "n_lines": n_lines, "training_error": error}
 
 
 def _training_error(parsed: DataFrame, model: Model) -> Row:
     """The lines that the model can score, and its share of wrong labels or root mean squared error on them."""
     if model.is_classifier:
-        return accuracy(parsed, [model]).select("n_lines", 1 - F.col("accuracy")).first()
+        return accuracy(parsed, [model]).selectExpr("n_lines", "1 - accuracy").first()
     return regression_errors(parsed, [model]).select("n_lines", "rmse").first()

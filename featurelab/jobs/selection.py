@@ -7,15 +7,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.errors import RequestError
 from featurelab.frames import cached
-from featurelab.jobs.ingest import LineCounts, is_invalid, is_valid
+from featurelab.functions.sparse_vectors import SPARSE_COLUMNS
+from featurelab.jobs.ingest import LineCounts
 from featurelab.operators.greedy import CRITERIA, select_by_information
 from featurelab.operators.penalty_search import PenaltySearch, select_by_lasso
 from featurelab.sources import storage
-from featurelab.sources.lines import read_lines
+from featurelab.sources.lines import IS_INVALID, IS_VALID, read_lines
 from featurelab.sources.sparse import BINARY_LABELS, parse_sparse
 
 log = logging.getLogger(__name__)
@@ -64,10 +64,10 @@ def select_features(
         raise RequestError(f"the number of features to select must be at least 1, not {n_features}")
 
     parsed = parse_sparse(read_lines(spark, input_path), labels)
-    with cached(parsed.select("reason", "label", "features", "feature_values")) as parsed:
-        lines = LineCounts(*parsed.agg(F.count_if(is_valid()), F.count_if(is_invalid())).first())
+    with cached(parsed.select("reason", *SPARSE_COLUMNS)) as parsed:
+        lines = LineCounts(*parsed.selectExpr(f"count_if({IS_VALID})", f"count_if({IS_INVALID})").first())
         log.info("selecting from %d lines; left out %d invalid ones", lines.n_valid, lines.n_invalid)
-        examples = parsed.where(is_valid())
+        examples = parsed.where(IS_VALID)
         picks = select_by_information(examples, [method for method in methods if method != LASSO], n_features)
         search = select_by_lasso(examples, n_features) if LASSO in methods else None
 

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from featurelab.functions.sql import array
+
 
 class Tally:
-    """Counts the rows that meet each of some conditions.
+    """Counts the rows that meet each of some SQL conditions.
 
     Place it in the stage that writes. There, Spark counts each partition once, however often its task is run.
     """
 
-    def __init__(self, conditions: Mapping[Hashable, Column]) -> None:
+    def __init__(self, conditions: Mapping[Hashable, str]) -> None:
         self._conditions = dict(conditions)
         self._observation = Observation()
 
     def watch(self, frame: DataFrame) -> DataFrame:
-        counts = F.array(*map(F.count_if, self._conditions.values()))
-        return frame.observe(self._observation, counts.alias("counts"))
+        counts = array(f"count_if({condition})" for condition in self._conditions.values())
+        return frame.observe(self._observation, F.expr(f"{counts} AS counts"))
 
     def counts(self) -> dict:
         """The counts under the keys of their conditions. Waits for the write to finish."""

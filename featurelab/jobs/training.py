@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featurelab.jobs.ingest import is_valid
+from featurelab.frames import cached
 from featurelab.models.recipe import Recipe
 from featurelab.operators import naive_bayes
-from featurelab.operators.training import Training, fit
-from featurelab.sources.lines import read_lines
+from featurelab.operators.training import TRAINING_COLUMNS, Training, fit, takes_one_pass
+from featurelab.sources.lines import IS_VALID, read_lines
 from featurelab.sources.model_store import save_model
 from featurelab.sources.sparse import BINARY_LABELS, parse_sparse
 from featurelab.sources.storage import checkpoint
@@ -41,8 +41,9 @@ def train(
     """
     recipe = _parse_request(model_name, params)
     lines = read_lines(spark, data_path)
-    parsed = parse_tabbed(lines, layout or infer_layout(lines))
-    training = fit(parsed, recipe.multinomial() if multinomial else recipe)
+    parsed = parse_tabbed(lines, layout or infer_layout(lines)).select(*TRAINING_COLUMNS)
+    with nullcontext() if takes_one_pass(recipe) else cached(parsed):
+        training = fit(parsed, recipe.multinomial() if multinomial else recipe)
     save_training(spark, training, model_path, labels_path)
     return training
 
@@ -69,9 +70,9 @@ def train_sparse_naive_bayes(
     negative value is just present; the multinomial model leaves such lines out.
     """
     recipe = _parse_request("naive_bayes", params)
-    examples = parse_sparse(read_lines(spark, data_path), labels).where(is_valid())
+    examples = parse_sparse(read_lines(spark, data_path), labels).where(IS_VALID)
     if recipe.settings["modelType"] == "multinomial":
-        examples = examples.where(~F.exists("feature_values", lambda value: value < 0))
+        examples = examples.where("coalesce(array_min(feature_values), 0) >= 0")
     totals = checkpoint(naive_bayes.sparse_totals(examples, recipe))
     save_model(spark, naive_bayes.from_sparse_totals(totals, recipe), model_path, labels_path)
     return totals

@@ -75,8 +75,8 @@ class ModelKind:
 _PENALISED = {
     "regParam": Decimal(0.0),
     "elasticNetParam": Decimal(0.0, high=1),
-    # Tighter than Spark's 1e-6, at which probabilities still vary in the fourth decimal with the order of the rows.
-    "tol": Decimal(1e-9),
+    # One step tighter than Spark's 1e-6, for six digits of a probability. Below this, rounding noise stalls the solver.
+    "tol": Decimal(1e-7),
     "maxIter": Integer(100),
     "weightCol": Choice(None, ("weight",)),
     "fitIntercept": Parameter(),

@@ -1 +1,4 @@
-"""The computations, from DataFrames to DataFrames or fitted models. Nothing here knows where its input is stored."""
+"""The computations, from DataFrames to DataFrames or fitted models. Nothing here knows where its input is stored.
+
+An operator that reads its input more than once says so and leaves caching to the caller, who knows what a read costs.
+"""

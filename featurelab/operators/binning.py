@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from featurelab.functions.formulas import array, double
+from featurelab.frames import aggregate
 from featurelab.functions.numbers import without_negative_zero
+from featurelab.functions.sql import array, constants, double
 
 # 2**15 registers per feature give a relative standard error of 0.6%.
 SKETCH_BITS = 15
@@ -16,26 +16,22 @@ QUANTILE_ACCURACY = 1_000
 
 
 def _cells(examples: DataFrame) -> DataFrame:
-    cells = examples.select(F.posexplode("features").alias("feature", "value"))
-    return cells.withColumn("value", without_negative_zero(F.col("value")))
+    cells = examples.selectExpr("posexplode(features) AS (feature, value)")
+    return cells.selectExpr("feature", f"{without_negative_zero('value')} AS value")
 
 
 def feature_cardinality(examples: DataFrame) -> DataFrame:
     """Each feature's exact range and an estimate of its number of distinct values, from a sketch of fixed size."""
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS)
-    return _cells(examples).groupBy("feature").agg(
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.hll_sketch_estimate(sketch).alias("n_values"),
-    )
+    n_values = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS}))"
+    return aggregate(_cells(examples), ["feature"], min_value="min(value)", max_value="max(value)", n_values=n_values)
 
 
 def equal_frequency_edges(examples: DataFrame, n_bins: int) -> DataFrame:
     """For each feature, the ``n_bins - 1`` of its values that divide the lines into about equal parts."""
-    shares = [edge_no / n_bins for edge_no in range(1, n_bins)]
-    edges = _cells(examples).groupBy("feature").agg(F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("edges"))
-    numbered = edges.select("feature", F.posexplode("edges").alias("position", "edge"))
-    return numbered.select("feature", (F.col("position") + 1).alias("edge_no"), "edge")
+    shares = constants((edge_no / n_bins for edge_no in range(1, n_bins)), "DOUBLE")
+    edges = aggregate(_cells(examples), ["feature"], edges=f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})")
+    numbered = edges.selectExpr("feature", "posexplode(edges) AS (place, edge)")
+    return numbered.selectExpr("feature", "place + 1 AS edge_no", "edge")
 
 
 def equal_width_bins(examples: DataFrame, n_bins: int) -> DataFrame:
@@ -43,7 +39,7 @@ def equal_width_bins(examples: DataFrame, n_bins: int) -> DataFrame:
 
     Bins are named from 1. None is the implicit 0 that way, and a constant feature stays a candidate.
     """
-    ranges = sorted(_cells(examples).groupBy("feature").agg(F.min("value"), F.max("value")).collect())
+    ranges = sorted(aggregate(_cells(examples), ["feature"], lowest="min(value)", highest="max(value)").collect())
 
     def bin_of(feature: int, lowest: float, highest: float) -> str:
         if lowest == highest:
@@ -51,8 +47,8 @@ def equal_width_bins(examples: DataFrame, n_bins: int) -> DataFrame:
         offset = f"get(features, {feature}) - {double(lowest)}"
         return f"1 + least(floor({n_bins} * ({offset}) / {double(highest - lowest)}), {n_bins - 1})"
 
-    return examples.select(
+    return examples.selectExpr(
         "label",
-        F.expr(array(bin_of(*feature_range) for feature_range in ranges)).cast("array<double>").alias("feature_values"),
-        F.lit([feature for feature, _, _ in ranges]).cast("array<int>").alias("features"),
+        f"CAST({array(bin_of(*feature_range) for feature_range in ranges)} AS ARRAY<DOUBLE>) AS feature_values",
+        f"{constants(range(len(ranges)), 'INT')} AS features",
     )

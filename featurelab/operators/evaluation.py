@@ -5,56 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from featurelab.frames import small_table
+from featurelab.frames import aggregate, small_table
+from featurelab.functions.sql import array, constants, double
 from featurelab.models.model import Model
 from featurelab.operators.scoring import score_requested, score_with_each
 
+# Of scored examples: the share whose prediction is their label.
+ACCURACY = "avg(DOUBLE(prediction = label))"
 
-def is_correct() -> Column:
-    """1 for a scored example whose prediction is its label, else 0."""
-    return (F.col("prediction") == F.col("label")).cast("double")
-
-
-def squared_error() -> Column:
-    error = F.col("prediction") - F.col("label")
-    return error * error
-
-
-def positive_probability() -> Column:
-    """The probability of class index 1 under a two-class logistic model."""
-    return 1 / (1 + F.exp(-F.col("margin")))
+# Under a two-class logistic model: the probability of class index 1.
+POSITIVE_PROBABILITY = "1 / (1 + exp(-margin))"
 
 
 def accuracy(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``n_lines`` scored and the share predicted correctly, by ``model_id``."""
-    scored = score_with_each(examples, models)
-    return scored.groupBy("model_id").agg(F.count("*").alias("n_lines"), F.avg(is_correct()).alias("accuracy"))
+    return aggregate(score_with_each(examples, models), ["model_id"], n_lines="count(*)", accuracy=ACCURACY)
 
 
 def log_loss(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``n_lines`` and the mean negative log-probability of their own label, for two-class logistic models."""
-    surprise = F.when(F.col("is_positive"), -F.col("margin")).otherwise(F.col("margin"))
-    loss = F.greatest(surprise, F.lit(0.0)) + F.log1p(F.exp(-F.abs(surprise)))
-    return _margins(examples, models).groupBy("model_id").agg(F.count("*").alias("n_lines"), F.avg(loss).alias("log_loss"))
+    loss = "greatest(IF(is_positive, -margin, margin), 0D) + log1p(exp(-abs(margin)))"
+    return aggregate(_margins(examples, models), ["model_id"], n_lines="count(*)", log_loss=f"avg({loss})")
 
 
 def confusion_counts(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``n_lines`` for each model, true ``label`` and ``prediction`` that occur together."""
-    scored = score_with_each(examples, models)
-    return scored.groupBy("model_id", "label", "prediction").agg(F.count("*").alias("n_lines"))
+    return aggregate(score_with_each(examples, models), ["model_id", "label", "prediction"], n_lines="count(*)")
 
 
 def regression_errors(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``n_lines``, ``rmse``, ``mae`` and ``r2`` by ``model_id``. ``r2`` is null if the label is constant."""
-    mse = F.avg(squared_error())
-    return score_with_each(examples, models).groupBy("model_id").agg(
-        F.count("*").alias("n_lines"),
-        F.sqrt(mse).alias("rmse"),
-        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
-        F.when(F.min("label") < F.max("label"), 1 - F.try_divide(mse, F.var_pop("label"))).alias("r2"),
+    return aggregate(
+        score_with_each(examples, models).selectExpr("model_id", "label", "prediction - label AS error"),
+        ["model_id"],
+        n_lines="count(*)",
+        rmse="sqrt(avg(error * error))",
+        mae="avg(abs(error))",
+        r2="IF(min(label) < max(label), 1 - try_divide(avg(error * error), var_pop(label)), NULL)",
     )
 
 
@@ -64,24 +53,31 @@ def area_under_roc(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     No task sees all scores of a model. Equal scores are merged first, then sorted into ranges. Each range counts the
     pairs that a positive wins inside it, and the pairs across ranges follow from one summary row per range.
     """
-    positive = F.col("is_positive")
-    scores = _margins(examples, models).groupBy("model_id", "margin").agg(
-        F.count_if(positive).alias("n_positive"), F.count_if(~positive).alias("n_negative")
+    scores = aggregate(
+        _margins(examples, models),
+        ["model_id", "margin"],
+        n_positive="count_if(is_positive)",
+        n_negative="count_if(NOT is_positive)",
+    )
+    ranged = scores.repartitionByRange("model_id", "margin").selectExpr(
+        "*", "0.5D * n_positive * n_negative AS wins", "spark_partition_id() AS score_range"
     )
-    scores = scores.withColumn("wins", 0.5 * F.col("n_positive") * F.col("n_negative"))
-    ranged = scores.repartitionByRange("model_id", "margin").withColumn("range", F.spark_partition_id())
-    ranges = _merge_ordered(ranged, ["model_id", "range"], "margin")
-    totals = _model_ids(examples, models).join(_merge_ordered(ranges, ["model_id"], "range"), "model_id", "left")
-    auc = F.try_divide("wins", F.col("n_positive").cast("double") * F.col("n_negative"))
-    return totals.select("model_id", "n_positive", "n_negative", auc.alias("auc")).fillna(0, ["n_positive", "n_negative"])
+    ranges = _merge_ordered(ranged, ["model_id", "score_range"], "margin")
+    no_lines = _model_ids(examples, models).selectExpr("model_id", "-1", "0L", "0L", "0D")
+    totals = _merge_ordered(ranges.union(no_lines), ["model_id"], "score_range")
+    return totals.selectExpr("* EXCEPT (wins)", "try_divide(wins, DOUBLE(n_positive) * n_negative) AS auc")
 
 
 def _merge_ordered(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge parts whose scores do not overlap: the positives of a part win against all negatives of lower parts."""
-    lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    negatives_below = F.coalesce(F.sum("n_negative").over(lower), F.lit(0)).cast("double")
-    parts = parts.withColumn("wins", F.col("wins") + F.col("n_positive") * negatives_below)
-    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")))
+    up_to_here = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    return aggregate(
+        parts.selectExpr("*", f"DOUBLE(sum(n_negative) OVER ({up_to_here}) - n_negative) AS negatives_below"),
+        keys,
+        n_positive="sum(n_positive)",
+        n_negative="sum(n_negative)",
+        wins="sum(wins + n_positive * negatives_below)",
+    )
 
 
 def threshold_sweep(examples: DataFrame, models: Sequence[Model], percents: Sequence[int]) -> DataFrame:
@@ -89,26 +85,19 @@ def threshold_sweep(examples: DataFrame, models: Sequence[Model], percents: Sequ
 
     Lines are counted once, under the highest threshold that they pass; only those counts are repeated per threshold.
     """
-    passes = (F.when(F.col("chance") > percent / 100, percent) for percent in percents)
-    counts = (
-        _margins(examples, models)
-        .withColumn("chance", positive_probability())
-        .groupBy("model_id", "is_positive", F.greatest(F.lit(-1), *passes).alias("passed"))
-        .count()
+    passes = (f"WHEN chance > {double(percent / 100)} THEN {percent}" for percent in sorted(percents, reverse=True))
+    lines = _margins(examples, models).selectExpr(
+        "model_id", "is_positive", f"{POSITIVE_PROBABILITY} AS chance", f"CASE {' '.join(passes)} ELSE -1 END AS passed"
     )
+    counts = aggregate(lines, ["model_id", "is_positive", "passed"], n_lines="count(*)")
     no_lines = _model_ids(examples, models).selectExpr("model_id", "true", "-1", "0L")
-    flagged, positive = F.col("passed") >= F.col("threshold_percent"), F.col("is_positive")
-    outcomes = {
-        "true_positives": flagged & positive,
-        "false_positives": flagged & ~positive,
-        "false_negatives": ~flagged & positive,
-        "true_negatives": ~flagged & ~positive,
-    }
-    return (
-        counts.union(no_lines)
-        .withColumn("threshold_percent", F.explode(F.lit(list(percents))))
-        .groupBy("model_id", "threshold_percent")
-        .agg(*(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in outcomes.items()))
+    return aggregate(
+        counts.union(no_lines).selectExpr("*", f"explode({array(percents)}) AS threshold_percent"),
+        ["model_id", "threshold_percent"],
+        true_positives="sum(IF(passed >= threshold_percent AND is_positive, n_lines, 0))",
+        false_positives="sum(IF(passed >= threshold_percent AND NOT is_positive, n_lines, 0))",
+        false_negatives="sum(IF(passed < threshold_percent AND is_positive, n_lines, 0))",
+        true_negatives="sum(IF(passed < threshold_percent AND NOT is_positive, n_lines, 0))",
     )
 
 
@@ -124,35 +113,27 @@ def prediction_changes(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         schema = "model_a bigint, model_b bigint, prediction_a double, prediction_b double, n_lines bigint"
         return small_table(rows.sparkSession, [], schema)
 
-    predicted = rows.select("features")
+    predicted, columns = rows.select("features"), {}
     for model in by_id:
         if any(model.model_id in pair for pair in pairs):
-            scored = score_requested(predicted.withColumn("model_id", F.lit(model.model_id)), [model])
-            predicted = scored.select(*predicted.columns, F.col("prediction").alias(f"by {model.model_id}"))
-    outcomes = [
-        F.struct(
-            F.lit(a).cast("bigint").alias("model_a"),
-            F.lit(b).cast("bigint").alias("model_b"),
-            F.col(f"by {a}").alias("prediction_a"),
-            F.col(f"by {b}").alias("prediction_b"),
-        )
+            scored = score_requested(predicted.selectExpr("*", f"{model.model_id} AS model_id"), [model])
+            predicted = scored.selectExpr("features", *columns.values(), f"prediction AS prediction_{len(columns)}")
+            columns[model.model_id] = predicted.columns[-1]
+    outcomes = array(
+        f"struct({a}L AS model_a, {b}L AS model_b, {columns[a]} AS prediction_a, {columns[b]} AS prediction_b)"
         for a, b in pairs
-    ]
-    counts = predicted.groupBy(*predicted.drop("features").columns).count()
-    return (
-        counts.select(F.inline(F.array(*outcomes)), "count")
-        .dropna(subset=["prediction_a", "prediction_b"])
-        .groupBy("model_a", "model_b", "prediction_a", "prediction_b")
-        .agg(F.sum("count").alias("n_lines"))
     )
+    counts = aggregate(predicted, list(columns.values()), n_lines="count(*)").selectExpr(f"inline({outcomes})", "n_lines")
+    by_both = counts.where("prediction_a IS NOT NULL AND prediction_b IS NOT NULL")
+    return aggregate(by_both, ["model_a", "model_b", "prediction_a", "prediction_b"], n_lines="sum(n_lines)")
 
 
 def _margins(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Each model's ``margin`` for each example, and whether the label ``is_positive``: that of class index 1."""
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    positives = F.lit([model.labels[1] for model in models]).cast("array<double>")
-    is_positive = F.col("label") == F.map_from_arrays(ids, positives)[F.col("model_id")]
-    return score_with_each(examples, models).select("model_id", "margin", is_positive.alias("is_positive"))
+    ids = constants((model.model_id for model in models), "BIGINT")
+    positives = constants((model.labels[1] for model in models), "DOUBLE")
+    is_positive = f"label = map_from_arrays({ids}, {positives})[model_id]"
+    return score_with_each(examples, models).selectExpr("model_id", "margin", f"{is_positive} AS is_positive")
 
 
 def _model_ids(examples: DataFrame, models: Sequence[Model]) -> DataFrame:

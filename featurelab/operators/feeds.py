@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from featurelab.frames import aggregate
+from featurelab.functions.sql import constants
 from featurelab.operators.binning import QUANTILE_ACCURACY
 
 
@@ -16,15 +17,13 @@ def top_lines(scored: DataFrame, n_lines: int) -> DataFrame:
     Spark applies a limit on ``row_number`` within each task before it shuffles, so a dominant feed sends no more than
     ``n_lines`` rows per task.
     """
-    best_first = Window.partitionBy("model_id", "feed_id").orderBy(F.desc("margin"), "line_id")
-    ranked = scored.select("model_id", "feed_id", "line_id", "margin", F.row_number().over(best_first).alias("rank"))
-    return ranked.where(F.col("rank") <= n_lines)
+    rank = "row_number() OVER (PARTITION BY model_id, feed_id ORDER BY margin DESC, line_id)"
+    return scored.selectExpr("model_id", "feed_id", "line_id", "margin", f"{rank} AS rank").where(f"rank <= {n_lines}")
 
 
 def prediction_quantiles(scored: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """``n_lines`` and the named quantiles of the predictions for each model and feed. Only sketches are shuffled."""
-    summaries = scored.groupBy("model_id", "feed_id").agg(
-        F.count("*").alias("n_lines"),
-        F.percentile_approx("prediction", list(quantiles.values()), QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    return summaries.withColumns({name: F.get("quantiles", at) for at, name in enumerate(quantiles)}).drop("quantiles")
+    sketch = f"percentile_approx(prediction, {constants(quantiles.values(), 'DOUBLE')}, {QUANTILE_ACCURACY})"
+    summaries = aggregate(scored, ["model_id", "feed_id"], n_lines="count(*)", quantiles=sketch)
+    named = (f"get(quantiles, {place}) AS {name}" for place, name in enumerate(quantiles))
+    return summaries.selectExpr("* EXCEPT (quantiles)", *named)

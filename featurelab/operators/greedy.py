@@ -1,27 +1,35 @@
 """Greedy forward selection by six information criteria, in the common form of Brown et al. (JMLR 13, 2012).
 
 A candidate X scores its relevance I(X;Y) minus a charge for what it shares with the earlier picks Z. The criteria
-differ only in that charge, which is built from the redundancy I(X;Z) and the overlap I(X;Z) - I(X;Z|Y).
+differ only in that charge, which is built from the redundancy I(X;Z) or the overlap I(X;Z) - I(X;Z|Y).
+
+Spark counts the examples and reduces the counts to entropies. Only a few numbers per feature are collected, like the
+coefficients of a linear model, and the input format bounds the number of features.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
 from featurelab.errors import RequestError
-from featurelab.frames import cached
-from featurelab.functions.entropy import comparable
-from featurelab.operators.information import count_values, feature_information, pair_information
-from featurelab.sources.storage import checkpoint
+from featurelab.frames import collect_columns
+from featurelab.functions.entropy import SCORE_DECIMALS
+from featurelab.operators.information import ValueCounts, count_values, entropies_given_anchors, feature_information
+from featurelab.sources.sparse import MAX_FEATURES
 
-# A pass over the examples measures this many leading candidates for each pick that is still to come, up to a limit.
+# A pass over the examples measures this many leading candidates for each pick that is still to come. It measures
+# fewer where that would exceed either limit, but always the picks that have been made.
 LOOK_AHEAD_PER_PICK = 3
 MAX_LOOK_AHEAD = 32
+MAX_PAIRS_PER_PASS = 4_000_000
+
+# Criteria that never reward are first tried on this many of the most relevant features per pick.
+FRONT_PER_PICK = 10
 
 
 class Pick(NamedTuple):
@@ -30,30 +38,35 @@ class Pick(NamedTuple):
     score: float
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+class _Shared(NamedTuple):
+    """What each candidate shares with one anchor."""
+
+    redundancy: np.ndarray
+    overlap: np.ndarray
 
 
-def _mean(terms: Column) -> Column:
-    return _total(terms) / F.size(terms)
+class _Criterion(NamedTuple):
+    """The ``term`` that an earlier pick charges, and how the terms of several picks are combined."""
 
+    term: Callable[[_Shared], np.ndarray]
+    combine: np.ufunc = np.add
+    averages: bool = False
+    may_reward: bool = False
 
-def _overlaps(pairs: Column) -> Column:
-    return F.transform(pairs, lambda pair: pair["mutual"] - pair["conditional"])
 
+def _charging_criteria(beta: float) -> dict[str, _Criterion]:
+    return {
+        "mifs": _Criterion(lambda shared: beta * shared.redundancy, may_reward=beta < 0),
+        "jmi": _Criterion(lambda shared: shared.overlap, averages=True, may_reward=True),
+        "mrmr": _Criterion(lambda shared: shared.redundancy, averages=True),
+        "icap": _Criterion(lambda shared: np.maximum(shared.overlap, 0.0)),
+        "if": _Criterion(lambda shared: shared.overlap, np.maximum, may_reward=True),
+    }
 
-# The charge of each criterion, from the candidate's pairs with the earlier picks and the weight beta.
-CHARGES: dict[str, Callable[[Column, float], Column]] = {
-    "mifs": lambda pairs, beta: beta * _total(pairs["mutual"]),
-    "jmi": lambda pairs, beta: _mean(_overlaps(pairs)),
-    "mrmr": lambda pairs, beta: _mean(pairs["mutual"]),
-    "icap": lambda pairs, beta: _total(F.filter(_overlaps(pairs), lambda overlap: overlap > 0)),
-    "if": lambda pairs, beta: F.array_max(_overlaps(pairs)),
-}
 
 # Mutual information maximisation charges nothing.
 MIM = "mim"
-CRITERIA = (MIM, *CHARGES)
+CRITERIA = (MIM, *_charging_criteria(beta=1.0))
 
 
 def select_by_information(
@@ -62,79 +75,129 @@ def select_by_information(
     """Pick ``k`` features (all, if fewer) of sparse examples by each method. Ties go to the lowest feature.
 
     Candidates are the features that are non-zero somewhere. ``beta`` weighs the redundancy in ``mifs``. The methods
-    share their passes over the examples, but never affect each other's picks.
+    share their passes over the examples, but never affect each other's picks. ``mim`` alone takes a single pass.
     """
     unknown = [method for method in methods if method not in CRITERIA]
     if unknown:
         raise RequestError(f"unknown criterion {unknown[0]!r}; choose from {', '.join(CRITERIA)}")
-    charging = [method for method in CHARGES if method in methods]
-    examples = examples.select("label", "features", "feature_values")
-    if not charging:
-        return {method: _most_relevant(feature_information(checkpoint(count_values(examples))), k) for method in methods}
-    with cached(examples):
-        counts = checkpoint(count_values(examples))
-        features = checkpoint(feature_information(counts))
-        picks = _pick_greedily(examples, counts, features, charging, k, beta)
-    return {method: _most_relevant(features, k) if method == MIM else picks[method] for method in methods}
-
-
-def _most_relevant(features: DataFrame, k: int) -> list[Pick]:
-    best = _best(features, F.col("relevance"), k).collect()
-    return [Pick(rank, feature, score) for rank, (feature, score) in enumerate(best, start=1)]
-
-
-def _best(candidates: DataFrame, score: Column, n: int) -> DataFrame:
-    return candidates.select("feature", comparable(score).alias("score")).orderBy(F.desc("score"), "feature").limit(n)
+    if not methods:
+        return {}
+    candidates = _Candidates.of(examples)
+    picks = {MIM: candidates.as_picks(_leaders(candidates.relevance, k))}
+    criteria = {method: criterion for method, criterion in _charging_criteria(beta).items() if method in methods}
+    if criteria:
+        picks |= _pick_among_front(candidates, criteria, k) or _pick_greedily(candidates, criteria, k)
+    return {method: picks[method] for method in methods}
+
+
+@dataclass(frozen=True)
+class _Candidates:
+    """Features in ascending order, with their ``feature_information``. A candidate is a position in that order."""
+
+    examples: DataFrame
+    counts: ValueCounts
+    columns: dict[str, np.ndarray]
+    is_complete: bool = True
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> _Candidates:
+        counts = ValueCounts.of(count_values(examples))
+        return cls(examples, counts, collect_columns(feature_information(counts), MAX_FEATURES, "features", "feature"))
+
+    def __len__(self) -> int:
+        return len(self.relevance)
+
+    @property
+    def relevance(self) -> np.ndarray:
+        return self.columns["relevance"]
+
+    def only(self, candidates: Sequence[int]) -> _Candidates:
+        columns = {name: column[sorted(candidates)] for name, column in self.columns.items()}
+        return replace(self, columns=columns, is_complete=False)
+
+    def as_picks(self, scores: Mapping[int, float]) -> list[Pick]:
+        features = self.columns["feature"]
+        return [Pick(rank, int(features[at]), score) for rank, (at, score) in enumerate(scores.items(), start=1)]
+
+    def measure(self, anchors: Sequence[int]) -> dict[int, _Shared]:
+        """Relate all candidates to each of ``anchors`` (ascending), in one pass over the examples."""
+        features, n_values = self.columns["feature"].tolist(), self.columns["n_values"].tolist()
+        table = entropies_given_anchors(
+            self.examples,
+            self.counts,
+            {features[anchor]: n_values[anchor] for anchor in anchors},
+            None if self.is_complete else features,
+        )
+        left = collect_columns(table, len(anchors) * len(self), "pairs of features", "anchor", "feature")
+        given_anchor, given_both = (left[name].reshape(len(anchors), -1) for name in ("given_anchor", "given_both"))
+        mutual = np.maximum(self.columns["entropy"] - given_anchor, 0.0)
+        conditional = np.maximum(self.columns["entropy_given_label"] - given_both, 0.0)
+        return {anchor: _Shared(mutual[row], mutual[row] - conditional[row]) for row, anchor in enumerate(anchors)}
+
+
+class _Run:
+    """The progress of one criterion: the candidates ``picked`` so far with their scores, and what they charge."""
+
+    def __init__(self, relevance: np.ndarray, criterion: _Criterion) -> None:
+        self._relevance, self._criterion = relevance, criterion
+        self._terms: np.ndarray | None = None
+        self.picked: dict[int, float] = {}
+
+    def leaders(self, n: int) -> dict[int, float]:
+        """The ``n`` best candidates that are still to be had."""
+        scores = self._relevance.copy()
+        if self._terms is not None:
+            scores -= self._terms / (len(self.picked) if self._criterion.averages else 1)
+        scores[list(self.picked)] = -np.inf
+        return _leaders(scores, min(n, len(scores) - len(self.picked)))
+
+    def charge(self, shared: _Shared) -> None:
+        term = self._criterion.term(shared)
+        self._terms = term if self._terms is None else self._criterion.combine(self._terms, term)
+
+
+def _leaders(scores: np.ndarray, n: int) -> dict[int, float]:
+    """The positions of the ``n`` highest scores, best first, with those scores. Rounding lets equal features tie."""
+    rounded = np.round(scores, SCORE_DECIMALS) + 0.0
+    return {int(at): float(rounded[at]) for at in np.argsort(-rounded, kind="stable")[:n]}
+
+
+def _pick_among_front(
+    candidates: _Candidates, criteria: Mapping[str, _Criterion], k: int
+) -> dict[str, list[Pick]] | None:
+    """The picks among the most relevant candidates, if it is certain that no other could have won.
+
+    Under a criterion that never rewards, no candidate scores above its relevance. Picks that beat the relevance of
+    the best candidate left out are therefore the best of all, and the long tail of rare features is never measured.
+    """
+    if len(candidates) <= FRONT_PER_PICK * k or any(criterion.may_reward for criterion in criteria.values()):
+        return None
+    front = _leaders(candidates.relevance, FRONT_PER_PICK * k + 1)
+    _, best_left_out = front.popitem()
+    picks = _pick_greedily(candidates.only(list(front)), criteria, k)
+    return picks if all(pick.score > best_left_out for made in picks.values() for pick in made) else None
 
 
-def _pick_greedily(
-    examples: DataFrame, counts: DataFrame, features: DataFrame, methods: Sequence[str], k: int, beta: float
-) -> dict[str, list[Pick]]:
-    """Advance all methods one pick at a time over a table with a row per candidate.
+def _pick_greedily(candidates: _Candidates, criteria: Mapping[str, _Criterion], k: int) -> dict[str, list[Pick]]:
+    """Advance all criteria one pick at a time.
 
     A pick has to be measured against all candidates before the next can be made, which would take a pass over the
     examples per pick. Each pass therefore measures the runners-up too, and the next pass is made only when a pick is
     none of them. The guess saves passes and decides nothing: every pick is the best of all candidates.
     """
-    no_pairs = F.array().cast("array<struct<anchor: int, mutual: double, conditional: double>>")
-    candidates = features.select("feature", "relevance", no_pairs.alias("pairs"))
-    picks: dict[str, list[Pick]] = {method: [] for method in methods}
-    measured: set[int] = set()
-    for rank in range(1, k + 1):
-        look_ahead = min(LOOK_AHEAD_PER_PICK * (k - rank), MAX_LOOK_AHEAD)
-        leaders = _leaders(candidates, picks, max(look_ahead, 1), beta)
-        if not leaders:
-            break
-        for method, (best, *_) in leaders.items():
-            picks[method].append(best)
-        if rank < k and any(made[-1].feature not in measured for made in picks.values()):
-            anchors = {leader.feature for shortlist in leaders.values() for leader in shortlist} - measured
-            candidates = _add_pairs(candidates, pair_information(examples, counts, features, anchors))
-            measured |= anchors
-    return picks
-
-
-def _leaders(candidates: DataFrame, picks: Mapping[str, list[Pick]], n: int, beta: float) -> dict[str, list[Pick]]:
-    """The ``n`` best next picks of each method, best first; nothing once the candidates are used up."""
-
-    def shortlist(method: str) -> DataFrame:
-        taken = F.lit([pick.feature for pick in picks[method]]).cast("array<int>")
-        score = F.col("relevance")
-        if picks[method]:
-            score -= CHARGES[method](F.filter("pairs", lambda pair: F.array_contains(taken, pair["anchor"])), beta)
-        remaining = candidates.where(~F.array_contains(taken, F.col("feature")))
-        return _best(remaining, score, n).withColumn("method", F.lit(method))
-
-    rows = reduce(DataFrame.union, map(shortlist, picks)).collect()
-    leaders: dict[str, list[Pick]] = {}
-    for feature, score, method in sorted(rows, key=lambda row: (-row.score, row.feature)):
-        leaders.setdefault(method, []).append(Pick(len(picks[method]) + 1, feature, score))
-    return leaders
-
-
-def _add_pairs(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Extend each candidate's ``pairs`` by one element per new anchor."""
-    new_pairs = F.sort_array(F.collect_list(F.struct("anchor", "mutual", "conditional")))
-    extended = candidates.join(pairs.groupBy("feature").agg(new_pairs.alias("new_pairs")), "feature", "left")
-    all_pairs = F.coalesce(F.concat("pairs", "new_pairs"), "pairs")
-    return checkpoint(extended.select("feature", "relevance", all_pairs.alias("pairs")))
+    runs = {method: _Run(candidates.relevance, criterion) for method, criterion in criteria.items()}
+    measured: dict[int, _Shared] = {}
+    for n_to_come in reversed(range(min(k, len(candidates)))):
+        affordable = MAX_PAIRS_PER_PASS // (len(runs) * len(candidates))
+        look_ahead = max(min(LOOK_AHEAD_PER_PICK * n_to_come, MAX_LOOK_AHEAD, affordable), 1)
+        shortlists = [run.leaders(look_ahead) for run in runs.values()]
+        picks = [next(iter(shortlist)) for shortlist in shortlists]
+        if n_to_come and not measured.keys() >= set(picks):
+            wanted = set().union(*shortlists)
+            kept = {anchor: shared for anchor, shared in measured.items() if anchor in wanted}
+            measured = kept | candidates.measure(sorted(wanted - kept.keys()))
+        for run, shortlist, pick in zip(runs.values(), shortlists, picks, strict=True):
+            run.picked[pick] = shortlist[pick]
+            if n_to_come:
+                run.charge(measured[pick])
+    return {method: candidates.as_picks(run.picked) for method, run in runs.items()}

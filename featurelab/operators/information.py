@@ -2,154 +2,132 @@
 
 Examples have a ``label``, ascending ``features`` and their non-zero ``feature_values``. Only those entries are ever
 counted: how often a feature is 0 follows by subtraction, so the work grows with the entries and not with lines times
-features. Every step is a ``groupBy`` with partial aggregation, so a dominant value or label costs one row per task.
+features. Every step is an aggregation that starts within the task, so a dominant value or label costs one row per
+task, and the values of a feature that has very many are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.frames import collect_bounded
+from featurelab.frames import aggregate, broadcast_if_small, collect_bounded, small_table
+from featurelab.functions.cooccurrence import PAIR_COUNTS_SCHEMA, count_pairs
 from featurelab.functions.entropy import n_log_n
-from featurelab.functions.sparse_vectors import EVERY_LINE, entries
+from featurelab.functions.sparse_vectors import EVERY_LINE, SPARSE_COLUMNS, entries
+from featurelab.functions.sql import constants, is_in
 from featurelab.operators.labels import MAX_LABELS
+from featurelab.sources.storage import checkpoint
 
 
 def count_values(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_lines`` for each ``feature``, non-zero ``value`` and ``label``; works on streams too.
 
-    The rows of the feature ``EVERY_LINE`` hold the size of each label. The functions below read this table more than
-    once, so checkpoint it first.
+    The rows of the feature ``EVERY_LINE`` hold the size of each label.
     """
-    cells = examples.select(*by, "label", entries())
-    return cells.groupBy(*by, "feature", "value", "label").agg(F.count("*").alias("n_lines"))
-
-
-def with_zero_counts(counts: DataFrame) -> DataFrame:
-    """Complete a table of ``count_values`` with the lines in which each feature is 0."""
-    is_total = F.col("feature") == EVERY_LINE
-    label_sizes = collect_bounded(counts.where(is_total).select("label", "n_lines"), MAX_LABELS, "labels")
-    labels = F.lit([label for label, _ in label_sizes]).cast("array<double>")
-    sizes = F.lit([size for _, size in label_sizes]).cast("array<bigint>")
-
-    non_zero = counts.where(~is_total)
-    all_lines = non_zero.select("feature").distinct().select("feature", F.explode(F.map_from_arrays(labels, sizes)))
-    zero = (
-        non_zero.select("feature", "label", (-F.col("n_lines")).alias("n_lines"))
-        .union(all_lines)
-        .groupBy("feature", "label")
-        .agg(F.sum("n_lines").alias("n_lines"))
-    )
-    return non_zero.unionByName(zero.where(F.col("n_lines") > 0).withColumn("value", F.lit(0.0)))
+    return aggregate(entries(examples, *by, "label"), [*by, "feature", "value", "label"], n_lines="count(*)")
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """A table of ``count_values`` that is safe to read again and again, and the sizes of its labels.
+
+    If the counts were taken ``by`` some integer columns, the keys of ``label_sizes`` start with their values.
+    """
+
+    table: DataFrame
+    label_sizes: Counter[tuple]
+    by: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> ValueCounts:
+        counts = checkpoint(counts)
+        totals = counts.where(f"feature = {EVERY_LINE}").selectExpr(*by, "label", "n_lines")
+        label_sizes: Counter[tuple] = Counter()
+        for *key, n_lines in collect_bounded(totals, MAX_LABELS, "labels"):
+            label_sizes[tuple(key)] += n_lines
+        return cls(counts.where(f"feature != {EVERY_LINE}"), label_sizes, by)
+
+
+def with_zero_counts(counts: ValueCounts, features: Iterable[int] | None = None) -> DataFrame:
+    """The counts of all features, or of the given ones, completed by the lines in which the feature is 0."""
+    written = counts.table if features is None else counts.table.where(is_in("feature", features))
+    labels = constants((label for (label,) in counts.label_sizes), "DOUBLE")
+    sizes = constants(counts.label_sizes.values(), "BIGINT")
+    all_lines = written.select("feature").distinct().selectExpr("feature", f"explode(map_from_arrays({labels}, {sizes}))")
+    differences = written.selectExpr("feature", "label", "-n_lines AS n_lines").union(all_lines)
+    zeros = aggregate(differences, ["feature", "label"], n_lines="sum(n_lines)", value="0D")
+    return written.unionByName(zeros.where("n_lines > 0"))
 
 
-def feature_information(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Describe each feature of a table of ``count_values``, separately for each group of ``by``.
+def feature_information(counts: ValueCounts) -> DataFrame:
+    """Describe each feature, separately for each group that it was counted by.
 
     Gives ``n_nonzero``, ``n_values``, ``entropy``, ``entropy_given_label`` and their difference, ``relevance``: the
     mutual information with the label. ``n_lines`` is the number of all lines.
     """
-    cells = _with_and_without_label(counts)
-    is_total = F.col("feature") == EVERY_LINE
-    sizes = cells.where(is_total).groupBy(*by, "label").agg(F.sum("n_lines").alias("size"))
-    groups = _disorder_in_groups(cells.where(~is_total), sizes, [*by, "label"])
-
-    def overall(column: Column | str) -> Column:
-        return F.sum(F.when(F.col("label").isNull(), F.col(column) if isinstance(column, str) else column))
-
-    n_lines = overall("size")
-    entropy = overall("disorder") / n_lines
-    entropy_given_label = F.sum(F.when(F.col("label").isNotNull(), F.col("disorder"))) / n_lines
-    return groups.groupBy(*by, "feature").agg(
-        n_lines.alias("n_lines"),
-        overall("n_nonzero").alias("n_nonzero"),
-        overall(F.col("n_values") + (F.col("n_nonzero") < F.col("size")).cast("int")).alias("n_values"),
-        entropy.alias("entropy"),
-        entropy_given_label.alias("entropy_given_label"),
-        _not_negative(entropy - entropy_given_label).alias("relevance"),
+    by, sizes = counts.by, counts.label_sizes.copy()
+    for (*group, _), size in counts.label_sizes.items():
+        sizes[(*group, None)] += size
+    schema = ", ".join([*(f"{column} int" for column in by), "label double", "size bigint"])
+    size_table = small_table(counts.table.sparkSession, [(*key, size) for key, size in sizes.items()], schema)
+
+    is_total = "label IS NULL AND value IS NULL"
+    sums = aggregate(
+        _entropy_terms(counts.table, F.broadcast(size_table), by),
+        [*by, "feature"],
+        n_lines="max(size)",
+        n_nonzero=f"sum(n_lines) FILTER (WHERE {is_total})",
+        n_values="count_if(label IS NULL AND (value IS NOT NULL OR n_lines < size))",
+        entropy="sum(term) FILTER (WHERE label IS NULL) / max(size)",
+        entropy_given_label="sum(term) FILTER (WHERE label IS NOT NULL) / max(size)",
     )
+    return sums.selectExpr("*", "greatest(entropy - entropy_given_label, 0D) AS relevance")
 
 
-def pair_information(
-    examples: DataFrame, counts: DataFrame, features: DataFrame, anchors: Collection[int], *, among_anchors: bool = False
+def entropies_given_anchors(
+    examples: DataFrame, counts: ValueCounts, anchors: Mapping[int, int], features: Sequence[int] | None = None
 ) -> DataFrame:
-    """Relate every feature to each of a few ``anchors``, in one pass over the examples and without a self-join.
+    """What is left of each feature's entropy once an anchor is known, in one pass and without a self-join.
 
-    ``counts`` and ``features`` are the results of ``count_values`` and ``feature_information``. Each row of
-    ``features`` comes back once per ``anchor``, with their ``mutual`` information and their ``conditional``
-    information given the label. With ``among_anchors``, only anchors above the anchor count as features.
+    ``anchors`` are a few features with their ``n_values``. Gives ``given_anchor`` and, with the label known as well,
+    ``given_both``, for each ``anchor`` and each ``feature`` of ``features`` (by default all). Subtracted from
+    ``entropy`` and ``entropy_given_label``, they are the mutual and the conditional information of the two.
     """
-    anchor, feature = F.col("anchor"), F.col("feature")
-    is_wanted = feature.isin(*anchors) & (feature > anchor) if among_anchors else feature != anchor
-    keys = ["anchor", "anchor_value", "label"]
-
-    together = (
-        examples.select("label", "features", "feature_values", F.posexplode("features").alias("at", "anchor"))
-        .where(anchor.isin(*anchors))
-        .withColumn("anchor_value", F.get("feature_values", "at"))
-        .select(*keys, "feature_values", F.posexplode("features").alias("at", "feature"))
-        .where(is_wanted)
-        .groupBy(*keys, "feature", F.get("feature_values", "at").alias("value"))
-        .count()
-    )
-    # Every entry is first booked under an anchor value of 0; those that met the anchor are then moved to its value.
-    booked = (
-        counts.where(feature != EVERY_LINE)
-        .withColumns({"anchor": F.explode(F.lit(sorted(anchors)).cast("array<int>")), "anchor_value": F.lit(0.0)})
-        .where(is_wanted)
-    )
-    moves = F.stack(F.lit(2), "anchor_value", "count", F.lit(0.0), -F.col("count")).alias("anchor_value", "n_lines")
-    moved = together.select("anchor", "label", "feature", "value", moves)
-
-    anchor_counts = with_zero_counts(counts.where(feature.isin(EVERY_LINE, *anchors)))
-    sizes = (
-        _with_and_without_label(anchor_counts)
-        .groupBy(feature.alias("anchor"), F.col("value").alias("anchor_value"), "label")
-        .agg(F.sum("n_lines").alias("size"))
-    )
-    groups = _disorder_in_groups(_with_and_without_label(booked.unionByName(moved)), sizes, keys)
-    pairs = groups.groupBy("feature", "anchor").agg(
-        F.sum(F.when(F.col("label").isNull(), F.col("disorder"))).alias("given_anchor"),
-        F.sum(F.when(F.col("label").isNotNull(), F.col("disorder"))).alias("given_both"),
+    context = ["anchor", "anchor_value"]
+    count_task = partial(count_pairs, list(anchors), features)
+    partial_counts = examples.select(*SPARSE_COLUMNS).mapInArrow(count_task, PAIR_COUNTS_SCHEMA)
+    cells = aggregate(partial_counts, [*context, "label", "feature", "value"], n_lines="sum(n_lines)")
+
+    anchor_counts = with_zero_counts(counts, anchors).selectExpr(
+        "feature AS anchor", "value AS anchor_value", "explode(array(label, NULL)) AS label", "n_lines"
     )
-    return features.join(pairs, "feature").select(
-        *features.columns,
-        "anchor",
-        _not_negative(F.col("entropy") - F.col("given_anchor") / F.col("n_lines")).alias("mutual"),
-        _not_negative(F.col("entropy_given_label") - F.col("given_both") / F.col("n_lines")).alias("conditional"),
+    sizes = aggregate(anchor_counts, [*context, "label"], size="sum(n_lines)")
+    sizes = broadcast_if_small(sizes, sum(anchors.values()) * (len(counts.label_sizes) + 1))
+    n_lines = max(counts.label_sizes.total(), 1)
+    return aggregate(
+        _entropy_terms(cells, sizes, context),
+        ["anchor", "feature"],
+        given_anchor=f"sum(term) FILTER (WHERE label IS NULL) / {n_lines}",
+        given_both=f"sum(term) FILTER (WHERE label IS NOT NULL) / {n_lines}",
     )
 
 
-def _with_and_without_label(counts: DataFrame) -> DataFrame:
-    """Repeat each count under the null label, which stands for all labels together."""
-    return counts.withColumn("label", F.explode(F.array("label", F.lit(None))))
-
+def _entropy_terms(cells: DataFrame, sizes: DataFrame, context: Sequence[str]) -> DataFrame:
+    """Terms that add up to a feature's entropy within a group of lines, times the group's ``size``.
 
-def _disorder_in_groups(cells: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each feature and each group of lines that share ``keys``: the feature's entropy there times the ``size``.
-
-    A group in which the feature is always 0 gets no row, and needs none: its entropy is 0.
+    A group is the lines of one ``context`` and ``label``; the null label stands for all labels together. Each non-zero
+    ``value`` has a term, and that of the null value accounts for the zeros and the group as a whole. A group in which
+    the feature is always 0 has no term and needs none: its entropy is 0.
     """
-    groups = (
-        cells.groupBy(*keys, "feature", "value")
-        .agg(F.sum("n_lines").alias("n_lines"))
-        .groupBy(*keys, "feature")
-        .agg(
-            F.sum("n_lines").alias("n_nonzero"),
-            F.count("*").alias("n_values"),
-            F.sum(n_log_n(F.col("n_lines"))).alias("order"),
-        )
-    )
-    sizes = sizes.withColumnsRenamed({key: f"group_{key}" for key in keys})
-    same_group = [F.col(key).eqNullSafe(F.col(f"group_{key}")) for key in keys]
-    size = F.col("size")
-    disorder = n_log_n(size) - n_log_n(size - F.col("n_nonzero")) - F.col("order")
-    return groups.join(sizes, same_group).withColumn("disorder", disorder)
-
-
-def _not_negative(information: Column) -> Column:
-    """Information is never negative, but a difference of two equal floating-point sums can be."""
-    return F.greatest(information, F.lit(0.0))
+    keys = [*context, "label"]
+    views = [[*context, "feature", *rest] for rest in (["label", "value"], ["label"], ["value"], [])]
+    sums = cells.groupingSets(views, *views[0]).agg(F.expr("sum(n_lines) AS n_lines"))
+    same_group = F.expr(" AND ".join(f"cells.{key} <=> sizes.{key}" for key in keys))
+    term = f"IF(value IS NULL, {n_log_n('size')} - {n_log_n('size - n_lines')}, -{n_log_n('n_lines')})"
+    return sums.alias("cells").join(sizes.alias("sizes"), same_group).selectExpr("cells.*", "size", f"{term} AS term")

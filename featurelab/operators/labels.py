@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.frames import lookup_join
+from featurelab.frames import aggregate, broadcast_if_small
 from featurelab.operators.ranking import with_position
 
 # The most labels that a model or a selection takes. More than this is a numeric target given by mistake.
@@ -21,10 +21,10 @@ def in_class_order(label_counts: Mapping[float, int]) -> tuple[float, ...]:
 
 def build_dictionary(examples: DataFrame) -> DataFrame:
     """``class_index``, ``label`` and ``n_lines`` for every label of ``examples``, however many there are."""
-    counts = examples.groupBy("label").agg(F.count("*").alias("n_lines"))
+    counts = aggregate(examples, ["label"], n_lines="count(*)")
     return with_position(counts, "class_index", F.desc("n_lines"), "label").select("class_index", "label", "n_lines")
 
 
 def with_class_index(examples: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the ``class_index`` that ``dictionary`` gives to each example's label."""
-    return lookup_join(examples, dictionary.select("label", "class_index"), ["label"])
+    return examples.join(broadcast_if_small(dictionary.select("label", "class_index"), dictionary.count()), "label")

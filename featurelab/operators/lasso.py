@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurelab.errors import InputError
+from featurelab.frames import aggregate, collect_columns
 from featurelab.functions.sparse_vectors import EVERY_LINE, entries
+from featurelab.functions.sql import double
+from featurelab.sources.sparse import MAX_FEATURES
 from featurelab.sources.storage import checkpoint
 
 MAX_NEWTON_FEATURES = 512
@@ -33,14 +35,19 @@ MAX_NEWTON_PASSES = 40
 # Features without a coefficient that a pass takes into the Hessian, at least, in case they need one.
 MIN_SPARE_FEATURES = 32
 
-# A fit is done when no slope differs from what the minimum demands by more than this share of the penalty.
-RELATIVE_TOLERANCE = 1e-5
+# The passes end when no slope differs from what the minimum demands by more than this share of the penalty. The
+# Newton step from there needs no further pass, and about squares the error.
+RELATIVE_TOLERANCE = 1e-3
 MIN_TOLERANCE = 1e-11
 LOSS_NOISE = 1e-12
 MAX_INNER_STEPS = 20_000
 
 TASKS_PER_CORE = 4
 
+# Up to this many partial sums are collected as they are. More are added up by a shuffle first.
+MAX_PARTIAL_SUMS = 1_000_000
+SUMS_SCHEMA = StructType().add("slot", "long").add("amount", "double")
+
 
 @dataclass(frozen=True)
 class LassoFit:
@@ -60,30 +67,28 @@ def feature_moments(examples: DataFrame) -> DataFrame:
 
     ``entry_penalty`` is the L1 penalty below which the feature would enter a model that has no other.
     """
-    value = F.col("value")
-    among_entries = examples.select("label", entries()).groupBy("feature").agg(
-        F.count("*").cast("double").alias("n"),
-        F.avg(value).alias("mean"),
-        F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value)).alias("variance"),
-        F.avg("label").alias("label_mean"),
-        F.covar_pop(value, "label").alias("covariance"),
+    among_entries = aggregate(
+        entries(examples, "label"),
+        ["feature"],
+        n="DOUBLE(count(*))",
+        mean="avg(value)",
+        variance="IF(min(value) = max(value), 0D, var_pop(value))",
+        label_mean="avg(label)",
+        covariance="covar_pop(value, label)",
     )
     among_entries = checkpoint(among_entries)
-    totals = among_entries.where(F.col("feature") == EVERY_LINE).select("n", "label_mean").collect()
-    n_lines, label_mean = totals[0] if totals else (1.0, 0.0)
+    n_lines, label_mean = among_entries.where(f"feature = {EVERY_LINE}").select("n", "label_mean").first() or (1.0, 0.0)
 
     # The entries and the zeros are two groups: add the spread between them to the spread within the entries.
-    share, mean = F.col("n") / n_lines, F.col("mean")
-    variance = share * (F.col("variance") + (1 - share) * mean * mean)
-    covariance = share * (F.col("covariance") + mean * (F.col("label_mean") - label_mean))
-    deviation = F.sqrt(variance * (n_lines / max(n_lines - 1, 1)))
-    return among_entries.where(F.col("feature") != EVERY_LINE).select(
+    share = f"(n / {double(n_lines)})"
+    variance = f"{share} * (variance + (1 - {share}) * mean * mean)"
+    moments = among_entries.where(f"feature != {EVERY_LINE}").selectExpr(
         "feature",
-        (share * mean).alias("mean"),
-        deviation.alias("deviation"),
-        covariance.alias("covariance"),
-        F.coalesce(F.try_divide(F.abs(covariance), deviation), F.lit(0.0)).alias("entry_penalty"),
+        f"{share} * mean AS mean",
+        f"sqrt({variance} * {double(n_lines / max(n_lines - 1, 1))}) AS deviation",
+        f"{share} * (covariance + mean * (label_mean - {double(label_mean)})) AS covariance",
     )
+    return moments.selectExpr("*", "coalesce(try_divide(abs(covariance), deviation), 0D) AS entry_penalty")
 
 
 @dataclass(frozen=True)
@@ -104,7 +109,7 @@ class _Expansion:
 
 
 class LassoSolver:
-    """Fits sparse examples with two labels at one penalty after another. Cache the examples while it is in use.
+    """Fits sparse examples with two labels at one penalty after another, reading them a few times for each.
 
     The model gives the log-odds of the larger label. As in ``pyspark.ml``, a few numbers per feature are held locally.
     """
@@ -116,17 +121,17 @@ class LassoSolver:
             raise InputError(f"a lasso fit needs exactly two labels, but found {found}")
         (_, n_negative), (positive, n_positive) = label_sizes
         self._n_lines = n_negative + n_positive
-        is_positive = (F.col("label") == positive).cast("double").alias("label")
-        self._examples = examples.select(is_positive, "features", "feature_values")
+        self._examples = examples.selectExpr(f"DOUBLE(label = {double(positive)}) AS label", "features", "feature_values")
+        self._n_tasks = TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
 
         self.moments = feature_moments(self._examples)
-        moments = self.moments.where(F.col("deviation") > 0).toArrow().sort_by("feature")
+        moments = collect_columns(self.moments.where("deviation > 0"), MAX_FEATURES, "features", "feature")
         self._features = np.append(EVERY_LINE, moments["feature"]).astype(int)
         self._means = np.append(0.0, moments["mean"])
         self._deviations = np.append(1.0, moments["deviation"])
-        self._empty_model = np.append(math.log(n_positive / n_negative), np.zeros(len(moments)))
+        self._empty_model = np.append(math.log(n_positive / n_negative), np.zeros(len(moments["feature"])))
         self._empty_gradient = -np.append(0.0, moments["covariance"]) / self._deviations
-        self._minima: dict[float, _Expansion] = {}
+        self._near_minima: dict[float, _Expansion] = {}
         self.n_passes = 0
 
     def fit(self, penalty: float) -> LassoFit:
@@ -134,25 +139,23 @@ class LassoSolver:
         if penalty >= np.abs(self._empty_gradient).max():
             return self._on_own_scale(penalty, self._empty_model)
         minimum = self._newton(penalty)
-        if minimum is None:
-            return self._quasi_newton(penalty)
-        self._minima[penalty] = minimum
-        return self._on_own_scale(penalty, minimum.point)
+        return self._quasi_newton(penalty) if minimum is None else self._on_own_scale(penalty, minimum)
 
-    def _newton(self, penalty: float) -> _Expansion | None:
+    def _newton(self, penalty: float) -> np.ndarray | None:
         """Step from the minimum of the nearest penalty; give up if the model outgrows the Hessian or fails to settle."""
-        if self._minima:
-            here = self._minima[min(self._minima, key=lambda known: abs(math.log(known / penalty)))]
+        if self._near_minima:
+            here = self._near_minima[min(self._near_minima, key=lambda known: abs(math.log(known / penalty)))]
         else:
             here = self._expand(self._empty_model, self._empty_gradient)
         penalties = np.where(self._features == EVERY_LINE, 0.0, penalty)
         tolerance = max(RELATIVE_TOLERANCE * penalty, MIN_TOLERANCE)
         target = None
         for _ in range(MAX_NEWTON_PASSES):
-            if _distance_from_minimum(here.point, here.gradient, penalties) <= tolerance:
-                return here
             if target is None:
-                target = _minimise_quadratic(here, penalties, tolerance / 10)
+                target = _minimise_quadratic(here, penalties, max(RELATIVE_TOLERANCE * tolerance, MIN_TOLERANCE))
+            if _distance_from_minimum(here.point, here.gradient, penalties) <= tolerance:
+                self._near_minima[penalty] = here
+                return target
             if np.count_nonzero(target) + MIN_SPARE_FEATURES > MAX_NEWTON_FEATURES:
                 return None
             there = self._expand(target, here.gradient)
@@ -170,14 +173,15 @@ class LassoSolver:
         working = np.sort(np.argsort(-urgency, kind="stable")[:n_working])
 
         columns = (self._features[working], self._means[working], self._deviations[working], point[working])
-        n_tasks = TASKS_PER_CORE * self._examples.sparkSession.sparkContext.defaultParallelism
-        parts = self._examples.coalesce(n_tasks).mapInArrow(partial(_partial_sums, *columns), "slot bigint, sum double")
-        totals = parts.groupBy("slot").agg(F.sum("sum").alias("sum")).toArrow()
+        sums = self._examples.coalesce(self._n_tasks).mapInArrow(partial(_partial_sums, *columns), SUMS_SCHEMA)
+        n_cells = len(working) ** 2
+        n_slots = n_cells + self._features[-1] + 3
+        if self._n_tasks * n_slots > MAX_PARTIAL_SUMS:
+            sums = aggregate(sums, ["slot"], amount="sum(amount)")
+        table = sums.toArrow()
         self.n_passes += 1
 
-        n_cells = len(working) ** 2
-        slots, sums = totals["slot"].to_numpy(), totals["sum"].to_numpy()
-        means = np.bincount(slots, sums, minlength=n_cells + self._features[-1] + 3) / self._n_lines
+        means = np.bincount(table["slot"], table["amount"], minlength=n_slots) / self._n_lines
         hessian, loss, slopes = means[:n_cells], means[n_cells], means[n_cells + 1 :]
         gradient = (slopes[self._features + 1] - self._means * slopes[0]) / self._deviations
         return _Expansion(point, loss, gradient, working, hessian.reshape(len(working), -1))
@@ -234,7 +238,7 @@ def _partial_sums(
         slopes = batch_slopes
     sums = np.concatenate([hessian.ravel(), [loss], slopes])
     slots = np.flatnonzero(sums)
-    yield pa.record_batch({"slot": slots, "sum": sums[slots]})
+    yield pa.record_batch({"slot": slots, "amount": sums[slots]})
 
 
 def _distance_from_minimum(point: np.ndarray, gradient: np.ndarray, penalties: np.ndarray) -> float:

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featurelab.functions.sparse_vectors import EVERY_LINE
 
 
 def linear_coefficients(models: DataFrame) -> DataFrame:
     """``feature`` and ``coefficient`` of linear models, with the intercept as feature -1."""
-    terms = models.select(F.posexplode(F.concat("intercepts", F.get("weights", 0))).alias("position", "coefficient"))
-    return terms.select((F.col("position") + EVERY_LINE).alias("feature"), "coefficient")
+    terms = models.selectExpr("posexplode(concat(intercepts, get(weights, 0))) AS (place, coefficient)")
+    return terms.selectExpr(f"place + {EVERY_LINE} AS feature", "coefficient")
 
 
 def naive_bayes_weights(models: DataFrame) -> DataFrame:
     """``label``, ``feature``, ``class_index``, ``log_prior`` and ``log_weight`` of naive Bayes models."""
-    classes = models.select("label_file", "intercepts", F.posexplode("weights").alias("class_index", "log_weights"))
-    weights = classes.select(
-        F.get(F.split("label_file", "\n"), "class_index").cast("double").alias("label"),
+    classes = models.selectExpr("label_file", "intercepts", "posexplode(weights) AS (class_index, log_weights)")
+    weights = classes.selectExpr(
+        "DOUBLE(split_part(label_file, chr(10), class_index + 1)) AS label",
         "class_index",
-        F.get("intercepts", "class_index").alias("log_prior"),
-        F.posexplode("log_weights").alias("feature", "log_weight"),
-    )
+        "get(intercepts, class_index) AS log_prior",
+        "log_weights",
+    ).selectExpr("* EXCEPT (log_weights)", "posexplode(log_weights) AS (feature, log_weight)")
     return weights.select("label", "feature", "class_index", "log_prior", "log_weight")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.errors import InputError, NoExamplesError
+from featurelab.frames import aggregate
 from featurelab.functions.sparse_vectors import EVERY_LINE, entries
 from featurelab.models.model import Model, log_or_floor
 from featurelab.models.recipe import Recipe
@@ -50,8 +51,8 @@ def from_totals(recipe: Recipe, label_counts: Mapping[float, int], totals: Mappi
 
 def sparse_totals(examples: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``total`` of each ``label`` and ``feature`` of sparse examples; that of ``EVERY_LINE`` counts the lines."""
-    amount = F.lit(1.0) if _is_bernoulli(recipe) else F.col("value")
-    return examples.select("label", entries()).groupBy("label", "feature").agg(F.sum(amount).alias("total"))
+    amount = "1D" if _is_bernoulli(recipe) else "value"
+    return aggregate(entries(examples, "label"), ["label", "feature"], total=f"sum({amount})")
 
 
 def from_sparse_totals(totals: DataFrame, recipe: Recipe) -> Model:

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from featurelab.frames import cached
 from featurelab.operators.lasso import LassoFit, LassoSolver
 
 log = logging.getLogger(__name__)
@@ -73,6 +72,5 @@ def search_penalty(fit: Callable[[float], LassoFit], k: int) -> PenaltySearch:
 
 
 def select_by_lasso(examples: DataFrame, k: int) -> PenaltySearch:
-    """Search sparse examples with two labels for about ``k`` features."""
-    with cached(examples.select("label", "features", "feature_values")) as examples:
-        return search_penalty(LassoSolver(examples).fit, k)
+    """Search sparse examples with two labels for about ``k`` features. Each fit takes a few passes over them."""
+    return search_penalty(LassoSolver(examples).fit, k)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from featurelab.frames import aggregate
+from featurelab.functions.sql import constants
 from featurelab.sources.storage import checkpoint
 
 
@@ -13,14 +14,12 @@ def with_position(frame: DataFrame, name: str, *order: Column | str, start: int
 
     Rows are sorted into ranges and numbered within each. Only one size per range is collected, to find the offsets.
     """
-    ranges = frame.orderBy(*order)
-    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    ranges = checkpoint(ranges)
-    sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    numbers = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"]
+    ranges = checkpoint(frame.orderBy(*order).selectExpr("*", *numbers))
+    sizes = aggregate(ranges, ["_range"], first_serial="min(_serial)", size="count(*)").collect()
 
     shifts = [0] * (max((number for number, _, _ in sizes), default=0) + 1)
     for number, first_serial, size in sorted(sizes):
         shifts[number] = start - first_serial
         start += size
-    position = F.col("_serial") + F.get(F.lit(shifts), "_range")
-    return ranges.select(*frame.columns, position.cast("int").alias(name))
+    return ranges.selectExpr("* EXCEPT (_range, _serial)", f"INT(_serial + get({constants(shifts, 'BIGINT')}, _range)) AS {name}")

@@ -2,41 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.frames import cached
+from featurelab.frames import aggregate, small_table
 from featurelab.functions.entropy import comparable
-from featurelab.functions.splits import N_FOLDS, fold
-from featurelab.operators.information import count_values, feature_information, pair_information
+from featurelab.functions.splits import FOLD, N_FOLDS
+from featurelab.operators.information import ValueCounts, count_values, entropies_given_anchors, feature_information
 from featurelab.operators.ranking import with_position
 from featurelab.sources.storage import checkpoint
 
 
-def _best_first() -> list[Column]:
-    return [comparable(F.col("relevance")).desc(), F.col("feature")]
-
-
 def rank_features(examples: DataFrame) -> DataFrame:
     """``n_values``, ``entropy``, ``relevance`` and ``rank`` of every feature that is non-zero somewhere."""
-    features = feature_information(checkpoint(count_values(examples)))
-    scores = [comparable(F.col(name)).alias(name) for name in ("entropy", "relevance")]
-    return with_position(features.select("feature", "n_values", *scores), "rank", *_best_first(), start=1)
+    features = feature_information(ValueCounts.of(count_values(examples)))
+    scores = features.selectExpr("feature", "n_values", *(f"{comparable(name)} AS {name}" for name in ("entropy", "relevance")))
+    return with_position(scores, "rank", F.desc("relevance"), "feature", start=1)
 
 
 def relate_best_features(examples: DataFrame, n_features: int) -> DataFrame:
-    """Mutual information, plain and given the label, of every two of the ``n_features`` most relevant features."""
-    with cached(examples.select("label", "features", "feature_values")) as examples:
-        counts = checkpoint(count_values(examples))
-        features = checkpoint(feature_information(counts))
-        best = [row.feature for row in features.orderBy(*_best_first()).take(n_features)]
-        pairs = pair_information(examples, counts, features, best, among_anchors=True).select(
-            F.col("anchor").alias("feature_a"),
-            F.col("feature").alias("feature_b"),
-            comparable(F.col("mutual")).alias("mutual_information"),
-            comparable(F.col("conditional")).alias("conditional_information"),
-        )
-        return checkpoint(pairs)
+    """Mutual information, plain and given the label, of every two of the ``n_features`` most relevant features.
+
+    Takes two passes over the examples, and both are over when it returns.
+    """
+    counts = ValueCounts.of(count_values(examples))
+    best = feature_information(counts).orderBy(F.expr(comparable("relevance")).desc(), "feature").take(n_features)
+    anchors = {row.feature: row.n_values for row in best}
+    left = checkpoint(entropies_given_anchors(examples, counts, anchors, list(anchors)).where("feature > anchor"))
+    rows = [(row.feature, row.entropy, row.entropy_given_label) for row in best]
+    entropies = small_table(examples.sparkSession, rows, "feature int, entropy double, entropy_given_label double")
+    return left.join(F.broadcast(entropies), "feature").selectExpr(
+        "anchor AS feature_a",
+        "feature AS feature_b",
+        f"{comparable('greatest(entropy - given_anchor, 0D)')} AS mutual_information",
+        f"{comparable('greatest(entropy_given_label - given_both, 0D)')} AS conditional_information",
+    )
 
 
 def rank_stability(examples: DataFrame, n_features: int) -> DataFrame:
@@ -44,10 +44,9 @@ def rank_stability(examples: DataFrame, n_features: int) -> DataFrame:
 
     The examples are counted once, by fold. The counts of a run are the sum of those of the other folds.
     """
-    by_fold = checkpoint(count_values(examples.withColumn("fold", fold()), by=["fold"]))
-    runs = F.array_remove(F.sequence(F.lit(0), F.lit(N_FOLDS - 1)), F.col("fold"))
-    features = feature_information(by_fold.withColumn("run", F.explode(runs)), by=["run"])
-    ranked = features.withColumn("rank", F.row_number().over(Window.partitionBy("run").orderBy(*_best_first())))
-    return ranked.where(F.col("rank") <= n_features).groupBy("feature").agg(
-        F.count("*").cast("int").alias("n_runs"), F.min("rank").alias("best_rank"), F.max("rank").alias("worst_rank")
-    )
+    by_fold = count_values(examples.selectExpr("*", f"{FOLD} AS fold"), by=["fold"])
+    by_run = by_fold.selectExpr("* EXCEPT (fold)", f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS run")
+    features = feature_information(ValueCounts.of(by_run, by=["run"]))
+    rank = f"row_number() OVER (PARTITION BY run ORDER BY {comparable('relevance')} DESC, feature)"
+    kept = features.selectExpr("feature", f"{rank} AS rank").where(f"rank <= {n_features}")
+    return aggregate(kept, ["feature"], n_runs="INT(count(*))", best_rank="min(rank)", worst_rank="max(rank)")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.sources.lines import IS_VALID
 from featurelab.sources.storage import checkpoint
 
 # How many more lines are drawn than wanted, to make up for invalid ones, and how fast a draw that fell short grows.
@@ -24,7 +25,7 @@ def sample_valid_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]
     lot = F.xxhash64("line_id", F.lit(seed)) / 2.0**64 + 0.5
     bar = OVERSAMPLING * size / max(lines.count(), 1)
     while True:
-        drawn = checkpoint(parse(lines.where(lot <= bar)).where(F.col("reason").isNull()).drop("line"))
+        drawn = checkpoint(parse(lines.where(lot <= bar)).where(IS_VALID).drop("line"))
         n_drawn = drawn.count()
         if n_drawn > size:
             return drawn.orderBy(lot, "line_id").limit(size)

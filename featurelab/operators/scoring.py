@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from featurelab.functions import formulas
 from featurelab.functions.batch_scoring import batch_scores
+from featurelab.functions.sql import constants, is_in
 from featurelab.models.model import Model
 
 SCORED = "scored"
-INVALID_LINE, NO_MODEL, NEGATIVE_FEATURE = "invalid_line", "no_model", "negative_feature"
+INVALID_LINE, NO_MODEL, NEGATIVE_FEATURE = UNSCORED = "invalid_line", "no_model", "negative_feature"
+IS_SCORED = f"status = '{SCORED}'"
 
 # Counted in coefficients and nodes: what fits one JIT-compiled method next to the parser, and what is worth compiling.
 SMALL_FORMULA_SIZE = 64
 FORMULA_BUDGET = 4_000
 
-DEFAULT_THRESHOLD = 0.5
-
 
 def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Score each row with the model that its ``model_id`` names. Null ``features`` mark an invalid line.
@@ -34,39 +32,41 @@ def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     - ``margin``: the last raw score, which for a two-class logistic model is the log-odds of class index 1;
     - ``leaf``: the position of the leaf reached in the first tree.
     """
-    status = F.col("status")
-    routed = rows.withColumn("status", _status(models)).withColumn("_model", F.when(status == SCORED, F.col("model_id")))
+    status = _status(models)
+    routed = rows.selectExpr("*", f"{status} AS status", f"IF({status} = '{SCORED}', model_id, NULL) AS _model")
     scored = _with_predictions(_with_scores(routed, models), models)
-    return scored.select(*rows.columns, "status", "prediction", "probability", "margin", "leaf")
+    return scored.selectExpr(*(f"`{name}`" for name in rows.columns), "status", "prediction", "probability", "margin", "leaf")
 
 
 def offer_to_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Like ``score_requested``, with one copy of each valid row per model. An invalid row stays one, of no model."""
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    offers = F.explode_outer(F.when(F.col("features").isNotNull(), ids))
-    return score_requested(rows.withColumn("model_id", offers), models)
+    ids = constants((model.model_id for model in models), "BIGINT")
+    offers = rows.drop("model_id").selectExpr("*", f"explode_outer(IF(features IS NULL, NULL, {ids})) AS model_id")
+    return score_requested(offers, models)
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """One row for each model and each row that it can score."""
-    return offer_to_each(rows, models).where(F.col("status") == SCORED)
+    return offer_to_each(rows, models).where(IS_SCORED)
 
 
 def _by_model(models: Sequence[Model], formula: Callable[[Model], object], sql_type: str, key: str = "_model") -> str:
     """Choose among the models' formulas by the row's model; null for a row of none of them."""
-    branches = " ".join(f"WHEN {key} = {model.model_id} THEN {formula(model)}" for model in models)
+    ids_by_formula: dict[object, list[int]] = {}
+    for model in models:
+        ids_by_formula.setdefault(formula(model), []).append(model.model_id)
+    branches = " ".join(f"WHEN {is_in(key, ids)} THEN {text}" for text, ids in ids_by_formula.items())
     return f"CASE {branches} END" if models else f"CAST(NULL AS {sql_type})"
 
 
-def _status(models: Sequence[Model]) -> Column:
-    width = F.expr(_by_model(models, lambda model: model.n_features, "INT", key="model_id"))
-    counts_only = F.col("model_id").isin([model.model_id for model in models if model.name == "naive_bayes"])
-    return (
-        F.when(F.col("features").isNull() | (F.size("features") != width), INVALID_LINE)
-        .when(width.isNull(), NO_MODEL)
-        .when(counts_only & (F.array_min("features") < 0), NEGATIVE_FEATURE)
-        .otherwise(SCORED)
-    )
+def _status(models: Sequence[Model]) -> str:
+    width = _by_model(models, lambda model: model.n_features, "INT", key="model_id")
+    takes_counts = is_in("model_id", (model.model_id for model in models if model.name == "naive_bayes"))
+    return f"""
+        CASE WHEN features IS NULL OR size(features) != {width} THEN '{INVALID_LINE}'
+             WHEN {width} IS NULL THEN '{NO_MODEL}'
+             WHEN {takes_counts} AND array_min(features) < 0 THEN '{NEGATIVE_FEATURE}'
+             ELSE '{SCORED}' END"""
 
 
 def _split_by_size(models: Sequence[Model]) -> tuple[list[Model], list[Model]]:
@@ -86,55 +86,37 @@ def _with_scores(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     written, batched = _split_by_size(models)
     is_long = sum(model.size for model in written) > SMALL_FORMULA_SIZE
 
-    def compiled(formula: str) -> Column:
-        return F.expr(formulas.in_small_methods(formula) if is_long else formula)
+    def compiled(formula: str) -> str:
+        return formulas.in_small_methods(formula) if is_long else formula
 
-    def scores(model: Model) -> str:
+    def scores_of(model: Model) -> str:
         return formulas.tree_scores(model, "_leaves") if model.trees else formulas.linear_scores(model)
 
     read = sorted(set().union(*map(formulas.features_read, written)))
-    scalars = [f"coalesce(get(features, {feature}), 0D) AS {formulas.feature_column(feature)}" for feature in read]
-    with_trees = [model for model in written if model.trees]
-    rows = (
-        rows.selectExpr("*", *scalars)
-        .withColumn("_leaves", compiled(_by_model(with_trees, formulas.leaves_reached, "ARRAY<INT>")))
-        .withColumns({"_scores": compiled(_by_model(written, scores, "ARRAY<DOUBLE>")), "leaf": F.get("_leaves", 0)})
-    )
-    if not batched:
-        return rows
-    rows = rows.withColumn("_batch", batch_scores(batched, F.col("_model"), F.col("features")))
-    return rows.withColumns(
-        {"_scores": F.coalesce("_scores", "_batch.scores"), "leaf": F.coalesce("leaf", "_batch.leaf")}
-    )
+    rows = rows.selectExpr("*", *(f"coalesce(get(features, {at}), 0D) AS {formulas.feature_column(at)}" for at in read))
+    scores, leaf = compiled(_by_model(written, scores_of, "ARRAY<DOUBLE>")), "CAST(NULL AS INT)"
+    if with_trees := [model for model in written if model.trees]:
+        leaves = compiled(_by_model(with_trees, formulas.leaves_reached, "ARRAY<INT>"))
+        rows, leaf = rows.selectExpr("*", f"{leaves} AS _leaves"), "get(_leaves, 0)"
+    if batched:
+        rows = rows.withColumn("_batch", batch_scores(batched, "_model", "features"))
+        scores, leaf = f"coalesce({scores}, _batch.scores)", f"coalesce({leaf}, _batch.leaf)"
+    return rows.selectExpr("*", f"{scores} AS _scores", f"{leaf} AS leaf")
 
 
 def _with_predictions(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Turn ``_scores`` by class index into the original labels and into probabilities in label order."""
     classifiers = [model for model in models if model.is_classifier]
-    decided = rows.withColumn("_top", F.array_max("_scores")).withColumns(
-        {
-            "prediction": F.expr(_by_model(models, _prediction, "DOUBLE")),
-            "margin": F.try_element_at("_scores", F.lit(-1)),
-            "_odds": F.expr(_by_model(classifiers, _odds_in_label_order, "ARRAY<DOUBLE>")),
-        }
+
+    def for_classifiers(formula: Callable[[Model], str], sql_type: str) -> str:
+        return _by_model(classifiers, formula, sql_type)
+
+    return rows.selectExpr(
+        "*",
+        "try_element_at(_scores, -1) AS margin",
+        "array_max(_scores) AS _top",
+        f"{_by_model(models, lambda model: formulas.prediction(model, '_scores', '_top'), 'DOUBLE')} AS prediction",
+        f"{for_classifiers(lambda model: formulas.odds(model, '_scores', '_top'), 'ARRAY<DOUBLE>')} AS _odds",
+        f"{for_classifiers(lambda model: formulas.total(model, '_odds'), 'DOUBLE')} AS _total",
+        f"{for_classifiers(lambda model: formulas.shares(model, '_odds', '_total'), 'ARRAY<DOUBLE>')} AS probability",
     )
-    total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
-    probability = F.transform("_odds", lambda odds: F.try_divide(odds, "_total"))
-    return decided.withColumn("_total", total).withColumn("probability", F.when(F.col("_total") >= 0, probability))
-
-
-def _prediction(model: Model) -> str:
-    if not model.is_classifier:
-        return "get(_scores, 0)"
-    class_index = "INT(array_position(_scores, _top)) - 1"
-    threshold = model.params.get("threshold", DEFAULT_THRESHOLD)
-    if model.gives_log_odds and threshold != DEFAULT_THRESHOLD:
-        class_index = f"INT(1 / (1 + exp(-get(_scores, 1))) > {formulas.double(threshold)})"
-    return f"get({formulas.double_array(model.labels)}, {class_index})"
-
-
-def _odds_in_label_order(model: Model) -> str:
-    """Numbers in proportion to the probabilities. Logarithms are measured from the top, so they cannot all vanish."""
-    class_indices = formulas.array(map(str, np.argsort(model.labels)))
-    odds = "get(_scores, i)" if model.trees else "IF(get(_scores, i) = _top, 1D, exp(get(_scores, i) - _top))"
-    return f"transform({class_indices}, i -> {odds})"

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featurelab.errors import InputError, NoExamplesError
-from featurelab.frames import cached, collect_bounded, concurrently
+from featurelab.frames import collect_bounded, concurrently
+from featurelab.functions.sql import constants
 from featurelab.models.model import Model, Node, Tree
 from featurelab.models.recipe import Recipe
 from featurelab.operators import naive_bayes
@@ -38,7 +39,7 @@ TREE_ESTIMATORS = {
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model, the number of lines it learned from (by label, for a classifier) and those left out, by reason."""
+    """A fitted model, the number of lines it learned from (by label, for a classifier) and of those left out."""
 
     model: Model
     n_lines: int
@@ -46,26 +47,28 @@ class Training:
     left_out: dict[str, int]
 
 
+def takes_one_pass(recipe: Recipe) -> bool:
+    return recipe.kind.name == "naive_bayes"
+
+
 def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0) -> Training:
-    """Fit a model to the output of ``parse_tabbed``.
+    """Fit a model to the ``TRAINING_COLUMNS`` of ``parse_tabbed``, reading them often unless it ``takes_one_pass``.
 
     Invalid lines are left out, as are lines with a negative feature for naive Bayes and, in a weighted fit, lines
     whose weight is not positive. Classifiers take any labels and remember them by class index.
     """
-    rows = parsed.select(*TRAINING_COLUMNS)
+    rows = parsed.selectExpr(f"{_reason_to_leave_out(recipe)} AS reason", "label", "weight", "features")
+    census = _Census.take(rows, recipe)
     if recipe.kind.name == "naive_bayes":
-        census = _Census.take(rows, recipe)
         totals = {group.label: group.summary.toArray() for group in census.groups}
         model = naive_bayes.from_totals(recipe, census.label_counts, totals)
     else:
-        with cached(rows):
-            census = _Census.take(rows, recipe)
-            model = _fit_estimator(rows.where(_reason_to_leave_out(recipe).isNull()), recipe, census)
+        model = _fit_estimator(rows.where("reason IS NULL"), recipe, census)
     return Training(replace(model, model_id=model_id), census.n_lines, census.label_counts, census.left_out)
 
 
 def fit_each(parsed: DataFrame, recipes: Sequence[Recipe]) -> list[Training]:
-    """Fit several models side by side, parsing the lines once.
+    """Fit several models to the same lines, side by side.
 
     A model's id is the position of its recipe. A recipe that is left without lines gives no model.
     """
@@ -73,18 +76,17 @@ def fit_each(parsed: DataFrame, recipes: Sequence[Recipe]) -> list[Training]:
     def attempt(position: int) -> Training | None:
         with suppress(NoExamplesError):
             return fit(parsed, recipes[position], position)
+        return None
 
-    with cached(parsed.select(*TRAINING_COLUMNS)):
-        return [training for training in concurrently(parsed.sparkSession, attempt, range(len(recipes))) if training]
+    return [training for training in concurrently(parsed.sparkSession, attempt, range(len(recipes))) if training]
 
 
-def _reason_to_leave_out(recipe: Recipe) -> Column:
-    reasons = [F.col("reason")]
+def _reason_to_leave_out(recipe: Recipe) -> str:
     if recipe.kind.name == "naive_bayes":
-        reasons.append(F.when(F.array_min("features") < 0, NEGATIVE_FEATURE))
+        return f"coalesce(reason, IF(array_min(features) < 0, '{NEGATIVE_FEATURE}', NULL))"
     if recipe.is_weighted:
-        reasons.append(F.when(F.col("weight") <= 0, WEIGHT_NOT_POSITIVE))
-    return F.coalesce(*reasons)
+        return f"coalesce(reason, IF(weight <= 0, '{WEIGHT_NOT_POSITIVE}', NULL))"
+    return "reason"
 
 
 @dataclass(frozen=True)
@@ -96,25 +98,20 @@ class _Census:
 
     @classmethod
     def take(cls, rows: DataFrame, recipe: Recipe) -> _Census:
-        is_used = F.col("reason").isNull()
-        label = F.when(is_used & F.lit(recipe.kind.is_classifier), F.col("label"))
-        # Lines that are left out are only counted, but the summary takes no nulls.
-        features = F.when(is_used, F.col("features")).otherwise(F.array(F.lit(0.0)))
+        measures = [
+            F.expr("count(*) AS n_lines"),
+            F.expr("max(size(features)) AS n_features"),
+            F.expr("IF(min(label) = max(label), min(label), NULL) AS only_label"),
+        ]
+        # Lines that are left out are only counted, but a summary takes no nulls.
+        features = F.expr("IF(reason IS NULL, features, array(0D))")
         if recipe.kind.name == "naive_bayes":
-            summary = naive_bayes.feature_totals(recipe, features)
-        else:
-            summary = Summarizer.metrics("min", "max").summary(array_to_vector(features))
-        table = (
-            rows.withColumn("reason", _reason_to_leave_out(recipe))
-            .groupBy("reason", label.alias("label"))
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.min("label").alias("lowest_label"),
-                F.max("label").alias("highest_label"),
-                summary.alias("summary"),
-            )
-        )
-        groups = collect_bounded(table, MAX_LABELS, "labels")
+            measures.append(naive_bayes.feature_totals(recipe, features).alias("summary"))
+        elif recipe.kind.name in LINEAR_ESTIMATORS:
+            summary = Summarizer.metrics("min", "max", "mean").summary(array_to_vector(features))
+            measures.append(summary.alias("summary"))
+        label = F.expr(f"IF(reason IS NULL AND {recipe.kind.is_classifier}, label, NULL) AS label")
+        groups = collect_bounded(rows.groupBy("reason", label).agg(*measures), MAX_LABELS, "labels")
         left_out = {group.reason: group.n_lines for group in groups if group.reason}
         if len(left_out) == len(groups):
             raise NoExamplesError(f"no line is left to train on; left out: {left_out}")
@@ -124,6 +121,10 @@ class _Census:
     def n_lines(self) -> int:
         return sum(group.n_lines for group in self.groups)
 
+    @property
+    def n_features(self) -> int:
+        return self.groups[0].n_features
+
     @property
     def label_counts(self) -> dict[float, int]:
         return {group.label: group.n_lines for group in self.groups if group.label is not None}
@@ -131,44 +132,48 @@ class _Census:
     @property
     def only_label(self) -> float | None:
         """The label, if all lines have the same."""
-        first, *others = self.groups
-        return first.lowest_label if not others and first.lowest_label == first.highest_label else None
+        return self.groups[0].only_label if len(self.groups) == 1 else None
 
-    def feature_range(self) -> tuple[np.ndarray, np.ndarray]:
-        lowest = np.min([group.summary["min"].toArray() for group in self.groups], axis=0)
-        highest = np.max([group.summary["max"].toArray() for group in self.groups], axis=0)
-        return lowest, highest
+    def centre(self) -> np.ndarray:
+        """The mean of each feature, and the very value of a constant one."""
+        lowest, highest, means = (
+            np.array([group.summary[metric].toArray() for group in self.groups]) for metric in ("min", "max", "mean")
+        )
+        mean = np.average(means, axis=0, weights=[group.n_lines for group in self.groups])
+        return np.clip(mean, lowest.min(axis=0), highest.max(axis=0))
 
 
 def _fit_estimator(examples: DataFrame, recipe: Recipe, census: _Census) -> Model:
     name = recipe.kind.name
-    lowest, highest = census.feature_range()
-    blank = Model(name, len(lowest), in_class_order(census.label_counts), params=recipe.settings)
+    blank = Model(name, census.n_features, in_class_order(census.label_counts), params=recipe.settings)
     if census.only_label is not None:
         return _constant_model(blank, census.only_label)
 
-    features = F.col("features")
-    if name in LINEAR_ESTIMATORS and np.any((lowest == highest) & (lowest != 0)):
-        # The variance of a constant can come out as 1e-17 in place of 0, and standardising would blow that up.
-        features = F.zip_with(features, F.lit((lowest < highest).astype(float).tolist()), lambda x, varies: x * varies)
-    table = examples.select(_target(blank.labels), "weight", array_to_vector(features).alias("features"))
+    def table(features: str) -> DataFrame:
+        return examples.select(_target(blank.labels), "weight", array_to_vector(F.expr(features)).alias("features"))
 
     if name in TREE_ESTIMATORS:
-        fitted = TREE_ESTIMATORS[name](**recipe.settings).fit(table)
+        fitted = TREE_ESTIMATORS[name](**recipe.settings).fit(table("features"))
         return replace(blank, trees=read_trees(examples.sparkSession, fitted, is_classifier=blank.is_classifier))
-    fitted = LINEAR_ESTIMATORS[name](**recipe.settings).fit(table)
+
+    # Uncentred, a large offset would cancel the digits of a feature's variance, and that of a constant could come out
+    # as 1e-17 in place of 0, which standardising would blow up.
+    centre = census.centre()
+    centred = f"zip_with(features, {constants(centre.tolist(), 'DOUBLE')}, (value, centre) -> value - centre)"
+    fitted = LINEAR_ESTIMATORS[name](**recipe.settings).fit(table(centred))
     if blank.is_classifier:
         intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-        return replace(blank, intercepts=intercepts.tolist(), weights=weights.tolist())
-    return replace(blank, intercepts=[fitted.intercept], weights=[fitted.coefficients.toArray().tolist()])
+    else:
+        intercepts, weights = np.array([fitted.intercept]), np.array([fitted.coefficients.toArray()])
+    return replace(blank, intercepts=(intercepts - weights @ centre).tolist(), weights=weights.tolist())
 
 
 def _target(labels: tuple[float, ...]) -> Column:
     """The label of a regressor, or the class index. Stating the number of classes spares the estimator a pass."""
     if not labels:
         return F.col("label")
-    class_index = F.array_position(F.lit(list(labels)), F.col("label")) - 1
-    return class_index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}})
+    class_index = F.expr(f"DOUBLE(array_position({constants(labels, 'DOUBLE')}, label) - 1)")
+    return class_index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}})
 
 
 def _constant_model(blank: Model, label: float) -> Model:

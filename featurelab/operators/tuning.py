@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featurelab.errors import InputError
-from featurelab.frames import cached, collect_bounded, concurrently
+from featurelab.frames import aggregate, collect_bounded, concurrently
+from featurelab.functions.sql import array, double
+from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
-from featurelab.operators.evaluation import is_correct
+from featurelab.operators.evaluation import ACCURACY
 from featurelab.operators.scoring import score_requested
-from featurelab.operators.training import TRAINING_COLUMNS, fit
+from featurelab.operators.training import Training, fit
 
 MAX_FOLDS = 100
 
@@ -67,19 +68,21 @@ def _require_folds(n_folds: int) -> None:
 
 def _moments_by_fold(examples: DataFrame) -> list[_Moments]:
     """One pass. Values are measured from those of one line, so that a large offset does not cancel the digits."""
-    variables = examples.select("fold", F.concat("features", F.array("label")).alias("variables"))
+    variables = examples.selectExpr("fold", "concat(features, array(label)) AS variables")
     first = variables.first()
     if first is None:
         return []
     origin = np.array(first.variables)
-    shifted = [F.get("variables", at) - value for at, value in enumerate(first.variables)]
-    cells = variables.select("fold", F.array(*shifted).alias("shifted")).select("*", F.posexplode("shifted"))
-    table = cells.groupBy("fold", "pos").agg(
-        F.count("*").alias("n_lines"),
-        F.avg("col").alias("mean"),
-        F.min("col").alias("lowest"),
-        F.max("col").alias("highest"),
-        F.array(*(F.sum(F.col("col") * F.get("shifted", at)) for at in range(len(origin)))).alias("products"),
+    shifted = array(f"get(variables, {at}) - {double(value)}" for at, value in enumerate(origin))
+    cells = variables.selectExpr("fold", f"{shifted} AS shifted").selectExpr("*", "posexplode(shifted) AS (variable, value)")
+    table = aggregate(
+        cells,
+        ["fold", "variable"],
+        n_lines="count(*)",
+        mean="avg(value)",
+        lowest="min(value)",
+        highest="max(value)",
+        products=array(f"sum(value * get(shifted, {at}))" for at in range(len(origin))),
     )
     rows = sorted(collect_bounded(table, MAX_FOLDS * len(origin), "pairs of a fold and a feature"))
     folds = []
@@ -90,47 +93,55 @@ def _moments_by_fold(examples: DataFrame) -> list[_Moments]:
     return folds
 
 
-def cross_validate_ridge(examples: DataFrame, penalties: Sequence[float]) -> tuple[int, dict[float, float]]:
-    """The number of lines, and for each penalty their error when each is predicted from the other folds.
+def tune_ridge(examples: DataFrame, penalties: Sequence[float]) -> tuple[Training, dict[float, float]]:
+    """The linear model of all lines at the best penalty, and each penalty's root mean squared error on held-out lines.
 
-    Both a ridge fit and its squared error depend only on sums of products, so one pass serves all folds and penalties.
+    Of equally good penalties the strongest is best. Both a ridge fit and its squared error depend only on sums of
+    products, so one pass serves all folds, all penalties and the final model.
     """
     folds = _moments_by_fold(examples)
     _require_folds(len(folds))
     rests = [reduce(_Moments.merge, folds[:held_out] + folds[held_out + 1 :]) for held_out in range(len(folds))]
-    n_lines = sum(fold.n_lines for fold in folds)
+    whole = rests[0].merge(folds[0])
 
     def rmse(penalty: float) -> float:
         errors = (fold.squared_error(*rest.ridge(penalty)) for fold, rest in zip(folds, rests, strict=True))
-        return float(np.sqrt(sum(errors) / n_lines))
+        return float(np.sqrt(sum(errors) / whole.n_lines))
 
-    return n_lines, {penalty: rmse(penalty) for penalty in penalties}
+    errors = {penalty: rmse(penalty) for penalty in penalties}
+    best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
+    intercept, coefficients = whole.ridge(best)
+    settings = Recipe.parse("linear").with_settings(regParam=best).settings
+    model = Model("linear", len(coefficients), (), [float(intercept)], [coefficients.tolist()], params=settings)
+    return Training(model, whole.n_lines, {}, {}), errors
 
 
-def cross_validate_forest(
+def tune_forest(
     examples: DataFrame, recipe: Recipe, depths: Sequence[int], tree_counts: Sequence[int]
-) -> tuple[int, dict[tuple[int, int], float]]:
-    """The number of lines, and the held-out accuracy of a forest classifier for each depth and number of trees.
+) -> tuple[Training, dict[tuple[int, int], float]]:
+    """The forest classifier of all lines at the best depth and size, and the held-out accuracy of each such pair.
 
-    Trees grow level by level and independently of each other, so the first trees of a forest, cut at some depth, are a
-    forest of that size. Only the largest forest is grown for each fold, and one more pass scores the whole grid.
+    Of equally good forests the shallowest is best, then the smallest. Trees grow level by level and independently of
+    each other, so the first trees of a forest, cut at some depth, are a forest of that size. Only the largest forest
+    is grown for each fold, and one more pass scores the whole grid. The examples are read often.
     """
     grid = list(product(depths, tree_counts))
     largest = recipe.with_settings(maxDepth=max(depths), numTrees=max(tree_counts))
-    with cached(examples.select("fold", *TRAINING_COLUMNS)) as rows:
-        folds = [fold for (fold,) in collect_bounded(rows.select("fold").distinct(), MAX_FOLDS, "folds")]
-        _require_folds(len(folds))
-        forests = concurrently(rows.sparkSession, lambda fold: fit(rows.where(F.col("fold") != fold), largest), folds)
-        candidates = [
-            replace(
-                forest.model,
-                model_id=fold * len(grid) + cell,
-                trees=tuple(tree.cut(depth) for tree in forest.model.trees[:n_trees]),
-            )
-            for fold, forest in zip(folds, forests, strict=True)
+    folds = [fold for (fold,) in collect_bounded(examples.select("fold").distinct(), MAX_FOLDS, "folds")]
+    _require_folds(len(folds))
+
+    def candidates_without(fold: int) -> list[Model]:
+        forest = fit(examples.where(f"fold != {fold}"), largest).model
+        cuts = {depth: tuple(tree.cut(depth) for tree in forest.trees) for depth in depths}
+        return [
+            replace(forest, model_id=fold * len(grid) + cell, trees=cuts[depth][:n_trees])
             for cell, (depth, n_trees) in enumerate(grid)
         ]
-        offers = rows.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
-        scored = score_requested(offers.withColumn("model_id", F.col("fold") * len(grid) + F.col("cell")), candidates)
-        results = scored.groupBy("cell").agg(F.count("*").alias("n_lines"), F.avg(is_correct())).collect()
-    return results[0].n_lines, {grid[cell]: accuracy for cell, _, accuracy in sorted(results)}
+
+    candidates = list(chain.from_iterable(concurrently(examples.sparkSession, candidates_without, folds)))
+    offers = examples.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS cell")
+    scored = score_requested(offers.selectExpr("*", f"fold * {len(grid)} + cell AS model_id"), candidates)
+    results = aggregate(scored, ["cell"], accuracy=ACCURACY).collect()
+    accuracies = {grid[cell]: accuracy for cell, accuracy in sorted(results)}
+    depth, n_trees = min(accuracies, key=lambda cell: (-accuracies[cell], cell))
+    return fit(examples, recipe.with_settings(maxDepth=depth, numTrees=n_trees)), accuracies

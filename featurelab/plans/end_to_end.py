@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from featurelab import cli
 from featurelab.errors import NoExamplesError
-from featurelab.frames import concurrently
+from featurelab.frames import aggregate, cached, concurrently
 from featurelab.jobs.prediction import score_all
 from featurelab.jobs.training import save_training
 from featurelab.models.catalogue import CLASSIFIERS, KINDS, REGRESSORS
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
-from featurelab.operators.training import Training, fit_each
+from featurelab.operators.training import TRAINING_COLUMNS, Training, fit_each
 from featurelab.plans.tables import N_FEATURES, Workspace
 from featurelab.sources import storage
 from featurelab.sources.lines import write_lines
@@ -43,13 +43,10 @@ def train_then_predict_files(spark: SparkSession, data_dir: str, output_dir: str
         cli.execute(spark, cli.parse(["predict", scoring_text, *model, predictions]))
 
     rows = read_predictions(spark, predictions, is_classifier=True)
-    by_label = (
-        rows.select("prediction", F.posexplode("probability").alias("position", "probability"))
-        .groupBy("prediction", "position")
-        .agg(F.count("*").alias("n_rows"), F.avg("probability").alias("mean"))
-    )
-    means = F.sort_array(F.collect_list(F.struct("position", "mean")))["mean"]
-    return by_label.groupBy("prediction").agg(F.max("n_rows").alias("n_rows"), means.alias("mean_probability"))
+    shares = rows.selectExpr("prediction", "posexplode(probability) AS (place, share)")
+    by_label = aggregate(shares, ["prediction", "place"], n_rows="count(*)", mean="avg(share)")
+    means = "sort_array(collect_list(struct(place, mean))).mean"
+    return aggregate(by_label, ["prediction"], n_rows="max(n_rows)", mean_probability=means)
 
 
 def train_then_predict_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,4 +77,5 @@ def _train_and_save(work: Workspace, table: str, names: Sequence[str]) -> list[M
         return folder
 
     recipes = [Recipe.parse(name).multinomial() for name in names]
-    return concurrently(work.spark, save, fit_each(work.parsed(table), recipes))
+    with cached(work.parsed(table).select(*TRAINING_COLUMNS)) as parsed:
+        return concurrently(work.spark, save, fit_each(parsed, recipes))

@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.frames import cached, small_table
-from featurelab.functions.splits import fold, is_test_line
-from featurelab.jobs.ingest import is_valid
+from featurelab.functions.splits import FOLD, IS_TEST_LINE
 from featurelab.jobs.training import save_training
 from featurelab.models.catalogue import CLASSIFIERS, REGRESSORS
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators import evaluation
-from featurelab.operators.training import TRAINING_COLUMNS, fit, fit_each
-from featurelab.operators.tuning import cross_validate_forest, cross_validate_ridge
+from featurelab.operators.training import TRAINING_COLUMNS, Training, fit_each
+from featurelab.operators.tuning import tune_forest, tune_ridge
 from featurelab.plans.tables import Workspace, labelled_table_for
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
@@ -63,7 +61,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out accuracy of the four classifiers. All get the same lines, so none gets one with a negative feature."""
-    examples = Workspace(spark, data_dir).examples("class_lines").where(F.array_min("features") >= 0)
+    examples = Workspace(spark, data_dir).examples("class_lines").where("array_min(features) >= 0")
     return _compare(examples, CLASSIFIERS, evaluation.accuracy, "accuracy")
 
 
@@ -76,23 +74,21 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_linear_penalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate five ridge penalties, then train and save the best. Of equals, the stronger penalty is best."""
     work = Workspace(spark, data_dir, output_dir)
-    with cached(work.parsed("regress_lines").select(fold().alias("fold"), *TRAINING_COLUMNS)) as parsed:
-        n_lines, errors = cross_validate_ridge(parsed.where(is_valid()), RIDGE_PENALTIES)
-        best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
-        _train_winner(work, parsed, Recipe.parse("linear").with_settings(regParam=best))
-    rows = [(penalty, n_lines, rmse, penalty == best) for penalty, rmse in errors.items()]
+    training, errors = tune_ridge(_in_folds(work.examples("regress_lines")), RIDGE_PENALTIES)
+    _save_winner(work, training)
+    best = training.model.params["regParam"]
+    rows = [(penalty, training.n_lines, rmse, penalty == best) for penalty, rmse in errors.items()]
     return small_table(spark, rows, "penalty double, n_lines bigint, rmse double, is_best boolean")
 
 
 def tune_forest_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate a grid of depths and forest sizes, then train and save the best. Of equals, the smallest is best."""
     work = Workspace(spark, data_dir, output_dir)
-    recipe = Recipe.parse("forest_classifier")
-    with cached(work.parsed("class_lines").select(fold().alias("fold"), *TRAINING_COLUMNS)) as parsed:
-        n_lines, accuracies = cross_validate_forest(parsed.where(is_valid()), recipe, FOREST_DEPTHS, FOREST_SIZES)
-        best = min(accuracies, key=lambda cell: (-accuracies[cell], cell))
-        _train_winner(work, parsed, recipe.with_settings(maxDepth=best[0], numTrees=best[1]))
-    rows = [(*cell, n_lines, accuracy, cell == best) for cell, accuracy in accuracies.items()]
+    with cached(_in_folds(work.examples("class_lines"))) as examples:
+        training, accuracies = tune_forest(examples, Recipe.parse("forest_classifier"), FOREST_DEPTHS, FOREST_SIZES)
+    _save_winner(work, training)
+    best = training.model.params["maxDepth"], training.model.params["numTrees"]
+    rows = [(*cell, training.n_lines, accuracy, cell == best) for cell, accuracy in accuracies.items()]
     return small_table(spark, rows, "max_depth int, num_trees int, n_lines bigint, accuracy double, is_best boolean")
 
 
@@ -100,8 +96,9 @@ def _compare(
     examples: DataFrame, names: Sequence[str], measure: Callable[[DataFrame, Sequence[Model]], DataFrame], metric: str
 ) -> DataFrame:
     """Train the named models on four folds and measure them on the fifth. Each line is parsed once, on its side."""
-    trainings = fit_each(examples.where(~is_test_line()), [Recipe.parse(name).multinomial() for name in names])
-    test_lines = examples.where(is_test_line())
+    with cached(examples.where(f"NOT {IS_TEST_LINE}").select(*TRAINING_COLUMNS)) as training_lines:
+        trainings = fit_each(training_lines, [Recipe.parse(name).multinomial() for name in names])
+    test_lines = examples.where(IS_TEST_LINE)
     results = measure(test_lines, [training.model for training in trainings]).collect()
     n_train = trainings[0].n_lines if trainings else 0
     n_test = results[0].n_lines if results else test_lines.count()
@@ -110,6 +107,10 @@ def _compare(
     return small_table(examples.sparkSession, rows, f"model_name string, n_train bigint, n_test bigint, {metric} double")
 
 
-def _train_winner(work: Workspace, parsed: DataFrame, recipe: Recipe) -> None:
+def _in_folds(examples: DataFrame) -> DataFrame:
+    return examples.selectExpr(f"{FOLD} AS fold", *TRAINING_COLUMNS)
+
+
+def _save_winner(work: Workspace, training: Training) -> None:
     folder = work.model_folder()
-    save_training(work.spark, fit(parsed, recipe), folder.model_path, folder.labels_path)
+    save_training(work.spark, training, folder.model_path, folder.labels_path)

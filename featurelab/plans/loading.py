@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.functions.numbers import number_text
 from featurelab.jobs import ingest
@@ -53,7 +52,7 @@ def label_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Number the class labels by falling frequency, and write them as text in that order."""
     work = Workspace(spark, data_dir, output_dir)
     dictionary = build_dictionary(work.examples("class_lines"))
-    labels = dictionary.orderBy("class_index").select(number_text(F.col("label")).alias("line"))
+    labels = dictionary.orderBy("class_index").selectExpr(f"{number_text('label')} AS line")
     write_lines(labels, work.output("labels"))
     return dictionary
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from featurelab.frames import aggregate
 from featurelab.jobs import current_predictions
 from featurelab.jobs.backlog import arrival_days, read_backlog, score_backlog
 from featurelab.jobs.prediction import predict, score_as_requested
 from featurelab.models.catalogue import KINDS
-from featurelab.operators.evaluation import positive_probability
+from featurelab.operators.evaluation import POSITIVE_PROBABILITY
 from featurelab.operators.feeds import prediction_quantiles, top_lines
 from featurelab.operators.scoring import score_with_each
 from featurelab.plans.tables import Workspace
@@ -72,7 +72,7 @@ def top_scored_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty lines of each sender that each saved logistic model finds most likely to be positive."""
     work = Workspace(spark, data_dir)
     best = top_lines(score_with_each(work.examples("score_lines"), work.models("logistic")), N_TOP_LINES)
-    return best.select("model_id", "feed_id", "rank", "line_id", positive_probability().alias("probability"))
+    return best.selectExpr("model_id", "feed_id", "rank", "line_id", f"{POSITIVE_PROBABILITY} AS probability")
 
 
 def approx_prediction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,8 @@ def resume_daily_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     days = arrival_days(lines)
     score_backlog(lines, models, path, days[: len(days) // 2])
     score_backlog(lines, models, path, days)
-    return read_backlog(spark, path, is_classifier=False).groupBy("model_id", "arrival_day").agg(
-        F.count("*").alias("n_scored"), F.avg("prediction").alias("mean_prediction")
-    )
+    written = read_backlog(spark, path, is_classifier=False)
+    return aggregate(written, ["model_id", "arrival_day"], n_scored="count(*)", mean_prediction="avg(prediction)")
 
 
 def _predict(work: Workspace, model_name: str) -> DataFrame:

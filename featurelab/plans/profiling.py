@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from featurelab.frames import cached
 from featurelab.functions.entropy import comparable
+from featurelab.functions.sparse_vectors import SPARSE_COLUMNS
 from featurelab.operators.binning import equal_frequency_edges, feature_cardinality
-from featurelab.operators.information import count_values, feature_information, with_zero_counts
+from featurelab.operators.information import ValueCounts, count_values, feature_information, with_zero_counts
 from featurelab.operators.lasso import feature_moments
 from featurelab.operators.relevance import rank_features, relate_best_features
 from featurelab.operators.sampling import sample_valid_lines
 from featurelab.plans.tables import Workspace
 from featurelab.sources.sparse import parse_sparse
-from featurelab.sources.storage import checkpoint
 
 N_PAIRED_FEATURES = 50
 N_FREQUENCY_BINS = 32
@@ -22,7 +22,7 @@ SAMPLE_SIZE = 20_000
 
 def feature_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sparse lines by value and label for every feature, the zeros that no line writes included."""
-    counts = checkpoint(count_values(Workspace(spark, data_dir).examples("sparse_lines")))
+    counts = ValueCounts.of(count_values(Workspace(spark, data_dir).examples("sparse_lines")))
     return with_zero_counts(counts).select("feature", "value", "label", "n_lines")
 
 
@@ -33,21 +33,21 @@ def feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_pair_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the fifty most relevant features repeat each other, and which tell more together."""
-    return relate_best_features(Workspace(spark, data_dir).examples("sparse_lines"), N_PAIRED_FEATURES)
+    with cached(Workspace(spark, data_dir).examples("sparse_lines").select(*SPARSE_COLUMNS)) as examples:
+        return relate_best_features(examples, N_PAIRED_FEATURES)
 
 
 def lasso_entry_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature the L1 penalty below which it alone would enter; above the highest, a lasso fit is empty."""
     moments = feature_moments(Workspace(spark, data_dir).examples("sparse_lines"))
-    return moments.select("feature", comparable(F.col("entry_penalty")).alias("entry_penalty"))
+    return moments.selectExpr("feature", f"{comparable('entry_penalty')} AS entry_penalty")
 
 
 def approx_feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feature's relevance from a uniform sample of 20,000 lines, as a cheap first look at a large input."""
     sample = sample_valid_lines(Workspace(spark, data_dir).lines("sparse_lines"), parse_sparse, SAMPLE_SIZE)
-    return feature_information(checkpoint(count_values(sample))).select(
-        "feature", F.col("n_lines").alias("n_sampled"), comparable(F.col("relevance")).alias("relevance")
-    )
+    features = feature_information(ValueCounts.of(count_values(sample)))
+    return features.selectExpr("feature", "n_lines AS n_sampled", f"{comparable('relevance')} AS relevance")
 
 
 def approx_feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.frames import cached, concurrently, small_table
-from featurelab.functions.sparse_vectors import EVERY_LINE, dense_values
-from featurelab.functions.splits import is_test_line
+from featurelab.functions.sparse_vectors import EVERY_LINE, SPARSE_COLUMNS, dense_values
+from featurelab.functions.splits import IS_TEST_LINE
+from featurelab.functions.sql import constants
 from featurelab.jobs.exports import export_as_training
 from featurelab.jobs.selection import METHODS, select_features, write_report
 from featurelab.jobs.training import save_training
+from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators.binning import equal_width_bins
 from featurelab.operators.evaluation import log_loss
-from featurelab.operators.greedy import CRITERIA, select_by_information
+from featurelab.operators.greedy import CRITERIA, MIM, select_by_information
 from featurelab.operators.lasso import LassoSolver
 from featurelab.operators.penalty_search import PenaltySearch, select_by_lasso
 from featurelab.operators.relevance import rank_stability
@@ -83,8 +87,10 @@ def select_binned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feature that any of the six criteria picks: which do, and the best rank that it gets."""
+    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples:
+        picks_by_method = select_by_information(examples, CRITERIA, N_PICKS)
     votes: dict[int, dict[str, int]] = {}
-    for method, picks in select_by_information(_sparse_examples(spark, data_dir), CRITERIA, N_PICKS).items():
+    for method, picks in picks_by_method.items():
         for pick in picks:
             votes.setdefault(pick.feature, {})[method] = pick.rank
     rows = [(feature, list(ranks), min(ranks.values())) for feature, ranks in votes.items()]
@@ -98,25 +104,22 @@ def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coefficients of one L1 logistic fit at a penalty of 0.02, most of them 0. Feature -1 is the intercept."""
-    with cached(_sparse_examples(spark, data_dir).select("label", "features", "feature_values")) as examples:
+    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples:
         solver = LassoSolver(examples)
         result = solver.fit(SINGLE_FIT_PENALTY)
-    in_use = F.map_from_arrays(
-        F.lit(list(result.coefficients)).cast("array<int>"),
-        F.lit(list(result.coefficients.values())).cast("array<double>"),
-    )
-    coefficients = solver.moments.select("feature", F.coalesce(in_use[F.col("feature")], F.lit(0.0)))
+    features, values = constants(result.coefficients, "INT"), constants(result.coefficients.values(), "DOUBLE")
+    coefficients = solver.moments.selectExpr("feature", f"coalesce(map_from_arrays({features}, {values})[feature], 0D)")
     return small_table(spark, [(EVERY_LINE, result.intercept)], "feature int, coefficient double").union(coefficients)
 
 
 def lasso_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fit of the search for a penalty that leaves about ten features."""
-    return _trace(spark, select_by_lasso(_sparse_examples(spark, data_dir), N_PICKS))
+    return _trace(spark, _search(spark, data_dir))
 
 
 def select_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten features: those with the largest coefficients in the fit that the penalty search settles on."""
-    search = select_by_lasso(_sparse_examples(spark, data_dir), N_PICKS)
+    search = _search(spark, data_dir)
     rows = [(rank, *pick, search.chosen.penalty) for rank, pick in enumerate(search.picks, start=1)]
     return small_table(spark, rows, "rank int, feature int, coefficient double, penalty double")
 
@@ -124,7 +127,7 @@ def select_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_selected_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ten mRMR features of every sparse line as training text, with a report line that names the columns."""
     work = Workspace(spark, data_dir, output_dir)
-    with cached(work.examples("sparse_lines").select("line_id", "label", "features", "feature_values")) as examples:
+    with cached(work.examples("sparse_lines").select("line_id", *SPARSE_COLUMNS)) as examples:
         features = _mrmr_features(examples, N_PICKS)
         dense = export_as_training(examples, features, work.output("training_text"))
     write_report(spark, work.output("selected_features.tsv"), [("mrmr", features)])
@@ -137,24 +140,25 @@ def select_then_train(spark: SparkSession, data_dir: str, output_dir: str | None
     The held-out lines have no part in picking or fitting. Each model is saved with its features and label file.
     """
     work = Workspace(spark, data_dir, output_dir)
-    examples = work.examples("sparse_lines").select(is_test_line().alias("is_test"), "label", "features", "feature_values")
-    with cached(examples):
-        features = _mrmr_features(examples.where(~F.col("is_test")), max(MODEL_SIZES))
-
-        def narrowed(k: int) -> DataFrame:
-            # Without any pick, feature 0 stands in. It is 0 in every training line, so it has no effect.
-            columns = {"features": dense_values(features[:k] or [0]), "weight": F.lit(1.0)}
-            return examples.withColumns(columns | {"reason": F.lit(None).cast("string")})
-
-        def train_and_test(k: int) -> tuple:
-            training: Training = fit(narrowed(k).where(~F.col("is_test")), Recipe.parse("logistic"), model_id=k)
+    examples = work.examples("sparse_lines")
+    with _cached_vectors(examples.where(f"NOT {IS_TEST_LINE}")) as training_lines:
+        picks = _mrmr_features(training_lines, max(MODEL_SIZES))
+        # Without any pick, feature 0 stands in. It is 0 in every training line, so it has no effect.
+        columns = picks or [0]
+
+        def train_on_first(k: int) -> Training:
+            training = fit(_narrowed(training_lines, columns[:k]), Recipe.parse("logistic"), model_id=k)
             folder = work.model_folder(f"first_{k}")
             save_training(spark, training, folder.model_path, folder.labels_path)
-            write_report(spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", features[:k])])
-            test = log_loss(narrowed(k).where("is_test"), [training.model]).select("n_lines", "log_loss").first()
-            return (k, features[:k], training.n_lines, *(test or (0, None)))
+            write_report(spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", picks[:k])])
+            return training
 
-        rows = concurrently(spark, train_and_test, MODEL_SIZES)
+        trainings = concurrently(spark, train_on_first, MODEL_SIZES)
+
+    models = [_widened(training.model, len(columns)) for training in trainings]
+    losses = log_loss(_narrowed(examples.where(IS_TEST_LINE), columns), models).collect()
+    tests = {k: (n_test, loss) for k, n_test, loss in losses}
+    rows = [(k, picks[:k], trainings[0].n_lines, *tests.get(k, (0, None))) for k in MODEL_SIZES]
     return small_table(spark, rows, "k int, features array<int>, n_train bigint, n_test bigint, log_loss double")
 
 
@@ -162,8 +166,18 @@ def _sparse_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).examples("sparse_lines")
 
 
+def _cached_vectors(examples: DataFrame) -> AbstractContextManager[DataFrame]:
+    return cached(examples.select(*SPARSE_COLUMNS))
+
+
+def _search(spark: SparkSession, data_dir: str) -> PenaltySearch:
+    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples:
+        return select_by_lasso(examples, N_PICKS)
+
+
 def _picks(examples: DataFrame, method: str, k: int) -> DataFrame:
-    picks = select_by_information(examples, [method], k)[method]
+    with nullcontext(examples) if method == MIM else _cached_vectors(examples) as vectors:
+        picks = select_by_information(vectors, [method], k)[method]
     return small_table(examples.sparkSession, picks, "rank int, feature int, score double")
 
 
@@ -171,6 +185,17 @@ def _mrmr_features(examples: DataFrame, k: int) -> list[int]:
     return [pick.feature for pick in select_by_information(examples, ["mrmr"], k)["mrmr"]]
 
 
+def _narrowed(examples: DataFrame, features: list[int]) -> DataFrame:
+    """Sparse examples as if they were training lines that hold just ``features``."""
+    return examples.selectExpr("STRING(NULL) AS reason", "label", "1D AS weight", f"{dense_values(features)} AS features")
+
+
+def _widened(model: Model, n_features: int) -> Model:
+    """The same linear model with further features of no effect, so that models of all sizes can score the same rows."""
+    padding = [0.0] * (n_features - model.n_features)
+    return replace(model, n_features=n_features, weights=[row + padding for row in model.weights])
+
+
 def _trace(spark: SparkSession, search: PenaltySearch) -> DataFrame:
     rows = [(step, phase, fit.penalty, fit.n_nonzero) for step, (phase, fit) in enumerate(search.trials, start=1)]
     return small_table(spark, rows, "step int, phase string, penalty double, n_nonzero int")

@@ -15,11 +15,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.jobs.ingest import is_valid
 from featurelab.models.catalogue import KINDS
 from featurelab.models.model import Model
 from featurelab.sources import storage
-from featurelab.sources.lines import read_lines
+from featurelab.sources.lines import IS_VALID, read_lines
 from featurelab.sources.model_store import ModelFolder, load_models
 from featurelab.sources.sparse import parse_sparse
 from featurelab.sources.tabbed import TabbedLayout, parse_tabbed
@@ -64,7 +63,7 @@ class Workspace:
 
     def examples(self, table: str) -> DataFrame:
         """The valid lines of a table."""
-        return self.parsed(table).where(is_valid())
+        return self.parsed(table).where(IS_VALID)
 
     def models(self, *names: str) -> list[Model]:
         return load_models(self.spark, self.path("saved_models"), names)

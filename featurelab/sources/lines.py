@@ -6,12 +6,13 @@ Both come out alike: ``line_id``, ``file_name``, ``line_no`` and the unparsed ``
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.frames import lookup_join
+from featurelab.frames import broadcast_if_small
 from featurelab.functions.splits import utc_time
 from featurelab.sources import storage
 
@@ -21,6 +22,12 @@ LINE_SCHEMA = (
     "feed_id bigint, model_id bigint, written_at timestamp_ntz"
 )
 
+# Both parsers add a ``reason``, which is null for a valid line. Blank lines and comments of sparse text hold no example
+# but are no error either, so they are neither valid nor invalid.
+SKIPPED = "skipped"
+IS_VALID = "reason IS NULL"
+IS_INVALID = f"reason != '{SKIPPED}'"
+
 MIN_BYTES_PER_TASK = 512 * 1024
 MAX_FILES_TO_INSPECT = 16
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
@@ -40,20 +47,19 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> Dat
     """
     if is_table(spark, path):
         return _spread(spark.read.schema(LINE_SCHEMA).parquet(path))
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+    lines = spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "value AS line",
     )
-    lines = _number_within_files(lines) if numbered else lines.withColumn("line_no", F.lit(None).cast("bigint"))
-    unknown_sender = [F.lit(None).cast("bigint").alias(name) for name in ("feed_id", "model_id")]
-    return lines.select("line_id", "file_name", "line_no", "line", *unknown_sender)
+    lines = _number_within_files(lines) if numbered else lines.selectExpr("*", "BIGINT(NULL) AS line_no")
+    return lines.selectExpr("line_id", "file_name", "line_no", "line", "BIGINT(NULL) AS feed_id", "BIGINT(NULL) AS model_id")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write the non-null values of ``line`` as a folder of text files, replacing earlier output."""
-    storage.write_folder(lines.where(F.col("line").isNotNull()).select("line"), folder, "text")
+    storage.write_folder(lines.where("line IS NOT NULL").select("line"), folder, "text")
 
 
 def split_by_arrival(lines: DataFrame, n_periods: int) -> list[DataFrame]:
@@ -61,10 +67,9 @@ def split_by_arrival(lines: DataFrame, n_periods: int) -> list[DataFrame]:
     first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if first is None:
         return [lines]
-    arrived = F.col("arrived_at")
     starts = [utc_time(first + (last - first) * period / n_periods) for period in range(n_periods)]
-    closed = [lines.where((arrived >= start) & (arrived < end)) for start, end in zip(starts, starts[1:])]
-    return [*closed, lines.where(arrived >= starts[-1])]
+    closed = [lines.where(f"arrived_at >= {start} AND arrived_at < {end}") for start, end in pairwise(starts)]
+    return [*closed, lines.where(f"arrived_at >= {starts[-1]}")]
 
 
 def _spread(lines: DataFrame) -> DataFrame:
@@ -92,4 +97,5 @@ def _number_within_files(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = storage.checkpoint(blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift")))
-    return lookup_join(lines, shifts, ["file_name", "block"]).withColumn("line_no", F.col("line_id") + F.col("shift"))
+    shifted = lines.join(broadcast_if_small(shifts, shifts.count()), ["file_name", "block"])
+    return shifted.selectExpr("*", "line_id + shift AS line_no")

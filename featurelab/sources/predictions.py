@@ -1,11 +1,10 @@
-"""Predictions as JSON lines. Every writer takes one pass: rows are counted while they are written."""
+"""Predictions as JSON lines, in one folder per model."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 QUARANTINE = "quarantine"
 
@@ -15,10 +14,6 @@ ROUTED_SCHEMA = (
 )
 
 
-def result_columns(*, is_classifier: bool) -> list[str]:
-    return ["prediction", "probability"] if is_classifier else ["prediction"]
-
-
 def read_predictions(spark: SparkSession, path: str, *, is_classifier: bool, keys: Sequence[str] = ()) -> DataFrame:
     """Read the folders ``model_id=...`` of a prediction job. ``keys`` declares further columns, such as ``day date``."""
     schema = ["model_id bigint", "line_id bigint", *keys, "prediction double"]
@@ -32,10 +27,15 @@ def route(scored: DataFrame) -> DataFrame:
 
     A scored line goes to the folder of its model. Any other goes to the quarantine, with its status, place and text.
     """
-    is_scored = F.col("prediction").isNotNull()
-    evidence = [F.when(~is_scored, F.col(name)).alias(name) for name in ("file_name", "line_no", "line")]
-    folder = F.when(is_scored, F.concat(F.lit("model_"), "model_id")).otherwise(QUARANTINE)
-    return scored.select("line_id", "model_id", "status", "prediction", "probability", *evidence, folder.alias("folder"))
+    return scored.selectExpr(
+        "line_id",
+        "model_id",
+        "status",
+        "prediction",
+        "probability",
+        *(f"IF(prediction IS NULL, {name}, NULL) AS {name}" for name in ("file_name", "line_no", "line")),
+        f"IF(prediction IS NULL, '{QUARANTINE}', concat('model_', STRING(model_id))) AS folder",
+    )
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:

@@ -7,21 +7,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from featurelab.frames import compute_once
 from featurelab.functions.numbers import NUMBER, all_finite, to_number, without_negative_zero
+from featurelab.functions.sql import double, is_in, matches
+from featurelab.sources.lines import SKIPPED
 
 # Bounds every per-feature table and every model, however many lines there are.
 MAX_FEATURES = 1_000_000
 
 BINARY_LABELS = (0.0, 1.0)
 
-# The reason given to blank lines and comments, which hold no example but are no error either.
-SKIPPED = "skipped"
+WELL_FORMED_LINE = rf" *+[^ ]++(?: ++[0-9]++:{NUMBER})*+ *+"
 
-WELL_FORMED_ENTRIES = rf"\A *+[^ ]++(?: ++[0-9]++:{NUMBER})*+ *+\z"
+# Most lines hold only small whole numbers, which are matched and cast in half the time.
+PLAIN_LINE = "[0-9](?: [0-9]++:[0-9]{1,9}+)*+"
 
 
 def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABELS) -> DataFrame:
@@ -32,54 +33,39 @@ def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABEL
     ``digits:number``) and ``index`` (out of range, or not rising). Entries with the value 0 are left out of
     ``features``, but ``last_index`` is the highest index that the line writes, or 0.
     """
-    line, label = F.col("line"), F.col("label")
-    features, values = F.col("features"), F.col("feature_values")
-
-    first_token = F.substring_index(F.ltrim(line), " ", 1)
-    tokens = compute_once(
+    first_token = "substring_index(ltrim(line), ' ', 1)"
+    value_texts = "regexp_extract_all(line, ':([^ ]++)')"
+    typed = compute_once(
         lines,
         label=without_negative_zero(to_number(first_token)),
-        entries=F.slice(F.array_remove(F.split(line, " "), ""), 2, F.octet_length(line)),
+        indices="try_cast(regexp_extract_all(line, ' ([0-9]++):') AS ARRAY<INT>)",
+        written=f"""
+            CASE WHEN {matches("line", PLAIN_LINE)} THEN CAST(try_cast({value_texts} AS ARRAY<INT>) AS ARRAY<DOUBLE>)
+                 WHEN {matches("line", WELL_FORMED_LINE)} THEN try_cast({value_texts} AS ARRAY<DOUBLE>) END""",
     )
-    typed = compute_once(
-        tokens,
-        features=F.transform("entries", lambda entry: F.try_subtract(_part(entry, 1).try_cast("int"), F.lit(1))),
-        feature_values=F.transform("entries", lambda entry: _part(entry, -1)).try_cast("array<double>"),
+    is_label = "true" if labels is None else is_in("label", map(double, labels))
+    # An index that is too long for an integer is null, and sorts to the front.
+    rises_within_range = f"""
+        size(indices) = 0 OR (indices = sort_array(array_distinct(indices))
+            AND get(indices, 0) >= 1 AND try_element_at(indices, -1) <= {MAX_FEATURES}) <=> true"""
+    checked = compute_once(
+        typed,
+        reason=f"""
+            CASE WHEN label IS NULL AND (line IS NULL OR {matches(first_token, "|#(?s).*")}) THEN '{SKIPPED}'
+                 WHEN label IS NULL OR NOT ({is_label}) THEN 'label'
+                 WHEN NOT {all_finite("written")} THEN 'entry'
+                 WHEN NOT ({rises_within_range}) THEN 'index' END""",
     )
-    is_label = label.isNotNull() if labels is None else label.isin(*labels).eqNullSafe(True)
-    reason = (
-        F.when(line.isNull() | (first_token == "") | first_token.startswith("#"), SKIPPED)
-        .when(~is_label, "label")
-        .when(~(line.rlike(WELL_FORMED_ENTRIES) & all_finite(values)), "entry")
-        .when(~_rise_within_range(features), "index")
+    non_zero = "IF(array_contains(written, 0D), filter(indices, (_, place) -> get(written, place) != 0), indices)"
+    return checked.selectExpr(
+        "* EXCEPT (indices, written)",
+        f"transform({non_zero}, index -> index - 1) AS features",
+        "array_remove(written, 0D) AS feature_values",
+        "coalesce(array_max(indices), 0) AS last_index",
     )
-    non_zero_features = F.filter(features, lambda _, position: F.get(values, position) != 0)
-    non_zero_values = F.filter(values, lambda value: value != 0)
-    writes_zeros = F.array_contains(values, 0.0)
-    columns = {
-        "last_index": F.coalesce(F.array_max(features) + 1, F.lit(0)),
-        "features": F.when(writes_zeros, non_zero_features).otherwise(features),
-        "feature_values": F.when(writes_zeros, non_zero_values).otherwise(values),
-    }
-    return compute_once(typed.drop("entries"), reason=reason).withColumns(columns)
-
-
-def _part(entry: Column, side: int) -> Column:
-    """The text before (1) or after (-1) an entry's colon."""
-    return F.substring_index(entry, ":", side)
-
-
-def _rise_within_range(features: Column) -> Column:
-    """Fenced in by the two numbers just outside the range, valid features are sorted and distinct.
-
-    An index too long for an integer is null, and sorts out of place.
-    """
-    fenced = F.concat(F.array(F.lit(-1)), features, F.array(F.lit(MAX_FEATURES)))
-    return fenced == F.sort_array(F.array_distinct(fenced))
 
 
-def sparse_line(label: Column, values: Column, texts: Column) -> Column:
+def sparse_line(label: str, values: str, texts: str) -> str:
     """Spell a dense example as a sparse line. Each non-zero element of ``values`` is written as it is in ``texts``."""
-    kept = F.zip_with(values, texts, lambda value, text: F.when(value != 0, F.trim(text)))
-    entries = F.transform(kept, lambda text, feature: F.concat((feature + 1).cast("string"), F.lit(":"), text))
-    return F.concat_ws(" ", label, entries)
+    kept = f"zip_with({values}, {texts}, (value, text) -> IF(value != 0, trim(text), NULL))"
+    return f"concat_ws(' ', {label}, transform({kept}, (text, feature) -> concat(STRING(feature + 1), ':', text)))"

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.errors import NoExamplesError
 from featurelab.frames import compute_once
 from featurelab.functions.numbers import all_finite, number_text, to_number, without_negative_zero
+from featurelab.functions.sql import double, is_in, matches
+
+# The cells of ``line``. Empty ones are kept, also at the end, so that they can never shift the label.
+CELL_TEXTS = "split(line, '\t', -1)"
 
 # Among texts made of these characters Spark's cast accepts exactly the numbers, and testing for a set of characters
 # is much cheaper than matching every cell.
-NUMERIC_CHARACTERS = r"\A[0-9.\t eE+-]*+\z"
+LOOKS_NUMERIC = matches("line", r"[0-9.\t eE+-]*+")
 
 # The label and the weight.
 TRAILING_CELLS = 2
@@ -35,23 +39,13 @@ class TabbedLayout:
         return self.n_features + (TRAILING_CELLS if self.labelled else 0)
 
 
-def cell_texts() -> Column:
-    """The cells of ``line``. Empty ones are kept, also at the end, so that they can never shift the label."""
-    return F.split("line", "\t", -1)
-
-
-def _cell_values() -> Column:
-    return F.when(F.col("line").rlike(NUMERIC_CHARACTERS), cell_texts().try_cast("array<double>"))
-
-
 def infer_layout(lines: DataFrame, *, labelled: bool = True) -> TabbedLayout:
     """Take the most common width among the numeric lines as the width of the data."""
-    trailing = TRAILING_CELLS if labelled else 0
-    line = F.col("line")
-    numeric = lines.where(line.rlike(NUMERIC_CHARACTERS) & line.rlike("[0-9]"))
-    widths = numeric.groupBy((F.size(cell_texts()) - trailing).alias("n_features")).count()
-    commonest = widths.orderBy((F.col("n_features") > 0).desc(), F.desc("count"), F.desc("n_features")).first()
-    if commonest is None or commonest.n_features < 1:
+    numeric = lines.where(f"{LOOKS_NUMERIC} AND line RLIKE '[0-9]'")
+    widths = numeric.selectExpr(f"size({CELL_TEXTS}) - {TRAILING_CELLS if labelled else 0} AS n_features")
+    counts = widths.where("n_features > 0").groupBy("n_features").count()
+    commonest = counts.orderBy(F.desc("count"), F.desc("n_features")).first()
+    if commonest is None:
         raise NoExamplesError("no line holds tab-separated features")
     return TabbedLayout(commonest.n_features, labelled)
 
@@ -62,27 +56,26 @@ def parse_tabbed(lines: DataFrame, layout: TabbedLayout) -> DataFrame:
     ``reason`` is null for a valid line. Otherwise it is the first of ``blank``, ``width``, ``number`` and ``label``
     that applies, and ``features`` is null. ``bad_cell`` locates the first cell that is no number, from 0.
     """
-    line, cells = F.col("line"), F.col("cells")
-    label = without_negative_zero(F.get(cells, layout.n_features))
-    is_numeric = (F.size(cells) == layout.n_cells) & all_finite(cells)
-    is_valid = is_numeric if layout.labels is None else is_numeric & label.isin(*layout.labels)
-    reason = (
-        F.when(is_valid, None)
-        .when(is_numeric, "label")
-        .when(line.isNull() | line.rlike(r"\A[ \t]*+\z"), "blank")
-        .when(F.size(cell_texts()) != layout.n_cells, "width")
-        .otherwise("number")
+    label = without_negative_zero(f"get(cells, {layout.n_features})")
+    is_label = "true" if layout.labels is None else is_in(label, map(double, layout.labels))
+    typed = compute_once(lines, cells=f"IF({LOOKS_NUMERIC}, try_cast({CELL_TEXTS} AS ARRAY<DOUBLE>), NULL)")
+    checked = compute_once(
+        typed,
+        reason=f"""
+            CASE WHEN size(cells) = {layout.n_cells} AND {all_finite("cells")} THEN IF({is_label}, NULL, 'label')
+                 WHEN line IS NULL OR {matches("line", r"[ \t]*+")} THEN 'blank'
+                 WHEN size({CELL_TEXTS}) != {layout.n_cells} THEN 'width'
+                 ELSE 'number' END""",
+    )
+    first_bad_cell = f"array_position(transform({CELL_TEXTS}, text -> {to_number('text')} IS NULL), true) - 1"
+    return checked.selectExpr(
+        "* EXCEPT (cells)",
+        f"IF(reason = 'number', INT({first_bad_cell}), NULL) AS bad_cell",
+        f"IF(reason IS NULL, slice(cells, 1, {layout.n_features}), NULL) AS features",
+        *([f"{label} AS label", f"get(cells, {layout.n_features + 1}) AS weight"] if layout.labelled else []),
     )
-    first_bad_cell = F.array_position(F.transform(cell_texts(), lambda text: to_number(text).isNull()), True) - 1
-    columns = {
-        "bad_cell": F.when(F.col("reason") == "number", first_bad_cell.cast("int")),
-        "features": F.when(F.col("reason").isNull(), F.slice(cells, 1, layout.n_features)),
-    }
-    if layout.labelled:
-        columns |= {"label": label, "weight": F.get(cells, layout.n_features + 1)}
-    return compute_once(compute_once(lines, cells=_cell_values()), reason=reason).withColumns(columns).drop("cells")
 
 
-def training_line(features: Column, label: Column, weight: Column) -> Column:
+def training_line(features: str, label: str, weight: str) -> str:
     """Spell an example as a line of training text."""
-    return F.array_join(F.transform(F.concat(features, F.array(label, weight)), number_text), "\t")
+    return f"array_join(transform(concat({features}, array({label}, {weight})), cell -> {number_text('cell')}), '\t')"

@@ -13,8 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.errors import RequestError
 from featurelab.frames import cached, small_table
@@ -65,7 +64,7 @@ class KeyedTable:
     """A Parquet table with one row per key, into which batches are merged. The row that is highest in ``order`` wins.
 
     Merging is therefore idempotent, and the order of the batches does not matter. Rows are spread over ``n_buckets``
-    folders by ``locality``, expressions over the keys that tend to be equal within a batch. A merge rewrites only the
+    folders by ``locality``, SQL expressions over the keys that tend to be equal within a batch. A merge rewrites only the
     buckets that its batch touches.
     """
 
@@ -73,7 +72,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     order: Sequence[str]
-    locality: Sequence[Column]
+    locality: Sequence[str]
     n_buckets: int
 
     def read(self) -> DataFrame:
@@ -82,23 +81,24 @@ class KeyedTable:
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update the known ones."""
         buckets = self._buckets()
-        bucket = F.pmod(F.xxhash64(*self.locality), F.lit(self.n_buckets))
+        bucket = f"pmod(xxhash64({', '.join(self.locality)}), {self.n_buckets}) AS bucket"
         with cached(batch.select(*self._read([]).columns)) as batch:
-            touched = [str(number) for (number,) in batch.select(bucket).distinct().collect()]
+            touched = [str(number) for (number,) in batch.selectExpr(bucket).distinct().collect()]
             if not touched:
                 return
             contenders = self._read([buckets[number] for number in touched if number in buckets]).union(batch)
             folder = self.versions.new_data_folder()
             # Rebalancing gives a bucket few files, and still splits one that is large.
-            winners = self._winners(contenders).withColumn("bucket", bucket).hint("rebalance", "bucket")
+            winners = self._winners(contenders).selectExpr("*", bucket).hint("rebalance", "bucket")
             winners.write.partitionBy("bucket").parquet(self.versions.locate(folder))
         rewritten = {number: f"{folder}/bucket={number}" for number in touched}
         self.versions.commit({"n_buckets": self.n_buckets, "buckets": buckets | rewritten})
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Spark keeps one row per key within each task before it shuffles, so a hot key does no harm."""
-        best_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
-        return rows.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1).drop("place")
+        best_first = ", ".join(f"{column} DESC" for column in self.order)
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {best_first})"
+        return rows.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
     def _buckets(self) -> dict[str, str]:
         manifest = self.versions.manifest()

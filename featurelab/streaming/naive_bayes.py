@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelab.frames import collect_bounded
-from featurelab.jobs.ingest import is_valid
 from featurelab.models.recipe import Recipe
 from featurelab.operators.labels import MAX_LABELS
 from featurelab.operators.naive_bayes import feature_totals, from_totals
 from featurelab.sources import storage
+from featurelab.sources.lines import IS_VALID
 from featurelab.sources.model_store import ModelFolder, save_model
 from featurelab.sources.tabbed import TabbedLayout, parse_tabbed
 from featurelab.sources.versions import Versions
@@ -39,7 +39,7 @@ def track_naive_bayes(
             folder = ModelFolder(path)
             save_model(spark, model, folder.model_path, folder.labels_path)
 
-    examples = parse_tabbed(lines, layout).where(is_valid() & (F.array_min("features") >= 0))
+    examples = parse_tabbed(lines, layout).where(f"{IS_VALID} AND array_min(features) >= 0")
     totals = feature_totals(recipe, F.col("features"))
     state = examples.groupBy("label").agg(F.count("*").alias("n_lines"), totals.alias("totals"))
     return start(state.writeStream.outputMode("complete").foreachBatch(publish), output_path, interval)

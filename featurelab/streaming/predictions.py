@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featurelab.frames import aggregate
 from featurelab.functions.splits import hour_start
 from featurelab.jobs.prediction import parse_for
 from featurelab.models.model import Model
@@ -46,9 +46,9 @@ def count_predictions_by_hour(
     There is no watermark, because no line may be dropped; the state is only a count per model, hour and label. Each
     batch merges the counts that it changed into the stored table.
     """
-    hour = hour_start(F.coalesce("written_at", "arrived_at")).alias("hour_start")
     scored = score_with_each(parse_for(models, lines), models)
-    counts = scored.groupBy("model_id", hour, "prediction").agg(F.count("*").alias("n_lines"))
+    timed = scored.selectExpr("*", f"{hour_start('coalesce(written_at, arrived_at)')} AS hour_start")
+    counts = aggregate(timed, ["model_id", "hour_start", "prediction"], n_lines="count(*)")
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: hourly_counts(changed.sparkSession, output_path).merge(changed)
     )
@@ -62,6 +62,6 @@ def hourly_counts(spark: SparkSession, output_path: str) -> KeyedTable:
         HOURLY_SCHEMA,
         keys=["model_id", "hour_start", "prediction"],
         order=["n_lines"],
-        locality=[F.trunc(F.col("hour_start").cast("date"), "week")],
+        locality=["trunc(DATE(hour_start), 'week')"],
         n_buckets=HOURLY_BUCKETS,
     )

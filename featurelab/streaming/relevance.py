@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelab.frames import small_table
 from featurelab.functions.entropy import comparable
-from featurelab.jobs.ingest import is_valid
-from featurelab.operators.information import count_values, feature_information
+from featurelab.operators.information import ValueCounts, count_values, feature_information
 from featurelab.sources import storage
+from featurelab.sources.lines import IS_VALID
 from featurelab.sources.sparse import parse_sparse
 from featurelab.sources.versions import Versions
 from featurelab.streaming.inbox import start
@@ -26,11 +25,11 @@ def track_relevance(lines: DataFrame, output_path: str, interval: str | None = N
     """
 
     def publish(counts: DataFrame, _: int) -> None:
-        features = feature_information(storage.checkpoint(counts))
+        features = feature_information(ValueCounts.of(counts))
         with _versions(counts.sparkSession, output_path).snapshot() as folder:
-            features.select("feature", "n_nonzero", comparable(F.col("relevance")).alias("relevance")).write.parquet(folder)
+            features.selectExpr("feature", "n_nonzero", f"{comparable('relevance')} AS relevance").write.parquet(folder)
 
-    counts = count_values(parse_sparse(lines).where(is_valid()))
+    counts = count_values(parse_sparse(lines).where(IS_VALID))
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), output_path, interval)
 
 
