@@ -1,21 +1,26 @@
-"""Models written out as Spark SQL formulas, so that scoring runs as generated JVM code."""
+"""Models written out as Spark SQL formulas, so that scoring runs as generated JVM code.
+
+Each formula reads the columns that earlier ones fill, in this order:
+
+- ``feature_column``: one scalar per feature;
+- ``_leaves``, from ``leaves_reached``, for a model of trees;
+- ``_scores``, from ``scores``, and ``_top``, the highest of them;
+- ``_odds``, from ``odds``, and ``_total``, from ``total_odds``, for a classifier.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 import numpy as np
 
-from featurelab.functions.sql import array, constants, double
+from featurelab.functions.sql import MAX_UNROLLED, array, constants, double, for_each
 from featurelab.models.model import Model, Tree
 
 # Beyond these sizes a formula nests too deeply for the SQL analyser.
 MAX_TERMS_PER_SUM = 128
 MAX_TREE_DEPTH = 30
 
-# With more classes than this, a step over all of them is a loop. Loops are interpreted, but their size is fixed.
-MAX_CLASSES_WRITTEN_OUT = 16
-
 DEFAULT_THRESHOLD = 0.5
 
 
@@ -36,19 +41,6 @@ def features_read(model: Model) -> set[int]:
     return set(range(model.n_features))
 
 
-def linear_scores(model: Model) -> str:
-    """Intercept plus weighted features, for each class or for the one value of a regressor."""
-    inputs = [feature_column(feature) for feature in range(model.n_features)]
-    if model.reads_presence:
-        inputs = [f"DOUBLE({column} != 0)" for column in inputs]
-
-    def score(intercept: float, weights: Iterable[float]) -> str:
-        terms = [f"{double(weight)} * {column}" for weight, column in zip(weights, inputs, strict=True) if weight]
-        return f"{double(intercept)} + ({' + '.join(terms) or '0D'})"
-
-    return array(map(score, *model.linear_form()))
-
-
 def leaves_reached(model: Model) -> str:
     """The position of the leaf at which a line ends, for each tree."""
 
@@ -62,58 +54,66 @@ def leaves_reached(model: Model) -> str:
     return array(descend(tree, 0) for tree in model.trees)
 
 
-def tree_scores(model: Model, leaves: str) -> str:
-    """The trees' combined class shares or value, given the column ``leaves`` that ``leaves_reached`` filled."""
+def scores(model: Model) -> str:
+    """One score per class index, or a regressor's value."""
+    return _tree_scores(model) if model.trees else _linear_scores(model)
+
+
+def _linear_scores(model: Model) -> str:
+    inputs = [feature_column(feature) for feature in range(model.n_features)]
+    if model.reads_presence:
+        inputs = [f"DOUBLE({column} != 0)" for column in inputs]
+
+    def score(intercept: float, weights: Iterable[float]) -> str:
+        terms = [f"{double(weight)} * {column}" for weight, column in zip(weights, inputs, strict=True) if weight]
+        return f"{double(intercept)} + ({' + '.join(terms) or '0D'})"
+
+    return array(map(score, *model.linear_form()))
+
+
+def _tree_scores(model: Model) -> str:
     tables = [model.leaf_scores(tree) for tree in model.trees]
 
     def combined(output: int) -> str:
         by_leaf = (constants(table[:, output].tolist(), "DOUBLE") for table in tables)
-        votes = (f"get({scores}, get({leaves}, {tree}))" for tree, scores in enumerate(by_leaf))
+        votes = (f"get({table}, get(_leaves, {tree}))" for tree, table in enumerate(by_leaf))
         return f"({' + '.join(votes)}) / {model.n_votes}"
 
     return array(map(combined, range(tables[0].shape[1])))
 
 
-def prediction(model: Model, scores: str, top: str) -> str:
-    """A regressor's value, or the label of the first class whose score is the ``top`` one."""
+def prediction(model: Model) -> str:
+    """A regressor's value, or the label of the first class whose score is the top one."""
     if not model.is_classifier:
-        return f"get({scores}, 0)"
-    class_index = f"INT(array_position({scores}, {top})) - 1"
+        return "get(_scores, 0)"
+    class_index = "INT(array_position(_scores, _top)) - 1"
     threshold = model.params.get("threshold", DEFAULT_THRESHOLD)
     if model.gives_log_odds and threshold != DEFAULT_THRESHOLD:
-        class_index = f"INT(1 / (1 + exp(-get({scores}, 1))) > {double(threshold)})"
+        class_index = f"INT(1 / (1 + exp(-get(_scores, 1))) > {double(threshold)})"
     return f"get({constants(model.labels, 'DOUBLE')}, {class_index})"
 
 
-def odds(model: Model, scores: str, top: str) -> str:
+def odds(model: Model) -> str:
     """Numbers in proportion to the probabilities, in ascending order of the labels.
 
-    Logarithms are measured from the ``top`` score, so that the odds cannot all vanish.
+    Logarithms are measured from the top score, so that the odds cannot all vanish.
     """
 
     def of_class(index: int | str) -> str:
-        score = f"get({scores}, {index})"
-        return score if model.trees else f"IF({score} = {top}, 1D, exp({score} - {top}))"
-
-    return _for_each(np.argsort(model.labels).tolist(), of_class)
-
+        score = f"get(_scores, {index})"
+        return score if model.trees else f"IF({score} = _top, 1D, exp({score} - _top))"
 
-def total(model: Model, numbers: str) -> str:
-    """The sum of an array with one number per class."""
-    if len(model.labels) > MAX_CLASSES_WRITTEN_OUT:
-        return f"aggregate({numbers}, 0D, (so_far, number) -> so_far + number)"
-    return " + ".join(f"get({numbers}, {index})" for index in range(len(model.labels)))
+    return for_each(np.argsort(model.labels).tolist(), of_class)
 
 
-def shares(model: Model, numbers: str, whole: str) -> str:
-    """An array with one number per class, divided by their sum ``whole``."""
-    return _for_each(list(range(len(model.labels))), lambda index: f"try_divide(get({numbers}, {index}), {whole})")
+def total_odds(model: Model) -> str:
+    if len(model.labels) > MAX_UNROLLED:
+        return "aggregate(_odds, 0D, (so_far, odds) -> so_far + odds)"
+    return " + ".join(f"get(_odds, {index})" for index in range(len(model.labels)))
 
 
-def _for_each(class_indices: list[int], formula: Callable[[int | str], str]) -> str:
-    if len(class_indices) > MAX_CLASSES_WRITTEN_OUT:
-        return f"transform({constants(class_indices, 'INT')}, index -> {formula('index')})"
-    return array(map(formula, class_indices))
+def probability(model: Model) -> str:
+    return for_each(range(len(model.labels)), lambda index: f"try_divide(get(_odds, {index}), _total)")
 
 
 def in_small_methods(formula: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from featurelab.functions.sql import array
+from featurelab.functions.sql import for_each
 
 SPARSE_COLUMNS = ("label", "features", "feature_values")
 
@@ -27,5 +27,5 @@ def entries(examples: DataFrame, *columns: str) -> DataFrame:
 
 def dense_values(features: Sequence[int]) -> str:
     """The line's values of ``features``, in that order, with 0 where it has no entry."""
-    values = (f"coalesce(get(feature_values, INT(array_position(features, {feature})) - 1), 0D)" for feature in features)
-    return f"CAST({array(values)} AS ARRAY<DOUBLE>)"
+    values = for_each(features, lambda at: f"coalesce(get(feature_values, INT(array_position(features, {at})) - 1), 0D)")
+    return f"CAST({values} AS ARRAY<DOUBLE>)"

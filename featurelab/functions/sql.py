@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+
+# An array with more elements than this is built by a loop. Loops are interpreted, but their code does not grow.
+MAX_UNROLLED = 32
 
 
 def double(value: float) -> str:
@@ -22,6 +25,13 @@ def constants(values: Iterable[float], sql_type: str) -> str:
     return f"CAST({items} AS ARRAY<{sql_type}>)"
 
 
+def for_each(indices: Sequence[int], element: Callable[[int | str], str]) -> str:
+    """An array of the ``element`` at each of ``indices``."""
+    if len(indices) > MAX_UNROLLED:
+        return f"transform({constants(indices, 'INT')}, index -> {element('index')})"
+    return array(map(element, indices))
+
+
 def is_in(value: str, options: Iterable[object]) -> str:
     """Like ``IN``, which does not take an empty list."""
     listed = ", ".join(map(str, options))

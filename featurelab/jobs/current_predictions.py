@@ -13,19 +13,18 @@ from featurelab.sources.versions import KeyedTable, Versions
 
 SCHEMA = "model_id bigint, file_name string, line_no int, line_id bigint, arrived_at timestamp_ntz, prediction double"
 
-# A file's lines share a bucket, so that sending it again rewrites little; a huge file is cut into runs of this length.
+# A file's lines are stored together, so that sending it again rewrites little; a huge file is cut into runs of this length.
 LINES_PER_RUN = 1_000_000
 
 
-def open_table(spark: SparkSession, path: str, n_buckets: int = 16) -> KeyedTable:
-    """The table at ``path``. Choose ``n_buckets`` when creating it, so that a bucket stays at a few gigabytes."""
+def open_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table at ``path``; empty before the first batch."""
     return KeyedTable(
         Versions(spark, path),
         SCHEMA,
         keys=["model_id", "file_name", "line_no"],
         order=["arrived_at", "line_id"],
         locality=["file_name", f"line_no DIV {LINES_PER_RUN}"],
-        n_buckets=n_buckets,
     )
 
 

@@ -64,7 +64,7 @@ def _train(request: Row, training_sets: Mapping[str, DataFrame], folder: ModelFo
     recipe = Recipe.parse(request.model_name, request.params)
     parsed = training_sets[recipe.kind.name].select(*TRAINING_COLUMNS)
     training = fit(parsed, recipe, request.request_id)
-    save_training(parsed.sparkSession, training, folder.model_path, folder.labels_path)
+    save_training(parsed.sparkSession, training, *folder.paths)
     n_lines, error = _training_error(parsed, training.model)
     return {"status": "trained", "n_lines": n_lines, "training_error": error}
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from featurelab.frames import aggregate, small_table
 from featurelab.functions.sql import array, constants, double
 from featurelab.models.model import Model
-from featurelab.operators.scoring import score_requested, score_with_each
+from featurelab.operators.scoring import predictions_side_by_side, score_with_each
 
 # Of scored examples: the share whose prediction is their label.
 ACCURACY = "avg(DOUBLE(prediction = label))"
@@ -113,17 +113,14 @@ def prediction_changes(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         schema = "model_a bigint, model_b bigint, prediction_a double, prediction_b double, n_lines bigint"
         return small_table(rows.sparkSession, [], schema)
 
-    predicted, columns = rows.select("features"), {}
-    for model in by_id:
-        if any(model.model_id in pair for pair in pairs):
-            scored = score_requested(predicted.selectExpr("*", f"{model.model_id} AS model_id"), [model])
-            predicted = scored.selectExpr("features", *columns.values(), f"prediction AS prediction_{len(columns)}")
-            columns[model.model_id] = predicted.columns[-1]
+    compared = [model for model in by_id if any(model.model_id in pair for pair in pairs)]
+    predicted = predictions_side_by_side(rows, compared)
+    column = {model.model_id: name for model, name in zip(compared, predicted.columns, strict=True)}
     outcomes = array(
-        f"struct({a}L AS model_a, {b}L AS model_b, {columns[a]} AS prediction_a, {columns[b]} AS prediction_b)"
+        f"struct({a}L AS model_a, {b}L AS model_b, {column[a]} AS prediction_a, {column[b]} AS prediction_b)"
         for a, b in pairs
     )
-    counts = aggregate(predicted, list(columns.values()), n_lines="count(*)").selectExpr(f"inline({outcomes})", "n_lines")
+    counts = aggregate(predicted, predicted.columns, n_lines="count(*)").selectExpr(f"inline({outcomes})", "n_lines")
     by_both = counts.where("prediction_a IS NOT NULL AND prediction_b IS NOT NULL")
     return aggregate(by_both, ["model_a", "model_b", "prediction_a", "prediction_b"], n_lines="sum(n_lines)")
 

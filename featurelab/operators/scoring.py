@@ -16,9 +16,14 @@ INVALID_LINE, NO_MODEL, NEGATIVE_FEATURE = UNSCORED = "invalid_line", "no_model"
 IS_SCORED = f"status = '{SCORED}'"
 
 # Counted in coefficients and nodes: what fits one JIT-compiled method next to the parser, and what is worth compiling.
-SMALL_FORMULA_SIZE = 64
+SMALL_FORMULA_SIZE = 48
 FORMULA_BUDGET = 4_000
 
+# Turning a class's score into a probability takes about as much code as this many coefficients.
+SIZE_OF_A_CLASS = 4
+
+Compiler = Callable[[str], str]
+
 
 def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Score each row with the model that its ``model_id`` names. Null ``features`` mark an invalid line.
@@ -32,10 +37,8 @@ def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     - ``margin``: the last raw score, which for a two-class logistic model is the log-odds of class index 1;
     - ``leaf``: the position of the leaf reached in the first tree.
     """
-    status = _status(models)
-    routed = rows.selectExpr("*", f"{status} AS status", f"IF({status} = '{SCORED}', model_id, NULL) AS _model")
-    scored = _with_predictions(_with_scores(routed, models), models)
-    return scored.selectExpr(*(f"`{name}`" for name in rows.columns), "status", "prediction", "probability", "margin", "leaf")
+    scored = _score(rows, models, _compiler_for(models))
+    return scored.drop(*(name for name in scored.columns if name.startswith("_") and name not in rows.columns))
 
 
 def offer_to_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -50,6 +53,27 @@ def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return offer_to_each(rows, models).where(IS_SCORED)
 
 
+def predictions_side_by_side(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """For each row, the columns ``prediction_0``, ``prediction_1`` and so on: one per model, null if it cannot score."""
+    compiled, predicted = _compiler_for(models), rows.select("features")
+    for position, model in enumerate(models):
+        scored = _score(predicted.selectExpr("*", f"{model.model_id} AS model_id"), [model], compiled)
+        predicted = scored.selectExpr(*predicted.columns, f"prediction AS prediction_{position}")
+    return predicted.drop("features")
+
+
+def _compiler_for(models: Sequence[Model]) -> Compiler:
+    """Formulas of a few small models share one method with the parser; longer ones are compiled by themselves."""
+    size = sum(model.size + SIZE_OF_A_CLASS * len(model.labels) for model in models)
+    return formulas.in_small_methods if size > SMALL_FORMULA_SIZE else str
+
+
+def _score(rows: DataFrame, models: Sequence[Model], compiled: Compiler) -> DataFrame:
+    status = _status(models)
+    routed = rows.selectExpr("*", f"{status} AS status", f"IF({status} = '{SCORED}', model_id, NULL) AS _model")
+    return _with_predictions(_with_scores(routed, models, compiled), models, compiled)
+
+
 def _by_model(models: Sequence[Model], formula: Callable[[Model], object], sql_type: str, key: str = "_model") -> str:
     """Choose among the models' formulas by the row's model; null for a row of none of them."""
     ids_by_formula: dict[object, list[int]] = {}
@@ -81,20 +105,12 @@ def _split_by_size(models: Sequence[Model]) -> tuple[list[Model], list[Model]]:
     return written, batched
 
 
-def _with_scores(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+def _with_scores(rows: DataFrame, models: Sequence[Model], compiled: Compiler) -> DataFrame:
     """Add ``leaf`` and ``_scores``: one score per class index, or a regressor's value."""
     written, batched = _split_by_size(models)
-    is_long = sum(model.size for model in written) > SMALL_FORMULA_SIZE
-
-    def compiled(formula: str) -> str:
-        return formulas.in_small_methods(formula) if is_long else formula
-
-    def scores_of(model: Model) -> str:
-        return formulas.tree_scores(model, "_leaves") if model.trees else formulas.linear_scores(model)
-
     read = sorted(set().union(*map(formulas.features_read, written)))
     rows = rows.selectExpr("*", *(f"coalesce(get(features, {at}), 0D) AS {formulas.feature_column(at)}" for at in read))
-    scores, leaf = compiled(_by_model(written, scores_of, "ARRAY<DOUBLE>")), "CAST(NULL AS INT)"
+    scores, leaf = compiled(_by_model(written, formulas.scores, "ARRAY<DOUBLE>")), "CAST(NULL AS INT)"
     if with_trees := [model for model in written if model.trees]:
         leaves = compiled(_by_model(with_trees, formulas.leaves_reached, "ARRAY<INT>"))
         rows, leaf = rows.selectExpr("*", f"{leaves} AS _leaves"), "get(_leaves, 0)"
@@ -104,19 +120,19 @@ def _with_scores(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return rows.selectExpr("*", f"{scores} AS _scores", f"{leaf} AS leaf")
 
 
-def _with_predictions(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+def _with_predictions(rows: DataFrame, models: Sequence[Model], compiled: Compiler) -> DataFrame:
     """Turn ``_scores`` by class index into the original labels and into probabilities in label order."""
     classifiers = [model for model in models if model.is_classifier]
-
-    def for_classifiers(formula: Callable[[Model], str], sql_type: str) -> str:
-        return _by_model(classifiers, formula, sql_type)
-
+    prediction = _by_model(models, formulas.prediction, "DOUBLE")
+    odds = _by_model(classifiers, formulas.odds, "ARRAY<DOUBLE>")
+    total = _by_model(classifiers, formulas.total_odds, "DOUBLE")
+    probability = _by_model(classifiers, formulas.probability, "ARRAY<DOUBLE>")
     return rows.selectExpr(
         "*",
         "try_element_at(_scores, -1) AS margin",
-        "array_max(_scores) AS _top",
-        f"{_by_model(models, lambda model: formulas.prediction(model, '_scores', '_top'), 'DOUBLE')} AS prediction",
-        f"{for_classifiers(lambda model: formulas.odds(model, '_scores', '_top'), 'ARRAY<DOUBLE>')} AS _odds",
-        f"{for_classifiers(lambda model: formulas.total(model, '_odds'), 'DOUBLE')} AS _total",
-        f"{for_classifiers(lambda model: formulas.shares(model, '_odds', '_total'), 'ARRAY<DOUBLE>')} AS probability",
+        f"{compiled('array_max(_scores)')} AS _top",
+        f"{compiled(prediction)} AS prediction",
+        f"{compiled(odds)} AS _odds",
+        f"{compiled(total)} AS _total",
+        f"{compiled(probability)} AS probability",
     )

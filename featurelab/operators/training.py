@@ -9,13 +9,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.ml import classification, regression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featurelab.errors import InputError, NoExamplesError
 from featurelab.frames import collect_bounded, concurrently
-from featurelab.functions.sql import constants
+from featurelab.functions.sql import constants, for_each
 from featurelab.models.model import Model, Node, Tree
 from featurelab.models.recipe import Recipe
 from featurelab.operators import naive_bayes
@@ -27,6 +26,8 @@ TRAINING_COLUMNS = ("reason", "label", "weight", "features")
 
 WEIGHT_NOT_POSITIVE = "weight_not_positive"
 
+LINES_FOR_CENTRE = 101
+
 LINEAR_ESTIMATORS = {"logistic": classification.LogisticRegression, "linear": regression.LinearRegression}
 TREE_ESTIMATORS = {
     "tree_classifier": classification.DecisionTreeClassifier,
@@ -60,7 +61,7 @@ def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0) -> Training:
     rows = parsed.selectExpr(f"{_reason_to_leave_out(recipe)} AS reason", "label", "weight", "features")
     census = _Census.take(rows, recipe)
     if recipe.kind.name == "naive_bayes":
-        totals = {group.label: group.summary.toArray() for group in census.groups}
+        totals = {group.label: group.totals.toArray() for group in census.groups}
         model = naive_bayes.from_totals(recipe, census.label_counts, totals)
     else:
         model = _fit_estimator(rows.where("reason IS NULL"), recipe, census)
@@ -103,13 +104,10 @@ class _Census:
             F.expr("max(size(features)) AS n_features"),
             F.expr("IF(min(label) = max(label), min(label), NULL) AS only_label"),
         ]
-        # Lines that are left out are only counted, but a summary takes no nulls.
-        features = F.expr("IF(reason IS NULL, features, array(0D))")
         if recipe.kind.name == "naive_bayes":
-            measures.append(naive_bayes.feature_totals(recipe, features).alias("summary"))
-        elif recipe.kind.name in LINEAR_ESTIMATORS:
-            summary = Summarizer.metrics("min", "max", "mean").summary(array_to_vector(features))
-            measures.append(summary.alias("summary"))
+            # Lines that are left out are only counted, but a sum of vectors takes no nulls.
+            features = F.expr("IF(reason IS NULL, features, array(0D))")
+            measures.append(naive_bayes.feature_totals(recipe, features).alias("totals"))
         label = F.expr(f"IF(reason IS NULL AND {recipe.kind.is_classifier}, label, NULL) AS label")
         groups = collect_bounded(rows.groupBy("reason", label).agg(*measures), MAX_LABELS, "labels")
         left_out = {group.reason: group.n_lines for group in groups if group.reason}
@@ -134,14 +132,6 @@ class _Census:
         """The label, if all lines have the same."""
         return self.groups[0].only_label if len(self.groups) == 1 else None
 
-    def centre(self) -> np.ndarray:
-        """The mean of each feature, and the very value of a constant one."""
-        lowest, highest, means = (
-            np.array([group.summary[metric].toArray() for group in self.groups]) for metric in ("min", "max", "mean")
-        )
-        mean = np.average(means, axis=0, weights=[group.n_lines for group in self.groups])
-        return np.clip(mean, lowest.min(axis=0), highest.max(axis=0))
-
 
 def _fit_estimator(examples: DataFrame, recipe: Recipe, census: _Census) -> Model:
     name = recipe.kind.name
@@ -156,10 +146,9 @@ def _fit_estimator(examples: DataFrame, recipe: Recipe, census: _Census) -> Mode
         fitted = TREE_ESTIMATORS[name](**recipe.settings).fit(table("features"))
         return replace(blank, trees=read_trees(examples.sparkSession, fitted, is_classifier=blank.is_classifier))
 
-    # Uncentred, a large offset would cancel the digits of a feature's variance, and that of a constant could come out
-    # as 1e-17 in place of 0, which standardising would blow up.
-    centre = census.centre()
-    centred = f"zip_with(features, {constants(centre.tolist(), 'DOUBLE')}, (value, centre) -> value - centre)"
+    centre = _typical_features(examples)
+    offsets = constants(centre.tolist(), "DOUBLE")
+    centred = for_each(range(len(centre)), lambda feature: f"get(features, {feature}) - get({offsets}, {feature})")
     fitted = LINEAR_ESTIMATORS[name](**recipe.settings).fit(table(centred))
     if blank.is_classifier:
         intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
@@ -168,6 +157,15 @@ def _fit_estimator(examples: DataFrame, recipe: Recipe, census: _Census) -> Mode
     return replace(blank, intercepts=(intercepts - weights @ centre).tolist(), weights=weights.tolist())
 
 
+def _typical_features(examples: DataFrame) -> np.ndarray:
+    """A point to measure features from. The model does not depend on it, but the rounding errors do.
+
+    Measured from 0, a large offset would cancel the digits of a feature's variance, and that of a constant could come
+    out as 1e-17 in place of 0, which standardising would blow up.
+    """
+    return np.median([features for (features,) in examples.select("features").take(LINES_FOR_CENTRE)], axis=0)
+
+
 def _target(labels: tuple[float, ...]) -> Column:
     """The label of a regressor, or the class index. Stating the number of classes spares the estimator a pass."""
     if not labels:

@@ -73,7 +73,7 @@ def _train_then_predict(work: Workspace, table: str, names: Sequence[str]) -> Da
 def _train_and_save(work: Workspace, table: str, names: Sequence[str]) -> list[ModelFolder]:
     def save(training: Training) -> ModelFolder:
         folder = work.model_folder(training.model.name)
-        save_training(work.spark, training, folder.model_path, folder.labels_path)
+        save_training(work.spark, training, *folder.paths)
         return folder
 
     recipes = [Recipe.parse(name).multinomial() for name in names]

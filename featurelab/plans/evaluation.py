@@ -113,4 +113,4 @@ def _in_folds(examples: DataFrame) -> DataFrame:
 
 def _save_winner(work: Workspace, training: Training) -> None:
     folder = work.model_folder()
-    save_training(work.spark, training, folder.model_path, folder.labels_path)
+    save_training(work.spark, training, *folder.paths)

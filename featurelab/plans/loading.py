@@ -8,7 +8,7 @@ from featurelab.functions.numbers import number_text
 from featurelab.jobs import ingest
 from featurelab.jobs.exports import export_as_sparse
 from featurelab.operators.labels import build_dictionary, with_class_index
-from featurelab.plans.tables import LAYOUTS, Workspace
+from featurelab.plans.tables import LAYOUTS, N_FEATURES, Workspace
 from featurelab.sources.lines import write_lines
 
 
@@ -67,7 +67,7 @@ def index_labels(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def export_sparse_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the two-class training set as sparse text, so that features can be selected from it."""
     work = Workspace(spark, data_dir, output_dir)
-    return export_as_sparse(work.examples("binary_lines"), work.output("sparse_text"))
+    return export_as_sparse(work.examples("binary_lines"), N_FEATURES, work.output("sparse_text"))
 
 
 def _load_tabbed(work: Workspace, table: str, output_name: str) -> DataFrame:

@@ -149,7 +149,7 @@ def select_then_train(spark: SparkSession, data_dir: str, output_dir: str | None
         def train_on_first(k: int) -> Training:
             training = fit(_narrowed(training_lines, columns[:k]), Recipe.parse("logistic"), model_id=k)
             folder = work.model_folder(f"first_{k}")
-            save_training(spark, training, folder.model_path, folder.labels_path)
+            save_training(spark, training, *folder.paths)
             write_report(spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", picks[:k])])
             return training
 

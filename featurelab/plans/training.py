@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.errors import NoExamplesError
-from featurelab.frames import small_table
+from featurelab.frames import aggregate, small_table
+from featurelab.functions.sql import constants
 from featurelab.jobs.requests import train_requests
 from featurelab.jobs.training import train, train_sparse_naive_bayes
 from featurelab.models.catalogue import KINDS
@@ -31,6 +31,7 @@ CLASSES = f"{VALUES}, probability array<double>"
 CLASSES_WITH_LEAF = f"{VALUES_WITH_LEAF}, probability array<double>"
 COEFFICIENTS = "feature int, coefficient double"
 CLASS_WEIGHTS = "label double, feature int, n_lines bigint, log_prior double, log_weight double"
+PRESENCE_WEIGHTS = "label double, feature int, n_present bigint, log_prior double, log_weight double"
 
 
 def train_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,8 +106,8 @@ def train_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None
     work = Workspace(spark, data_dir, output_dir)
 
     def describe(training: Training) -> DataFrame:
-        sizes = F.lit([training.label_counts[label] for label in training.model.labels]).cast("array<bigint>")
-        return naive_bayes_weights(_saved_table(work)).withColumn("n_lines", F.get(sizes, "class_index"))
+        sizes = constants((training.label_counts[label] for label in training.model.labels), "BIGINT")
+        return naive_bayes_weights(_saved_table(work)).selectExpr("*", f"get({sizes}, class_index) AS n_lines")
 
     return _train(work, "class_lines", "naive_bayes", "{}", describe, CLASS_WEIGHTS)
 
@@ -115,11 +116,14 @@ def train_naive_bayes_bernoulli(spark: SparkSession, data_dir: str, output_dir:
     """Train naive Bayes on the presence of the sparse features, and list the weights of those that occur."""
     work = Workspace(spark, data_dir, output_dir)
     folder = work.model_folder()
-    totals = train_sparse_naive_bayes(spark, work.path("sparse_lines"), folder.model_path, folder.labels_path, BERNOULLI)
-    present = totals.groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("label", "total"))).alias("by_label"))
-    n_present = F.coalesce(F.col("by_label")[F.col("label")], F.lit(0)).cast("bigint")
+    try:
+        totals = train_sparse_naive_bayes(spark, work.path("sparse_lines"), *folder.paths, BERNOULLI)
+    except NoExamplesError:
+        return small_table(spark, [], PRESENCE_WEIGHTS)
+    present = aggregate(totals, ["feature"], by_label="map_from_entries(collect_list(struct(label, total)))")
     weights = naive_bayes_weights(_saved_table(work)).join(present, "feature")
-    return weights.select("label", "feature", n_present.alias("n_present"), "log_prior", "log_weight")
+    n_present = "BIGINT(coalesce(by_label[label], 0))"
+    return weights.selectExpr("label", "feature", f"{n_present} AS n_present", "log_prior", "log_weight")
 
 
 def bind_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +167,7 @@ def _fitted_lines(work: Workspace, table: str, model_name: str, schema: str, par
         folder = work.model_folder()
         (model,) = load_models(work.spark, folder.model_path, [model_name], folder.labels_path)
         examples = work.examples(table)
-        return score_with_each(examples.where(F.col("weight") > 0) if "weightCol" in model.params else examples, [model])
+        return score_with_each(examples.where("weight > 0") if "weightCol" in model.params else examples, [model])
 
     return _train(work, table, model_name, params, describe, schema)
 

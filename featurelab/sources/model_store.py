@@ -48,6 +48,10 @@ class ModelFolder:
     def labels_path(self) -> str:
         return storage.join(self.path, "labels.txt")
 
+    @property
+    def paths(self) -> tuple[str, str]:
+        return self.model_path, self.labels_path
+
 
 def label_file_text(labels: Sequence[float]) -> str:
     """Whole labels are written without a point; others are never cut."""

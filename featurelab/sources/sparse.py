@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from featurelab.frames import compute_once
 from featurelab.functions.numbers import NUMBER, all_finite, to_number, without_negative_zero
-from featurelab.functions.sql import double, is_in, matches
+from featurelab.functions.sql import double, for_each, is_in, matches
 from featurelab.sources.lines import SKIPPED
 
 # Bounds every per-feature table and every model, however many lines there are.
@@ -65,7 +65,10 @@ def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABEL
     )
 
 
-def sparse_line(label: str, values: str, texts: str) -> str:
+def sparse_line(label: str, n_features: int, values: str, texts: str) -> str:
     """Spell a dense example as a sparse line. Each non-zero element of ``values`` is written as it is in ``texts``."""
-    kept = f"zip_with({values}, {texts}, (value, text) -> IF(value != 0, trim(text), NULL))"
-    return f"concat_ws(' ', {label}, transform({kept}, (text, feature) -> concat(STRING(feature + 1), ':', text)))"
+
+    def entry(feature: int | str) -> str:
+        return f"IF(get({values}, {feature}) != 0, concat(STRING({feature} + 1), ':', trim(get({texts}, {feature}))), NULL)"
+
+    return f"concat_ws(' ', {label}, {for_each(range(n_features), entry)})"

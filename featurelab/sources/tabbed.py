@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featurelab.errors import NoExamplesError
 from featurelab.frames import compute_once
 from featurelab.functions.numbers import all_finite, number_text, to_number, without_negative_zero
-from featurelab.functions.sql import double, is_in, matches
+from featurelab.functions.sql import double, for_each, is_in, matches
 
 # The cells of ``line``. Empty ones are kept, also at the end, so that they can never shift the label.
 CELL_TEXTS = "split(line, '\t', -1)"
@@ -76,6 +76,7 @@ def parse_tabbed(lines: DataFrame, layout: TabbedLayout) -> DataFrame:
     )
 
 
-def training_line(features: str, label: str, weight: str) -> str:
+def training_line(n_features: int, features: str, label: str, weight: str) -> str:
     """Spell an example as a line of training text."""
-    return f"array_join(transform(concat({features}, array({label}, {weight})), cell -> {number_text('cell')}), '\t')"
+    cells = for_each(range(n_features), lambda feature: number_text(f"get({features}, {feature})"))
+    return f"concat_ws('\t', CAST({cells} AS ARRAY<STRING>), {number_text(label)}, {number_text(weight)})"

@@ -8,15 +8,16 @@ that are still at work. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from featurelab.errors import RequestError
-from featurelab.frames import cached, small_table
+from featurelab.frames import cached, collect_bounded, small_table
 from featurelab.sources import storage
 
 
@@ -63,9 +64,9 @@ class Versions:
 class KeyedTable:
     """A Parquet table with one row per key, into which batches are merged. The row that is highest in ``order`` wins.
 
-    Merging is therefore idempotent, and the order of the batches does not matter. Rows are spread over ``n_buckets``
-    folders by ``locality``, SQL expressions over the keys that tend to be equal within a batch. A merge rewrites only the
-    buckets that its batch touches.
+    Merging is therefore idempotent, and the order of the batches does not matter. Rows are clustered by ``locality``,
+    SQL expressions over the keys that tend to be equal within a batch. A merge rewrites only the files that share a
+    locality with its batch, so its cost follows the batch and not the table.
     """
 
     versions: Versions
@@ -73,26 +74,34 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
     locality: Sequence[str]
-    n_buckets: int
 
     def read(self) -> DataFrame:
-        return self._read(list(self._buckets().values()))
+        return self._read(self._files())
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update the known ones."""
-        buckets = self._buckets()
-        bucket = f"pmod(xxhash64({', '.join(self.locality)}), {self.n_buckets}) AS bucket"
-        with cached(batch.select(*self._read([]).columns)) as batch:
-            touched = [str(number) for (number,) in batch.selectExpr(bucket).distinct().collect()]
-            if not touched:
-                return
-            contenders = self._read([buckets[number] for number in touched if number in buckets]).union(batch)
-            folder = self.versions.new_data_folder()
-            # Rebalancing gives a bucket few files, and still splits one that is large.
-            winners = self._winners(contenders).selectExpr("*", bucket).hint("rebalance", "bucket")
-            winners.write.partitionBy("bucket").parquet(self.versions.locate(folder))
-        rewritten = {number: f"{folder}/bucket={number}" for number in touched}
-        self.versions.commit({"n_buckets": self.n_buckets, "buckets": buckets | rewritten})
+        files, folder = self._files(), self.versions.new_data_folder()
+        with cached(batch.select(*StructType.fromDDL(self.schema).names)) as batch:
+            touched = self._touched(files, batch)
+            winners = self._winners(self._read(touched).union(batch) if touched else batch)
+            # Rebalancing gives a locality few files, and still splits one that is large.
+            clustered = winners.selectExpr("*", self._locality_column).hint("rebalance", "locality").drop("locality")
+            clustered.write.parquet(self.versions.locate(folder))
+        written = [f"{folder}/{name}" for name in storage.list_names(self.versions.spark, self.versions.locate(folder))]
+        self.versions.commit({"files": sorted(set(files).difference(touched).union(written))})
+
+    @property
+    def _locality_column(self) -> str:
+        return f"xxhash64({', '.join(self.locality)}) AS locality"
+
+    def _touched(self, files: Sequence[str], batch: DataFrame) -> list[str]:
+        """The files that may hold keys of the batch. Both sides are reduced to their localities before they meet."""
+        if not files:
+            return []
+        stored = self._read(files).selectExpr("_metadata.file_name AS name", self._locality_column).distinct()
+        shared = stored.join(batch.selectExpr(self._locality_column).distinct(), "locality", "left_semi")
+        names = {name for (name,) in collect_bounded(shared.select("name").distinct(), len(files), "files")}
+        return [file for file in files if posixpath.basename(file) in names]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Spark keeps one row per key within each task before it shuffles, so a hot key does no harm."""
@@ -100,14 +109,11 @@ class KeyedTable:
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {best_first})"
         return rows.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
-    def _buckets(self) -> dict[str, str]:
-        manifest = self.versions.manifest()
-        if manifest.get("n_buckets", self.n_buckets) != self.n_buckets:
-            raise RequestError(f"{self.versions.path} was created with {manifest['n_buckets']} buckets")
-        return manifest.get("buckets", {})
+    def _files(self) -> list[str]:
+        return self.versions.manifest().get("files", [])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, files: Sequence[str]) -> DataFrame:
         spark = self.versions.spark
-        if not folders:
+        if not files:
             return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*map(self.versions.locate, folders))
+        return spark.read.schema(self.schema).parquet(*map(self.versions.locate, files))

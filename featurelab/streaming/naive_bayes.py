@@ -37,7 +37,7 @@ def track_naive_bayes(
         model = from_totals(recipe, label_counts, {row.label: row.totals.toArray() for row in labels})
         with _versions(spark, output_path).snapshot() as path:
             folder = ModelFolder(path)
-            save_model(spark, model, folder.model_path, folder.labels_path)
+            save_model(spark, model, *folder.paths)
 
     examples = parse_tabbed(lines, layout).where(f"{IS_VALID} AND array_min(features) >= 0")
     totals = feature_totals(recipe, F.col("features"))

@@ -18,7 +18,6 @@ from featurelab.sources.versions import KeyedTable, Versions
 from featurelab.streaming.inbox import start
 
 HOURLY_SCHEMA = "model_id bigint, hour_start timestamp_ntz, prediction double, n_lines bigint"
-HOURLY_BUCKETS = 64
 
 
 def append_predictions(
@@ -63,5 +62,4 @@ def hourly_counts(spark: SparkSession, output_path: str) -> KeyedTable:
         keys=["model_id", "hour_start", "prediction"],
         order=["n_lines"],
         locality=["trunc(DATE(hour_start), 'week')"],
-        n_buckets=HOURLY_BUCKETS,
     )
