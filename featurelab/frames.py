@@ -10,7 +10,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,14 +41,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def compute_once(frame: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns, given as SQL, in a way that evaluates each only once per row.
+def unpack(frame: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly ``struct`` as columns, in a way that evaluates it only once per row.
 
     Catalyst copies the expression of an ordinary column into every filter that mentions it, which would parse a line
     several times. The output of a generator, here one of a single row, is never copied.
     """
+    return frame.select("*", F.inline(F.array(struct)))
+
+
+def compute_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns, given as SQL; see ``unpack``."""
     fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-    return frame.selectExpr("*", f"inline(array(struct({fields})))")
+    return unpack(frame, F.expr(f"struct({fields})"))
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:

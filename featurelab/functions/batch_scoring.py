@@ -1,19 +1,49 @@
-"""Scoring with numpy on Arrow batches, for models that are too large to be written out as formulas."""
+"""Scoring with numpy on Arrow batches: trees, many classes, many features.
+
+Written out in SQL, such models become methods too long for the JVM to compile, and run several times slower.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from featurelab.functions.sql import constants
 from featurelab.models.model import Model, Tree
 
-RESULT_TYPE = "struct<leaf: int, scores: array<double>>"
+OUTCOME = pa.struct(
+    {"margin": pa.float64(), "leaf": pa.int32(), "prediction": pa.float64(), "probability": pa.list_(pa.float64())}
+)
+
+# From a matrix with a line per row to those fields of ``OUTCOME`` that the model has.
+Scorer = Callable[[np.ndarray], dict[str, np.ndarray | pa.Array]]
+
+
+def batch_outcome(models: Sequence[Model], position: Column, features: Column) -> Column:
+    """The ``OUTCOME`` of the model at the row's ``position`` in ``models``, counted from 1; all null for 0.
+
+    Spark sends the models to each executor once, as arrays.
+    """
+    scorers = [_scorer(model) for model in models]
+
+    @F.arrow_udf(from_arrow_type(OUTCOME))
+    def score(positions: pa.Array, vectors: pa.Array) -> pa.Array:
+        order = np.argsort(positions.to_numpy(), kind="stable")
+        asked_for, starts = np.unique(positions.to_numpy()[order], return_index=True)
+        outcomes = []
+        for position, rows in zip(asked_for, np.split(order, starts[1:]), strict=True):
+            fields = scorers[position - 1](_as_matrix(vectors.take(rows))) if position else {}
+            columns = [fields.get(field.name, pa.nulls(len(rows), field.type)) for field in OUTCOME]
+            outcomes.append(pa.StructArray.from_arrays(columns, type=OUTCOME))
+        return pa.concat_arrays(outcomes).take(np.argsort(order, kind="stable"))
+
+    return score(position, features)
 
 
 class _TreeArrays(NamedTuple):
@@ -25,14 +55,6 @@ class _TreeArrays(NamedTuple):
     children: np.ndarray
     scores: np.ndarray
 
-    @classmethod
-    def of(cls, model: Model, tree: Tree) -> _TreeArrays:
-        nodes = tree.nodes
-        children = [(at, at) if node.is_leaf else (node.left_node, node.right_node) for at, node in enumerate(nodes)]
-        features = np.array([max(node.feature, 0) for node in nodes])
-        thresholds = np.array([node.threshold for node in nodes])
-        return cls(tree.depth, features, thresholds, np.ravel(children), model.leaf_scores(tree))
-
     def leaves(self, lines: np.ndarray) -> np.ndarray:
         cells, starts = lines.ravel(), np.arange(len(lines)) * lines.shape[1]
         at = np.zeros(len(lines), dtype=np.intp)
@@ -41,54 +63,59 @@ class _TreeArrays(NamedTuple):
         return at
 
 
-class _Ensemble(NamedTuple):
-    trees: list[_TreeArrays]
-    n_votes: int
+def _tree_arrays(model: Model, tree: Tree) -> _TreeArrays:
+    children = [(at, at) if node.is_leaf else (node.left_node, node.right_node) for at, node in enumerate(tree.nodes)]
+    features = np.array([max(node.feature, 0) for node in tree.nodes])
+    thresholds = np.array([node.threshold for node in tree.nodes])
+    return _TreeArrays(tree.depth, features, thresholds, np.ravel(children), model.leaf_scores(tree))
 
-    def apply(self, lines: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        first_leaves = self.trees[0].leaves(lines)
-        scores = self.trees[0].scores[first_leaves]
-        for tree in self.trees[1:]:
-            scores += tree.scores[tree.leaves(lines)]
-        return pa.array(first_leaves, pa.int32()), scores / self.n_votes
 
-
-class _Linear(NamedTuple):
-    intercepts: np.ndarray
-    weights: np.ndarray
-    reads_presence: bool
-
-    def apply(self, lines: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        inputs = (lines != 0).astype(float) if self.reads_presence else lines
-        # Unlike a BLAS product, einsum adds up each line in the same order wherever it stands in the batch.
-        return pa.nulls(len(lines), pa.int32()), self.intercepts + np.einsum("lf,sf->ls", inputs, self.weights)
-
-
-def _pack(model: Model) -> _Ensemble | _Linear:
+def _scorer(model: Model) -> Scorer:
+    labels = np.array(model.labels)
     if model.trees:
-        return _Ensemble([_TreeArrays.of(model, tree) for tree in model.trees], model.n_votes)
-    return _Linear(*model.linear_form(), model.reads_presence)
-
-
-def batch_scores(models: Sequence[Model], model_id: str, features: str) -> Column:
-    """The first tree's ``leaf`` and the ``scores`` of the row's model; null for a row of none of ``models``.
-
-    Spark sends the packed models to each executor once. Features travel only for rows that need them.
-    """
-    packed = [_pack(model) for model in models]
-
-    @F.arrow_udf(RESULT_TYPE)
-    def score_batch(positions: pa.Array, vectors: pa.Array) -> pa.Array:
-        positions = positions.to_numpy()
-        results = [pa.nulls(1, pa.struct({"leaf": pa.int32(), "scores": pa.list_(pa.float64())}))]
-        result_of_row = np.zeros(len(positions), dtype=np.intp)
-        for position in np.unique(positions[positions > 0]):
-            rows = np.flatnonzero(positions == position)
-            leaves, scores = packed[position - 1].apply(vectors.take(rows).flatten().to_numpy().reshape(len(rows), -1))
-            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * scores.shape[1], scores.ravel())
-            result_of_row[rows] = sum(map(len, results)) + np.arange(len(rows))
-            results.append(pa.StructArray.from_arrays([leaves, lists], ["leaf", "scores"]))
-        return pa.concat_arrays(results).take(result_of_row)
-
-    position = f"coalesce(array_position({constants((model.model_id for model in models), 'BIGINT')}, {model_id}), 0)"
-    return score_batch(F.expr(position), F.expr(f"IF({position} > 0, {features}, NULL)"))
+        return partial(_score_trees, [_tree_arrays(model, tree) for tree in model.trees], model.n_votes, labels)
+    cutoff = model.decision_margin if model.gives_log_odds else None
+    return partial(_score_sums, *model.linear_form(), model.reads_presence, cutoff, labels)
+
+
+def _score_trees(trees: Sequence[_TreeArrays], n_votes: int, labels: np.ndarray, lines: np.ndarray) -> dict:
+    first_leaves = trees[0].leaves(lines)
+    scores = trees[0].scores.take(first_leaves, axis=0)
+    for tree in trees[1:]:
+        scores += tree.scores.take(tree.leaves(lines), axis=0)
+    scores /= n_votes
+    outcome = _classify(labels, scores.argmax(axis=1), scores) if len(labels) else {"prediction": scores[:, 0]}
+    return outcome | {"leaf": first_leaves.astype(np.int32)}
+
+
+def _score_sums(
+    intercepts: np.ndarray,
+    weights: np.ndarray,
+    reads_presence: bool,
+    cutoff: float | None,
+    labels: np.ndarray,
+    lines: np.ndarray,
+) -> dict:
+    inputs = (lines != 0).astype(float) if reads_presence else lines
+    # Unlike a BLAS product, einsum adds up each line in the same order wherever it stands in the batch.
+    scores = intercepts + np.einsum("lf,sf->ls", inputs, weights)
+    margins = scores[:, -1]
+    if not len(labels):
+        return {"margin": margins, "prediction": margins}
+
+    # Measured from the top score the odds cannot all vanish, even where that score is infinite.
+    top = scores.max(axis=1, keepdims=True)
+    odds = np.exp(np.subtract(scores, top, out=np.zeros_like(scores), where=scores != top))
+    chosen = scores.argmax(axis=1) if cutoff is None else (margins > cutoff).astype(int)
+    return _classify(labels, chosen, odds / odds.sum(axis=1, keepdims=True)) | {"margin": margins}
+
+
+def _classify(labels: np.ndarray, chosen: np.ndarray, shares: np.ndarray) -> dict:
+    """Turn class indices back into labels, and put the shares of the classes in ascending order of their labels."""
+    bounds = np.arange(len(shares) + 1) * len(labels)
+    in_label_order = shares.take(np.argsort(labels), axis=1)
+    return {"prediction": labels[chosen], "probability": pa.ListArray.from_arrays(bounds, in_label_order.ravel())}
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

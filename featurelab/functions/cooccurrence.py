@@ -1,7 +1,7 @@
 """Counting how the entries of sparse lines coincide with the values of a few anchor features, within one task.
 
-A line of 20 entries and 30 anchors makes 600 such pairs. As rows of a hash aggregation they would cost several times
-as much as parsing the line, so each task condenses them with numpy, and Spark adds up the tasks' counts.
+A line of 20 entries and 30 anchors makes 600 such pairs. As rows of a hash aggregation they would cost many times as
+much as parsing the line, so each task condenses them with numpy, and Spark adds up the tasks' counts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 PAIR_COUNTS_SCHEMA = "anchor int, anchor_value double, label double, feature int, value double, n_lines bigint"
 
 # Arrow batches are counted together up to this size. That bounds a task's memory, and few pairs are new by then.
-ENTRIES_PER_CHUNK = 2_000_000
+ENTRIES_PER_CHUNK = 4_000_000
 
 
 def count_pairs(
@@ -24,25 +24,37 @@ def count_pairs(
     for chunk in _chunks(batches):
         lines = chunk["features"].value_parent_indices().to_numpy()
         features, values = (chunk[name].flatten().to_numpy() for name in ("features", "feature_values"))
-        anchor_entries = np.flatnonzero(np.isin(features, anchors))
-        anchor_lines, anchor_features, anchor_values = (cells[anchor_entries] for cells in (lines, features, values))
         if only is not None:
-            is_wanted = np.isin(features, only)
+            is_wanted = np.isin(features, [*anchors, *only])
             lines, features, values = lines[is_wanted], features[is_wanted], values[is_wanted]
-        kinds, kind_of_entry = _distinct(label=chunk["label"].to_numpy()[lines], feature=features, value=values)
 
+        # Entries of one kind agree in label, feature and value.
+        kinds, kind_of_entry = _distinct(label=chunk["label"].to_numpy()[lines], feature=features, value=values)
+        kinds_by_line = pa.ListArray.from_arrays(np.searchsorted(lines, np.arange(len(chunk) + 1)), kind_of_entry)
+        totals = np.bincount(kind_of_entry)
         for anchor in anchors:
-            is_anchor = anchor_features == anchor
-            levels, level_of_entry = np.unique(anchor_values[is_anchor], return_inverse=True)
-            level_of_line = np.full(len(chunk), len(levels))
-            level_of_line[anchor_lines[is_anchor]] = level_of_entry
-            levels = np.append(levels, 0.0)
-            pairs, n_lines = _count(kind_of_entry * len(levels) + level_of_line[lines])
-            kind, level = np.divmod(pairs, len(levels))
-            columns = {"anchor": np.full(len(pairs), anchor, dtype=np.int32), "anchor_value": levels[level]}
+            own_entries = np.flatnonzero(features == anchor)
+            partners = kinds_by_line.take(lines[own_entries])
+            anchor_values, kind, n_lines = _count_partners(values[own_entries], partners, totals)
+            columns = {"anchor": np.full(len(kind), anchor, dtype=np.int32), "anchor_value": anchor_values}
             yield pa.record_batch(columns | {name: kinds[name][kind] for name in kinds} | {"n_lines": n_lines})
 
 
+def _count_partners(values: np.ndarray, partners: pa.ListArray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor values, kinds and how often they meet, given the kinds in each line in which the anchor has a value.
+
+    Lines in which the anchor is 0 are never visited: they hold whatever is left of each kind's total.
+    """
+    levels, level_of_line = _distinct(value=values)
+    first_keys = np.repeat(level_of_line * np.int64(len(totals)), partners.value_lengths())
+    keys, n_lines = _count(first_keys + partners.flatten().to_numpy())
+    level, kind = np.divmod(keys, max(len(totals), 1))
+    rest = totals - np.bincount(kind, n_lines, minlength=len(totals)).astype(np.int64)
+    beside_zero = np.flatnonzero(rest)
+    anchor_values = np.append(levels["value"][level], np.zeros(len(beside_zero)))
+    return anchor_values, np.append(kind, beside_zero), np.append(n_lines, rest[beside_zero])
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:
@@ -57,14 +69,15 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distinct(**columns: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The distinct rows of some columns, and for each row its position among them."""
-    key = 0
+    key = np.zeros(len(next(iter(columns.values()))), dtype=np.int64)
     for column in columns.values():
         codes = pa.array(column).dictionary_encode()
-        key = key * len(codes.dictionary) + codes.indices.to_numpy().astype(np.int64)
+        key *= len(codes.dictionary)
+        key += codes.indices.to_numpy()
     codes = pa.array(key).dictionary_encode()
-    positions = codes.indices.to_numpy().astype(np.int64)
-    sample_rows = np.empty(len(codes.dictionary), dtype=np.int64)
-    sample_rows[positions] = np.arange(len(positions))
+    positions = codes.indices.to_numpy()
+    sample_rows = np.empty(len(codes.dictionary), dtype=np.int32)
+    sample_rows[positions] = np.arange(len(positions), dtype=np.int32)
     return {name: column[sample_rows] for name, column in columns.items()}, positions
 
 

@@ -1,125 +1,43 @@
-"""Models written out as Spark SQL formulas, so that scoring runs as generated JVM code.
-
-Each formula reads the columns that earlier ones fill, in this order:
-
-- ``feature_column``: one scalar per feature;
-- ``_leaves``, from ``leaves_reached``, for a model of trees;
-- ``_scores``, from ``scores``, and ``_top``, the highest of them;
-- ``_odds``, from ``odds``, and ``_total``, from ``total_odds``, for a classifier.
-"""
+"""Linear and two-class logistic models as Spark SQL, so that parsing and scoring run as one piece of JVM code."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import numpy as np
-
-from featurelab.functions.sql import MAX_UNROLLED, array, constants, double, for_each
-from featurelab.models.model import Model, Tree
-
-# Beyond these sizes a formula nests too deeply for the SQL analyser.
-MAX_TERMS_PER_SUM = 128
-MAX_TREE_DEPTH = 30
-
-DEFAULT_THRESHOLD = 0.5
-
-
-def fits_formula(model: Model) -> bool:
-    if model.trees:
-        return all(tree.depth <= MAX_TREE_DEPTH for tree in model.trees) and len(model.trees) <= MAX_TERMS_PER_SUM
-    return model.n_features <= MAX_TERMS_PER_SUM
-
-
-def feature_column(feature: int) -> str:
-    """The name under which formulas read a feature. Scalar columns compile to far less code than array lookups."""
-    return f"_x{feature}"
-
-
-def features_read(model: Model) -> set[int]:
-    if model.trees:
-        return {node.feature for tree in model.trees for node in tree.nodes if not node.is_leaf}
-    return set(range(model.n_features))
-
-
-def leaves_reached(model: Model) -> str:
-    """The position of the leaf at which a line ends, for each tree."""
-
-    def descend(tree: Tree, position: int) -> str:
-        node = tree.nodes[position]
-        if node.is_leaf:
-            return str(position)
-        goes_left = f"{feature_column(node.feature)} <= {double(node.threshold)}"
-        return f"IF({goes_left}, {descend(tree, node.left_node)}, {descend(tree, node.right_node)})"
+from collections.abc import Sequence
 
-    return array(descend(tree, 0) for tree in model.trees)
+from featurelab.functions.sql import array, double
+from featurelab.models.model import Model
 
+# With more terms than this next to the parser, the generated method gets too long for the JVM to compile it.
+MAX_COEFFICIENTS = 32
 
-def scores(model: Model) -> str:
-    """One score per class index, or a regressor's value."""
-    return _tree_scores(model) if model.trees else _linear_scores(model)
+# Under a two-class logistic model: the probability of class index 1.
+POSITIVE_PROBABILITY = "1 / (1 + exp(-margin))"
+NEGATIVE_PROBABILITY = "1 / (1 + exp(margin))"
 
 
-def _linear_scores(model: Model) -> str:
-    inputs = [feature_column(feature) for feature in range(model.n_features)]
-    if model.reads_presence:
-        inputs = [f"DOUBLE({column} != 0)" for column in inputs]
+def can_express(models: Sequence[Model]) -> bool:
+    """Whether each model is a single weighted sum, and all of them together are short."""
+    are_sums = all(model.name == "linear" or model.gives_log_odds for model in models)
+    return are_sums and sum(model.n_features for model in models) <= MAX_COEFFICIENTS
 
-    def score(intercept: float, weights: Iterable[float]) -> str:
-        terms = [f"{double(weight)} * {column}" for weight, column in zip(weights, inputs, strict=True) if weight]
-        return f"{double(intercept)} + ({' + '.join(terms) or '0D'})"
 
-    return array(map(score, *model.linear_form()))
-
-
-def _tree_scores(model: Model) -> str:
-    tables = [model.leaf_scores(tree) for tree in model.trees]
-
-    def combined(output: int) -> str:
-        by_leaf = (constants(table[:, output].tolist(), "DOUBLE") for table in tables)
-        votes = (f"get({table}, get(_leaves, {tree}))" for tree, table in enumerate(by_leaf))
-        return f"({' + '.join(votes)}) / {model.n_votes}"
-
-    return array(map(combined, range(tables[0].shape[1])))
+def margin(model: Model) -> str:
+    """The intercept plus the weighted sum of ``features``."""
+    (intercept,), (weights,) = model.intercepts, model.weights
+    # Terms that cannot be null compile to much shorter code.
+    terms = (f"{double(weight)} * coalesce(get(features, {feature}), 0D)" for feature, weight in enumerate(weights))
+    return f"{double(intercept)} + ({' + '.join(terms) or '0D'})"
 
 
 def prediction(model: Model) -> str:
-    """A regressor's value, or the label of the first class whose score is the top one."""
+    """The value or label that follows from ``margin``."""
     if not model.is_classifier:
-        return "get(_scores, 0)"
-    class_index = "INT(array_position(_scores, _top)) - 1"
-    threshold = model.params.get("threshold", DEFAULT_THRESHOLD)
-    if model.gives_log_odds and threshold != DEFAULT_THRESHOLD:
-        class_index = f"INT(1 / (1 + exp(-get(_scores, 1))) > {double(threshold)})"
-    return f"get({constants(model.labels, 'DOUBLE')}, {class_index})"
-
-
-def odds(model: Model) -> str:
-    """Numbers in proportion to the probabilities, in ascending order of the labels.
-
-    Logarithms are measured from the top score, so that the odds cannot all vanish.
-    """
-
-    def of_class(index: int | str) -> str:
-        score = f"get(_scores, {index})"
-        return score if model.trees else f"IF({score} = _top, 1D, exp({score} - _top))"
-
-    return for_each(np.argsort(model.labels).tolist(), of_class)
-
-
-def total_odds(model: Model) -> str:
-    if len(model.labels) > MAX_UNROLLED:
-        return "aggregate(_odds, 0D, (so_far, odds) -> so_far + odds)"
-    return " + ".join(f"get(_odds, {index})" for index in range(len(model.labels)))
+        return "margin"
+    negative, positive = map(double, model.labels)
+    return f"IF(margin > {double(model.decision_margin)}, {positive}, {negative})"
 
 
 def probability(model: Model) -> str:
-    return for_each(range(len(model.labels)), lambda index: f"try_divide(get(_odds, {index}), _total)")
-
-
-def in_small_methods(formula: str) -> str:
-    """Keep a long formula out of whole-stage code generation, without changing its value.
-
-    There it would become a single method too large for the JIT compiler, and run five to ten times slower. A
-    projection that holds a lambda is compiled by itself, and Spark then splits it into small methods.
-    """
-    return f"IF(forall(array(true), flag -> flag), {formula}, NULL)"
+    """A classifier's two probabilities that follow from ``margin``, in ascending order of the labels."""
+    by_label = dict(zip(model.labels, (NEGATIVE_PROBABILITY, POSITIVE_PROBABILITY), strict=True))
+    return array(by_label[label] for label in sorted(by_label))

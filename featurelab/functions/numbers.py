@@ -10,8 +10,8 @@ import math
 
 from featurelab.functions.sql import double, matches
 
-# The quantifiers are possessive: matching never backtracks, however long a line is.
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# No text matches this in two ways, so matching takes linear time however long a cell is.
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 LARGEST_EXACT_INTEGER = 2**53
 

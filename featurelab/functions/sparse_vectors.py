@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from featurelab.functions.sql import for_each
 
@@ -27,5 +29,16 @@ def entries(examples: DataFrame, *columns: str) -> DataFrame:
 
 def dense_values(features: Sequence[int]) -> str:
     """The line's values of ``features``, in that order, with 0 where it has no entry."""
-    values = for_each(features, lambda at: f"coalesce(get(feature_values, INT(array_position(features, {at})) - 1), 0D)")
-    return f"CAST({values} AS ARRAY<DOUBLE>)"
+
+    def value_of(feature: int | str) -> str:
+        return f"coalesce(get(feature_values, INT(array_position(features, {feature})) - 1), 0D)"
+
+    return f"CAST({for_each(features, value_of)} AS ARRAY<DOUBLE>)"
+
+
+def as_ml_vectors(examples: DataFrame, width: int) -> DataFrame:
+    """``label`` and ``features`` as a sparse vector of ``width``, which is what ``pyspark.ml`` estimators take."""
+    fields = f"'type', 0Y, 'size', {width}, 'indices', features, 'values', feature_values"
+    structs = examples.selectExpr("label", f"named_struct({fields}) AS features")
+    # Spark SQL cannot cast a struct to a vector, but an Arrow batch can be handed back under that type unchanged.
+    return structs.mapInArrow(lambda batches: batches, StructType().add("label", "double").add("features", VectorUDT()))

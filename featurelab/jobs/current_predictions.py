@@ -13,7 +13,7 @@ from featurelab.sources.versions import KeyedTable, Versions
 
 SCHEMA = "model_id bigint, file_name string, line_no int, line_id bigint, arrived_at timestamp_ntz, prediction double"
 
-# A file's lines are stored together, so that sending it again rewrites little; a huge file is cut into runs of this length.
+# A file's lines are stored together in runs of this length, so that sending it again rewrites little.
 LINES_PER_RUN = 1_000_000
 
 
@@ -29,5 +29,5 @@ def open_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def apply_batch(table: KeyedTable, lines: DataFrame, models: Sequence[Model]) -> None:
-    """Score a batch of lines and merge it in. The latest delivery of a line wins, and an invalid line changes nothing."""
+    """Score a batch of lines and merge it in. A line's latest delivery wins, and an invalid line changes nothing."""
     table.merge(score_with_each(parse_for(models, lines), models))

@@ -20,6 +20,7 @@ from featurelab.sources.tabbed import TabbedLayout, infer_layout, parse_tabbed
 log = logging.getLogger(__name__)
 
 WIDTH_FILE = "_width"
+PLACE_COLUMNS = ("line_id", "file_name", "line_no")
 
 
 class LineCounts(NamedTuple):
@@ -75,7 +76,7 @@ def quarantine_sparse(
 ) -> int:
     """Write every broken sparse line with its place, reason and raw text, and count them. ``strict`` fails on any."""
     rejected = parse_sparse(read_lines(spark, data_path, numbered=True), labels).where(IS_INVALID)
-    return _quarantine(rejected.select("line_id", "file_name", "line_no", "reason", "line"), quarantine_path, strict)
+    return _quarantine(rejected.select(*PLACE_COLUMNS, "reason", "line"), quarantine_path, strict)
 
 
 def quarantine_tabbed(
@@ -86,14 +87,15 @@ def quarantine_tabbed(
     def rejected(source: str) -> DataFrame:
         path, layout = sources[source]
         broken = parse_tabbed(read_lines(spark, path, numbered=True), layout).where(IS_INVALID)
-        return broken.select(F.lit(source).alias("source"), "line_id", "file_name", "line_no", "reason", "bad_cell", "line")
+        return broken.select(F.lit(source).alias("source"), *PLACE_COLUMNS, "reason", "bad_cell", "line")
 
     return _quarantine(reduce(DataFrame.union, map(rejected, sources)), quarantine_path, strict)
 
 
 def _write_valid(parsed: DataFrame, columns: Sequence[str], table_path: str) -> LineCounts:
     tally = Tally({"n_valid": IS_VALID, "n_invalid": IS_INVALID})
-    storage.write_folder(tally.watch(parsed.select("reason", *columns)).where(IS_VALID).drop("reason"), table_path, "parquet")
+    valid = tally.watch(parsed.select("reason", *columns)).where(IS_VALID).drop("reason")
+    storage.write_folder(valid, table_path, "parquet")
     counts = LineCounts(**tally.counts())
     log.info("wrote %d lines to %s and left out %d invalid ones", counts.n_valid, table_path, counts.n_invalid)
     return counts

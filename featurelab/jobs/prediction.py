@@ -12,7 +12,15 @@ from featurelab.errors import InputError, RequestError
 from featurelab.jobs.tally import Tally
 from featurelab.models.catalogue import model_kind
 from featurelab.models.model import Model
-from featurelab.operators.scoring import IS_SCORED, UNSCORED, offer_to_each, score_requested
+from featurelab.operators.scoring import (
+    HAS_NEGATIVE_FEATURE,
+    INVALID_LINE,
+    NEGATIVE_FEATURE,
+    SCORED,
+    UNSCORED,
+    score_requested,
+    score_with_each,
+)
 from featurelab.sources import storage
 from featurelab.sources.lines import is_table, read_lines
 from featurelab.sources.model_store import DEFAULT_N_FEATURES, load_models
@@ -24,7 +32,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Scoring:
-    """The number of rows scored, by model id, and of rows left out, by status."""
+    """The number of rows scored, by model id, and of lines left out, by status."""
 
     n_scored: dict[int, int]
     left_out: dict[str, int]
@@ -60,22 +68,40 @@ def score_all(spark: SparkSession, data_path: str, models: Sequence[Model], pred
     ``line_no``. Lines that cannot be scored are left out and counted.
     """
     keys = ["line_id"] if is_table(spark, data_path) else ["line_id", "file_name", "line_no"]
-    offered = offer_to_each(parse_for(models, read_lines(spark, data_path, numbered=True)), models)
-    tally = _tally(models)
-    records = tally.watch(offered.select("model_id", "status", *keys, "prediction", "probability"))
-    storage.write_folder(records.where(IS_SCORED).drop("status"), predictions_path, "json", "model_id")
-    return _report(tally, models)
+    parsed = parse_for(models, read_lines(spark, data_path, numbered=True)).select(*keys, "features")
 
+    # Lines are counted before each model gets its copy, so counting costs the same for any number of models.
+    conditions = {"valid": "features IS NOT NULL", INVALID_LINE: "features IS NULL"}
+    if any(model.takes_counts for model in models):
+        conditions[NEGATIVE_FEATURE] = HAS_NEGATIVE_FEATURE
+    tally = Tally(conditions)
+    records = score_with_each(tally.watch(parsed), models).select("model_id", *keys, "prediction", "probability")
+    storage.write_folder(records, predictions_path, "json", "model_id")
+
+    counts = tally.counts()
+    n_valid = counts.pop("valid")
+    n_scored = {model.model_id: n_valid - (counts[NEGATIVE_FEATURE] if model.takes_counts else 0) for model in models}
+    left_out = {status: n_lines for status, n_lines in counts.items() if n_lines}
+    for model in models:
+        log.info("scored %d rows with %s model %d", n_scored[model.model_id], model.name, model.model_id)
+    log.info("left out: %s", left_out or "none")
+    return Scoring(n_scored, left_out)
 
-def score_as_requested(spark: SparkSession, data_path: str, models: Sequence[Model], output_path: str) -> Scoring:
-    """Score each line of a table with the model that its ``model_id`` asks for, replacing earlier output.
 
-    Every line is written once, as JSON: to ``folder=model_<id>`` if it was scored, else to ``folder=quarantine``.
+def score_as_requested(
+    spark: SparkSession, data_path: str, models: Sequence[Model], output_path: str
+) -> dict[str, int]:
+    """Score each line of a table with the model that its ``model_id`` asks for, and count the lines by status.
+
+    Every line is written once, as JSON, replacing earlier output: to ``folder=model_<id>`` if it was scored, else to
+    ``folder=quarantine``.
     """
     scored = score_requested(parse_for(models, read_lines(spark, data_path)), models)
-    tally = _tally(models)
+    tally = Tally({status: f"status = '{status}'" for status in (SCORED, *UNSCORED)})
     storage.write_folder(tally.watch(route(scored)), output_path, "json", "folder")
-    return _report(tally, models)
+    counts = tally.counts()
+    log.info("lines by status: %s", counts)
+    return counts
 
 
 def parse_for(models: Sequence[Model], lines: DataFrame) -> DataFrame:
@@ -84,17 +110,3 @@ def parse_for(models: Sequence[Model], lines: DataFrame) -> DataFrame:
     if len(widths) > 1:
         raise InputError(f"models that take {sorted(widths)} features cannot score the same lines")
     return parse_tabbed(lines, TabbedLayout(widths.pop(), labelled=False))
-
-
-def _tally(models: Sequence[Model]) -> Tally:
-    scored = {model.model_id: f"model_id = {model.model_id} AND {IS_SCORED}" for model in models}
-    return Tally(scored | {status: f"status = '{status}'" for status in UNSCORED})
-
-
-def _report(tally: Tally, models: Sequence[Model]) -> Scoring:
-    counts = tally.counts()
-    left_out = {status: counts[status] for status in UNSCORED if counts[status]}
-    for model in models:
-        log.info("scored %d rows with %s model %d", counts[model.model_id], model.name, model.model_id)
-    log.info("left out: %s", left_out or "none")
-    return Scoring({model.model_id: counts[model.model_id] for model in models}, left_out)

@@ -16,7 +16,8 @@ from featurelab.jobs.training import save_training
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators.evaluation import accuracy, regression_errors
-from featurelab.operators.training import TRAINING_COLUMNS, fit
+from featurelab.operators.examples import TRAINING_COLUMNS
+from featurelab.operators.training import fit
 from featurelab.sources import storage
 from featurelab.sources.model_store import ModelFolder
 
@@ -42,8 +43,9 @@ def train_requests(requests: DataFrame, training_sets: Mapping[str, DataFrame],
         return spark.read.schema(OUTCOME_SCHEMA).json(outcomes_path)
 
     def settle(request: Row) -> None:
+        folder = ModelFolder(storage.join(output_path, "models", str(request.request_id)))
         try:
-            outcome = _train(request, training_sets, ModelFolder(storage.join(output_path, f"models/{request.request_id}")))
+            outcome = _train(request, training_sets, folder)
         except Refusal as refusal:
             log.info("refused request %d: %s", request.request_id, refusal)
             outcome = {"status": "refused", "reason": str(refusal)}

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.frames import cached
 from featurelab.models.recipe import Recipe
 from featurelab.operators import naive_bayes
-from featurelab.operators.training import TRAINING_COLUMNS, Training, fit, takes_one_pass
+from featurelab.operators.examples import TRAINING_COLUMNS
+from featurelab.operators.training import Training, fit
 from featurelab.sources.lines import IS_VALID, read_lines
 from featurelab.sources.model_store import save_model
 from featurelab.sources.sparse import BINARY_LABELS, parse_sparse
@@ -31,19 +30,20 @@ def train(
     *,
     layout: TabbedLayout | None = None,
     multinomial: bool = False,
+    strict: bool = False,
 ) -> Training:
     """Fit ``model_name`` to tab-separated lines (features, label, weight) and save it, replacing an earlier model.
 
     ``data_path`` names text files or a table of lines, and ``params`` is a JSON object of overrides, checked before
-    any data is read. Lines that cannot be used are left out and counted. A classifier's labels are written to
-    ``labels_path``, most frequent first. Without a ``layout``, the width is that of most lines. A logistic model is
-    multinomial from three labels on, or always if ``multinomial``.
+    any data is read; a key that the model does not know is reported, or refused if ``strict``. Lines that cannot be
+    used are left out and counted. A classifier's labels are written to ``labels_path``, most frequent first. Without a
+    ``layout``, the width is that of most lines. A logistic model is multinomial from three labels on, or always if
+    ``multinomial``.
     """
-    recipe = _parse_request(model_name, params)
+    recipe = _parse_request(model_name, params, strict)
     lines = read_lines(spark, data_path)
     parsed = parse_tabbed(lines, layout or infer_layout(lines)).select(*TRAINING_COLUMNS)
-    with nullcontext() if takes_one_pass(recipe) else cached(parsed):
-        training = fit(parsed, recipe.multinomial() if multinomial else recipe)
+    training = fit(parsed, recipe.multinomial() if multinomial else recipe)
     save_training(spark, training, model_path, labels_path)
     return training
 
@@ -78,8 +78,8 @@ def train_sparse_naive_bayes(
     return totals
 
 
-def _parse_request(model_name: str, params: str) -> Recipe:
-    recipe = Recipe.parse(model_name, params)
+def _parse_request(model_name: str, params: str, strict: bool = False) -> Recipe:
+    recipe = Recipe.parse(model_name, params, strict=strict)
     if recipe.ignored:
         log.warning("%s has no parameter named %s", model_name, ", ".join(map(repr, recipe.ignored)))
     return recipe

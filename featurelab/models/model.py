@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -100,9 +101,15 @@ class Model:
         return len(self.labels) == 2 and len(self.intercepts) == 1
 
     @property
-    def size(self) -> int:
-        """The number of coefficients and nodes."""
-        return sum(map(len, self.weights)) + sum(len(tree.nodes) for tree in self.trees)
+    def decision_margin(self) -> float:
+        """The log-odds above which class index 1 is predicted: those of the ``threshold`` parameter."""
+        threshold = self.params.get("threshold", 0.5)
+        return math.log(threshold / (1 - threshold)) if 0 < threshold < 1 else math.copysign(math.inf, threshold - 0.5)
+
+    @property
+    def takes_counts(self) -> bool:
+        """Whether a negative feature is beyond the model."""
+        return self.name == "naive_bayes"
 
     def linear_form(self) -> tuple[np.ndarray, np.ndarray]:
         """Intercepts and weights that give one score per class, on the scale of logarithms, or a regressor's value.

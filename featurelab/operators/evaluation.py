@@ -8,16 +8,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from featurelab.frames import aggregate, small_table
+from featurelab.functions.formulas import POSITIVE_PROBABILITY
 from featurelab.functions.sql import array, constants, double
 from featurelab.models.model import Model
-from featurelab.operators.scoring import predictions_side_by_side, score_with_each
+from featurelab.operators.scoring import prediction_of, score_with_each
 
 # Of scored examples: the share whose prediction is their label.
 ACCURACY = "avg(DOUBLE(prediction = label))"
 
-# Under a two-class logistic model: the probability of class index 1.
-POSITIVE_PROBABILITY = "1 / (1 + exp(-margin))"
-
 
 def accuracy(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``n_lines`` scored and the share predicted correctly, by ``model_id``."""
@@ -114,8 +112,8 @@ def prediction_changes(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         return small_table(rows.sparkSession, [], schema)
 
     compared = [model for model in by_id if any(model.model_id in pair for pair in pairs)]
-    predicted = predictions_side_by_side(rows, compared)
-    column = {model.model_id: name for model, name in zip(compared, predicted.columns, strict=True)}
+    column = {model.model_id: f"prediction_{place}" for place, model in enumerate(compared)}
+    predicted = rows.select(*(prediction_of(model).alias(column[model.model_id]) for model in compared))
     outcomes = array(
         f"struct({a}L AS model_a, {b}L AS model_b, {column[a]} AS prediction_a, {column[b]} AS prediction_b)"
         for a, b in pairs

@@ -59,7 +59,8 @@ def with_zero_counts(counts: ValueCounts, features: Iterable[int] | None = None)
     written = counts.table if features is None else counts.table.where(is_in("feature", features))
     labels = constants((label for (label,) in counts.label_sizes), "DOUBLE")
     sizes = constants(counts.label_sizes.values(), "BIGINT")
-    all_lines = written.select("feature").distinct().selectExpr("feature", f"explode(map_from_arrays({labels}, {sizes}))")
+    label_sizes = f"explode(map_from_arrays({labels}, {sizes})) AS (label, n_lines)"
+    all_lines = written.select("feature").distinct().selectExpr("feature", label_sizes)
     differences = written.selectExpr("feature", "label", "-n_lines AS n_lines").union(all_lines)
     zeros = aggregate(differences, ["feature", "label"], n_lines="sum(n_lines)", value="0D")
     return written.unionByName(zeros.where("n_lines > 0"))

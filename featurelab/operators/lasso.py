@@ -3,7 +3,7 @@
 The objective is mean log-loss + penalty * sum of |coefficient| * the feature's sample standard deviation, as in
 ``pyspark.ml``. Its quasi-Newton solver takes 30 to 60 passes per fit and cannot start from an earlier one, which is
 costly for a search over penalties. Feature selection wants few non-zero coefficients, though, so their Hessian is
-small, and proximal Newton steps (Friedman, Hastie and Tibshirani, J. Stat. Software 33, 2010) need about four passes.
+small, and proximal Newton steps (Friedman, Hastie and Tibshirani, J. Stat. Software 33, 2010) need one to five passes.
 Every pass also takes the gradient of all features, so a fit ends only at the minimum of the whole problem. Fits with
 too many non-zero coefficients for a Hessian go to ``pyspark.ml``.
 """
@@ -11,23 +11,23 @@ too many non-zero coefficients for a Hessian go to ``pyspark.ml``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from featurelab.blocks import Blocks
 from featurelab.errors import InputError
-from featurelab.frames import aggregate, collect_columns
-from featurelab.functions.sparse_vectors import EVERY_LINE, entries
+from featurelab.frames import collect_columns
+from featurelab.functions.sparse_vectors import EVERY_LINE, as_ml_vectors
 from featurelab.functions.sql import double
+from featurelab.operators.moments import feature_moments
 from featurelab.sources.sparse import MAX_FEATURES
-from featurelab.sources.storage import checkpoint
 
 MAX_NEWTON_FEATURES = 512
 MAX_NEWTON_PASSES = 40
@@ -35,18 +35,13 @@ MAX_NEWTON_PASSES = 40
 # Features without a coefficient that a pass takes into the Hessian, at least, in case they need one.
 MIN_SPARE_FEATURES = 32
 
-# The passes end when no slope differs from what the minimum demands by more than this share of the penalty. The
-# Newton step from there needs no further pass, and about squares the error.
-RELATIVE_TOLERANCE = 1e-3
-MIN_TOLERANCE = 1e-11
-LOSS_NOISE = 1e-12
+# Tolerances of slopes, as shares of the penalty: of the last pass, and of the minimum of a quadratic model.
+TOLERANCE = 1e-3
+INNER_TOLERANCE = 1e-6
 MAX_INNER_STEPS = 20_000
 
-TASKS_PER_CORE = 4
-
-# Up to this many partial sums are collected as they are. More are added up by a shuffle first.
-MAX_PARTIAL_SUMS = 1_000_000
-SUMS_SCHEMA = StructType().add("slot", "long").add("amount", "double")
+SLOPE_NOISE = 1e-11
+LOSS_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -57,40 +52,17 @@ class LassoFit:
     intercept: float
     coefficients: dict[int, float]
 
+    @classmethod
+    def of(cls, penalty: float, intercept: float, features: np.ndarray, coefficients: np.ndarray) -> LassoFit:
+        # Ten digits are more than a fit resolves, and few enough for identical features to tie.
+        used = {int(features[at]): float(f"{coefficients[at]:.10g}") for at in np.flatnonzero(coefficients)}
+        return cls(penalty, float(intercept), used)
+
     @property
     def n_nonzero(self) -> int:
         return len(self.coefficients)
 
 
-def feature_moments(examples: DataFrame) -> DataFrame:
-    """``mean``, sample standard ``deviation`` and ``covariance`` with the label for each feature, zeros included.
-
-    ``entry_penalty`` is the L1 penalty below which the feature would enter a model that has no other.
-    """
-    among_entries = aggregate(
-        entries(examples, "label"),
-        ["feature"],
-        n="DOUBLE(count(*))",
-        mean="avg(value)",
-        variance="IF(min(value) = max(value), 0D, var_pop(value))",
-        label_mean="avg(label)",
-        covariance="covar_pop(value, label)",
-    )
-    among_entries = checkpoint(among_entries)
-    n_lines, label_mean = among_entries.where(f"feature = {EVERY_LINE}").select("n", "label_mean").first() or (1.0, 0.0)
-
-    # The entries and the zeros are two groups: add the spread between them to the spread within the entries.
-    share = f"(n / {double(n_lines)})"
-    variance = f"{share} * (variance + (1 - {share}) * mean * mean)"
-    moments = among_entries.where(f"feature != {EVERY_LINE}").selectExpr(
-        "feature",
-        f"{share} * mean AS mean",
-        f"sqrt({variance} * {double(n_lines / max(n_lines - 1, 1))}) AS deviation",
-        f"{share} * (covariance + mean * (label_mean - {double(label_mean)})) AS covariance",
-    )
-    return moments.selectExpr("*", "coalesce(try_divide(abs(covariance), deviation), 0D) AS entry_penalty")
-
-
 @dataclass(frozen=True)
 class _Expansion:
     """The mean log-loss around one point, for standardised features. Position 0 is the intercept.
@@ -107,24 +79,63 @@ class _Expansion:
     def objective(self, penalty: float) -> float:
         return self.loss + penalty * np.abs(self.point[1:]).sum()
 
+    def is_near_minimum(self, penalty: float, tolerance: float) -> bool:
+        """At the minimum, the slope cancels the penalty of each coefficient in use and stays below it for the rest."""
+        penalties, signs = self._penalties(penalty), np.sign(self.point)
+        gaps = np.where(signs == 0, np.abs(self.gradient) - penalties, np.abs(self.gradient + penalties * signs))
+        if gaps.max() <= max(TOLERANCE * penalty, SLOPE_NOISE):
+            return True
+        # The last step moves only the working features, so all others must be too flat for it to let them in.
+        steepest_left_out = np.abs(np.delete(self.gradient, self.working)).max(initial=0)
+        return gaps.max() <= tolerance * penalty and steepest_left_out <= (1 - 4 * tolerance) * penalty
+
+    def newton_step(self, penalty: float) -> np.ndarray:
+        """The minimum of the penalised quadratic model on the working features, by restarted FISTA."""
+        start, gradient = self.point[self.working], self.gradient[self.working]
+        penalties = self._penalties(penalty)[self.working]
+        curvature = np.maximum(np.diag(self.hessian), SLOPE_NOISE)
+        steps = 1 / (curvature * np.linalg.eigvalsh(self.hessian / np.sqrt(np.outer(curvature, curvature)))[-1])
+
+        current, ahead, streak = start, start, 0
+        for _ in range(MAX_INNER_STEPS):
+            moved = ahead - steps * (gradient + self.hessian @ (ahead - start))
+            previous, current = current, np.sign(moved) * np.maximum(np.abs(moved) - steps * penalties, 0.0)
+            pull = (ahead - current) / steps
+            if np.abs(pull).max() <= max(INNER_TOLERANCE * penalty, SLOPE_NOISE):
+                break
+            streak = 0 if pull @ (current - previous) > 0 else streak + 1
+            ahead = current + streak / (streak + 3) * (current - previous)
+        target = self.point.copy()
+        target[self.working] = current
+        return target
+
+    def _penalties(self, penalty: float) -> np.ndarray:
+        return np.append(0.0, np.full(len(self.point) - 1, penalty))
+
 
 class LassoSolver:
-    """Fits sparse examples with two labels at one penalty after another, reading them a few times for each.
+    """Fits sparse examples with two labels at one penalty after another, each time starting from the nearest fit.
 
     The model gives the log-odds of the larger label. As in ``pyspark.ml``, a few numbers per feature are held locally.
     """
 
-    def __init__(self, examples: DataFrame) -> None:
+    @classmethod
+    @contextmanager
+    def on(cls, examples: DataFrame) -> Iterator[LassoSolver]:
+        """A solver for the length of the block. It reads ``examples`` three times and then a cache of its own."""
         label_sizes = examples.groupBy("label").count().orderBy("label").take(3)
         if len(label_sizes) != 2:
-            found = [label for label, _ in label_sizes]
-            raise InputError(f"a lasso fit needs exactly two labels, but found {found}")
+            raise InputError(f"a lasso fit needs exactly two labels, but found {[label for label, _ in label_sizes]}")
         (_, n_negative), (positive, n_positive) = label_sizes
-        self._n_lines = n_negative + n_positive
-        self._examples = examples.selectExpr(f"DOUBLE(label = {double(positive)}) AS label", "features", "feature_values")
-        self._n_tasks = TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+        examples = examples.selectExpr(f"DOUBLE(label = {double(positive)}) AS label", "features", "feature_values")
+        with Blocks.of(examples) as blocks:
+            yield cls(examples, blocks, n_negative, n_positive)
+
+    def __init__(self, examples: DataFrame, blocks: Blocks, n_negative: int, n_positive: int) -> None:
+        self._examples, self._blocks, self._n_lines = examples, blocks, n_negative + n_positive
+        self.moments = feature_moments(examples)
+        self.n_passes = 0
 
-        self.moments = feature_moments(self._examples)
         moments = collect_columns(self.moments.where("deviation > 0"), MAX_FEATURES, "features", "feature")
         self._features = np.append(EVERY_LINE, moments["feature"]).astype(int)
         self._means = np.append(0.0, moments["mean"])
@@ -132,35 +143,34 @@ class LassoSolver:
         self._empty_model = np.append(math.log(n_positive / n_negative), np.zeros(len(moments["feature"])))
         self._empty_gradient = -np.append(0.0, moments["covariance"]) / self._deviations
         self._near_minima: dict[float, _Expansion] = {}
-        self.n_passes = 0
 
-    def fit(self, penalty: float) -> LassoFit:
-        """The minimum at a positive ``penalty``. One that no feature can overcome is answered without a pass."""
+    def fit(self, penalty: float, tolerance: float = TOLERANCE) -> LassoFit:
+        """The minimum at a positive ``penalty``. One that no feature can overcome is answered without a pass.
+
+        The passes end when all slopes are right to within ``tolerance`` times the penalty. The Newton step from there
+        needs no further pass, and about squares that error.
+        """
         if penalty >= np.abs(self._empty_gradient).max():
             return self._on_own_scale(penalty, self._empty_model)
-        minimum = self._newton(penalty)
+        minimum = self._newton(penalty, tolerance)
         return self._quasi_newton(penalty) if minimum is None else self._on_own_scale(penalty, minimum)
 
-    def _newton(self, penalty: float) -> np.ndarray | None:
-        """Step from the minimum of the nearest penalty; give up if the model outgrows the Hessian or fails to settle."""
+    def _newton(self, penalty: float, tolerance: float) -> np.ndarray | None:
+        """Gives up if the model outgrows the Hessian or fails to settle. A step that does harm is halved."""
         if self._near_minima:
             here = self._near_minima[min(self._near_minima, key=lambda known: abs(math.log(known / penalty)))]
         else:
             here = self._expand(self._empty_model, self._empty_gradient)
-        penalties = np.where(self._features == EVERY_LINE, 0.0, penalty)
-        tolerance = max(RELATIVE_TOLERANCE * penalty, MIN_TOLERANCE)
-        target = None
+        target = here.newton_step(penalty)
         for _ in range(MAX_NEWTON_PASSES):
-            if target is None:
-                target = _minimise_quadratic(here, penalties, max(RELATIVE_TOLERANCE * tolerance, MIN_TOLERANCE))
-            if _distance_from_minimum(here.point, here.gradient, penalties) <= tolerance:
+            if here.is_near_minimum(penalty, tolerance):
                 self._near_minima[penalty] = here
                 return target
             if np.count_nonzero(target) + MIN_SPARE_FEATURES > MAX_NEWTON_FEATURES:
                 return None
             there = self._expand(target, here.gradient)
             if there.objective(penalty) <= here.objective(penalty) + LOSS_NOISE:
-                here, target = there, None
+                here, target = there, there.newton_step(penalty)
             else:
                 target = (here.point + target) / 2
         return None
@@ -173,44 +183,33 @@ class LassoSolver:
         working = np.sort(np.argsort(-urgency, kind="stable")[:n_working])
 
         columns = (self._features[working], self._means[working], self._deviations[working], point[working])
-        sums = self._examples.coalesce(self._n_tasks).mapInArrow(partial(_partial_sums, *columns), SUMS_SCHEMA)
         n_cells = len(working) ** 2
-        n_slots = n_cells + self._features[-1] + 3
-        if self._n_tasks * n_slots > MAX_PARTIAL_SUMS:
-            sums = aggregate(sums, ["slot"], amount="sum(amount)")
-        table = sums.toArrow()
+        means = self._blocks.sum(partial(_partial_sums, *columns), n_cells + self._features[-1] + 3) / self._n_lines
         self.n_passes += 1
 
-        means = np.bincount(table["slot"], table["amount"], minlength=n_slots) / self._n_lines
         hessian, loss, slopes = means[:n_cells], means[n_cells], means[n_cells + 1 :]
         gradient = (slopes[self._features + 1] - self._means * slopes[0]) / self._deviations
         return _Expansion(point, loss, gradient, working, hessian.reshape(len(working), -1))
 
     def _on_own_scale(self, penalty: float, point: np.ndarray) -> LassoFit:
         coefficients = point / self._deviations
-        return _make_fit(penalty, point[0] - coefficients @ self._means, self._features[1:], coefficients[1:])
+        return LassoFit.of(penalty, point[0] - coefficients @ self._means, self._features[1:], coefficients[1:])
 
     def _quasi_newton(self, penalty: float) -> LassoFit:
-        width = int(self._features[-1]) + 1
-        fields = f"'type', 0Y, 'size', {width}, 'indices', features, 'values', feature_values"
-        structs = self._examples.selectExpr("label", f"named_struct({fields}) AS features")
-        # Spark SQL cannot cast a struct to a vector, but an Arrow batch can be handed back under that type unchanged.
-        schema = StructType().add("label", "double").add("features", VectorUDT())
-        vectors = structs.mapInArrow(lambda batches: batches, schema)
-        fitted = LogisticRegression(regParam=penalty, elasticNetParam=1.0, tol=1e-9, maxIter=500).fit(vectors)
-        return _make_fit(penalty, fitted.intercept, np.arange(width), fitted.coefficients.toArray())
-
-
-def _make_fit(penalty: float, intercept: float, features: np.ndarray, coefficients: np.ndarray) -> LassoFit:
-    # Ten digits are more than the fit resolves, and few enough for identical features to tie.
-    used = {int(features[at]): float(f"{coefficients[at]:.10g}") for at in np.flatnonzero(coefficients)}
-    return LassoFit(penalty, float(intercept), used)
+        (width,) = self.moments.selectExpr("max(feature) + 1").first()
+        estimator = LogisticRegression(regParam=penalty, elasticNetParam=1.0, tol=1e-9, maxIter=500)
+        fitted = estimator.fit(as_ml_vectors(self._examples, width))
+        return LassoFit.of(penalty, fitted.intercept, np.arange(width), fitted.coefficients.toArray())
 
 
 def _partial_sums(
-    features: np.ndarray, means: np.ndarray, deviations: np.ndarray, point: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Sum up one partition. The slots hold the Hessian, the loss, the residuals, then residual times each feature."""
+    features: np.ndarray,
+    means: np.ndarray,
+    deviations: np.ndarray,
+    point: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
+) -> np.ndarray:
+    """One task's Hessian, loss, sum of residuals, and then sum of residual times value for each feature."""
     column_of = np.zeros(features[-1] + 2, dtype=np.intp)
     column_of[features[1:]] = np.arange(1, len(features))
     hessian, loss, slopes = np.zeros((len(features), len(features))), 0.0, np.zeros(1)
@@ -236,32 +235,4 @@ def _partial_sums(
         batch_slopes[0] = residuals.sum()
         batch_slopes[: len(slopes)] += slopes
         slopes = batch_slopes
-    sums = np.concatenate([hessian.ravel(), [loss], slopes])
-    slots = np.flatnonzero(sums)
-    yield pa.record_batch({"slot": slots, "amount": sums[slots]})
-
-
-def _distance_from_minimum(point: np.ndarray, gradient: np.ndarray, penalties: np.ndarray) -> float:
-    """At the minimum, the slope cancels the penalty of each coefficient in use and stays below it for the others."""
-    excess = np.where(point == 0, np.abs(gradient) - penalties, np.abs(gradient + penalties * np.sign(point)))
-    return excess.max()
-
-
-def _minimise_quadratic(here: _Expansion, penalties: np.ndarray, tolerance: float) -> np.ndarray:
-    """The minimum of the penalised quadratic model on the working features, by restarted FISTA."""
-    start, gradient, penalties = here.point[here.working], here.gradient[here.working], penalties[here.working]
-    curvature = np.maximum(np.diag(here.hessian), MIN_TOLERANCE)
-    steps = 1 / (curvature * np.linalg.eigvalsh(here.hessian / np.sqrt(np.outer(curvature, curvature)))[-1])
-
-    current, ahead, streak = start, start, 0
-    for _ in range(MAX_INNER_STEPS):
-        moved = ahead - steps * (gradient + here.hessian @ (ahead - start))
-        previous, current = current, np.sign(moved) * np.maximum(np.abs(moved) - steps * penalties, 0.0)
-        pull = (ahead - current) / steps
-        if np.abs(pull).max() <= tolerance:
-            break
-        streak = 0 if pull @ (current - previous) > 0 else streak + 1
-        ahead = current + streak / (streak + 3) * (current - previous)
-    target = here.point.copy()
-    target[here.working] = current
-    return target
+    return np.concatenate([hessian.ravel(), [loss], slopes])

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ SLACK = Fraction(1, 10)
 # After overshooting at a power of ten, it tries this multiple of it, which halves the range left to walk.
 PROBE_MULTIPLE = 5
 
+# Counting and ranking coefficients needs a fit that is right to about a thousandth of the penalty, which this gives.
+SEARCH_TOLERANCE = 0.05
+
 
 class Trial(NamedTuple):
     phase: str
@@ -73,4 +77,5 @@ def search_penalty(fit: Callable[[float], LassoFit], k: int) -> PenaltySearch:
 
 def select_by_lasso(examples: DataFrame, k: int) -> PenaltySearch:
     """Search sparse examples with two labels for about ``k`` features. Each fit takes a few passes over them."""
-    return search_penalty(LassoSolver(examples).fit, k)
+    with LassoSolver.on(examples) as solver:
+        return search_penalty(partial(solver.fit, tolerance=SEARCH_TOLERANCE), k)

@@ -22,4 +22,5 @@ def with_position(frame: DataFrame, name: str, *order: Column | str, start: int
     for number, first_serial, size in sorted(sizes):
         shifts[number] = start - first_serial
         start += size
-    return ranges.selectExpr("* EXCEPT (_range, _serial)", f"INT(_serial + get({constants(shifts, 'BIGINT')}, _range)) AS {name}")
+    position = f"INT(_serial + get({constants(shifts, 'BIGINT')}, _range))"
+    return ranges.selectExpr("* EXCEPT (_range, _serial)", f"{position} AS {name}")

@@ -16,7 +16,8 @@ from featurelab.sources.storage import checkpoint
 def rank_features(examples: DataFrame) -> DataFrame:
     """``n_values``, ``entropy``, ``relevance`` and ``rank`` of every feature that is non-zero somewhere."""
     features = feature_information(ValueCounts.of(count_values(examples)))
-    scores = features.selectExpr("feature", "n_values", *(f"{comparable(name)} AS {name}" for name in ("entropy", "relevance")))
+    rounded = (f"{comparable(name)} AS {name}" for name in ("entropy", "relevance"))
+    scores = features.selectExpr("feature", "n_values", *rounded)
     return with_position(scores, "rank", F.desc("relevance"), "feature", start=1)
 
 

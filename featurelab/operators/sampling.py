@@ -15,7 +15,9 @@ OVERSAMPLING = 1.25
 GROWTH = 4
 
 
-def sample_valid_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], size: int, seed: int = 0) -> DataFrame:
+def sample_valid_lines(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], size: int, seed: int = 0
+) -> DataFrame:
     """Exactly ``size`` valid lines (all, if there are no more), parsed. Every valid line has the same chance.
 
     Each line draws a lot from the hash of its id, and the valid lines with the lowest lots win; a task that is run

@@ -1,28 +1,23 @@
-"""Applying models to rows of ``features``. Any number of models is applied in one pass, without a join or a shuffle."""
+"""Applying models to rows of ``features``. Any number of models takes one pass, without a join or a shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from featurelab.frames import unpack
 from featurelab.functions import formulas
-from featurelab.functions.batch_scoring import batch_scores
+from featurelab.functions.batch_scoring import batch_outcome
 from featurelab.functions.sql import constants, is_in
 from featurelab.models.model import Model
 
 SCORED = "scored"
 INVALID_LINE, NO_MODEL, NEGATIVE_FEATURE = UNSCORED = "invalid_line", "no_model", "negative_feature"
-IS_SCORED = f"status = '{SCORED}'"
-
-# Counted in coefficients and nodes: what fits one JIT-compiled method next to the parser, and what is worth compiling.
-SMALL_FORMULA_SIZE = 48
-FORMULA_BUDGET = 4_000
-
-# Turning a class's score into a probability takes about as much code as this many coefficients.
-SIZE_OF_A_CLASS = 4
 
-Compiler = Callable[[str], str]
+IS_SCORED = f"status = '{SCORED}'"
+HAS_NEGATIVE_FEATURE = "(array_min(features) < 0)"
 
 
 def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -31,21 +26,23 @@ def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     Every row is kept and gets:
 
     - ``status``: the first of ``invalid_line``, ``no_model`` and ``negative_feature`` that applies, else ``scored``;
+    - ``margin``: a linear model's value, or a two-class logistic model's log-odds of class index 1;
+    - ``leaf``: the position of the leaf reached in a model's first tree;
     - ``prediction``: a regressor's value, or the label (not the index) of the most probable class, with ties going to
       the lowest class index;
-    - ``probability``: a classifier's probabilities, in ascending order of the labels;
-    - ``margin``: the last raw score, which for a two-class logistic model is the log-odds of class index 1;
-    - ``leaf``: the position of the leaf reached in the first tree.
+    - ``probability``: a classifier's probabilities, in ascending order of the labels.
     """
-    scored = _score(rows, models, _compiler_for(models))
-    return scored.drop(*(name for name in scored.columns if name.startswith("_") and name not in rows.columns))
+    routed = rows.selectExpr("*", f"{_status(models, 'model_id')} AS status")
+    if formulas.can_express(models):
+        return _apply_formulas(routed, models)
+    position = F.expr(f"IF({IS_SCORED}, array_position({_ids(models)}, model_id), 0)")
+    return unpack(routed, batch_outcome(models, position, F.col("features")))
 
 
 def offer_to_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Like ``score_requested``, with one copy of each valid row per model. An invalid row stays one, of no model."""
-    ids = constants((model.model_id for model in models), "BIGINT")
-    offers = rows.drop("model_id").selectExpr("*", f"explode_outer(IF(features IS NULL, NULL, {ids})) AS model_id")
-    return score_requested(offers, models)
+    offers = f"explode_outer(IF(features IS NULL, NULL, {_ids(models)})) AS model_id"
+    return score_requested(rows.drop("model_id").selectExpr("*", offers), models)
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -53,86 +50,42 @@ def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return offer_to_each(rows, models).where(IS_SCORED)
 
 
-def predictions_side_by_side(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """For each row, the columns ``prediction_0``, ``prediction_1`` and so on: one per model, null if it cannot score."""
-    compiled, predicted = _compiler_for(models), rows.select("features")
-    for position, model in enumerate(models):
-        scored = _score(predicted.selectExpr("*", f"{model.model_id} AS model_id"), [model], compiled)
-        predicted = scored.selectExpr(*predicted.columns, f"prediction AS prediction_{position}")
-    return predicted.drop("features")
-
-
-def _compiler_for(models: Sequence[Model]) -> Compiler:
-    """Formulas of a few small models share one method with the parser; longer ones are compiled by themselves."""
-    size = sum(model.size + SIZE_OF_A_CLASS * len(model.labels) for model in models)
-    return formulas.in_small_methods if size > SMALL_FORMULA_SIZE else str
+def prediction_of(model: Model) -> Column:
+    """One model's prediction for ``features``, or null if it cannot score them. Several of these share one pass."""
+    position = F.expr(f"INT({_status([model], str(model.model_id))} = '{SCORED}')")
+    return batch_outcome([model], position, F.col("features"))["prediction"]
 
 
-def _score(rows: DataFrame, models: Sequence[Model], compiled: Compiler) -> DataFrame:
-    status = _status(models)
-    routed = rows.selectExpr("*", f"{status} AS status", f"IF({status} = '{SCORED}', model_id, NULL) AS _model")
-    return _with_predictions(_with_scores(routed, models, compiled), models, compiled)
+def _ids(models: Sequence[Model]) -> str:
+    return constants((model.model_id for model in models), "BIGINT")
 
 
-def _by_model(models: Sequence[Model], formula: Callable[[Model], object], sql_type: str, key: str = "_model") -> str:
-    """Choose among the models' formulas by the row's model; null for a row of none of them."""
+def _by_model(models: Sequence[Model], model_id: str, formula: Callable[[Model], object], sql_type: str) -> str:
+    """Choose among the models' formulas by ``model_id``; null if it is none of theirs."""
     ids_by_formula: dict[object, list[int]] = {}
     for model in models:
         ids_by_formula.setdefault(formula(model), []).append(model.model_id)
-    branches = " ".join(f"WHEN {is_in(key, ids)} THEN {text}" for text, ids in ids_by_formula.items())
+    branches = " ".join(f"WHEN {is_in(model_id, ids)} THEN {text}" for text, ids in ids_by_formula.items())
     return f"CASE {branches} END" if models else f"CAST(NULL AS {sql_type})"
 
 
-def _status(models: Sequence[Model]) -> str:
-    width = _by_model(models, lambda model: model.n_features, "INT", key="model_id")
-    takes_counts = is_in("model_id", (model.model_id for model in models if model.name == "naive_bayes"))
+def _status(models: Sequence[Model], model_id: str) -> str:
+    width = _by_model(models, model_id, lambda model: model.n_features, "INT")
+    takes_counts = is_in(model_id, (model.model_id for model in models if model.takes_counts))
     return f"""
         CASE WHEN features IS NULL OR size(features) != {width} THEN '{INVALID_LINE}'
              WHEN {width} IS NULL THEN '{NO_MODEL}'
-             WHEN {takes_counts} AND array_min(features) < 0 THEN '{NEGATIVE_FEATURE}'
+             WHEN {takes_counts} AND {HAS_NEGATIVE_FEATURE} THEN '{NEGATIVE_FEATURE}'
              ELSE '{SCORED}' END"""
 
 
-def _split_by_size(models: Sequence[Model]) -> tuple[list[Model], list[Model]]:
-    """The models to write out as formulas, smallest first while the budget lasts, and the rest."""
-    written, batched, budget = [], [], FORMULA_BUDGET
-    for model in sorted(models, key=lambda model: model.size):
-        if model.size <= budget and formulas.fits_formula(model):
-            written.append(model)
-            budget -= model.size
-        else:
-            batched.append(model)
-    return written, batched
-
-
-def _with_scores(rows: DataFrame, models: Sequence[Model], compiled: Compiler) -> DataFrame:
-    """Add ``leaf`` and ``_scores``: one score per class index, or a regressor's value."""
-    written, batched = _split_by_size(models)
-    read = sorted(set().union(*map(formulas.features_read, written)))
-    rows = rows.selectExpr("*", *(f"coalesce(get(features, {at}), 0D) AS {formulas.feature_column(at)}" for at in read))
-    scores, leaf = compiled(_by_model(written, formulas.scores, "ARRAY<DOUBLE>")), "CAST(NULL AS INT)"
-    if with_trees := [model for model in written if model.trees]:
-        leaves = compiled(_by_model(with_trees, formulas.leaves_reached, "ARRAY<INT>"))
-        rows, leaf = rows.selectExpr("*", f"{leaves} AS _leaves"), "get(_leaves, 0)"
-    if batched:
-        rows = rows.withColumn("_batch", batch_scores(batched, "_model", "features"))
-        scores, leaf = f"coalesce({scores}, _batch.scores)", f"coalesce({leaf}, _batch.leaf)"
-    return rows.selectExpr("*", f"{scores} AS _scores", f"{leaf} AS leaf")
-
-
-def _with_predictions(rows: DataFrame, models: Sequence[Model], compiled: Compiler) -> DataFrame:
-    """Turn ``_scores`` by class index into the original labels and into probabilities in label order."""
+def _apply_formulas(routed: DataFrame, models: Sequence[Model]) -> DataFrame:
     classifiers = [model for model in models if model.is_classifier]
-    prediction = _by_model(models, formulas.prediction, "DOUBLE")
-    odds = _by_model(classifiers, formulas.odds, "ARRAY<DOUBLE>")
-    total = _by_model(classifiers, formulas.total_odds, "DOUBLE")
-    probability = _by_model(classifiers, formulas.probability, "ARRAY<DOUBLE>")
-    return rows.selectExpr(
+    return routed.selectExpr(
         "*",
-        "try_element_at(_scores, -1) AS margin",
-        f"{compiled('array_max(_scores)')} AS _top",
-        f"{compiled(prediction)} AS prediction",
-        f"{compiled(odds)} AS _odds",
-        f"{compiled(total)} AS _total",
-        f"{compiled(probability)} AS probability",
-    )
+        f"IF({IS_SCORED}, model_id, NULL) AS scored_by",
+        f"{_by_model(models, 'scored_by', formulas.margin, 'DOUBLE')} AS margin",
+        "INT(NULL) AS leaf",
+        f"{_by_model(models, 'scored_by', formulas.prediction, 'DOUBLE')} AS prediction",
+        f"{_by_model(classifiers, 'scored_by', formulas.probability, 'ARRAY<DOUBLE>')} AS probability",
+    ).drop("scored_by")

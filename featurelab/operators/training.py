@@ -1,4 +1,7 @@
-"""Fitting any of the eight kinds of model to parsed tab-separated lines."""
+"""Fitting any of the eight kinds of model to parsed tab-separated lines.
+
+Naive Bayes and ridge regression follow from sums. All other fits are those of ``pyspark.ml``.
+"""
 
 from __future__ import annotations
 
@@ -9,25 +12,20 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.ml import classification, regression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.errors import InputError, NoExamplesError
-from featurelab.frames import collect_bounded, concurrently
+from featurelab.frames import cached, concurrently
 from featurelab.functions.sql import constants, for_each
 from featurelab.models.model import Model, Node, Tree
 from featurelab.models.recipe import Recipe
-from featurelab.operators import naive_bayes
-from featurelab.operators.labels import MAX_LABELS, in_class_order
-from featurelab.operators.scoring import NEGATIVE_FEATURE
+from featurelab.operators import naive_bayes, ridge
+from featurelab.operators.examples import Census, mark_unusable, typical_line
+from featurelab.operators.labels import in_class_order
+from featurelab.sources.lines import IS_VALID
 from featurelab.sources.mllib_trees import read_trees
 
-TRAINING_COLUMNS = ("reason", "label", "weight", "features")
-
-WEIGHT_NOT_POSITIVE = "weight_not_positive"
-
-LINES_FOR_CENTRE = 101
-
 LINEAR_ESTIMATORS = {"logistic": classification.LogisticRegression, "linear": regression.LinearRegression}
 TREE_ESTIMATORS = {
     "tree_classifier": classification.DecisionTreeClassifier,
@@ -48,28 +46,23 @@ class Training:
     left_out: dict[str, int]
 
 
-def takes_one_pass(recipe: Recipe) -> bool:
-    return recipe.kind.name == "naive_bayes"
-
-
 def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0) -> Training:
-    """Fit a model to the ``TRAINING_COLUMNS`` of ``parse_tabbed``, reading them often unless it ``takes_one_pass``.
+    """Fit a model to the ``TRAINING_COLUMNS`` of ``parse_tabbed``. An iterative fit caches them while it lasts.
 
     Invalid lines are left out, as are lines with a negative feature for naive Bayes and, in a weighted fit, lines
     whose weight is not positive. Classifiers take any labels and remember them by class index.
     """
-    rows = parsed.selectExpr(f"{_reason_to_leave_out(recipe)} AS reason", "label", "weight", "features")
-    census = _Census.take(rows, recipe)
     if recipe.kind.name == "naive_bayes":
-        totals = {group.label: group.totals.toArray() for group in census.groups}
-        model = naive_bayes.from_totals(recipe, census.label_counts, totals)
+        training = _fit_naive_bayes(parsed, recipe)
+    elif ridge.is_ridge(recipe):
+        training = _fit_ridge(parsed, recipe)
     else:
-        model = _fit_estimator(rows.where("reason IS NULL"), recipe, census)
-    return Training(replace(model, model_id=model_id), census.n_lines, census.label_counts, census.left_out)
+        training = _fit_estimator(parsed, recipe)
+    return replace(training, model=replace(training.model, model_id=model_id))
 
 
 def fit_each(parsed: DataFrame, recipes: Sequence[Recipe]) -> list[Training]:
-    """Fit several models to the same lines, side by side.
+    """Fit several models to the same lines, side by side and from one cache.
 
     A model's id is the position of its recipe. A recipe that is left without lines gives no model.
     """
@@ -79,77 +72,63 @@ def fit_each(parsed: DataFrame, recipes: Sequence[Recipe]) -> list[Training]:
             return fit(parsed, recipes[position], position)
         return None
 
-    return [training for training in concurrently(parsed.sparkSession, attempt, range(len(recipes))) if training]
+    with cached(parsed):
+        return [training for training in concurrently(parsed.sparkSession, attempt, range(len(recipes))) if training]
 
 
-def _reason_to_leave_out(recipe: Recipe) -> str:
-    if recipe.kind.name == "naive_bayes":
-        return f"coalesce(reason, IF(array_min(features) < 0, '{NEGATIVE_FEATURE}', NULL))"
-    if recipe.is_weighted:
-        return f"coalesce(reason, IF(weight <= 0, '{WEIGHT_NOT_POSITIVE}', NULL))"
-    return "reason"
+def _fit_naive_bayes(parsed: DataFrame, recipe: Recipe) -> Training:
+    # Lines that are left out are only counted, but a sum of vectors takes no nulls.
+    totals = naive_bayes.feature_totals(recipe, F.expr(f"IF({IS_VALID}, features, array(0D))"))
+    census = Census.take(mark_unusable(parsed, recipe), totals.alias("totals"), by_label=True)
+    by_label = {group.label: group.totals.toArray() for group in census.groups}
+    model = naive_bayes.from_totals(recipe, census.label_counts, by_label)
+    return Training(model, census.n_lines, census.label_counts, census.left_out)
 
 
-@dataclass(frozen=True)
-class _Census:
-    """All that has to be known before a fit, from one pass: a summary of the usable lines of each label."""
+def _fit_ridge(parsed: DataFrame, recipe: Recipe) -> Training:
+    rows = mark_unusable(parsed, recipe)
+    origin = typical_line(rows)
+    if len(origin) - 1 > ridge.MAX_FEATURES:
+        return _fit_estimator(parsed, recipe)
+    products = ridge.Products.of(rows, origin, is_weighted=recipe.is_weighted)
+    return Training(products.model(recipe), products.n_lines, {}, products.left_out)
 
-    groups: list[Row]
-    left_out: dict[str, int]
 
-    @classmethod
-    def take(cls, rows: DataFrame, recipe: Recipe) -> _Census:
-        measures = [
-            F.expr("count(*) AS n_lines"),
-            F.expr("max(size(features)) AS n_features"),
-            F.expr("IF(min(label) = max(label), min(label), NULL) AS only_label"),
-        ]
-        if recipe.kind.name == "naive_bayes":
-            # Lines that are left out are only counted, but a sum of vectors takes no nulls.
-            features = F.expr("IF(reason IS NULL, features, array(0D))")
-            measures.append(naive_bayes.feature_totals(recipe, features).alias("totals"))
-        label = F.expr(f"IF(reason IS NULL AND {recipe.kind.is_classifier}, label, NULL) AS label")
-        groups = collect_bounded(rows.groupBy("reason", label).agg(*measures), MAX_LABELS, "labels")
-        left_out = {group.reason: group.n_lines for group in groups if group.reason}
-        if len(left_out) == len(groups):
-            raise NoExamplesError(f"no line is left to train on; left out: {left_out}")
-        return cls([group for group in groups if not group.reason], left_out)
-
-    @property
-    def n_lines(self) -> int:
-        return sum(group.n_lines for group in self.groups)
-
-    @property
-    def n_features(self) -> int:
-        return self.groups[0].n_features
-
-    @property
-    def label_counts(self) -> dict[float, int]:
-        return {group.label: group.n_lines for group in self.groups if group.label is not None}
-
-    @property
-    def only_label(self) -> float | None:
-        """The label, if all lines have the same."""
-        return self.groups[0].only_label if len(self.groups) == 1 else None
-
-
-def _fit_estimator(examples: DataFrame, recipe: Recipe, census: _Census) -> Model:
-    name = recipe.kind.name
-    blank = Model(name, census.n_features, in_class_order(census.label_counts), params=recipe.settings)
-    if census.only_label is not None:
-        return _constant_model(blank, census.only_label)
-
-    def table(features: str) -> DataFrame:
-        return examples.select(_target(blank.labels), "weight", array_to_vector(F.expr(features)).alias("features"))
-
-    if name in TREE_ESTIMATORS:
-        fitted = TREE_ESTIMATORS[name](**recipe.settings).fit(table("features"))
-        return replace(blank, trees=read_trees(examples.sparkSession, fitted, is_classifier=blank.is_classifier))
-
-    centre = _typical_features(examples)
+def _fit_estimator(parsed: DataFrame, recipe: Recipe) -> Training:
+    with cached(parsed):
+        rows = mark_unusable(parsed, recipe)
+        census = Census.take(rows, by_label=recipe.kind.is_classifier)
+        blank = Model(recipe.kind.name, census.n_features, in_class_order(census.label_counts), params=recipe.settings)
+        if census.only_label is not None:
+            model = _with_constant(blank, census.only_label)
+        elif blank.name in TREE_ESTIMATORS:
+            model = _with_trees(blank, rows.where(IS_VALID))
+        else:
+            model = _with_coefficients(blank, rows.where(IS_VALID))
+    return Training(model, census.n_lines, census.label_counts, census.left_out)
+
+
+def _with_constant(blank: Model, label: float) -> Model:
+    """The model that always predicts the one label there is."""
+    if blank.name == "logistic" and blank.params.get("family") != "multinomial":
+        raise InputError(f"a logistic model needs two labels, but all lines have the label {label:g}")
+    if blank.name in TREE_ESTIMATORS:
+        return replace(blank, trees=(Tree((Node.of_leaf([1.0 if blank.is_classifier else label]),)),))
+    return replace(blank, intercepts=[0.0 if blank.is_classifier else label], weights=[[0.0] * blank.n_features])
+
+
+def _with_trees(blank: Model, examples: DataFrame) -> Model:
+    table = examples.select(_target(blank.labels), array_to_vector("features").alias("features"))
+    fitted = TREE_ESTIMATORS[blank.name](**blank.params).fit(table)
+    return replace(blank, trees=read_trees(examples.sparkSession, fitted, is_classifier=blank.is_classifier))
+
+
+def _with_coefficients(blank: Model, examples: DataFrame) -> Model:
+    centre = typical_line(examples)[:-1]
     offsets = constants(centre.tolist(), "DOUBLE")
     centred = for_each(range(len(centre)), lambda feature: f"get(features, {feature}) - get({offsets}, {feature})")
-    fitted = LINEAR_ESTIMATORS[name](**recipe.settings).fit(table(centred))
+    table = examples.select(_target(blank.labels), "weight", array_to_vector(F.expr(centred)).alias("features"))
+    fitted = LINEAR_ESTIMATORS[blank.name](**blank.params).fit(table)
     if blank.is_classifier:
         intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
     else:
@@ -157,27 +136,9 @@ def _fit_estimator(examples: DataFrame, recipe: Recipe, census: _Census) -> Mode
     return replace(blank, intercepts=(intercepts - weights @ centre).tolist(), weights=weights.tolist())
 
 
-def _typical_features(examples: DataFrame) -> np.ndarray:
-    """A point to measure features from. The model does not depend on it, but the rounding errors do.
-
-    Measured from 0, a large offset would cancel the digits of a feature's variance, and that of a constant could come
-    out as 1e-17 in place of 0, which standardising would blow up.
-    """
-    return np.median([features for (features,) in examples.select("features").take(LINES_FOR_CENTRE)], axis=0)
-
-
 def _target(labels: tuple[float, ...]) -> Column:
     """The label of a regressor, or the class index. Stating the number of classes spares the estimator a pass."""
     if not labels:
         return F.col("label")
     class_index = F.expr(f"DOUBLE(array_position({constants(labels, 'DOUBLE')}, label) - 1)")
     return class_index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}})
-
-
-def _constant_model(blank: Model, label: float) -> Model:
-    """The model that always predicts the one label there is."""
-    if blank.name == "logistic" and blank.params.get("family") != "multinomial":
-        raise InputError(f"a logistic model needs two labels, but all lines have the label {label:g}")
-    if blank.name in TREE_ESTIMATORS:
-        return replace(blank, trees=(Tree((Node.of_leaf([1.0 if blank.is_classifier else label]),)),))
-    return replace(blank, intercepts=[0.0 if blank.is_classifier else label], weights=[[0.0] * blank.n_features])

@@ -3,117 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import replace
 from itertools import chain, product
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from featurelab.errors import InputError
 from featurelab.frames import aggregate, collect_bounded, concurrently
-from featurelab.functions.sql import array, double
+from featurelab.functions.splits import N_FOLDS
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators.evaluation import ACCURACY
+from featurelab.operators.examples import typical_line
+from featurelab.operators.ridge import Products
 from featurelab.operators.scoring import score_requested
 from featurelab.operators.training import Training, fit
 
-MAX_FOLDS = 100
-
-
-@dataclass(frozen=True)
-class _Moments:
-    """The count, means, centred sums of products and ranges of a set of lines. The label is the last variable."""
-
-    n_lines: int
-    means: np.ndarray
-    products: np.ndarray
-    lowest: np.ndarray
-    highest: np.ndarray
-
-    def merge(self, other: _Moments) -> _Moments:
-        n_lines, gap = self.n_lines + other.n_lines, other.means - self.means
-        return _Moments(
-            n_lines,
-            self.means + gap * other.n_lines / n_lines,
-            self.products + other.products + np.outer(gap, gap) * (self.n_lines * other.n_lines / n_lines),
-            np.minimum(self.lowest, other.lowest),
-            np.maximum(self.highest, other.highest),
-        )
-
-    def ridge(self, penalty: float) -> tuple[float, np.ndarray]:
-        """The intercept and coefficients that ``linear`` would fit to these lines with ``regParam`` = ``penalty``."""
-        varies = self.lowest < self.highest
-        coefficients = np.zeros(len(self.means) - 1)
-        if varies[-1]:
-            used = np.flatnonzero(varies)
-            deviations = np.sqrt(np.diag(self.products)[used] / self.n_lines)
-            correlations = self.products[np.ix_(used, used)] / self.n_lines / np.outer(deviations, deviations)
-            system = correlations[:-1, :-1] + penalty / deviations[-1] * np.eye(len(used) - 1)
-            standardised = np.linalg.lstsq(system, correlations[:-1, -1])[0]
-            coefficients[used[:-1]] = standardised * deviations[-1] / deviations[:-1]
-        return self.means[-1] - coefficients @ self.means[:-1], coefficients
-
-    def squared_error(self, intercept: float, coefficients: np.ndarray) -> float:
-        """The sum of a linear model's squared errors over these lines."""
-        contrast = np.append(coefficients, -1.0)
-        return max(contrast @ self.products @ contrast, 0.0) + self.n_lines * (intercept + contrast @ self.means) ** 2
-
-
-def _require_folds(n_folds: int) -> None:
-    if n_folds < 2:
-        raise InputError(f"cross-validation needs lines in at least two folds, but found {n_folds}")
-
-
-def _moments_by_fold(examples: DataFrame) -> list[_Moments]:
-    """One pass. Values are measured from those of one line, so that a large offset does not cancel the digits."""
-    variables = examples.selectExpr("fold", "concat(features, array(label)) AS variables")
-    first = variables.first()
-    if first is None:
-        return []
-    origin = np.array(first.variables)
-    shifted = array(f"get(variables, {at}) - {double(value)}" for at, value in enumerate(origin))
-    cells = variables.selectExpr("fold", f"{shifted} AS shifted").selectExpr("*", "posexplode(shifted) AS (variable, value)")
-    table = aggregate(
-        cells,
-        ["fold", "variable"],
-        n_lines="count(*)",
-        mean="avg(value)",
-        lowest="min(value)",
-        highest="max(value)",
-        products=array(f"sum(value * get(shifted, {at}))" for at in range(len(origin))),
-    )
-    rows = sorted(collect_bounded(table, MAX_FOLDS * len(origin), "pairs of a fold and a feature"))
-    folds = []
-    for start in range(0, len(rows), len(origin)):
-        _, _, (n_lines, *_), *columns = zip(*rows[start : start + len(origin)], strict=True)
-        means, lowest, highest, products = map(np.array, columns)
-        folds.append(_Moments(n_lines, origin + means, products - n_lines * np.outer(means, means), lowest, highest))
-    return folds
-
 
 def tune_ridge(examples: DataFrame, penalties: Sequence[float]) -> tuple[Training, dict[float, float]]:
     """The linear model of all lines at the best penalty, and each penalty's root mean squared error on held-out lines.
 
-    Of equally good penalties the strongest is best. Both a ridge fit and its squared error depend only on sums of
-    products, so one pass serves all folds, all penalties and the final model.
+    Of equally good penalties the strongest is best. One pass serves all folds, all penalties and the final model.
     """
-    folds = _moments_by_fold(examples)
-    _require_folds(len(folds))
-    rests = [reduce(_Moments.merge, folds[:held_out] + folds[held_out + 1 :]) for held_out in range(len(folds))]
-    whole = rests[0].merge(folds[0])
-
-    def rmse(penalty: float) -> float:
-        errors = (fold.squared_error(*rest.ridge(penalty)) for fold, rest in zip(folds, rests, strict=True))
-        return float(np.sqrt(sum(errors) / whole.n_lines))
-
-    errors = {penalty: rmse(penalty) for penalty in penalties}
+    products = Products.of(examples, typical_line(examples), n_folds=N_FOLDS)
+    _require_folds(len(products.by_fold))
+    errors = {penalty: products.held_out_rmse(penalty) for penalty in penalties}
     best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
-    intercept, coefficients = whole.ridge(best)
-    settings = Recipe.parse("linear").with_settings(regParam=best).settings
-    model = Model("linear", len(coefficients), (), [float(intercept)], [coefficients.tolist()], params=settings)
-    return Training(model, whole.n_lines, {}, {}), errors
+    model = products.model(Recipe.parse("linear").with_settings(regParam=best))
+    return Training(model, products.n_lines, {}, products.left_out), errors
 
 
 def tune_forest(
@@ -127,7 +44,7 @@ def tune_forest(
     """
     grid = list(product(depths, tree_counts))
     largest = recipe.with_settings(maxDepth=max(depths), numTrees=max(tree_counts))
-    folds = [fold for (fold,) in collect_bounded(examples.select("fold").distinct(), MAX_FOLDS, "folds")]
+    folds = [fold for (fold,) in collect_bounded(examples.select("fold").distinct(), N_FOLDS, "folds")]
     _require_folds(len(folds))
 
     def candidates_without(fold: int) -> list[Model]:
@@ -145,3 +62,8 @@ def tune_forest(
     accuracies = {grid[cell]: accuracy for cell, accuracy in sorted(results)}
     depth, n_trees = min(accuracies, key=lambda cell: (-accuracies[cell], cell))
     return fit(examples, recipe.with_settings(maxDepth=depth, numTrees=n_trees)), accuracies
+
+
+def _require_folds(n_folds: int) -> None:
+    if n_folds < 2:
+        raise InputError(f"cross-validation needs lines in at least two folds, but found {n_folds}")

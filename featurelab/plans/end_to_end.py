@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from featurelab import cli
 from featurelab.errors import NoExamplesError
-from featurelab.frames import aggregate, cached, concurrently
+from featurelab.frames import aggregate, concurrently
 from featurelab.jobs.prediction import score_all
 from featurelab.jobs.training import save_training
 from featurelab.models.catalogue import CLASSIFIERS, KINDS, REGRESSORS
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
-from featurelab.operators.training import TRAINING_COLUMNS, Training, fit_each
+from featurelab.operators.examples import TRAINING_COLUMNS
+from featurelab.operators.training import Training, fit_each
 from featurelab.plans.tables import N_FEATURES, Workspace
 from featurelab.sources import storage
 from featurelab.sources.lines import write_lines
@@ -77,5 +78,4 @@ def _train_and_save(work: Workspace, table: str, names: Sequence[str]) -> list[M
         return folder
 
     recipes = [Recipe.parse(name).multinomial() for name in names]
-    with cached(work.parsed(table).select(*TRAINING_COLUMNS)) as parsed:
-        return concurrently(work.spark, save, fit_each(parsed, recipes))
+    return concurrently(work.spark, save, fit_each(work.parsed(table).select(*TRAINING_COLUMNS), recipes))

@@ -13,7 +13,9 @@ from featurelab.models.catalogue import CLASSIFIERS, REGRESSORS
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators import evaluation
-from featurelab.operators.training import TRAINING_COLUMNS, Training, fit_each
+from featurelab.operators.examples import TRAINING_COLUMNS
+from featurelab.operators.scoring import HAS_NEGATIVE_FEATURE
+from featurelab.operators.training import Training, fit_each
 from featurelab.operators.tuning import tune_forest, tune_ridge
 from featurelab.plans.tables import Workspace, labelled_table_for
 
@@ -54,14 +56,14 @@ def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how the labels of the unlabelled lines would change if one saved classifier replaced another of its kind."""
+    """Count how the predicted labels would change if one saved classifier replaced another of its kind."""
     work = Workspace(spark, data_dir)
     return evaluation.prediction_changes(work.examples("score_lines"), work.models(*CLASSIFIERS))
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out accuracy of the four classifiers. All get the same lines, so none gets one with a negative feature."""
-    examples = Workspace(spark, data_dir).examples("class_lines").where("array_min(features) >= 0")
+    """The held-out accuracy of the four classifiers. All get the same lines: those without a negative feature."""
+    examples = Workspace(spark, data_dir).examples("class_lines").where(f"NOT {HAS_NEGATIVE_FEATURE}")
     return _compare(examples, CLASSIFIERS, evaluation.accuracy, "accuracy")
 
 
@@ -82,7 +84,7 @@ def tune_linear_penalty(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def tune_forest_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate a grid of depths and forest sizes, then train and save the best. Of equals, the smallest is best."""
+    """Cross-validate a grid of depths and forest sizes, then train and save the best; of equals, the smallest."""
     work = Workspace(spark, data_dir, output_dir)
     with cached(_in_folds(work.examples("class_lines"))) as examples:
         training, accuracies = tune_forest(examples, Recipe.parse("forest_classifier"), FOREST_DEPTHS, FOREST_SIZES)
@@ -96,15 +98,16 @@ def _compare(
     examples: DataFrame, names: Sequence[str], measure: Callable[[DataFrame, Sequence[Model]], DataFrame], metric: str
 ) -> DataFrame:
     """Train the named models on four folds and measure them on the fifth. Each line is parsed once, on its side."""
-    with cached(examples.where(f"NOT {IS_TEST_LINE}").select(*TRAINING_COLUMNS)) as training_lines:
-        trainings = fit_each(training_lines, [Recipe.parse(name).multinomial() for name in names])
+    training_lines = examples.where(f"NOT {IS_TEST_LINE}").select(*TRAINING_COLUMNS)
+    trainings = fit_each(training_lines, [Recipe.parse(name).multinomial() for name in names])
     test_lines = examples.where(IS_TEST_LINE)
     results = measure(test_lines, [training.model for training in trainings]).collect()
     n_train = trainings[0].n_lines if trainings else 0
     n_test = results[0].n_lines if results else test_lines.count()
     measured = {result.model_id: result[metric] for result in results}
     rows = [(name, n_train, n_test, measured.get(model_id)) for model_id, name in enumerate(names)]
-    return small_table(examples.sparkSession, rows, f"model_name string, n_train bigint, n_test bigint, {metric} double")
+    schema = f"model_name string, n_train bigint, n_test bigint, {metric} double"
+    return small_table(examples.sparkSession, rows, schema)
 
 
 def _in_folds(examples: DataFrame) -> DataFrame:

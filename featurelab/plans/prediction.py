@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.frames import aggregate
+from featurelab.functions.formulas import POSITIVE_PROBABILITY
 from featurelab.jobs import current_predictions
 from featurelab.jobs.backlog import arrival_days, read_backlog, score_backlog
 from featurelab.jobs.prediction import predict, score_as_requested
 from featurelab.models.catalogue import KINDS
-from featurelab.operators.evaluation import POSITIVE_PROBABILITY
 from featurelab.operators.feeds import prediction_quantiles, top_lines
 from featurelab.operators.scoring import score_with_each
 from featurelab.plans.tables import Workspace

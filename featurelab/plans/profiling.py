@@ -9,7 +9,7 @@ from featurelab.functions.entropy import comparable
 from featurelab.functions.sparse_vectors import SPARSE_COLUMNS
 from featurelab.operators.binning import equal_frequency_edges, feature_cardinality
 from featurelab.operators.information import ValueCounts, count_values, feature_information, with_zero_counts
-from featurelab.operators.lasso import feature_moments
+from featurelab.operators.moments import feature_moments
 from featurelab.operators.relevance import rank_features, relate_best_features
 from featurelab.operators.sampling import sample_valid_lines
 from featurelab.plans.tables import Workspace
@@ -44,7 +44,7 @@ def lasso_entry_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feature's relevance from a uniform sample of 20,000 lines, as a cheap first look at a large input."""
+    """Estimate each feature's relevance from a uniform sample of 20,000 lines, to screen a large input cheaply."""
     sample = sample_valid_lines(Workspace(spark, data_dir).lines("sparse_lines"), parse_sparse, SAMPLE_SIZE)
     features = feature_information(ValueCounts.of(count_values(sample)))
     return features.selectExpr("feature", "n_lines AS n_sampled", f"{comparable('relevance')} AS relevance")

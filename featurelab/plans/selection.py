@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelab.frames import cached, concurrently, small_table
 from featurelab.functions.sparse_vectors import EVERY_LINE, SPARSE_COLUMNS, dense_values
@@ -104,8 +106,7 @@ def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coefficients of one L1 logistic fit at a penalty of 0.02, most of them 0. Feature -1 is the intercept."""
-    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples:
-        solver = LassoSolver(examples)
+    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples, LassoSolver.on(examples) as solver:
         result = solver.fit(SINGLE_FIT_PENALTY)
     features, values = constants(result.coefficients, "INT"), constants(result.coefficients.values(), "DOUBLE")
     coefficients = solver.moments.selectExpr("feature", f"coalesce(map_from_arrays({features}, {values})[feature], 0D)")
@@ -145,15 +146,8 @@ def select_then_train(spark: SparkSession, data_dir: str, output_dir: str | None
         picks = _mrmr_features(training_lines, max(MODEL_SIZES))
         # Without any pick, feature 0 stands in. It is 0 in every training line, so it has no effect.
         columns = picks or [0]
-
-        def train_on_first(k: int) -> Training:
-            training = fit(_narrowed(training_lines, columns[:k]), Recipe.parse("logistic"), model_id=k)
-            folder = work.model_folder(f"first_{k}")
-            save_training(spark, training, *folder.paths)
-            write_report(spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", picks[:k])])
-            return training
-
-        trainings = concurrently(spark, train_on_first, MODEL_SIZES)
+        with cached(_narrowed(training_lines, columns)) as dense:
+            trainings = concurrently(spark, partial(_train_on_first, work, dense, picks), MODEL_SIZES)
 
     models = [_widened(training.model, len(columns)) for training in trainings]
     losses = log_loss(_narrowed(examples.where(IS_TEST_LINE), columns), models).collect()
@@ -187,7 +181,16 @@ def _mrmr_features(examples: DataFrame, k: int) -> list[int]:
 
 def _narrowed(examples: DataFrame, features: list[int]) -> DataFrame:
     """Sparse examples as if they were training lines that hold just ``features``."""
-    return examples.selectExpr("STRING(NULL) AS reason", "label", "1D AS weight", f"{dense_values(features)} AS features")
+    dense = f"{dense_values(features)} AS features"
+    return examples.selectExpr("STRING(NULL) AS reason", "label", "1D AS weight", dense)
+
+
+def _train_on_first(work: Workspace, dense: DataFrame, picks: list[int], k: int) -> Training:
+    training = fit(dense.withColumn("features", F.slice("features", 1, k)), Recipe.parse("logistic"), model_id=k)
+    folder = work.model_folder(f"first_{k}")
+    save_training(work.spark, training, *folder.paths)
+    write_report(work.spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", picks[:k])])
+    return training
 
 
 def _widened(model: Model, n_features: int) -> Model:

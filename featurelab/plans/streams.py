@@ -10,7 +10,7 @@ from featurelab.operators.model_tables import naive_bayes_weights
 from featurelab.plans.tables import LAYOUTS, Workspace
 from featurelab.sources.model_store import MODEL_SCHEMA, read_model_table
 from featurelab.sources.predictions import QUARANTINE
-from featurelab.streaming.inbox import replay
+from featurelab.streaming.inbox import StreamingJob, replay
 from featurelab.streaming.naive_bayes import current_model, track_naive_bayes
 from featurelab.streaming.predictions import append_predictions, count_predictions_by_hour, hourly_counts, read_appended
 from featurelab.streaming.relevance import current_relevance, track_relevance
@@ -20,7 +20,7 @@ def stream_predict_classes(spark: SparkSession, data_dir: str, output_dir: str |
     """Label arriving lines with the saved decision trees, and give all predictions that were appended."""
     work = Workspace(spark, data_dir, output_dir)
     models, output = work.models("tree_classifier"), work.output()
-    replay(work.lines("score_lines"), work.output("inbox"), lambda lines: append_predictions(lines, models, output))
+    _replay(work, "score_lines", lambda lines: append_predictions(lines, models, output))
     scored = read_appended(spark, output).where(F.col("folder") != QUARANTINE)
     return scored.select("model_id", "line_id", "prediction", "probability")
 
@@ -29,14 +29,14 @@ def stream_prediction_hours(spark: SparkSession, data_dir: str, output_dir: str
     """Count the labels that the saved logistic models predict in each hour; a change in the mix is a sign of drift."""
     work = Workspace(spark, data_dir, output_dir)
     models, output = work.models("logistic"), work.output()
-    replay(work.lines("score_lines"), work.output("inbox"), lambda lines: count_predictions_by_hour(lines, models, output))
+    _replay(work, "score_lines", lambda lines: count_predictions_by_hour(lines, models, output))
     return hourly_counts(spark, output).read()
 
 
 def stream_feature_relevance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the relevance of the sparse features current as lines arrive, and give the scores published last."""
     work = Workspace(spark, data_dir, output_dir)
-    replay(work.lines("sparse_lines"), work.output("inbox"), lambda lines: track_relevance(lines, work.output()))
+    _replay(work, "sparse_lines", lambda lines: track_relevance(lines, work.output()))
     return current_relevance(spark, work.output())
 
 
@@ -44,7 +44,11 @@ def stream_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep a naive Bayes model current as labelled lines arrive, and list the weights of the one saved last."""
     work = Workspace(spark, data_dir, output_dir)
     layout, output = LAYOUTS["class_lines"], work.output()
-    replay(work.lines("class_lines"), work.output("inbox"), lambda lines: track_naive_bayes(lines, layout, output))
+    _replay(work, "class_lines", lambda lines: track_naive_bayes(lines, layout, output))
     folder = current_model(spark, output)
     saved = read_model_table(spark, folder.model_path) if folder else small_table(spark, [], MODEL_SCHEMA)
     return naive_bayes_weights(saved)
+
+
+def _replay(work: Workspace, table: str, job: StreamingJob) -> None:
+    replay(work.lines(table), work.output("inbox"), job)

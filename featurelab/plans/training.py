@@ -173,7 +173,10 @@ def _fitted_lines(work: Workspace, table: str, model_name: str, schema: str, par
 
 
 def _fitted_coefficients(work: Workspace, params: str = "{}") -> DataFrame:
-    return _train(work, "regress_lines", "linear", params, lambda _: linear_coefficients(_saved_table(work)), COEFFICIENTS)
+    def describe(_: Training) -> DataFrame:
+        return linear_coefficients(_saved_table(work))
+
+    return _train(work, "regress_lines", "linear", params, describe, COEFFICIENTS)
 
 
 def _saved_table(work: Workspace) -> DataFrame:

@@ -29,6 +29,7 @@ IS_VALID = "reason IS NULL"
 IS_INVALID = f"reason != '{SKIPPED}'"
 
 MIN_BYTES_PER_TASK = 512 * 1024
+MIN_BUSY_SHARE = 0.75
 MAX_FILES_TO_INSPECT = 16
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -54,7 +55,8 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> Dat
         "value AS line",
     )
     lines = _number_within_files(lines) if numbered else lines.selectExpr("*", "BIGINT(NULL) AS line_no")
-    return lines.selectExpr("line_id", "file_name", "line_no", "line", "BIGINT(NULL) AS feed_id", "BIGINT(NULL) AS model_id")
+    unknown_sender = ["BIGINT(NULL) AS feed_id", "BIGINT(NULL) AS model_id"]
+    return lines.selectExpr("line_id", "file_name", "line_no", "line", *unknown_sender)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -73,7 +75,7 @@ def split_by_arrival(lines: DataFrame, n_periods: int) -> list[DataFrame]:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Share out a table whose few row groups would leave most cores idle; parsing costs far more than this shuffle.
+    """Share out a table whose few row groups would leave cores idle; parsing costs far more than this shuffle.
 
     A table of many files or row groups is parallel already and is not touched.
     """
@@ -83,9 +85,10 @@ def _spread(lines: DataFrame) -> DataFrame:
         return lines
     size = sum(storage.file_size(spark, file) for file in files)
     n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BYTES_PER_TASK))
-    if n_tasks < 2 or n_tasks < 2 * sum(storage.count_row_groups(spark, file) for file in files):
+    if n_tasks < 2:
         return lines
-    return lines.repartition(n_tasks, "line_id")
+    n_waves = sum(storage.count_row_groups(spark, file) for file in files) / n_tasks
+    return lines if n_waves >= MIN_BUSY_SHARE * math.ceil(n_waves) else lines.repartition(n_tasks, "line_id")
 
 
 def _number_within_files(lines: DataFrame) -> DataFrame:

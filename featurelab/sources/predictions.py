@@ -15,7 +15,7 @@ ROUTED_SCHEMA = (
 
 
 def read_predictions(spark: SparkSession, path: str, *, is_classifier: bool, keys: Sequence[str] = ()) -> DataFrame:
-    """Read the folders ``model_id=...`` of a prediction job. ``keys`` declares further columns, such as ``day date``."""
+    """Read the folders ``model_id=...`` of a prediction job. ``keys`` declares further columns, like ``day date``."""
     schema = ["model_id bigint", "line_id bigint", *keys, "prediction double"]
     if is_classifier:
         schema.append("probability array<double>")

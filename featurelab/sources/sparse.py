@@ -1,16 +1,23 @@
 """Labelled sparse text in the LIBSVM style, such as ``1 7:1 52:3``: the input of feature selection.
 
 The text counts indices from 1. Everywhere else features count from 0, and a feature without an entry is 0.
+
+Spark's own ``libsvm`` source fails on the first broken line, and taking the entries apart with SQL lambdas costs about
+seven times as much as doing it with Arrow's string kernels, so that one step runs on Arrow batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from featurelab.frames import compute_once
-from featurelab.functions.numbers import NUMBER, all_finite, to_number, without_negative_zero
+from featurelab.frames import unpack
+from featurelab.functions.numbers import NUMBER, to_number, without_negative_zero
 from featurelab.functions.sql import double, for_each, is_in, matches
 from featurelab.sources.lines import SKIPPED
 
@@ -19,10 +26,11 @@ MAX_FEATURES = 1_000_000
 
 BINARY_LABELS = (0.0, 1.0)
 
-WELL_FORMED_LINE = rf" *+[^ ]++(?: ++[0-9]++:{NUMBER})*+ *+"
+WELL_FORMED_LINE = f"^ *{NUMBER}(?: +[0-9]+:{NUMBER})* *$"
 
-# Most lines hold only small whole numbers, which are matched and cast in half the time.
-PLAIN_LINE = "[0-9](?: [0-9]++:[0-9]{1,9}+)*+"
+VECTOR_TYPE = """struct<
+    is_numeric: boolean, is_ordered: boolean,
+    label: double, features: array<int>, feature_values: array<double>, last_index: int>"""
 
 
 def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABELS) -> DataFrame:
@@ -34,41 +42,57 @@ def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABEL
     ``features``, but ``last_index`` is the highest index that the line writes, or 0.
     """
     first_token = "substring_index(ltrim(line), ' ', 1)"
-    value_texts = "regexp_extract_all(line, ':([^ ]++)')"
-    typed = compute_once(
-        lines,
-        label=without_negative_zero(to_number(first_token)),
-        indices="try_cast(regexp_extract_all(line, ' ([0-9]++):') AS ARRAY<INT>)",
-        written=f"""
-            CASE WHEN {matches("line", PLAIN_LINE)} THEN CAST(try_cast({value_texts} AS ARRAY<INT>) AS ARRAY<DOUBLE>)
-                 WHEN {matches("line", WELL_FORMED_LINE)} THEN try_cast({value_texts} AS ARRAY<DOUBLE>) END""",
-    )
-    is_label = "true" if labels is None else is_in("label", map(double, labels))
-    # An index that is too long for an integer is null, and sorts to the front.
-    rises_within_range = f"""
-        size(indices) = 0 OR (indices = sort_array(array_distinct(indices))
-            AND get(indices, 0) >= 1 AND try_element_at(indices, -1) <= {MAX_FEATURES}) <=> true"""
-    checked = compute_once(
-        typed,
-        reason=f"""
-            CASE WHEN label IS NULL AND (line IS NULL OR {matches(first_token, "|#(?s).*")}) THEN '{SKIPPED}'
-                 WHEN label IS NULL OR NOT ({is_label}) THEN 'label'
-                 WHEN NOT {all_finite("written")} THEN 'entry'
-                 WHEN NOT ({rises_within_range}) THEN 'index' END""",
-    )
-    non_zero = "IF(array_contains(written, 0D), filter(indices, (_, place) -> get(written, place) != 0), indices)"
-    return checked.selectExpr(
-        "* EXCEPT (indices, written)",
-        f"transform({non_zero}, index -> index - 1) AS features",
-        "array_remove(written, 0D) AS feature_values",
-        "coalesce(array_max(indices), 0) AS last_index",
-    )
+    label = f"IF(is_numeric, label, {without_negative_zero(to_number(first_token))})"
+    is_label = f"{label} IS NOT NULL" if labels is None else is_in(label, map(double, labels))
+    reason = f"""
+        CASE WHEN NOT is_numeric AND (line IS NULL OR {matches(first_token, "|#(?s).*")}) THEN '{SKIPPED}'
+             WHEN ({is_label}) IS NOT TRUE THEN 'label'
+             WHEN NOT is_numeric THEN 'entry'
+             WHEN NOT is_ordered THEN 'index' END"""
+    vectors = unpack(lines, F.arrow_udf(_read_vectors, VECTOR_TYPE)("line"))
+    return vectors.selectExpr("* EXCEPT (is_numeric, is_ordered)", f"{reason} AS reason")
 
 
 def sparse_line(label: str, n_features: int, values: str, texts: str) -> str:
     """Spell a dense example as a sparse line. Each non-zero element of ``values`` is written as it is in ``texts``."""
 
     def entry(feature: int | str) -> str:
-        return f"IF(get({values}, {feature}) != 0, concat(STRING({feature} + 1), ':', trim(get({texts}, {feature}))), NULL)"
+        text = f"concat(STRING({feature} + 1), ':', trim(get({texts}, {feature})))"
+        return f"IF(get({values}, {feature}) != 0, {text}, NULL)"
 
     return f"concat_ws(' ', {label}, {for_each(range(n_features), entry)})"
+
+
+def _read_vectors(lines: pa.Array) -> pa.Array:
+    """Take a batch of lines apart. One that is not well formed reads as a bare label, and ``is_numeric`` is false."""
+    is_well_formed = pc.match_substring_regex(lines, WELL_FORMED_LINE).fill_null(False)
+    texts = pc.ascii_trim(pc.if_else(is_well_formed, lines, "0"), " ")
+    tokens = pc.ascii_split_whitespace(pc.replace_substring(texts, ":", " "))
+    numbers, starts = tokens.values.cast(pa.float64()).to_numpy(), tokens.offsets.to_numpy()
+    labels = numbers[starts[:-1]] + 0.0
+    indices, values = np.delete(numbers, starts[:-1]).reshape(-1, 2).T
+    indices = np.minimum(indices, MAX_FEATURES + 1).astype(np.int32)
+
+    # The entries of line i lie from bounds[i] up to bounds[i + 1].
+    bounds = (starts - np.arange(len(starts))) // 2
+
+    def bounds_among(is_chosen: np.ndarray) -> np.ndarray:
+        return np.searchsorted(np.flatnonzero(is_chosen), bounds)
+
+    def has_none(is_chosen: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_among(is_chosen)) == 0
+
+    previous = np.insert(indices, 0, 0)
+    last_indices = np.where(np.diff(bounds) > 0, previous[bounds[1:]], 0)
+    previous[bounds] = 0
+    is_nonzero = values != 0
+    nonzero_bounds = bounds_among(is_nonzero)
+    vectors = {
+        "is_numeric": pc.and_(is_well_formed, np.isfinite(labels) & has_none(np.isinf(values))),
+        "is_ordered": has_none((indices <= previous[:-1]) | (indices > MAX_FEATURES)),
+        "label": labels,
+        "features": pa.ListArray.from_arrays(nonzero_bounds, indices[is_nonzero] - 1),
+        "feature_values": pa.ListArray.from_arrays(nonzero_bounds, values[is_nonzero]),
+        "last_index": last_indices,
+    }
+    return pa.record_batch(vectors).to_struct_array()

@@ -22,6 +22,9 @@ LOOKS_NUMERIC = matches("line", r"[0-9.\t eE+-]*+")
 # The label and the weight.
 TRAILING_CELLS = 2
 
+# What can be wrong with a line, in the order in which it is checked.
+REASONS = ("blank", "width", "number", "label")
+
 
 @dataclass(frozen=True)
 class TabbedLayout:
@@ -53,8 +56,8 @@ def infer_layout(lines: DataFrame, *, labelled: bool = True) -> TabbedLayout:
 def parse_tabbed(lines: DataFrame, layout: TabbedLayout) -> DataFrame:
     """Add ``features``, ``reason``, ``bad_cell`` and, for a labelled layout, ``label`` and ``weight`` to every line.
 
-    ``reason`` is null for a valid line. Otherwise it is the first of ``blank``, ``width``, ``number`` and ``label``
-    that applies, and ``features`` is null. ``bad_cell`` locates the first cell that is no number, from 0.
+    ``reason`` is null for a valid line. Otherwise it is the first of the ``REASONS`` that applies, and ``features``
+    is null. ``bad_cell`` locates the first cell that is no number, from 0.
     """
     label = without_negative_zero(f"get(cells, {layout.n_features})")
     is_label = "true" if layout.labels is None else is_in(label, map(double, layout.labels))

@@ -13,6 +13,9 @@ from featurelab.sources.lines import LINE_SCHEMA, split_by_arrival
 MAX_FILES_PER_BATCH = 10_000
 N_DELIVERIES = 3
 
+# Starts a query on a stream of lines.
+StreamingJob = Callable[[DataFrame], StreamingQuery]
+
 
 def read_inbox(spark: SparkSession, inbox_path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The lines in ``inbox_path`` as a stream."""
@@ -28,9 +31,7 @@ def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> S
     return writer.option("checkpointLocation", storage.join(output_path, "checkpoint")).trigger(**trigger).start()
 
 
-def replay(
-    lines: DataFrame, inbox_path: str, job: Callable[[DataFrame], StreamingQuery], n_deliveries: int = N_DELIVERIES
-) -> None:
+def replay(lines: DataFrame, inbox_path: str, job: StreamingJob, n_deliveries: int = N_DELIVERIES) -> None:
     """Feed a stored table through a streaming job in order of arrival, for example to build up the job's state.
 
     After each delivery the job is started from its checkpoint, catches up and stops, as it would under a scheduler.

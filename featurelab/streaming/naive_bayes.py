@@ -10,6 +10,7 @@ from featurelab.frames import collect_bounded
 from featurelab.models.recipe import Recipe
 from featurelab.operators.labels import MAX_LABELS
 from featurelab.operators.naive_bayes import feature_totals, from_totals
+from featurelab.operators.scoring import HAS_NEGATIVE_FEATURE
 from featurelab.sources import storage
 from featurelab.sources.lines import IS_VALID
 from featurelab.sources.model_store import ModelFolder, save_model
@@ -39,7 +40,7 @@ def track_naive_bayes(
             folder = ModelFolder(path)
             save_model(spark, model, *folder.paths)
 
-    examples = parse_tabbed(lines, layout).where(f"{IS_VALID} AND array_min(features) >= 0")
+    examples = parse_tabbed(lines, layout).where(f"{IS_VALID} AND NOT {HAS_NEGATIVE_FEATURE}")
     totals = feature_totals(recipe, F.col("features"))
     state = examples.groupBy("label").agg(F.count("*").alias("n_lines"), totals.alias("totals"))
     return start(state.writeStream.outputMode("complete").foreachBatch(publish), output_path, interval)

@@ -135,7 +135,8 @@ def lasso_violation(features, labels, penalty, intercept, coefficients) -> float
     residuals = 1 / (1 + np.exp(-intercept - features @ coefficients)) - labels
     varies = np.ptp(features, axis=0) > 0
     assert not coefficients[~varies].any()
-    slopes = (residuals @ (features - features.mean(axis=0)))[varies] / len(labels) / features.std(axis=0, ddof=1)[varies]
+    varying = features[:, varies]
+    slopes = residuals @ (varying - varying.mean(axis=0)) / len(labels) / varying.std(axis=0, ddof=1)
     signs = np.sign(coefficients[varies])
     excess = np.where(signs == 0, np.abs(slopes) - penalty, np.abs(slopes + penalty * signs))
     return max(excess.max(initial=0), abs(residuals.mean())) / penalty

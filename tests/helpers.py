@@ -24,7 +24,8 @@ def columns_of(table: pa.Table, *order) -> dict[str, np.ndarray]:
 
 
 def valid_lines(data_dir, table) -> dict[str, np.ndarray]:
-    return columns_of(run_sql(f"SELECT line_id, line_no, label, weight, features FROM {VALID[table]}", data_dir), "line_id")
+    lines = run_sql(f"SELECT line_id, line_no, label, weight, features FROM {VALID[table]}", data_dir)
+    return columns_of(lines, "line_id")
 
 
 def valid_sparse_lines(data_dir) -> dict[str, np.ndarray]:

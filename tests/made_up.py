@@ -22,8 +22,8 @@ LINE_SCHEMA = pa.schema(
 )
 SENDER_SCHEMA = pa.schema({"feed_id": pa.int64(), "model_id": pa.int64(), "written_at": pa.timestamp("us")})
 
-NOT_NUMBERS = ["", " ", "NaN", "Infinity", "-inf", "1e999", "1,5", "NULL", "1d", "0x1p1", "1e", ".", "+-1", "1 2", "1.2.3"]
-NOT_NUMBERS += ["３", "1 ", "−1", "1\x0b", "1\x85", "1 ", "1_0"]
+NOT_NUMBERS = ["", " ", "NaN", "Infinity", "-inf", "1e999", "1,5", "NULL", "1d", "0x1p1", "1e", ".", "+-1", "1 2"]
+NOT_NUMBERS += ["1.2.3", "\uff13", "1\xa0", "\u22121", "1\x0b", "1\x85", "1\u2028", "1_0"]
 SPELLINGS_OF_TWO = ["2", "2.", "2.0", "+2.00", "2e0", ".2E+1", "20e-1", "002"]
 
 ODD_SPARSE_LINES = {
@@ -153,7 +153,8 @@ def write_awkward_tables(folder) -> str:
             features = [*random.integers(0, 4, 12), f"{random.random():.3f}", f" {pick(SPELLINGS_OF_TWO)} "]
             return [*features, pick(["0", "-0.0", "0e0", "900"]), pick([-1, 0, 1, 2, 3, 4]), *trailing()]
 
-        broken = [None, "", " \t ", "\t" * (len(cells()) - 1), tabbed(*cells(), ""), tabbed(*cells()[1:]), "1\t" * 30_000]
+        broken = [None, "", " \t ", "\t" * (len(cells()) - 1), tabbed(*cells(), ""), tabbed(*cells()[1:])]
+        broken.append("1\t" * 30_000)
         for text in NOT_NUMBERS:
             line = cells()
             line[random.integers(len(line))] = text

@@ -37,7 +37,8 @@ def rmse(predictions, labels):
 def assert_predicts_most_probable_label(scored, labels):
     chosen = np.searchsorted(labels, scored["prediction"])
     np.testing.assert_array_equal(labels[chosen], scored["prediction"])
-    np.testing.assert_array_equal(scored["probability"][np.arange(len(chosen)), chosen], scored["probability"].max(axis=1))
+    of_chosen = scored["probability"][np.arange(len(chosen)), chosen]
+    np.testing.assert_array_equal(of_chosen, scored["probability"].max(axis=1))
     np.testing.assert_allclose(scored["probability"].sum(axis=1), 1)
 
 
@@ -59,7 +60,8 @@ def test_logistic_models_reach_the_minimum(spark, data_dir, plan, table, is_weig
     lines = valid_lines(data_dir, table)
     lines = where(lines, lines["weight"] > 0) if is_weighted else lines
     weights = lines["weight"] if is_weighted else None
-    expected = brute_force.logistic(lines["features"], lines["label"], multinomial=table == "class_lines", weights=weights)
+    multinomial = table == "class_lines"
+    expected = brute_force.logistic(lines["features"], lines["label"], multinomial=multinomial, weights=weights)
 
     scored = result(plan(spark, data_dir), "line_id")
     np.testing.assert_array_equal(scored["line_id"], lines["line_id"])
@@ -261,7 +263,8 @@ def test_select_then_train(spark, awkward_dir, tmp_path):
     train, test = where(lines, lines["line_no"] % 5 != 0), where(lines, lines["line_no"] % 5 == 0)
     picks = [feature for feature, _ in brute_force.greedy_picks(train["features"], train["label"], "mrmr", 20)]
     rows = selection.select_then_train(spark, awkward_dir, str(tmp_path)).collect()
-    assert [row[:4] for row in rows] == [(k, picks[:k], len(train["label"]), len(test["label"])) for k in (2, 5, 10, 20)]
+    sizes = len(train["label"]), len(test["label"])
+    assert [row[:4] for row in rows] == [(k, picks[:k], *sizes) for k in (2, 5, 10, 20)]
     for row in rows:
         model = brute_force.logistic(train["features"][:, row.features], train["label"], multinomial=False)
         own = model(test["features"][:, row.features])[np.arange(row.n_test), test["label"].astype(int)]
