@@ -6,11 +6,14 @@ from datetime import date
 
 N_FOLDS = 5
 
-# A line's fold, from 0. It follows from the position in the file, so a line that is sent again keeps its fold.
-FOLD = f"INT(pmod(line_no, {N_FOLDS}))"
+
+def fold(n_folds: int = N_FOLDS) -> str:
+    """A line's fold, from 0. It follows from the position in the file, so a line that is sent again keeps its fold."""
+    return f"INT(pmod(line_no, {n_folds}))"
+
 
 # The fold that is held out when a single split is enough.
-IS_TEST_LINE = f"({FOLD} = 0)"
+IS_TEST_LINE = f"({fold()} = 0)"
 
 
 def utc_time(moment: date) -> str:

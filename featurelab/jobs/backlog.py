@@ -16,7 +16,7 @@ from featurelab.functions.sql import is_in
 from featurelab.jobs.prediction import parse_for
 from featurelab.jobs.tally import Tally
 from featurelab.models.model import Model
-from featurelab.operators.scoring import score_with_each
+from featurelab.operators.scoring import can_score, score_with_each
 from featurelab.sources import storage
 from featurelab.sources.predictions import read_predictions
 
@@ -75,17 +75,19 @@ def _score_days(lines: DataFrame, models: Sequence[Model], output_path: str, day
     # Parquet can skip row groups by a range of the time, but not by a list of days.
     period = lines.where(f"arrived_at >= {utc_time(days[0])} AND arrived_at < {utc_time(days[-1] + timedelta(days=1))}")
     due = period.selectExpr("*", "DATE(arrived_at) AS arrival_day").where(_is_one_of(days))
-    scored = score_with_each(parse_for(models, due), models)
+    parsed = parse_for(models, due).select("arrival_day", "line_id", "features")
 
-    ids = [model.model_id for model in models]
-    tally = Tally({(day, id_): f"{_is_one_of([day])} AND model_id = {id_}" for day in days for id_ in ids})
-    records = tally.watch(scored.select("model_id", "arrival_day", "line_id", "prediction", "probability"))
+    tally = Tally(
+        {(day, model.model_id): f"{_is_one_of([day])} AND {can_score(model)}" for day in days for model in models}
+    )
+    scored = score_with_each(tally.watch(parsed), models)
+    records = scored.select("model_id", "arrival_day", "line_id", "prediction", "probability")
     writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("model_id", "arrival_day").json(output_path)
     counts = tally.counts()
 
     def record(day: date) -> None:
-        n_scored = {id_: counts[day, id_] for id_ in ids}
+        n_scored = {model.model_id: counts[day, model.model_id] for model in models}
         entry = json.dumps({"arrival_day": day.isoformat(), "n_scored": n_scored})
         storage.write_text(lines.sparkSession, storage.join(output_path, LEDGER, f"{day}.json"), entry + "\n")
         log.info("finished %s; rows by model: %s", day, n_scored)

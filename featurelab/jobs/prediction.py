@@ -18,6 +18,7 @@ from featurelab.operators.scoring import (
     NEGATIVE_FEATURE,
     SCORED,
     UNSCORED,
+    can_score,
     score_requested,
     score_with_each,
 )
@@ -71,17 +72,16 @@ def score_all(spark: SparkSession, data_path: str, models: Sequence[Model], pred
     parsed = parse_for(models, read_lines(spark, data_path, numbered=True)).select(*keys, "features")
 
     # Lines are counted before each model gets its copy, so counting costs the same for any number of models.
-    conditions = {"valid": "features IS NOT NULL", INVALID_LINE: "features IS NULL"}
+    reasons = {INVALID_LINE: "features IS NULL"}
     if any(model.takes_counts for model in models):
-        conditions[NEGATIVE_FEATURE] = HAS_NEGATIVE_FEATURE
-    tally = Tally(conditions)
+        reasons[NEGATIVE_FEATURE] = HAS_NEGATIVE_FEATURE
+    tally = Tally(reasons | {model.model_id: can_score(model) for model in models})
     records = score_with_each(tally.watch(parsed), models).select("model_id", *keys, "prediction", "probability")
     storage.write_folder(records, predictions_path, "json", "model_id")
 
     counts = tally.counts()
-    n_valid = counts.pop("valid")
-    n_scored = {model.model_id: n_valid - (counts[NEGATIVE_FEATURE] if model.takes_counts else 0) for model in models}
-    left_out = {status: n_lines for status, n_lines in counts.items() if n_lines}
+    n_scored = {model.model_id: counts[model.model_id] for model in models}
+    left_out = {reason: counts[reason] for reason in reasons if counts[reason]}
     for model in models:
         log.info("scored %d rows with %s model %d", n_scored[model.model_id], model.name, model.model_id)
     log.info("left out: %s", left_out or "none")

@@ -11,19 +11,21 @@ from featurelab.functions.sql import array
 
 
 class Tally:
-    """Counts the rows that meet each of some SQL conditions.
+    """Counts the rows that meet each of some SQL conditions. A condition that is given twice is evaluated once.
 
     Place it in the stage that writes. There, Spark counts each partition once, however often its task is run.
     """
 
     def __init__(self, conditions: Mapping[Hashable, str]) -> None:
         self._conditions = dict(conditions)
+        self._distinct = sorted(set(conditions.values()))
         self._observation = Observation()
 
     def watch(self, frame: DataFrame) -> DataFrame:
-        counts = array(f"count_if({condition})" for condition in self._conditions.values())
+        counts = array(f"count_if({condition})" for condition in self._distinct)
         return frame.observe(self._observation, F.expr(f"{counts} AS counts"))
 
     def counts(self) -> dict:
         """The counts under the keys of their conditions. Waits for the write to finish."""
-        return dict(zip(self._conditions, self._observation.get["counts"], strict=True))
+        by_condition = dict(zip(self._distinct, self._observation.get["counts"], strict=True))
+        return {key: by_condition[condition] for key, condition in self._conditions.items()}

@@ -99,6 +99,20 @@ def threshold_sweep(examples: DataFrame, models: Sequence[Model], percents: Sequ
     )
 
 
+def calibration(examples: DataFrame, models: Sequence[Model], n_bands: int) -> DataFrame:
+    """For two-class logistic models and equally wide bands of the probability: its mean and the share of positives."""
+    lines = _margins(examples, models).selectExpr(
+        "*", f"{POSITIVE_PROBABILITY} AS chance", f"least(INT(chance * {n_bands}), {n_bands - 1}) AS band"
+    )
+    return aggregate(
+        lines,
+        ["model_id", "band"],
+        n_lines="count(*)",
+        mean_probability="avg(chance)",
+        positive_share="avg(DOUBLE(is_positive))",
+    )
+
+
 def prediction_changes(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """For every two classifiers of one kind, ``n_lines`` by the pair of labels that they predict.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelab.frames import aggregate, small_table
 from featurelab.functions.entropy import comparable
-from featurelab.functions.splits import FOLD, N_FOLDS
+from featurelab.functions.splits import N_FOLDS, fold
 from featurelab.operators.information import ValueCounts, count_values, entropies_given_anchors, feature_information
 from featurelab.operators.ranking import with_position
 from featurelab.sources.storage import checkpoint
@@ -45,7 +45,7 @@ def rank_stability(examples: DataFrame, n_features: int) -> DataFrame:
 
     The examples are counted once, by fold. The counts of a run are the sum of those of the other folds.
     """
-    by_fold = count_values(examples.selectExpr("*", f"{FOLD} AS fold"), by=["fold"])
+    by_fold = count_values(examples.selectExpr("*", f"{fold()} AS fold"), by=["fold"])
     by_run = by_fold.selectExpr("* EXCEPT (fold)", f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS run")
     features = feature_information(ValueCounts.of(by_run, by=["run"]))
     rank = f"row_number() OVER (PARTITION BY run ORDER BY {comparable('relevance')} DESC, feature)"

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from featurelab.blocks import sum_over_tasks
+from featurelab.errors import InputError
 from featurelab.functions.sql import array
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
@@ -43,6 +44,8 @@ class Products:
     @classmethod
     def of(cls, rows: DataFrame, origin: np.ndarray, *, is_weighted: bool = False, n_folds: int = 1) -> Products:
         """Sum up the rows without a ``reason`` and count the others. With several folds, rows need a ``fold``."""
+        if len(origin) - 1 > MAX_FEATURES:
+            raise InputError(f"sums of products take at most {MAX_FEATURES:,} features, not {len(origin) - 1:,}")
         inputs = rows.selectExpr(
             f"coalesce(array_position({array(map(repr, REASONS))}, reason), 0) AS reason",
             "fold" if n_folds > 1 else "0 AS fold",

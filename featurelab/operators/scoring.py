@@ -32,7 +32,7 @@ def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
       the lowest class index;
     - ``probability``: a classifier's probabilities, in ascending order of the labels.
     """
-    routed = rows.selectExpr("*", f"{_status(models, 'model_id')} AS status")
+    routed = rows.selectExpr("*", f"{_status(models)} AS status")
     if formulas.can_express(models):
         return _apply_formulas(routed, models)
     position = F.expr(f"IF({IS_SCORED}, array_position({_ids(models)}, model_id), 0)")
@@ -52,8 +52,13 @@ def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 def prediction_of(model: Model) -> Column:
     """One model's prediction for ``features``, or null if it cannot score them. Several of these share one pass."""
-    position = F.expr(f"INT({_status([model], str(model.model_id))} = '{SCORED}')")
-    return batch_outcome([model], position, F.col("features"))["prediction"]
+    return batch_outcome([model], F.expr(f"INT({can_score(model)})"), F.col("features"))["prediction"]
+
+
+def can_score(model: Model) -> str:
+    """Whether ``model`` would give a row's ``features`` the status ``scored``."""
+    has_width = f"size(features) <=> {model.n_features}"
+    return f"{has_width} AND NOT {HAS_NEGATIVE_FEATURE}" if model.takes_counts else has_width
 
 
 def _ids(models: Sequence[Model]) -> str:
@@ -69,9 +74,9 @@ def _by_model(models: Sequence[Model], model_id: str, formula: Callable[[Model],
     return f"CASE {branches} END" if models else f"CAST(NULL AS {sql_type})"
 
 
-def _status(models: Sequence[Model], model_id: str) -> str:
-    width = _by_model(models, model_id, lambda model: model.n_features, "INT")
-    takes_counts = is_in(model_id, (model.model_id for model in models if model.takes_counts))
+def _status(models: Sequence[Model]) -> str:
+    width = _by_model(models, "model_id", lambda model: model.n_features, "INT")
+    takes_counts = is_in("model_id", (model.model_id for model in models if model.takes_counts))
     return f"""
         CASE WHEN features IS NULL OR size(features) != {width} THEN '{INVALID_LINE}'
              WHEN {width} IS NULL THEN '{NO_MODEL}'

@@ -6,7 +6,7 @@ Naive Bayes and ridge regression follow from sums. All other fits are those of `
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -46,18 +46,22 @@ class Training:
     left_out: dict[str, int]
 
 
-def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0) -> Training:
-    """Fit a model to the ``TRAINING_COLUMNS`` of ``parse_tabbed``. An iterative fit caches them while it lasts.
+def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0, *, cache: bool = True) -> Training:
+    """Fit a model to the ``TRAINING_COLUMNS`` of ``parse_tabbed``.
 
     Invalid lines are left out, as are lines with a negative feature for naive Bayes and, in a weighted fit, lines
-    whose weight is not positive. Classifiers take any labels and remember them by class index.
+    whose weight is not positive. Classifiers take any labels and remember them by class index. A fit of several passes
+    keeps a ``cache`` of the lines while it lasts; turn that off if they come from one.
     """
+    rows = mark_unusable(parsed, recipe)
     if recipe.kind.name == "naive_bayes":
-        training = _fit_naive_bayes(parsed, recipe)
-    elif ridge.is_ridge(recipe):
-        training = _fit_ridge(parsed, recipe)
+        training = _fit_naive_bayes(rows, recipe)
+    elif ridge.is_ridge(recipe) and len(origin := typical_line(rows)) - 1 <= ridge.MAX_FEATURES:
+        products = ridge.Products.of(rows, origin, is_weighted=recipe.is_weighted)
+        training = Training(products.model(recipe), products.n_lines, {}, products.left_out)
     else:
-        training = _fit_estimator(parsed, recipe)
+        with cached(parsed) if cache else nullcontext():
+            training = _fit_estimator(rows, recipe)
     return replace(training, model=replace(training.model, model_id=model_id))
 
 
@@ -76,35 +80,24 @@ def fit_each(parsed: DataFrame, recipes: Sequence[Recipe]) -> list[Training]:
         return [training for training in concurrently(parsed.sparkSession, attempt, range(len(recipes))) if training]
 
 
-def _fit_naive_bayes(parsed: DataFrame, recipe: Recipe) -> Training:
+def _fit_naive_bayes(rows: DataFrame, recipe: Recipe) -> Training:
     # Lines that are left out are only counted, but a sum of vectors takes no nulls.
     totals = naive_bayes.feature_totals(recipe, F.expr(f"IF({IS_VALID}, features, array(0D))"))
-    census = Census.take(mark_unusable(parsed, recipe), totals.alias("totals"), by_label=True)
+    census = Census.take(rows, totals.alias("totals"), by_label=True)
     by_label = {group.label: group.totals.toArray() for group in census.groups}
     model = naive_bayes.from_totals(recipe, census.label_counts, by_label)
     return Training(model, census.n_lines, census.label_counts, census.left_out)
 
 
-def _fit_ridge(parsed: DataFrame, recipe: Recipe) -> Training:
-    rows = mark_unusable(parsed, recipe)
-    origin = typical_line(rows)
-    if len(origin) - 1 > ridge.MAX_FEATURES:
-        return _fit_estimator(parsed, recipe)
-    products = ridge.Products.of(rows, origin, is_weighted=recipe.is_weighted)
-    return Training(products.model(recipe), products.n_lines, {}, products.left_out)
-
-
-def _fit_estimator(parsed: DataFrame, recipe: Recipe) -> Training:
-    with cached(parsed):
-        rows = mark_unusable(parsed, recipe)
-        census = Census.take(rows, by_label=recipe.kind.is_classifier)
-        blank = Model(recipe.kind.name, census.n_features, in_class_order(census.label_counts), params=recipe.settings)
-        if census.only_label is not None:
-            model = _with_constant(blank, census.only_label)
-        elif blank.name in TREE_ESTIMATORS:
-            model = _with_trees(blank, rows.where(IS_VALID))
-        else:
-            model = _with_coefficients(blank, rows.where(IS_VALID))
+def _fit_estimator(rows: DataFrame, recipe: Recipe) -> Training:
+    census = Census.take(rows, by_label=recipe.kind.is_classifier)
+    blank = Model(recipe.kind.name, census.n_features, in_class_order(census.label_counts), params=recipe.settings)
+    if census.only_label is not None:
+        model = _with_constant(blank, census.only_label)
+    elif blank.name in TREE_ESTIMATORS:
+        model = _with_trees(blank, rows.where(IS_VALID))
+    else:
+        model = _with_coefficients(blank, rows.where(IS_VALID))
     return Training(model, census.n_lines, census.label_counts, census.left_out)
 
 

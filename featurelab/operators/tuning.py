@@ -1,31 +1,45 @@
-"""Cross-validation that does not pay for every cell of the grid. Examples carry their ``fold``."""
+"""Cross-validation that does not pay for every cell of the grid. Folds follow from the examples' ``line_no``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import chain, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from featurelab.errors import InputError
-from featurelab.frames import aggregate, collect_bounded, concurrently
-from featurelab.functions.splits import N_FOLDS
+from featurelab.frames import aggregate, cached, concurrently
+from featurelab.functions import splits
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators.evaluation import ACCURACY
-from featurelab.operators.examples import typical_line
+from featurelab.operators.examples import TRAINING_COLUMNS, typical_line
 from featurelab.operators.ridge import Products
 from featurelab.operators.scoring import score_requested
 from featurelab.operators.training import Training, fit
 
+# Every fold costs a forest, so there are as few as in the ``CrossValidator`` of ``pyspark.ml``.
+N_FOREST_FOLDS = 3
 
-def tune_ridge(examples: DataFrame, penalties: Sequence[float]) -> tuple[Training, dict[float, float]]:
+
+class ForestShape(NamedTuple):
+    depth: int
+    n_trees: int
+
+    def applied_to(self, recipe: Recipe) -> Recipe:
+        return recipe.with_settings(maxDepth=self.depth, numTrees=self.n_trees)
+
+
+def tune_ridge(
+    examples: DataFrame, penalties: Sequence[float], n_folds: int = splits.N_FOLDS
+) -> tuple[Training, dict[float, float]]:
     """The linear model of all lines at the best penalty, and each penalty's root mean squared error on held-out lines.
 
     Of equally good penalties the strongest is best. One pass serves all folds, all penalties and the final model.
     """
-    products = Products.of(examples, typical_line(examples), n_folds=N_FOLDS)
+    products = Products.of(_in_folds(examples, n_folds), typical_line(examples), n_folds=n_folds)
     _require_folds(len(products.by_fold))
     errors = {penalty: products.held_out_rmse(penalty) for penalty in penalties}
     best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
@@ -34,21 +48,37 @@ def tune_ridge(examples: DataFrame, penalties: Sequence[float]) -> tuple[Trainin
 
 
 def tune_forest(
+    examples: DataFrame,
+    depths: Sequence[int],
+    tree_counts: Sequence[int],
+    params: str = "{}",
+    n_folds: int = N_FOREST_FOLDS,
+) -> tuple[Training, dict[ForestShape, float]]:
+    """The forest classifier of all lines at the best depth and size, and the held-out accuracy of each such shape.
+
+    ``params`` holds further overrides. Of equally good forests the shallowest is best, then the smallest.
+    """
+    recipe = Recipe.parse("forest_classifier", params)
+    with cached(_in_folds(examples, n_folds)) as examples:
+        accuracies = _held_out_accuracies(examples, recipe, depths, tree_counts)
+        best = min(accuracies, key=lambda shape: (-accuracies[shape], shape))
+        return fit(examples, best.applied_to(recipe)), accuracies
+
+
+def _held_out_accuracies(
     examples: DataFrame, recipe: Recipe, depths: Sequence[int], tree_counts: Sequence[int]
-) -> tuple[Training, dict[tuple[int, int], float]]:
-    """The forest classifier of all lines at the best depth and size, and the held-out accuracy of each such pair.
+) -> dict[ForestShape, float]:
+    """Only the largest forest is grown for each fold, and one more pass scores the whole grid.
 
-    Of equally good forests the shallowest is best, then the smallest. Trees grow level by level and independently of
-    each other, so the first trees of a forest, cut at some depth, are a forest of that size. Only the largest forest
-    is grown for each fold, and one more pass scores the whole grid. The examples are read often.
+    Trees grow level by level and independently of each other, so the first trees of a forest, cut at some depth, are a
+    forest of that shape.
     """
-    grid = list(product(depths, tree_counts))
-    largest = recipe.with_settings(maxDepth=max(depths), numTrees=max(tree_counts))
-    folds = [fold for (fold,) in collect_bounded(examples.select("fold").distinct(), N_FOLDS, "folds")]
+    grid = [ForestShape(*cell) for cell in product(depths, tree_counts)]
+    folds = [fold for (fold,) in examples.select("fold").distinct().collect()]
     _require_folds(len(folds))
 
     def candidates_without(fold: int) -> list[Model]:
-        forest = fit(examples.where(f"fold != {fold}"), largest).model
+        forest = fit(examples.where(f"fold != {fold}"), max(grid).applied_to(recipe), cache=False).model
         cuts = {depth: tuple(tree.cut(depth) for tree in forest.trees) for depth in depths}
         return [
             replace(forest, model_id=fold * len(grid) + cell, trees=cuts[depth][:n_trees])
@@ -59,9 +89,11 @@ def tune_forest(
     offers = examples.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS cell")
     scored = score_requested(offers.selectExpr("*", f"fold * {len(grid)} + cell AS model_id"), candidates)
     results = aggregate(scored, ["cell"], accuracy=ACCURACY).collect()
-    accuracies = {grid[cell]: accuracy for cell, accuracy in sorted(results)}
-    depth, n_trees = min(accuracies, key=lambda cell: (-accuracies[cell], cell))
-    return fit(examples, recipe.with_settings(maxDepth=depth, numTrees=n_trees)), accuracies
+    return {grid[cell]: accuracy for cell, accuracy in sorted(results)}
+
+
+def _in_folds(examples: DataFrame, n_folds: int) -> DataFrame:
+    return examples.selectExpr(f"{splits.fold(n_folds)} AS fold", *TRAINING_COLUMNS)
 
 
 def _require_folds(n_folds: int) -> None:

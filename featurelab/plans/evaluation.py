@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.frames import cached, small_table
-from featurelab.functions.splits import FOLD, IS_TEST_LINE
+from featurelab.frames import small_table
+from featurelab.functions.splits import IS_TEST_LINE
 from featurelab.jobs.training import save_training
 from featurelab.models.catalogue import CLASSIFIERS, REGRESSORS
 from featurelab.models.model import Model
@@ -20,6 +20,7 @@ from featurelab.operators.tuning import tune_forest, tune_ridge
 from featurelab.plans.tables import Workspace, labelled_table_for
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
+N_PROBABILITY_BANDS = 10
 RIDGE_PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 FOREST_DEPTHS = (3, 5, 7)
 FOREST_SIZES = (5, 10, 20)
@@ -55,6 +56,12 @@ def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(work.examples("binary_lines"), work.models("logistic"), THRESHOLD_PERCENTS)
 
 
+def evaluate_logistic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, in ten bands, whether each saved logistic model's probabilities come true; a penalty makes them timid."""
+    work = Workspace(spark, data_dir)
+    return evaluation.calibration(work.examples("binary_lines"), work.models("logistic"), N_PROBABILITY_BANDS)
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how the predicted labels would change if one saved classifier replaced another of its kind."""
     work = Workspace(spark, data_dir)
@@ -76,7 +83,7 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_linear_penalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate five ridge penalties, then train and save the best. Of equals, the stronger penalty is best."""
     work = Workspace(spark, data_dir, output_dir)
-    training, errors = tune_ridge(_in_folds(work.examples("regress_lines")), RIDGE_PENALTIES)
+    training, errors = tune_ridge(work.examples("regress_lines"), RIDGE_PENALTIES)
     _save_winner(work, training)
     best = training.model.params["regParam"]
     rows = [(penalty, training.n_lines, rmse, penalty == best) for penalty, rmse in errors.items()]
@@ -86,8 +93,7 @@ def tune_linear_penalty(spark: SparkSession, data_dir: str, output_dir: str | No
 def tune_forest_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate a grid of depths and forest sizes, then train and save the best; of equals, the smallest."""
     work = Workspace(spark, data_dir, output_dir)
-    with cached(_in_folds(work.examples("class_lines"))) as examples:
-        training, accuracies = tune_forest(examples, Recipe.parse("forest_classifier"), FOREST_DEPTHS, FOREST_SIZES)
+    training, accuracies = tune_forest(work.examples("class_lines"), FOREST_DEPTHS, FOREST_SIZES)
     _save_winner(work, training)
     best = training.model.params["maxDepth"], training.model.params["numTrees"]
     rows = [(*cell, training.n_lines, accuracy, cell == best) for cell, accuracy in accuracies.items()]
@@ -110,10 +116,5 @@ def _compare(
     return small_table(examples.sparkSession, rows, schema)
 
 
-def _in_folds(examples: DataFrame) -> DataFrame:
-    return examples.selectExpr(f"{FOLD} AS fold", *TRAINING_COLUMNS)
-
-
 def _save_winner(work: Workspace, training: Training) -> None:
-    folder = work.model_folder()
-    save_training(work.spark, training, *folder.paths)
+    save_training(work.spark, training, *work.model_folder().paths)

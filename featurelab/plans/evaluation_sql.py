@@ -58,6 +58,14 @@ THRESHOLD_SWEEP = f"""
     FROM decisions GROUP BY model_id, threshold_percent
 """
 
+CALIBRATION_BANDS = f"""
+    WITH {_LOGISTIC_MARGINS},
+    chances AS (SELECT *, 1 / (1 + exp(-margin)) AS chance FROM outcomes)
+    SELECT model_id, CAST(least(floor(10 * chance), 9) AS INT) AS band, count(*) AS n_lines,
+        avg(chance) AS mean_probability, count(*) FILTER (is_positive) / count(*) AS positive_share
+    FROM chances GROUP BY model_id, band
+"""
+
 PREDICTION_CHANGES = f"""
     WITH predictions AS MATERIALIZED (
         SELECT model_id, model_name, line_id, prediction

@@ -11,6 +11,7 @@ from featurelab.operators.binning import equal_frequency_edges, feature_cardinal
 from featurelab.operators.information import ValueCounts, count_values, feature_information, with_zero_counts
 from featurelab.operators.moments import feature_moments
 from featurelab.operators.relevance import rank_features, relate_best_features
+from featurelab.operators.repeats import find_repeated_features
 from featurelab.operators.sampling import sample_valid_lines
 from featurelab.plans.tables import Workspace
 from featurelab.sources.sparse import parse_sparse
@@ -37,6 +38,11 @@ def feature_pair_information(spark: SparkSession, data_dir: str) -> DataFrame:
         return relate_best_features(examples, N_PAIRED_FEATURES)
 
 
+def repeated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sparse features that are exact copies of a lower one. Both ``mim`` and lasso would pick them twice."""
+    return find_repeated_features(Workspace(spark, data_dir).examples("sparse_lines"))
+
+
 def lasso_entry_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature the L1 penalty below which it alone would enter; above the highest, a lasso fit is empty."""
     moments = feature_moments(Workspace(spark, data_dir).examples("sparse_lines"))

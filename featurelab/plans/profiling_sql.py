@@ -39,6 +39,14 @@ PAIR_INFORMATION = f"""
     FROM margins GROUP BY pair
 """
 
+COPIES_OF_FEATURES = f"""
+    WITH {SPARSE_LINES_AND_ENTRIES},
+    columns AS (
+        SELECT feature, count(*) AS n_nonzero, list(row(line_id, x) ORDER BY line_id) AS cells
+        FROM entries GROUP BY feature)
+    SELECT feature, min(feature) OVER (PARTITION BY cells) AS same_as, n_nonzero FROM columns QUALIFY same_as < feature
+"""
+
 ENTRY_PENALTIES = f"""
     WITH {SPARSE_LINES_AND_ENTRIES},
     sums AS (

@@ -33,6 +33,7 @@ N_BINS, N_BINNED_PICKS = 16, 8
 N_STABLE_FEATURES = 30
 MODEL_SIZES = (2, 5, 10, 20)
 SINGLE_FIT_PENALTY = 0.02
+PATH_PENALTIES = (0.1, 0.05, 0.02, 0.01, 0.005)
 
 
 def select_features_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,6 +114,15 @@ def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [(EVERY_LINE, result.intercept)], "feature int, coefficient double").union(coefficients)
 
 
+def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intercept and non-zero coefficients at five falling penalties, to show the order in which features enter."""
+    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples, LassoSolver.on(examples) as solver:
+        path = [solver.fit(penalty) for penalty in PATH_PENALTIES]
+    terms = {step.penalty: {EVERY_LINE: step.intercept} | step.coefficients for step in path}
+    rows = [(penalty, *term) for penalty in PATH_PENALTIES for term in terms[penalty].items()]
+    return small_table(spark, rows, "penalty double, feature int, coefficient double")
+
+
 def lasso_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fit of the search for a penalty that leaves about ten features."""
     return _trace(spark, _search(spark, data_dir))
@@ -186,7 +196,8 @@ def _narrowed(examples: DataFrame, features: list[int]) -> DataFrame:
 
 
 def _train_on_first(work: Workspace, dense: DataFrame, picks: list[int], k: int) -> Training:
-    training = fit(dense.withColumn("features", F.slice("features", 1, k)), Recipe.parse("logistic"), model_id=k)
+    first_k = dense.withColumn("features", F.slice("features", 1, k))
+    training = fit(first_k, Recipe.parse("logistic"), model_id=k, cache=False)
     folder = work.model_folder(f"first_{k}")
     save_training(work.spark, training, *folder.paths)
     write_report(work.spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", picks[:k])])

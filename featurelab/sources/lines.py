@@ -6,8 +6,7 @@ Both come out alike: ``line_id``, ``file_name``, ``line_no`` and the unparsed ``
 from __future__ import annotations
 
 import math
-from itertools import pairwise
-from urllib.parse import unquote
+from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,9 +35,8 @@ MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names Parquet rather than text."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles())
+    first_file, _ = next(storage.data_files(spark, path), ("", 0))
+    return first_file.endswith(".parquet") or path.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
@@ -47,7 +45,7 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> Dat
     Lines of text files get a ``line_no`` only if ``numbered``, because that takes a counting pass of its own.
     """
     if is_table(spark, path):
-        return _spread(spark.read.schema(LINE_SCHEMA).parquet(path))
+        return _spread(spark.read.schema(LINE_SCHEMA).parquet(path), path)
     lines = spark.read.text(path).selectExpr(
         "monotonically_increasing_id() AS line_id",
         "_metadata.file_path AS file_name",
@@ -74,20 +72,17 @@ def split_by_arrival(lines: DataFrame, n_periods: int) -> list[DataFrame]:
     return [*closed, lines.where(f"arrived_at >= {starts[-1]}")]
 
 
-def _spread(lines: DataFrame) -> DataFrame:
+def _spread(lines: DataFrame, path: str) -> DataFrame:
     """Share out a table whose few row groups would leave cores idle; parsing costs far more than this shuffle.
 
     A table of many files or row groups is parallel already and is not touched.
     """
     spark = lines.sparkSession
-    files = [unquote(uri) for uri in lines.inputFiles()]
-    if len(files) > MAX_FILES_TO_INSPECT:
+    sizes = dict(islice(storage.data_files(spark, path), MAX_FILES_TO_INSPECT + 1))
+    n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / MIN_BYTES_PER_TASK))
+    if n_tasks < 2 or len(sizes) > MAX_FILES_TO_INSPECT:
         return lines
-    size = sum(storage.file_size(spark, file) for file in files)
-    n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BYTES_PER_TASK))
-    if n_tasks < 2:
-        return lines
-    n_waves = sum(storage.count_row_groups(spark, file) for file in files) / n_tasks
+    n_waves = sum(storage.count_row_groups(spark, file) for file in sizes) / n_tasks
     return lines if n_waves >= MIN_BUSY_SHARE * math.ceil(n_waves) else lines.repartition(n_tasks, "line_id")
 
 

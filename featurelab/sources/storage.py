@@ -8,14 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.errors import RequestError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What a Spark write leaves in its folder: part files, partition folders and hidden markers.
-SPARK_OUTPUT_NAME = re.compile(r"part-.*|[^=]+=.*|[._].*")
+# How Spark marks the part files of each format.
+EXTENSIONS = {"json": "json", "parquet": "parquet", "text": "txt"}
+HIDDEN_PREFIXES = (".", "_")
 
 
 def join(folder: str, *names: str) -> str:
@@ -28,9 +29,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    files, location = _locate(spark, path)
-    return files.getFileStatus(location).getLen()
+def data_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each visible file that a path or glob covers. Lazy, since there may be millions."""
+    files, location = _locate(spark, pattern)
+    for match in files.globStatus(location) or []:
+        yield from _visible_files(files, match)
+
+
+def _visible_files(files, status) -> Iterator[tuple[str, int]]:
+    if status.isFile():
+        yield status.getPath().toString(), status.getLen()
+        return
+    children = files.listStatusIterator(status.getPath())
+    while children.hasNext():
+        child = children.next()
+        if not child.getPath().getName().startswith(HIDDEN_PREFIXES):
+            yield from _visible_files(files, child)
 
 
 def count_row_groups(spark: SparkSession, path: str) -> int:
@@ -48,7 +62,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not files.isDirectory(location):
         return []
     names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -81,12 +95,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_folder(frame: DataFrame, folder: str, file_format: str, *partition_by: str) -> None:
     """Write ``frame`` in place of an earlier output.
 
-    A folder that holds anything but Spark output is refused, so that a mistyped path costs nobody their files.
+    A path that holds anything but Spark output of the same format is refused, so that mixed-up arguments do not cost
+    anybody their files.
     """
-    foreign = [name for name in list_names(frame.sparkSession, folder) if not SPARK_OUTPUT_NAME.fullmatch(name)]
-    if foreign:
-        raise RequestError(f"{folder} holds {foreign[0]!r}, so it is not an earlier output that could be replaced")
-    writer: DataFrameWriter = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    files, location = _locate(frame.sparkSession, folder)
+    own_name = re.compile(rf"part-.*\.{EXTENSIONS[file_format]}.*|({'|'.join(partition_by)})=.*")
+    if files.isFile(location) or not all(map(own_name.fullmatch, list_names(frame.sparkSession, folder))):
+        raise RequestError(f"{folder} holds something other than earlier {file_format} output, and is left alone")
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.format(file_format).partitionBy(*partition_by).save(folder)
 
 

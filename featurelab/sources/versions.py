@@ -65,8 +65,8 @@ class KeyedTable:
     """A Parquet table with one row per key, into which batches are merged. The row that is highest in ``order`` wins.
 
     Merging is therefore idempotent, and the order of the batches does not matter. Rows are clustered by ``locality``,
-    SQL expressions over the keys that tend to be equal within a batch. A merge rewrites only the files that share a
-    locality with its batch, so its cost follows the batch and not the table.
+    SQL expressions over the keys that tend to be equal within a batch. A merge scans just those key columns of the
+    table, and shuffles and rewrites only the files that share a locality with its batch.
     """
 
     versions: Versions

@@ -30,3 +30,8 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return made_up.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def barren_dir(tmp_path_factory):
+    return made_up.write_barren_tables(tmp_path_factory.mktemp("barren"))

@@ -1,5 +1,6 @@
 """Running DuckDB over a data folder, and comparing tables."""
 
+import json
 import math
 from pathlib import Path
 
@@ -37,6 +38,15 @@ def valid_sparse_lines(data_dir) -> dict[str, np.ndarray]:
     return {name: np.array([row[name] for row in rows]) for name in ("line_no", "label")} | {"features": features}
 
 
+def json_lines(folder) -> list[dict]:
+    return [json.loads(line) for part in sorted(Path(folder).rglob("part-*")) for line in part.read_text().splitlines()]
+
+
+def snapshot(folder) -> dict[Path, int]:
+    """The files under a folder with their times of change, to show that nothing was written again."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table):
     """The same columns and the same rows in any order; doubles may differ by the noise of summing."""
     assert actual.column_names == expected.column_names

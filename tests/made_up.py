@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from featurelab.frames import small_table
 from featurelab.models.model import Model, Node, Tree
 from featurelab.sources.model_store import label_file_text
+from featurelab.sources.sparse import parse_sparse
+from featurelab.sources.tabbed import TabbedLayout, parse_tabbed
 
 START = datetime(2025, 3, 8, 22, 30)
 
@@ -38,7 +41,7 @@ ODD_SPARSE_LINES = {
     "2 1:1": "label",
     "1:1 2:1": "label",
     "1\t1:1": "label",
-    "﻿1 1:1": "label",
+    "\ufeff1 1:1": "label",
     "NaN x": "label",
     "1 1:1 # note": "entry",
     "1 +1:1": "entry",
@@ -47,7 +50,7 @@ ODD_SPARSE_LINES = {
     "1 1:2:3": "entry",
     "1 1.0:2": "entry",
     "1 1:1e999": "entry",
-    "1 1:1 ": "entry",
+    "1 1:1\u2028": "entry",
     "1 -2147483648:1": "entry",
     "1 0:1 2:NaN": "entry",
     "1 0:1": "index",
@@ -63,6 +66,34 @@ def tabbed(*cells) -> str:
     return "\t".join(map(str, cells))
 
 
+def sparse_text(features, labels) -> list[str]:
+    def line(vector, label):
+        return " ".join([str(label), *(f"{feature + 1}:{vector[feature]}" for feature in np.flatnonzero(vector))])
+
+    return list(map(line, features, labels))
+
+
+def lines_frame(spark, lines):
+    rows = [(number, number, line) for number, line in enumerate(lines, start=1)]
+    return small_table(spark, rows, "line_id bigint, line_no int, line string")
+
+
+def sparse_examples(spark, features, labels):
+    return parse_sparse(lines_frame(spark, sparse_text(features, labels)), labels=None)
+
+
+def training_lines(spark, features, labels, weights=None):
+    weights = np.ones(len(labels)) if weights is None else weights
+    lines = [tabbed(*vector, label, weight) for vector, label, weight in zip(features, labels, weights)]
+    return parse_tabbed(lines_frame(spark, lines), TabbedLayout(len(features[0])))
+
+
+def write_text_file(path, lines) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(line + "\n" for line in lines))
+    return str(path)
+
+
 def write_line_table(folder, name, lines, **columns) -> str:
     """Store ``lines`` as a table. Unless ``columns`` says otherwise, they are one file that arrived at one time."""
     positions = range(1, len(lines) + 1)
@@ -92,12 +123,6 @@ def write_model_table(folder, models) -> str:
     return str(folder / "saved_models.parquet")
 
 
-def write_request_table(folder, requests) -> None:
-    schema = pa.schema({"request_id": pa.int64(), "model_name": pa.string(), "params": pa.string()})
-    rows = [dict(zip(schema.names, request)) for request in requests]
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "train_requests.parquet")
-
-
 def random_tree(random, depth, n_classes, weight=1.0) -> Tree:
     """Thresholds fall on values that occur, and classes often tie in a leaf."""
     nodes = []
@@ -191,3 +216,12 @@ def write_awkward_tables(folder) -> str:
         )
     write_model_table(folder, random_models())
     return str(folder)
+
+
+def write_barren_tables(folder) -> str:
+    """Tables without a single valid line, and saved models of only some kinds."""
+    for name in ("binary_lines", "class_lines", "score_lines", "sparse_lines"):
+        write_line_table(folder, name, [None, "x"])
+    write_line_table(folder, "regress_lines", [])
+    write_model_table(folder, [model for model in random_models() if "forest" not in model.name])
+    return str(folder)

@@ -1,16 +1,25 @@
 """Plans that SQL cannot state, checked against plain numpy on the sample tables and on the awkward ones."""
 
-import json
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from featurelab.plans import end_to_end, evaluation, prediction, prediction_sql, profiling, profiling_sql
-from featurelab.plans import selection, selection_sql, training
+from featurelab.plans import (
+    end_to_end,
+    evaluation,
+    prediction,
+    prediction_sql,
+    profiling,
+    profiling_sql,
+    selection,
+    selection_sql,
+    training,
+)
+from featurelab.plans.tables import labelled_table_for
 from featurelab.sources.model_store import load_models
 from tests import brute_force
-from tests.helpers import columns_of, run_sql, valid_lines, valid_sparse_lines
+from tests.helpers import columns_of, json_lines, run_sql, valid_lines, valid_sparse_lines
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -145,6 +154,24 @@ def test_tree_regressors_beat_an_exhaustive_tree(spark, sample_dir, plan, depth,
     assert loss <= ratio * bar
 
 
+def test_requested_models_beat_a_constant_or_are_refused_for_a_reason(spark, sample_dir):
+    requests = {row["request_id"]: row for row in run_sql("FROM train_requests", sample_dir).to_pylist()}
+    bindings = training.bind_model_params(spark, sample_dir).collect()
+    outcomes = training.train_requested_models(spark, sample_dir).collect()
+    assert sorted(row.request_id for row in outcomes) == sorted(requests)
+
+    refused = {row.request_id for row in outcomes if row[1:] == ("refused", None, None)}
+    unusable = {row.request_id for row in bindings if row.outcome == "unusable"}
+    assert refused & {row.request_id for row in bindings} == unusable
+    for row in (row for row in outcomes if row.request_id not in refused):
+        table = labelled_table_for(name := requests[row.request_id]["model_name"])
+        lines = valid_lines(sample_dir, table)
+        labels = lines["label"][lines["features"].min(axis=1) >= 0] if name == "naive_bayes" else lines["label"]
+        constant_error = labels.std() if table == "regress_lines" else 1 - indicators(labels).mean(axis=0).max()
+        assert (row.status, row.n_lines) == ("trained", len(labels))
+        assert row.training_error < constant_error
+
+
 def test_compare_classifiers(spark, data_dir):
     lines = valid_lines(data_dir, "class_lines")
     lines = where(lines, lines["features"].min(axis=1) >= 0)
@@ -240,6 +267,16 @@ def test_lasso_fit_meets_the_conditions_of_the_minimum(spark, data_dir):
     assert brute_force.lasso_violation(features, lines["label"], 0.02, intercept, np.array(coefficients)) < 1e-4
 
 
+def test_lasso_path_meets_those_conditions_at_every_penalty(spark, awkward_dir):
+    lines, path = valid_sparse_lines(awkward_dir), result(selection.lasso_path(spark, awkward_dir), "feature")
+    assert set(path["penalty"]) == set(selection.PATH_PENALTIES)
+    for penalty in selection.PATH_PENALTIES:
+        fitted, coefficients = where(path, path["penalty"] == penalty), np.zeros(1 + lines["features"].shape[1])
+        coefficients[fitted["feature"] + 1] = fitted["coefficient"]
+        intercept, slopes = coefficients[0], coefficients[1:]
+        assert brute_force.lasso_violation(lines["features"], lines["label"], penalty, intercept, slopes) < 1e-4
+
+
 def test_selection_report_agrees_with_each_method(spark, data_dir, tmp_path):
     report = selection.select_features_report(spark, data_dir, str(tmp_path)).collect()
     lasso = selection.select_lasso(spark, data_dir).collect()
@@ -252,7 +289,7 @@ def test_selection_report_agrees_with_each_method(spark, data_dir, tmp_path):
     lines = [method + "\t" + "\t".join(map(str, features)) for method, features in expected.items()]
     assert [tuple(row) for row in report] == list(zip(range(1, 8), expected, expected.values(), lines))
     assert (tmp_path / "selected_features.tsv").read_text() == "\n".join(lines) + "\n"
-    recorded = [json.loads(line) for part in Path(tmp_path, "lasso_fits").glob("part-*") for line in part.open()]
+    recorded = json_lines(tmp_path / "lasso_fits")
     assert sorted(recorded, key=lambda fit: fit["step"]) == [row.asDict() for row in trace]
     assert len(lasso) == min(10, *(fit.n_nonzero for fit in trace if fit.penalty == lasso[0].penalty))
     assert np.all(np.diff([abs(row.coefficient) for row in lasso]) <= 0)

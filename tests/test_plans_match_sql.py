@@ -36,6 +36,7 @@ PLANS = {
     profiling.feature_label_counts: profiling_sql.VALUE_LABEL_COUNTS,
     profiling.feature_relevance: profiling_sql.RELEVANCE_RANKING,
     profiling.feature_pair_information: profiling_sql.PAIR_INFORMATION,
+    profiling.repeated_features: profiling_sql.COPIES_OF_FEATURES,
     profiling.lasso_entry_penalty: profiling_sql.ENTRY_PENALTIES,
     loading.load_sparse_table: loading_sql.SPARSE_VECTORS,
     loading.load_training_table: loading_sql.TRAINING_EXAMPLES,
@@ -64,6 +65,7 @@ PLANS = {
     evaluation.evaluate_regressor_errors: evaluation_sql.REGRESSION_ERRORS,
     evaluation.evaluate_logistic_auc: evaluation_sql.AREA_UNDER_ROC,
     evaluation.logistic_threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.evaluate_logistic_calibration: evaluation_sql.CALIBRATION_BANDS,
     evaluation.compare_model_versions: evaluation_sql.PREDICTION_CHANGES,
     streams.stream_predict_classes: prediction_sql.TREE_CLASS_PREDICTIONS,
     streams.stream_prediction_hours: streams_sql.HOURLY_LABEL_COUNTS,
@@ -80,3 +82,7 @@ def test_on_sample_tables(spark, sample_dir, plan):
 
 def test_on_awkward_tables(spark, awkward_dir, plan):
     assert_same_rows(plan(spark, awkward_dir).toArrow(), run_sql(PLANS[plan], awkward_dir))
+
+
+def test_on_tables_without_valid_lines(spark, barren_dir, plan):
+    assert_same_rows(plan(spark, barren_dir).toArrow(), run_sql(PLANS[plan], barren_dir))
