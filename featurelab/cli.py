@@ -21,8 +21,6 @@ from featurelab.sources.tabbed import TabbedLayout
 def parse(argv: Sequence[str]) -> argparse.Namespace:
     """Read the arguments. Anything but a complete command shows the usage and exits, before Spark is started."""
     parser = argparse.ArgumentParser(prog="featurelab", description=__doc__.replace("``", ""))
-    parser.add_argument("--features", type=int, help="features per training line (default: as in most lines)")
-    parser.add_argument("--any-label", action="store_true", help="select: accept any label, not only 0 and 1")
     commands = parser.add_subparsers(dest="command", required=True)
 
     selecting = commands.add_parser("select", help="choose features of labelled sparse text")
@@ -30,6 +28,7 @@ def parse(argv: Sequence[str]) -> argparse.Namespace:
     selecting.add_argument("n_features", type=int, help="how many features each method picks")
     selecting.add_argument("output_path", help="the report: one line of features, counted from 0, per method")
     selecting.add_argument("methods", nargs="*", choices=METHODS, metavar="method", help=", ".join(METHODS))
+    selecting.add_argument("--any-label", action="store_true", help="accept any label, not only 0 and 1")
 
     training = commands.add_parser("train", help="fit a model to lines of features, label and weight")
     predicting = commands.add_parser("predict", help="score lines of features with a saved model")
@@ -39,6 +38,8 @@ def parse(argv: Sequence[str]) -> argparse.Namespace:
         command.add_argument("model_name", choices=KINDS, metavar="model_name", help=", ".join(KINDS))
         command.add_argument("labels_path", help="a classifier's label file; not used for a regressor")
     training.add_argument("params", help="a JSON object of overrides, such as '{\"maxDepth\": 3}', or '{}'")
+    training.add_argument("--features", type=int, help="features per line (default: as in most lines)")
+    training.add_argument("--strict", action="store_true", help="refuse overrides that the model does not know")
     predicting.add_argument("predictions_path", help="the folder for the JSON lines")
     return parser.parse_args(argv)
 
@@ -48,11 +49,13 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "select":
         labels = None if args.any_label else BINARY_LABELS
         select_features(spark, args.input_path, args.n_features, args.output_path, args.methods, labels=labels)
-    elif args.command == "train":
+        return
+    data_and_model = args.data_path, args.model_path, args.model_name, args.labels_path
+    if args.command == "train":
         layout = TabbedLayout(args.features) if args.features else None
-        train(spark, args.data_path, args.model_path, args.model_name, args.labels_path, args.params, layout=layout)
+        train(spark, *data_and_model, args.params, layout=layout, strict=args.strict)
     else:
-        predict(spark, args.data_path, args.model_path, args.model_name, args.labels_path, args.predictions_path)
+        predict(spark, *data_and_model, args.predictions_path)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import SparkSession
 
 from featurelab.errors import RequestError
-from featurelab.frames import cached
+from featurelab.frames import cached, concurrently
 from featurelab.functions.sparse_vectors import SPARSE_COLUMNS
 from featurelab.jobs.ingest import LineCounts
 from featurelab.operators.greedy import CRITERIA, select_by_information
@@ -51,11 +52,13 @@ def select_features(
     methods: Sequence[str],
     *,
     labels: Sequence[float] | None = BINARY_LABELS,
+    beta: float = 1.0,
 ) -> Selection:
     """Choose ``n_features`` features by each of ``methods`` and write a report line for each, in that order.
 
     ``input_path`` names text files or a table of lines. It is parsed once for all methods; invalid lines are left out
-    and counted. ``labels`` lists the valid labels, and ``None`` allows any; lasso needs exactly two.
+    and counted. ``labels`` lists the valid labels, and ``None`` allows any; lasso needs exactly two. ``beta`` weighs
+    the redundancy in ``mifs``.
     """
     unknown = [method for method in methods if method not in METHODS]
     if unknown:
@@ -67,9 +70,12 @@ def select_features(
     with cached(parsed.select("reason", *SPARSE_COLUMNS)) as parsed:
         lines = LineCounts(*parsed.selectExpr(f"count_if({IS_VALID})", f"count_if({IS_INVALID})").first())
         log.info("selecting from %d lines; left out %d invalid ones", lines.n_valid, lines.n_invalid)
-        examples = parsed.where(IS_VALID)
-        picks = select_by_information(examples, [method for method in methods if method != LASSO], n_features)
-        search = select_by_lasso(examples, n_features) if LASSO in methods else None
+        examples, criteria = parsed.where(IS_VALID), [method for method in methods if method != LASSO]
+        selectors = [
+            lambda: select_by_information(examples, criteria, n_features, beta=beta),
+            lambda: select_by_lasso(examples, n_features) if LASSO in methods else None,
+        ]
+        picks, search = concurrently(spark, call, selectors)
 
     features = {method: [pick.feature for pick in made] for method, made in picks.items()}
     if search is not None:

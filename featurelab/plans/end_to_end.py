@@ -37,7 +37,7 @@ def train_then_predict_files(spark: SparkSession, data_dir: str, output_dir: str
     folder = work.model_folder()
     model = [folder.model_path, "naive_bayes", folder.labels_path]
     try:
-        cli.execute(spark, cli.parse([f"--features={N_FEATURES}", "train", training_text, *model, "{}"]))
+        cli.execute(spark, cli.parse(["train", training_text, *model, "{}", f"--features={N_FEATURES}"]))
     except NoExamplesError:
         storage.make_folder(spark, predictions)
     else:

@@ -13,7 +13,7 @@ from featurelab.models.catalogue import KINDS
 from featurelab.operators.feeds import prediction_quantiles, top_lines
 from featurelab.operators.scoring import score_with_each
 from featurelab.plans.tables import Workspace
-from featurelab.sources.lines import split_by_arrival
+from featurelab.sources.lines import arrival_periods
 from featurelab.sources.predictions import read_predictions, read_routed
 
 N_TOP_LINES = 20
@@ -84,9 +84,10 @@ def approx_prediction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the lines, period by period, into a stored table of each file's latest linear predictions."""
     work = Workspace(spark, data_dir, output_dir)
-    table, models = current_predictions.open_table(spark, work.output("current_predictions")), work.models("linear")
-    for batch in split_by_arrival(work.lines("score_lines"), N_UPSERT_BATCHES):
-        current_predictions.apply_batch(table, batch, models)
+    lines, models = work.lines("score_lines"), work.models("linear")
+    table = current_predictions.open_table(spark, work.output("current_predictions"))
+    for period in arrival_periods(lines, N_UPSERT_BATCHES):
+        current_predictions.apply_batch(table, lines.where(period), models)
     return table.read().drop("arrived_at")
 
 

@@ -35,6 +35,8 @@ MODEL_SIZES = (2, 5, 10, 20)
 SINGLE_FIT_PENALTY = 0.02
 PATH_PENALTIES = (0.1, 0.05, 0.02, 0.01, 0.005)
 
+PICKS_SCHEMA = "rank int, feature int, score double"
+
 
 def select_features_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the selection job with all seven methods, keep a record of the lasso search, and read the report back."""
@@ -54,38 +56,39 @@ def select_features_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 def select_mim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features with the highest mutual information with the label, however much they repeat each other."""
-    return _picks(_sparse_examples(spark, data_dir), "mim", N_PICKS)
+    return _picks(spark, data_dir, "mim")
 
 
 def select_mifs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features by relevance minus all redundancy with earlier picks, which favours independent features."""
-    return _picks(_sparse_examples(spark, data_dir), "mifs", N_PICKS)
+    return _picks(spark, data_dir, "mifs")
 
 
 def select_jmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features by joint mutual information, under which a feature gains by complementing earlier picks."""
-    return _picks(_sparse_examples(spark, data_dir), "jmi", N_PICKS)
+    return _picks(spark, data_dir, "jmi")
 
 
 def select_mrmr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features by relevance minus mean redundancy with earlier picks."""
-    return _picks(_sparse_examples(spark, data_dir), "mrmr", N_PICKS)
+    return _picks(spark, data_dir, "mrmr")
 
 
 def select_icap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features by interaction capping: overlap with earlier picks costs, but synergy earns nothing."""
-    return _picks(_sparse_examples(spark, data_dir), "icap", N_PICKS)
+    return _picks(spark, data_dir, "icap")
 
 
 def select_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features by informative fragments: a feature is worth what it adds to the earlier pick most like it."""
-    return _picks(_sparse_examples(spark, data_dir), "if", N_PICKS)
+    return _picks(spark, data_dir, "if")
 
 
 def select_binned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight of the dense features of the multi-class set, by joint mutual information over 16 equally wide bins."""
-    binned = equal_width_bins(Workspace(spark, data_dir).examples("class_lines"), N_BINS)
-    return _picks(binned, "jmi", N_BINNED_PICKS)
+    with cached(Workspace(spark, data_dir).examples("class_lines").select("label", "features")) as examples:
+        picks = select_by_information(equal_width_bins(examples, N_BINS), ["jmi"], N_BINNED_PICKS)
+    return small_table(spark, picks["jmi"], PICKS_SCHEMA)
 
 
 def selection_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,10 +182,10 @@ def _search(spark: SparkSession, data_dir: str) -> PenaltySearch:
         return select_by_lasso(examples, N_PICKS)
 
 
-def _picks(examples: DataFrame, method: str, k: int) -> DataFrame:
+def _picks(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    examples = _sparse_examples(spark, data_dir)
     with nullcontext(examples) if method == MIM else _cached_vectors(examples) as vectors:
-        picks = select_by_information(vectors, [method], k)[method]
-    return small_table(examples.sparkSession, picks, "rank int, feature int, score double")
+        return small_table(spark, select_by_information(vectors, [method], N_PICKS)[method], PICKS_SCHEMA)
 
 
 def _mrmr_features(examples: DataFrame, k: int) -> list[int]:

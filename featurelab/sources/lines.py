@@ -62,14 +62,14 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     storage.write_folder(lines.where("line IS NOT NULL").select("line"), folder, "text")
 
 
-def split_by_arrival(lines: DataFrame, n_periods: int) -> list[DataFrame]:
-    """Divide a table of lines into equally long periods of arrival, oldest first. Every line is in exactly one."""
+def arrival_periods(lines: DataFrame, n_periods: int) -> list[str]:
+    """Conditions that divide a table into equally long periods of arrival, oldest first. Every line meets just one."""
     first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if first is None:
-        return [lines]
+        return ["true"]
     starts = [utc_time(first + (last - first) * period / n_periods) for period in range(n_periods)]
-    closed = [lines.where(f"arrived_at >= {start} AND arrived_at < {end}") for start, end in pairwise(starts)]
-    return [*closed, lines.where(f"arrived_at >= {starts[-1]}")]
+    closed = [f"arrived_at >= {start} AND arrived_at < {end}" for start, end in pairwise(starts)]
+    return [*closed, f"arrived_at >= {starts[-1]}"]
 
 
 def _spread(lines: DataFrame, path: str) -> DataFrame:

@@ -70,6 +70,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken, on the same file system."""
+    (files, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if files.exists(new_location) or not files.rename(location, new_location):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file, or of a folder's files in the order of their names."""
     files, location = _locate(spark, path)
@@ -119,15 +126,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def fresh_folder(spark: SparkSession) -> str:
-    """The name of a new folder inside the shared folder."""
-    return join(shared_folder(spark), "featurelab", uuid.uuid4().hex)
+def fresh_folder(spark: SparkSession, inside: str | None = None) -> str:
+    """The name of a new folder ``inside`` another, by default inside the shared folder."""
+    return join(inside or join(shared_folder(spark), "featurelab"), uuid.uuid4().hex)
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder inside the shared folder that lasts as long as the block."""
-    folder = fresh_folder(spark)
+def scratch_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """A ``fresh_folder`` that lasts as long as the block."""
+    folder = fresh_folder(spark, inside)
     try:
         yield folder
     finally:

@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featurelab.sources import storage
-from featurelab.sources.lines import LINE_SCHEMA, split_by_arrival
+from featurelab.sources.lines import LINE_SCHEMA, arrival_periods
 
 MAX_FILES_PER_BATCH = 10_000
 N_DELIVERIES = 3
 
+# A part of the inbox that its underscore hides from the stream.
+STAGING = "_staging"
+
 # Starts a query on a stream of lines.
 StreamingJob = Callable[[DataFrame], StreamingQuery]
 
 
 def read_inbox(spark: SparkSession, inbox_path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The lines in ``inbox_path`` as a stream."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch).parquet(inbox_path)
+    """The lines in ``inbox_path`` and its subfolders as a stream."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(inbox_path, recursiveFileLookup=True)
 
 
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
@@ -35,7 +39,16 @@ def replay(lines: DataFrame, inbox_path: str, job: StreamingJob, n_deliveries: i
     """Feed a stored table through a streaming job in order of arrival, for example to build up the job's state.
 
     After each delivery the job is started from its checkpoint, catches up and stops, as it would under a scheduler.
+    A delivery enters the inbox whole and only once, so a replay that was stopped can be run again.
     """
-    for delivery in split_by_arrival(lines, n_deliveries):
-        delivery.write.mode("append").parquet(inbox_path)
-        job(read_inbox(lines.sparkSession, inbox_path)).awaitTermination()
+    spark = lines.sparkSession
+    periods = arrival_periods(lines, n_deliveries)
+    numbered = " ".join(f"WHEN {period} THEN {number}" for number, period in enumerate(periods))
+    storage.make_folder(spark, inbox_path)
+    with storage.scratch_folder(spark, inside=storage.join(inbox_path, STAGING)) as staged:
+        lines.selectExpr("*", f"CASE {numbered} END AS delivery").write.partitionBy("delivery").parquet(staged)
+        due = set(storage.list_names(spark, staged)) - set(storage.list_names(spark, inbox_path))
+        for name in (f"delivery={number}" for number in range(len(periods))):
+            if name in due:
+                storage.move(spark, storage.join(staged, name), storage.join(inbox_path, name))
+            job(read_inbox(spark, inbox_path)).awaitTermination()

@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow as pa
 from featurelab.plans.tables_sql import SPARSE_LINES_AND_ENTRIES, VALID
 
 
+@cache
 def run_sql(sql, data_dir) -> pa.Table:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):

@@ -1,10 +1,13 @@
-"""Working folders and the replacing of earlier output."""
+"""Working folders, caches and the replacing of earlier output."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from featurelab.blocks import Blocks
 from featurelab.errors import InputError, RequestError
 from featurelab.frames import cached, collect_bounded
 from featurelab.sources import storage
@@ -55,6 +58,18 @@ def test_a_table_that_is_too_large_to_collect_is_refused_and_not_cut(spark):
         collect_bounded(spark.range(5), 4, "things")
 
 
+def test_blocks_reach_a_task_a_few_at_a_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 100_000)
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with Blocks.of(session.range(100_000, numPartitions=1)) as blocks:
+        assert blocks.sum(lambda batches: np.array([sum(map(len, batches)), 0.0]), 2).tolist() == [100_000, 0]
+        assert max(size for (size,) in blocks.table.mapInArrow(sizes, "size bigint").collect()) < 200_000
+
+
 def test_a_cache_is_released_by_whoever_made_it(spark):
     with cached(spark.range(7)) as outer:
         with cached(outer):

@@ -1,13 +1,15 @@
 """Streaming jobs that stop after a batch has been written but before it has been recorded as done."""
 
 import math
+from datetime import timedelta
 
 import pytest
 
 from featurelab.models.model import Model
+from featurelab.sources.lines import read_lines
 from featurelab.sources.model_store import load_models
 from featurelab.sources.tabbed import TabbedLayout
-from featurelab.streaming.inbox import read_inbox
+from featurelab.streaming.inbox import read_inbox, replay
 from featurelab.streaming.naive_bayes import current_model, track_naive_bayes
 from featurelab.streaming.predictions import append_predictions, count_predictions_by_hour, hourly_counts, read_appended
 from featurelab.streaming.relevance import current_relevance, track_relevance
@@ -46,6 +48,21 @@ def test_each_line_is_appended_once(spark, deliver, out):
     assert sorted(appended) == [("model_0", -1.0, None), ("model_0", 1.0, None), ("quarantine", None, "x")]
 
 
+def test_a_replay_that_was_stopped_can_be_run_again(spark, tmp_path, out):
+    arrivals = [START + timedelta(days=day) for day in range(4)]
+    lines = read_lines(spark, write_line_table(tmp_path, "lines", ["1"] * 4, arrived_at=arrivals))
+
+    def stopping_job(stream):
+        append_predictions(stream, [SIGN], out).awaitTermination()
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        replay(lines, str(tmp_path / "inbox"), stopping_job, n_deliveries=2)
+    assert sorted(row.line_id for row in read_appended(spark, out).collect()) == [1, 2]
+    replay(lines, str(tmp_path / "inbox"), lambda stream: append_predictions(stream, [SIGN], out), n_deliveries=2)
+    assert sorted(row.line_id for row in read_appended(spark, out).collect()) == [1, 2, 3, 4]
+
+
 def test_each_line_is_counted_once(spark, deliver, out):
     for lines in (["1", "2", "x"], ["3", "0"]):
         deliver(lambda stream: count_predictions_by_hour(stream, [SIGN], out), lines)
