@@ -70,10 +70,15 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def collect_columns(frame: DataFrame, limit: int, what: str, *order: str) -> dict[str, np.ndarray]:
-    """Like ``collect_bounded``, for numbers: one array per column, sorted by the columns ``order``."""
+    """Like ``collect_bounded``, for numbers; see ``sorted_columns``."""
     table = frame.limit(limit + 1).toArrow()
     if len(table) > limit:
         raise InputError(f"found more than {limit:,} {what}")
+    return sorted_columns(table, *order)
+
+
+def sorted_columns(table: pa.Table, *order: str) -> dict[str, np.ndarray]:
+    """One array per column, with the rows sorted by the columns ``order``."""
     table = table.sort_by([(name, "ascending") for name in order])
     return {name: table[name].to_numpy() for name in table.column_names}
 

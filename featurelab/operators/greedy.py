@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from featurelab.errors import RequestError
-from featurelab.frames import collect_columns
+from featurelab.frames import collect_columns, sorted_columns
 from featurelab.functions.entropy import SCORE_DECIMALS
 from featurelab.operators.information import ValueCounts, count_values, entropies_given_anchors, feature_information
 from featurelab.sources.sparse import MAX_FEATURES
@@ -128,7 +128,8 @@ class _Candidates:
             {features[anchor]: n_values[anchor] for anchor in anchors},
             None if self.is_complete else features,
         )
-        left = collect_columns(table, len(anchors) * len(self), "pairs of features", "anchor", "feature")
+        # One row per anchor and candidate: ``MAX_PAIRS_PER_PASS`` went into the choice of the anchors.
+        left = sorted_columns(table.toArrow(), "anchor", "feature")
         given_anchor, given_both = (left[name].reshape(len(anchors), -1) for name in ("given_anchor", "given_both"))
         mutual = np.maximum(self.columns["entropy"] - given_anchor, 0.0)
         conditional = np.maximum(self.columns["entropy_given_label"] - given_both, 0.0)
@@ -174,12 +175,13 @@ def _pick_among_front(
         return None
     front = _leaders(candidates.relevance, FRONT_PER_PICK * k + 1)
     _, best_left_out = front.popitem()
-    picks = _pick_greedily(candidates.only(list(front)), criteria, k)
-    return picks if all(pick.score > best_left_out for made in picks.values() for pick in made) else None
+    return _pick_greedily(candidates.only(list(front)), criteria, k, must_beat=best_left_out)
 
 
-def _pick_greedily(candidates: _Candidates, criteria: Mapping[str, _Criterion], k: int) -> dict[str, list[Pick]]:
-    """Advance all criteria one pick at a time.
+def _pick_greedily(
+    candidates: _Candidates, criteria: Mapping[str, _Criterion], k: int, must_beat: float = -np.inf
+) -> dict[str, list[Pick]] | None:
+    """Advance all criteria one pick at a time, or give up at the first pick that scores no more than ``must_beat``.
 
     A pick has to be measured against all candidates before the next can be made, which would take a pass over the
     examples per pick. Each pass therefore measures the runners-up too, and the next pass is made only when a pick is
@@ -192,6 +194,8 @@ def _pick_greedily(candidates: _Candidates, criteria: Mapping[str, _Criterion],
         look_ahead = max(min(LOOK_AHEAD_PER_PICK * n_to_come, MAX_LOOK_AHEAD, affordable), 1)
         shortlists = [run.leaders(look_ahead) for run in runs.values()]
         picks = [next(iter(shortlist)) for shortlist in shortlists]
+        if min(max(shortlist.values()) for shortlist in shortlists) <= must_beat:
+            return None
         if n_to_come and not measured.keys() >= set(picks):
             wanted = set().union(*shortlists)
             kept = {anchor: shared for anchor, shared in measured.items() if anchor in wanted}

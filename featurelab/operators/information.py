@@ -122,13 +122,17 @@ def entropies_given_anchors(
 def _entropy_terms(cells: DataFrame, sizes: DataFrame, context: Sequence[str]) -> DataFrame:
     """Terms that add up to a feature's entropy within a group of lines, times the group's ``size``.
 
-    A group is the lines of one ``context`` and ``label``; the null label stands for all labels together. Each non-zero
-    ``value`` has a term, and that of the null value accounts for the zeros and the group as a whole. A group in which
-    the feature is always 0 has no term and needs none: its entropy is 0.
+    A group is the lines of one ``context`` and ``label``; the null label stands for all labels together. The term with
+    a null ``value`` accounts for the zeros and the group as a whole, and within a label also for the other values,
+    each of which is one of the ``cells``. Across labels a value is a sum of cells, so it gets a term of its own. A
+    group in which the feature is always 0 has no term and needs none: its entropy is 0.
     """
-    keys = [*context, "label"]
-    views = [[*context, "feature", *rest] for rest in (["label", "value"], ["label"], ["value"], [])]
-    sums = cells.groupingSets(views, *views[0]).agg(F.expr("sum(n_lines) AS n_lines"))
-    same_group = F.expr(" AND ".join(f"cells.{key} <=> sizes.{key}" for key in keys))
-    term = f"IF(value IS NULL, {n_log_n('size')} - {n_log_n('size - n_lines')}, -{n_log_n('n_lines')})"
+    keys = [*context, "feature"]
+    sums = cells.groupingSets([[*keys, "label"], [*keys, "value"], keys], *keys, "label", "value").agg(
+        F.expr("sum(n_lines) AS n_lines"), F.expr(f"sum({n_log_n('n_lines')}) AS cell_terms")
+    )
+    same_group = F.expr(" AND ".join(f"cells.{key} <=> sizes.{key}" for key in [*context, "label"]))
+    term = f"""
+        CASE WHEN value IS NOT NULL THEN -{n_log_n("n_lines")}
+             ELSE {n_log_n("size")} - {n_log_n("size - n_lines")} - IF(cells.label IS NULL, 0, cell_terms) END"""
     return sums.alias("cells").join(sizes.alias("sizes"), same_group).selectExpr("cells.*", "size", f"{term} AS term")

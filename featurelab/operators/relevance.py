@@ -46,7 +46,8 @@ def rank_stability(examples: DataFrame, n_features: int) -> DataFrame:
     The examples are counted once, by fold. The counts of a run are the sum of those of the other folds.
     """
     by_fold = count_values(examples.selectExpr("*", f"{fold()} AS fold"), by=["fold"])
-    by_run = by_fold.selectExpr("* EXCEPT (fold)", f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS run")
+    in_runs = by_fold.selectExpr("*", f"explode(array_remove(sequence(0, {N_FOLDS - 1}), fold)) AS run")
+    by_run = aggregate(in_runs, ["run", "feature", "value", "label"], n_lines="sum(n_lines)")
     features = feature_information(ValueCounts.of(by_run, by=["run"]))
     rank = f"row_number() OVER (PARTITION BY run ORDER BY {comparable('relevance')} DESC, feature)"
     kept = features.selectExpr("feature", f"{rank} AS rank").where(f"rank <= {n_features}")

@@ -20,7 +20,7 @@ from featurelab.plans.tables import LAYOUTS, Workspace, labelled_table_for
 from featurelab.sources.model_store import load_models, read_model_table
 
 WEIGHTED = '{"weightCol": "weight"}'
-ELASTIC_NET = '{"regParam": 0.5, "elasticNetParam": 0.5, "maxIter": 1000}'
+ELASTIC_NET = '{"regParam": 0.5, "elasticNetParam": 0.5, "maxIter": 1000, "tol": 1e-10}'
 BERNOULLI = '{"modelType": "bernoulli", "smoothing": 1.0}'
 DEEP_ENTROPY_TREE = '{"impurity": "entropy", "maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 20}'
 ABSOLUTE_LOSS = '{"lossType": "absolute", "stepSize": 0.5}'
