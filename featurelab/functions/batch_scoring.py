@@ -15,8 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from featurelab.errors import InputError
 from featurelab.models.model import Model, Tree
 
+# Every Python worker holds all models of a pass. This many numbers are 400 MB.
+MAX_SIZE = 50_000_000
+
 OUTCOME = pa.struct(
     {"margin": pa.float64(), "leaf": pa.int32(), "prediction": pa.float64(), "probability": pa.list_(pa.float64())}
 )
@@ -30,6 +34,9 @@ def batch_outcome(models: Sequence[Model], position: Column, features: Column) -
 
     Spark sends the models to each executor once, as arrays.
     """
+    size = sum(model.size for model in models)
+    if size > MAX_SIZE:
+        raise InputError(f"the models hold {size:,} numbers, but one pass takes at most {MAX_SIZE:,}")
     scorers = [_scorer(model) for model in models]
 
     @F.arrow_udf(from_arrow_type(OUTCOME))

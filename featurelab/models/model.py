@@ -111,6 +111,12 @@ class Model:
         """Whether a negative feature is beyond the model."""
         return self.name == "naive_bayes"
 
+    @property
+    def size(self) -> int:
+        """About how many numbers it takes to apply the model."""
+        n_nodes = sum(len(tree.nodes) for tree in self.trees)
+        return sum(map(len, self.weights)) + n_nodes * (len(Node._fields) + len(self.labels))
+
     def linear_form(self) -> tuple[np.ndarray, np.ndarray]:
         """Intercepts and weights that give one score per class, on the scale of logarithms, or a regressor's value.
 

@@ -46,7 +46,11 @@ class ValueCounts:
 
     @classmethod
     def of(cls, counts: DataFrame, by: Sequence[str] = ()) -> ValueCounts:
-        counts = checkpoint(counts)
+        return cls.of_stored(checkpoint(counts), by)
+
+    @classmethod
+    def of_stored(cls, counts: DataFrame, by: Sequence[str] = ()) -> ValueCounts:
+        """For counts that are cached or written already."""
         totals = counts.where(f"feature = {EVERY_LINE}").selectExpr(*by, "label", "n_lines")
         label_sizes: Counter[tuple] = Counter()
         for *key, n_lines in collect_bounded(totals, MAX_LABELS, "labels"):

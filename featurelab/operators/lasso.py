@@ -79,15 +79,17 @@ class _Expansion:
     def objective(self, penalty: float) -> float:
         return self.loss + penalty * np.abs(self.point[1:]).sum()
 
-    def is_near_minimum(self, penalty: float, tolerance: float) -> bool:
+    def is_near_minimum(self, target: np.ndarray, penalty: float, tolerance: float) -> bool:
         """At the minimum, the slope cancels the penalty of each coefficient in use and stays below it for the rest."""
         penalties, signs = self._penalties(penalty), np.sign(self.point)
         gaps = np.where(signs == 0, np.abs(self.gradient) - penalties, np.abs(self.gradient + penalties * signs))
         if gaps.max() <= max(TOLERANCE * penalty, SLOPE_NOISE):
             return True
-        # The last step moves only the working features, so all others must be too flat for it to let them in.
+        # A wider tolerance leans on the step to ``target``. That is accurate only if it is short, and if the features
+        # outside the Hessian are too flat for it to let them in.
+        is_short = np.abs(target - self.point).max() <= tolerance
         steepest_left_out = np.abs(np.delete(self.gradient, self.working)).max(initial=0)
-        return gaps.max() <= tolerance * penalty and steepest_left_out <= (1 - 4 * tolerance) * penalty
+        return gaps.max() <= tolerance * penalty and is_short and steepest_left_out <= (1 - 4 * tolerance) * penalty
 
     def newton_step(self, penalty: float) -> np.ndarray:
         """The minimum of the penalised quadratic model on the working features, by restarted FISTA."""
@@ -163,7 +165,7 @@ class LassoSolver:
             here = self._expand(self._empty_model, self._empty_gradient)
         target = here.newton_step(penalty)
         for _ in range(MAX_NEWTON_PASSES):
-            if here.is_near_minimum(penalty, tolerance):
+            if here.is_near_minimum(target, penalty, tolerance):
                 self._near_minima[penalty] = here
                 return target
             if np.count_nonzero(target) + MIN_SPARE_FEATURES > MAX_NEWTON_FEATURES:

@@ -26,7 +26,9 @@ def join(folder: str, *names: str) -> str:
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # On a local disk Hadoop keeps checksums in side files, which would make a file unreadable once it is edited.
+    return files.getRawFileSystem() if files.getUri().getScheme() == "file" else files, location
 
 
 def data_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:

@@ -31,14 +31,13 @@ def track_naive_bayes(
 
     def publish(state: DataFrame, _: int) -> None:
         spark = state.sparkSession
-        labels = collect_bounded(storage.checkpoint(state), MAX_LABELS, "labels")
+        labels = collect_bounded(state.orderBy("label"), MAX_LABELS, "labels")
         if not labels:
             return
         label_counts = {row.label: row.n_lines for row in labels}
         model = from_totals(recipe, label_counts, {row.label: row.totals.toArray() for row in labels})
         with _versions(spark, output_path).snapshot() as path:
-            folder = ModelFolder(path)
-            save_model(spark, model, *folder.paths)
+            save_model(spark, model, *ModelFolder(path).paths)
 
     examples = parse_tabbed(lines, layout).where(f"{IS_VALID} AND NOT {HAS_NEGATIVE_FEATURE}")
     totals = feature_totals(recipe, F.col("features"))

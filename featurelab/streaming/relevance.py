@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featurelab.frames import small_table
+from featurelab.frames import cached, small_table
 from featurelab.functions.entropy import comparable
 from featurelab.operators.information import ValueCounts, count_values, feature_information
 from featurelab.sources import storage
@@ -25,8 +25,8 @@ def track_relevance(lines: DataFrame, output_path: str, interval: str | None = N
     """
 
     def publish(counts: DataFrame, _: int) -> None:
-        features = feature_information(ValueCounts.of(counts))
-        with _versions(counts.sparkSession, output_path).snapshot() as folder:
+        with cached(counts), _versions(counts.sparkSession, output_path).snapshot() as folder:
+            features = feature_information(ValueCounts.of_stored(counts))
             features.selectExpr("feature", "n_nonzero", f"{comparable('relevance')} AS relevance").write.parquet(folder)
 
     counts = count_values(parse_sparse(lines).where(IS_VALID))

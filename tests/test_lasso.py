@@ -67,6 +67,18 @@ def test_every_fit_of_a_search_is_near_its_minimum(spark, sample_dir):
     assert all(violation(trial.fit, lines["features"], lines["label"]) < 2e-3 for trial in search.trials)
 
 
+def test_a_search_shares_weight_rightly_between_features_that_nearly_repeat(spark, problem):
+    features, labels = problem[0][:, :8], problem[1]
+    near_copies = np.where(np.eye(400, 8, dtype=bool), features.max(axis=0), features)
+    features = np.column_stack([features, near_copies])
+    examples = sparse_examples(spark, features, labels).coalesce(1)
+    trials = select_by_lasso(examples, 6).trials
+    with LassoSolver.on(examples) as solver:
+        for _, fit in trials:
+            gaps = dense_coefficients(fit, features) - dense_coefficients(solver.fit(fit.penalty), features)
+            assert np.abs(gaps * features.std(axis=0)).max() < 2e-3
+
+
 def test_the_search_ends_on_separable_lines_with_too_few_features(spark):
     labels = np.arange(40) % 2
     search = select_by_lasso(sparse_examples(spark, np.column_stack([labels, np.arange(40) % 3]), labels), 10)

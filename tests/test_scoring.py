@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from featurelab.errors import InputError
 from featurelab.frames import small_table
-from featurelab.functions import formulas
+from featurelab.functions import batch_scoring, formulas
 from featurelab.models.model import Model, Node, Tree
 from featurelab.operators import evaluation
 from featurelab.operators.scoring import score_requested, score_with_each
@@ -89,6 +90,12 @@ def test_a_very_wide_model_and_a_very_deep_tree(spark):
     assert outcomes(spark, deep, [0.0], [432.5], [600.0]) == [(0.0, None), (433.0, None), (-1.0, None)]
 
 
+def test_models_too_large_to_send_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(batch_scoring, "MAX_SIZE", 10)
+    with pytest.raises(InputError, match="at most 10"):
+        outcomes(spark, Model("tree_classifier", 1, (5.0, 9.0, 7.0), trees=(STUMP,)), [1.0])
+
+
 def test_area_under_roc_counts_pairs_across_many_ranges(spark):
     random = np.random.default_rng(0)
     scores = np.where(random.random(900) < 1 / 3, 0.0, random.normal(size=900).round(1))

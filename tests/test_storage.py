@@ -31,6 +31,14 @@ def test_data_files_are_found_through_folders_and_globs(spark, tmp_path):
     assert list(storage.data_files(spark, f"{tmp_path}/missing")) == []
 
 
+def test_a_small_file_can_be_edited_by_hand(spark, tmp_path):
+    path = tmp_path / "new folder" / "labels.txt"
+    storage.write_text(spark, str(path), "1\n2\n")
+    path.write_text("3\n4\n")
+    assert storage.read_text(spark, str(path)) == "3\n4\n"
+    assert list(path.parent.iterdir()) == [path]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
