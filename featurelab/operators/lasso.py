@@ -40,6 +40,9 @@ TOLERANCE = 1e-3
 INNER_TOLERANCE = 1e-6
 MAX_INNER_STEPS = 20_000
 
+# How far a standardised coefficient may move in a step that no pass follows.
+MAX_UNCHECKED_STEP = 0.01
+
 SLOPE_NOISE = 1e-11
 LOSS_NOISE = 1e-12
 
@@ -87,7 +90,7 @@ class _Expansion:
             return True
         # A wider tolerance leans on the step to ``target``. That is accurate only if it is short, and if the features
         # outside the Hessian are too flat for it to let them in.
-        is_short = np.abs(target - self.point).max() <= tolerance
+        is_short = np.abs(target - self.point).max() <= MAX_UNCHECKED_STEP
         steepest_left_out = np.abs(np.delete(self.gradient, self.working)).max(initial=0)
         return gaps.max() <= tolerance * penalty and is_short and steepest_left_out <= (1 - 4 * tolerance) * penalty
 
