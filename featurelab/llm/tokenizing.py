@@ -7,7 +7,6 @@ import os
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +25,8 @@ IDS = pa.list_(pa.uint32())
 
 SLICE_BYTES = 1 << 22
 MEMO_BYTES = 1 << 26
-TEXTS_PER_CALL = 10_000
+
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -76,14 +76,41 @@ def make_encoder(suffix: str, definition: bytes, by_words: bool) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if by_words:
+        reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return WordMemo(_word_encoder(tokenizer), reserved)
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        calls = batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
-        encoded = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        return pa.chunked_array([pa.array([one.ids for one in some], IDS) for some in encoded], IDS).combine_chunks()
+        encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([text.ids for text in encoded], IDS)
+
+    return encode
+
+
+def _word_encoder(tokenizer: tokenizers.Tokenizer) -> Encoder:
+    """Most of the time for a word goes into normalising and splitting it, so plain words go straight to the model.
+
+    How their characters are spelled for the model is asked of the tokenizer, as is whether it leaves them in one piece.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spelling = {ord(character): "".join(pieces(character)) for character in " " + LATIN_LETTERS}
+    probe, tokenize = " " + LATIN_LETTERS + LATIN_LETTERS[::-1], tokenizer.model.tokenize
+    keeps_plain_words_whole = pieces(probe) == [probe.translate(spelling)]
+
+    def ids(word: str, is_plain: bool) -> list[int]:
+        if is_plain and keeps_plain_words_whole:
+            return [token.id for token in tokenize(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^ ?[{LATIN_LETTERS}]+$")
+        return pa.array(map(ids, np.asarray(words), np.asarray(is_plain).tolist()), IDS)
 
-    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    return WordMemo(encode, reserved) if by_words else encode
+    return encode
 
 
 class WordMemo:

@@ -16,7 +16,7 @@ from featurelab.llm.tokenizing import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order
 
 BITS = [*" \t\n\r\x0b\x0c\x1c\x00\x85\xa0 　aZ7.,!'<|é×̸́=Σİ中\U0001f600"]
-BITS += ["the", " the", "'s", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
+BITS += ["the", " the", " ÉtÉ", "ß", "'s", "'ll", "  ", "<|endoftext|>", "<|startoftext|>"]
 
 
 def path_of(name):
