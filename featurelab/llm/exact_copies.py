@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.frames import aggregate, collect_bounded, settings, unpack
+from featurelab.frames import MAX_BROADCAST_ROWS, aggregate, collect_bounded, settings, unpack
 from featurelab.llm.documents import SPACE, clean_text, id_and_text, rows_with_key, sha256
 from featurelab.llm.skew import join_salted
 from featurelab.llm.staging import Stage, staging
@@ -53,6 +53,8 @@ def track_copies(
 
     Run it again when more have arrived, or after a failure: every row is entered exactly once. Files that were taken in
     must stay where they are, since the state points into them. The documents may come in any order.
+
+    A batch in which at most a million digests repeat shuffles only their texts. A larger one shuffles all its texts.
     """
 
     def enter(updates: DataFrame, batch: int) -> None:
@@ -136,11 +138,14 @@ def _ledger_rows(updates: DataFrame, digest: Digest, stage: Stage) -> DataFrame:
     entries = updates.where("digest IS NOT NULL").select("digest", "n_seen", "first.*")
     singles = entries.where("n_seen = 1").selectExpr("doc_id", "digest", "string(NULL) AS variant")
     hits = stage(entries.where("n_seen > 1").select("digest", "n_seen", "file", "row"))
-    if hits.isEmpty():
+    if not (n_hits := hits.count()):
         return singles
     new_files = _files(updates.where("digest IS NULL"))
     arrivals = _digested(_read(spark, new_files), digest).withColumn("place", F.xxhash64("file", "row"))
-    suspects = stage(join_salted(arrivals, hits, "digest", count="n_seen", spread="place", how="left_semi"))
+    if n_hits <= MAX_BROADCAST_ROWS:
+        suspects = stage(arrivals.join(F.broadcast(hits), "digest", "left_semi"))
+    else:
+        suspects = stage(join_salted(arrivals, hits, "digest", count="n_seen", spread="place", how="left_semi"))
     holders = suspects.select("file", "row", "text")
     if old_files := _files(hits) - new_files:
         holders = holders.unionByName(_read(spark, old_files).drop("doc_id"))

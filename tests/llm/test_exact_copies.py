@@ -51,7 +51,8 @@ def test_a_batch_that_is_run_again_after_a_failure_is_entered_once(spark, tmp_pa
     assert tracked(spark, folder) == plain_copies(EARLY)
 
 
-def test_filter_keeps_one_whole_row_of_each_text(spark):
+def test_filter_keeps_one_whole_row_of_each_text_also_with_too_many_hits_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("featurelab.llm.exact_copies.MAX_BROADCAST_ROWS", 0)
     docs = documents(spark, EARLY + LATE)
     kept = drop_exact_copies(docs)
     expected = [5, 6, 7, 8, 10, 52, 54, 100, 900, 902, 903, 904, 905, 906, 906, None, -(2**63), 2**63 - 1]
