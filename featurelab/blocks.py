@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from featurelab.frames import aggregate, cached
 
 # Up to this many partial sums are collected as they are. More are added up by a shuffle first.
 MAX_PARTIAL_SUMS = 1_000_000
 
+# The most summaries that are merged in one place.
+FAN_IN = 32
+
 # From the rows of one task to a vector of sums.
 Summariser = Callable[[Iterable[pa.RecordBatch]], np.ndarray]
 
@@ -35,6 +40,42 @@ def sum_over_tasks(frame: DataFrame, summarise: Summariser, length: int, n_tasks
     return np.bincount(table["slot"], table["amount"], minlength=length)
 
 
+def merge_over_tasks(
+    frame: DataFrame, summarise: Summariser, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Combine the tasks' vectors, level by level, by a ``merge`` that is more than a sum. There must be a task."""
+
+    def as_batch(vector: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"summary": [vector.tobytes()]})
+
+    def merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        vectors = (np.frombuffer(summary.as_py()) for batch in batches for summary in batch["summary"])
+        for first in vectors:
+            yield reduce(merge, vectors, first)
+
+    summaries = frame.mapInArrow(lambda batches: iter([as_batch(summarise(batches))]), "summary binary")
+    n_tasks = frame.rdd.getNumPartitions()
+    while n_tasks > FAN_IN:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        fewer = summaries.repartition(n_tasks)
+        summaries = fewer.mapInArrow(lambda batches: map(as_batch, merge_batches(batches)), "summary binary")
+    return next(merge_batches(summaries.toArrow().to_batches()))
+
+
+@dataclass(frozen=True)
+class Rows:
+    """Rows that are summed up again and again from a cache that the caller holds."""
+
+    rows: DataFrame
+
+    def sum(self, summarise: Summariser, length: int) -> np.ndarray:
+        return sum_over_tasks(self.rows, summarise, length, self._n_tasks)
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows that are summed up again and again, cached as serialised Arrow batches.
@@ -43,12 +84,17 @@ class Blocks:
     """
 
     table: DataFrame
+    schema: StructType
 
     @classmethod
     @contextmanager
     def of(cls, frame: DataFrame) -> Iterator[Blocks]:
         with cached(frame.mapInArrow(_serialise, "block binary")) as table:
-            yield cls(table)
+            yield cls(table, frame.schema)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.table.mapInArrow(_deserialise, self.schema)
 
     def sum(self, summarise: Summariser, length: int) -> np.ndarray:
         """Like ``sum_over_tasks`` on the original rows."""

@@ -39,8 +39,11 @@ def parse(argv: Sequence[str]) -> argparse.Namespace:
         command.add_argument("labels_path", help="a classifier's label file; not used for a regressor")
     training.add_argument("params", help="a JSON object of overrides, such as '{\"maxDepth\": 3}', or '{}'")
     training.add_argument("--features", type=int, help="features per line (default: as in most lines)")
+    training.add_argument("--labels", type=float, nargs="+", help="the valid labels; lines with others are left out")
     training.add_argument("--strict", action="store_true", help="refuse overrides that the model does not know")
     predicting.add_argument("predictions_path", help="the folder for the JSON lines")
+    predicting.add_argument("--relabel", action="store_true", help="rename the classes as the label file says")
+    predicting.add_argument("--line-numbers", action="store_true", help="number lines of text, in a second scan")
     return parser.parse_args(argv)
 
 
@@ -53,9 +56,9 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
     data_and_model = args.data_path, args.model_path, args.model_name, args.labels_path
     if args.command == "train":
         layout = TabbedLayout(args.features) if args.features else None
-        train(spark, *data_and_model, args.params, layout=layout, strict=args.strict)
+        train(spark, *data_and_model, args.params, layout=layout, labels=args.labels, strict=args.strict)
     else:
-        predict(spark, *data_and_model, args.predictions_path)
+        predict(spark, *data_and_model, args.predictions_path, relabel=args.relabel, numbered=args.line_numbers)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

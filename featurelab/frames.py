@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,8 +25,8 @@ Result = TypeVar("Result")
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in memory and on disk for the block. A cache that the caller already holds is left alone.
+def cached(frame: DataFrame, where: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep ``frame`` for the block. A cache that the caller already holds is left alone.
 
     The lineage stays intact, so partitions that are lost with an executor are simply computed again.
     """
@@ -34,7 +34,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield frame
         return
-    frame.persist()
+    frame.persist(where)
     try:
         yield frame
     finally:

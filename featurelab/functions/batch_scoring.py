@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from featurelab.errors import InputError
-from featurelab.models.model import Model, Tree
+from featurelab.models.model import MAX_SIZE, Model, Tree
 
-# Every Python worker holds all models of a pass. This many numbers are 400 MB.
-MAX_SIZE = 50_000_000
+# A million terms of this size still add up to a finite score.
+LARGEST_TERM = 1e300
 
 OUTCOME = pa.struct(
     {"margin": pa.float64(), "leaf": pa.int32(), "prediction": pa.float64(), "probability": pa.list_(pa.float64())}
@@ -46,13 +46,46 @@ def batch_outcome(models: Sequence[Model], position: Column, features: Column) -
         outcomes = []
         for position, rows in zip(asked_for, np.split(order, starts[1:]), strict=True):
             fields = scorers[position - 1](_as_matrix(vectors.take(rows))) if position else {}
-            columns = [fields.get(field.name, pa.nulls(len(rows), field.type)) for field in OUTCOME]
-            outcomes.append(pa.StructArray.from_arrays(columns, type=OUTCOME))
+            outcomes.append(_as_outcomes(fields, len(rows)))
         return pa.concat_arrays(outcomes).take(np.argsort(order, kind="stable"))
 
     return score(position, features)
 
 
+def sparse_outcome(model: Model, known: Sequence[int]) -> Column:
+    """The ``OUTCOME`` for sparse ``features`` and ``feature_values`` of a model of weighted sums.
+
+    The model's i-th input is the feature ``known[i]``. The work follows a line's entries, however wide the model is.
+    """
+    intercepts, weights = model.linear_form()
+    labels, reads_presence, cutoff = np.array(model.labels), model.reads_presence, _cutoff(model)
+    # Every other feature leads to an extra column of zeros.
+    weights = np.pad(weights, ((0, 0), (0, 1)))
+    column_of = np.full(max(known, default=0) + 2, -1, np.int32)
+    column_of[list(known)] = np.arange(len(known))
+
+    @F.arrow_udf(from_arrow_type(OUTCOME))
+    def score(features: pa.Array, values: pa.Array) -> pa.Array:
+        lines = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+        columns = column_of.take(features.flatten().to_numpy(), mode="clip")
+        inputs = 1.0 if reads_presence else values.flatten().to_numpy()
+        terms = (np.clip(row[columns] * inputs, -LARGEST_TERM, LARGEST_TERM) for row in weights)
+        scores = intercepts + np.column_stack([np.bincount(lines, term, len(features)) for term in terms])
+        return _as_outcomes(_from_scores(scores, cutoff, labels), len(features))
+
+    return score("features", "feature_values")
+
+
+def _as_outcomes(fields: dict, n_rows: int) -> pa.StructArray:
+    columns = [fields.get(field.name, pa.nulls(n_rows, field.type)) for field in OUTCOME]
+    return pa.StructArray.from_arrays(columns, type=OUTCOME)
+
+
+def _cutoff(model: Model) -> float | None:
+    """The log-odds that decide between two classes, if they are not even."""
+    return model.decision_margin or None if model.gives_log_odds else None
+
+
 class _TreeArrays(NamedTuple):
     """A tree in which leaves lead back to themselves, so that all lines can take the same number of steps."""
 
@@ -81,8 +114,7 @@ def _scorer(model: Model) -> Scorer:
     labels = np.array(model.labels)
     if model.trees:
         return partial(_score_trees, [_tree_arrays(model, tree) for tree in model.trees], model.n_votes, labels)
-    cutoff = model.decision_margin if model.gives_log_odds else None
-    return partial(_score_sums, *model.linear_form(), model.reads_presence, cutoff, labels)
+    return partial(_score_sums, *model.linear_form(), model.reads_presence, _cutoff(model), labels)
 
 
 def _score_trees(trees: Sequence[_TreeArrays], n_votes: int, labels: np.ndarray, lines: np.ndarray) -> dict:
@@ -105,7 +137,10 @@ def _score_sums(
 ) -> dict:
     inputs = (lines != 0).astype(float) if reads_presence else lines
     # Unlike a BLAS product, einsum adds up each line in the same order wherever it stands in the batch.
-    scores = intercepts + np.einsum("lf,sf->ls", inputs, weights)
+    return _from_scores(intercepts + np.einsum("lf,sf->ls", inputs, weights), cutoff, labels)
+
+
+def _from_scores(scores: np.ndarray, cutoff: float | None, labels: np.ndarray) -> dict:
     margins = scores[:, -1]
     if not len(labels):
         return {"margin": margins, "prediction": margins}
@@ -113,8 +148,9 @@ def _score_sums(
     # Measured from the top score the odds cannot all vanish, even where that score is infinite.
     top = scores.max(axis=1, keepdims=True)
     odds = np.exp(np.subtract(scores, top, out=np.zeros_like(scores), where=scores != top))
-    chosen = scores.argmax(axis=1) if cutoff is None else (margins > cutoff).astype(int)
-    return _classify(labels, chosen, odds / odds.sum(axis=1, keepdims=True)) | {"margin": margins}
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    chosen = shares.argmax(axis=1) if cutoff is None else (margins > cutoff).astype(int)
+    return _classify(labels, chosen, shares) | {"margin": margins}
 
 
 def _classify(labels: np.ndarray, chosen: np.ndarray, shares: np.ndarray) -> dict:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from featurelab.functions.sql import array, double
+from featurelab.functions.sql import array, constants, double
 from featurelab.models.model import Model
 
-# With more terms than this next to the parser, the generated method gets too long for the JVM to compile it.
+# With more terms written out next to the parser, the generated method gets too long for the JVM to compile it.
 MAX_COEFFICIENTS = 32
 
 # Under a two-class logistic model: the probability of class index 1.
@@ -15,18 +13,20 @@ POSITIVE_PROBABILITY = "1 / (1 + exp(-margin))"
 NEGATIVE_PROBABILITY = "1 / (1 + exp(margin))"
 
 
-def can_express(models: Sequence[Model]) -> bool:
-    """Whether each model is a single weighted sum, and all of them together are short."""
-    are_sums = all(model.name == "linear" or model.gives_log_odds for model in models)
-    return are_sums and sum(model.n_features for model in models) <= MAX_COEFFICIENTS
+def can_express(model: Model) -> bool:
+    """Whether the model is a single weighted sum."""
+    return model.name == "linear" or model.gives_log_odds
 
 
-def margin(model: Model) -> str:
-    """The intercept plus the weighted sum of ``features``."""
+def margin(model: Model, *, as_loop: bool) -> str:
+    """The intercept plus the weighted sum of ``features``. Both forms add in the same order, and give the same bits."""
     (intercept,), (weights,) = model.intercepts, model.weights
+    if as_loop:
+        terms = f"zip_with({constants(weights, 'DOUBLE')}, features, (weight, x) -> weight * coalesce(x, 0D))"
+        return f"{double(intercept)} + aggregate({terms}, 0D, (total, term) -> total + term)"
     # Terms that cannot be null compile to much shorter code.
     terms = (f"{double(weight)} * coalesce(get(features, {feature}), 0D)" for feature, weight in enumerate(weights))
-    return f"{double(intercept)} + ({' + '.join(terms) or '0D'})"
+    return f"{double(intercept)} + ({' + '.join(['0D', *terms])})"
 
 
 def prediction(model: Model) -> str:

@@ -13,8 +13,8 @@ from featurelab.sources.versions import KeyedTable, Versions
 
 SCHEMA = "model_id bigint, file_name string, line_no int, line_id bigint, arrived_at timestamp_ntz, prediction double"
 
-# A file's lines are stored together in runs of this length, so that sending it again rewrites little.
-LINES_PER_RUN = 1_000_000
+# A file's lines are stored together, so that sending it again rewrites little.
+SORT_KEY = "concat(file_name, chr(0), lpad(hex(line_no), 16, '0'), hex(model_id))"
 
 
 def open_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -24,7 +24,7 @@ def open_table(spark: SparkSession, path: str) -> KeyedTable:
         SCHEMA,
         keys=["model_id", "file_name", "line_no"],
         order=["arrived_at", "line_id"],
-        locality=["file_name", f"line_no DIV {LINES_PER_RUN}"],
+        sort_key=SORT_KEY,
     )
 
 

@@ -1,4 +1,7 @@
-"""Converting between the two text formats, so that the output of one job can be the input of the other."""
+"""Converting between the two text formats, so that the output of one job can be the input of the other.
+
+Each function writes its text once. The table that it returns is lazy and costs nothing unless it is used.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,6 @@ from featurelab.frames import compute_once
 from featurelab.functions.sparse_vectors import dense_values
 from featurelab.sources.lines import write_lines
 from featurelab.sources.sparse import sparse_line
-from featurelab.sources.storage import checkpoint
 from featurelab.sources.tabbed import CELL_TEXTS, training_line
 
 
@@ -20,13 +22,13 @@ def export_as_sparse(examples: DataFrame, n_features: int, folder: str) -> DataF
     A positive label becomes 1 and any other 0. Zeros and the weight are dropped; other cells keep their spelling.
     """
     line = sparse_line("IF(label > 0, '1', '0')", n_features, "features", "texts")
-    lines = checkpoint(compute_once(examples, texts=CELL_TEXTS).selectExpr("line_id", f"{line} AS line"))
+    lines = compute_once(examples, texts=CELL_TEXTS).selectExpr("line_id", f"{line} AS line")
     write_lines(lines, folder)
     return lines
 
 
 def export_as_training(examples: DataFrame, features: Sequence[int], folder: str) -> DataFrame:
     """Write ``features`` of sparse examples as training text with weight 1, and give those examples in dense form."""
-    dense = checkpoint(examples.selectExpr("line_id", "label", f"{dense_values(features)} AS features"))
+    dense = examples.selectExpr("line_id", "label", f"{dense_values(features)} AS features")
     write_lines(dense.selectExpr(f"{training_line(len(features), 'features', 'label', '1D')} AS line"), folder)
     return dense

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from featurelab.errors import RejectedLinesError
 from featurelab.jobs.tally import Tally
 from featurelab.sources import storage
-from featurelab.sources.lines import IS_INVALID, IS_VALID, read_lines
+from featurelab.sources.lines import IS_INVALID, IS_VALID, fixed_blocks, read_lines
 from featurelab.sources.sparse import BINARY_LABELS, parse_sparse
 from featurelab.sources.tabbed import TabbedLayout, infer_layout, parse_tabbed
 
@@ -75,8 +75,9 @@ def quarantine_sparse(
     strict: bool = False,
 ) -> int:
     """Write every broken sparse line with its place, reason and raw text, and count them. ``strict`` fails on any."""
-    rejected = parse_sparse(read_lines(spark, data_path, numbered=True), labels).where(IS_INVALID)
-    return _quarantine(rejected.select(*PLACE_COLUMNS, "reason", "line"), quarantine_path, strict)
+    with fixed_blocks(spark):
+        rejected = parse_sparse(read_lines(spark, data_path, numbered=True), labels).where(IS_INVALID)
+        return _quarantine(rejected.select(*PLACE_COLUMNS, "reason", "line"), quarantine_path, strict)
 
 
 def quarantine_tabbed(
@@ -89,7 +90,8 @@ def quarantine_tabbed(
         broken = parse_tabbed(read_lines(spark, path, numbered=True), layout).where(IS_INVALID)
         return broken.select(F.lit(source).alias("source"), *PLACE_COLUMNS, "reason", "bad_cell", "line")
 
-    return _quarantine(reduce(DataFrame.union, map(rejected, sources)), quarantine_path, strict)
+    with fixed_blocks(spark):
+        return _quarantine(reduce(DataFrame.union, map(rejected, sources)), quarantine_path, strict)
 
 
 def _write_valid(parsed: DataFrame, columns: Sequence[str], table_path: str) -> LineCounts:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,8 @@ from featurelab.operators.scoring import (
     score_with_each,
 )
 from featurelab.sources import storage
-from featurelab.sources.lines import is_table, read_lines
-from featurelab.sources.model_store import DEFAULT_N_FEATURES, load_models
+from featurelab.sources.lines import fixed_blocks, is_table, read_lines
+from featurelab.sources.model_store import DEFAULT_N_FEATURES, load_in_groups, read_model_table
 from featurelab.sources.predictions import route
 from featurelab.sources.tabbed import TabbedLayout, parse_tabbed
 
@@ -48,42 +49,67 @@ def predict(
     predictions_path: str,
     *,
     missing_ok: bool = False,
+    relabel: bool = False,
+    numbered: bool = False,
 ) -> Scoring:
     """Score every line of ``data_path`` with each model named ``model_name`` at ``model_path``; see ``score_all``.
 
-    Classifiers take their labels from ``labels_path`` or, without one, from the saved model. An unknown name is
-    refused, and so is a path that holds only models of another kind, unless ``missing_ok``.
+    Every classifier predicts the labels that it was saved with. If ``model_path`` holds a single one, a label file at
+    ``labels_path`` that says otherwise is refused, unless it is meant to ``relabel`` the classes. An unknown name is
+    refused, and so is a path that holds only models of another kind, unless ``missing_ok``. Models that are too many or
+    too large for one pass take several.
     """
-    models = load_models(spark, model_path, [model_kind(model_name).name], labels_path)
-    if not models and not missing_ok:
-        found = sorted({model.name for model in load_models(spark, model_path)})
-        raise RequestError(f"{model_path} holds no {model_name} model, only: {', '.join(found) or 'nothing'}")
-    return score_all(spark, data_path, models, predictions_path)
+    groups = load_in_groups(spark, model_path, model_kind(model_name).name, labels_path, relabel=relabel)
+    first_group = next(groups, [])
+    if not first_group and not missing_ok:
+        kinds = read_model_table(spark, model_path).select("model_name").distinct().collect()
+        found = ", ".join(sorted(name for (name,) in kinds))
+        raise RequestError(f"{model_path} holds no {model_name} model, only: {found or 'nothing'}")
+    return _score_groups(spark, data_path, chain([first_group], groups), predictions_path, numbered)
 
 
-def score_all(spark: SparkSession, data_path: str, models: Sequence[Model], predictions_path: str) -> Scoring:
-    """Score text files or a table of lines with all ``models`` in one pass, replacing earlier output.
+def score_all(
+    spark: SparkSession, data_path: str, models: Sequence[Model], predictions_path: str, *, numbered: bool = False
+) -> Scoring:
+    """Score text files or a table of lines with all ``models`` in one scan, replacing earlier output.
 
     Each model gets a folder ``model_id=...`` of JSON lines with ``line_id``, ``prediction`` and, for a classifier,
-    ``probability``. Text files bring no ids of their own, so their lines are also named by ``file_name`` and
-    ``line_no``. Lines that cannot be scored are left out and counted.
+    ``probability``. Text files bring no ids of their own, so their lines are also placed by ``file_name`` and ``block``
+    (see ``read_lines``), or by ``line_no`` if ``numbered``, which takes a second scan. Lines that cannot be scored are
+    left out and counted.
     """
-    keys = ["line_id"] if is_table(spark, data_path) else ["line_id", "file_name", "line_no"]
-    parsed = parse_for(models, read_lines(spark, data_path, numbered=True)).select(*keys, "features")
+    return _score_groups(spark, data_path, [models], predictions_path, numbered)
 
-    # Lines are counted before each model gets its copy, so counting costs the same for any number of models.
-    reasons = {INVALID_LINE: "features IS NULL"}
-    if any(model.takes_counts for model in models):
-        reasons[NEGATIVE_FEATURE] = HAS_NEGATIVE_FEATURE
-    tally = Tally(reasons | {model.model_id: can_score(model) for model in models})
-    records = score_with_each(tally.watch(parsed), models).select("model_id", *keys, "prediction", "probability")
-    storage.write_folder(records, predictions_path, "json", "model_id")
 
-    counts = tally.counts()
-    n_scored = {model.model_id: counts[model.model_id] for model in models}
-    left_out = {reason: counts[reason] for reason in reasons if counts[reason]}
-    for model in models:
-        log.info("scored %d rows with %s model %d", n_scored[model.model_id], model.name, model.model_id)
+def line_keys(spark: SparkSession, data_path: str, numbered: bool = False) -> list[str]:
+    """The columns by which a prediction names its line."""
+    return ["line_id"] if is_table(spark, data_path) else ["line_id", "file_name", "line_no" if numbered else "block"]
+
+
+def _score_groups(
+    spark: SparkSession, data_path: str, groups: Iterable[Sequence[Model]], predictions_path: str, numbered: bool
+) -> Scoring:
+    keys, n_scored, left_out = line_keys(spark, data_path, numbered), {}, {}
+    with fixed_blocks(spark):
+        lines = read_lines(spark, data_path, numbered=numbered)
+        for models in groups:
+            # Lines are counted before each model gets its copy, so counting costs the same for any number of models.
+            reasons = {INVALID_LINE: "features IS NULL"}
+            if any(model.takes_counts for model in models):
+                reasons[NEGATIVE_FEATURE] = HAS_NEGATIVE_FEATURE
+            tally = Tally(reasons | {model.model_id: can_score(model) for model in models})
+            scored = score_with_each(tally.watch(parse_for(models, lines).select(*keys, "features")), models)
+            records = scored.select("model_id", *keys, "prediction", "probability")
+            if n_scored:
+                records.write.mode("append").partitionBy("model_id").json(predictions_path)
+            else:
+                storage.write_folder(records, predictions_path, "json", "model_id")
+
+            counts = tally.counts()
+            left_out |= {reason: counts[reason] for reason in reasons if counts[reason]}
+            for model in models:
+                n_scored[model.model_id] = counts[model.model_id]
+                log.info("scored %d rows with %s model %d", counts[model.model_id], model.name, model.model_id)
     log.info("left out: %s", left_out or "none")
     return Scoring(n_scored, left_out)
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Row
 from featurelab.errors import Refusal
 from featurelab.frames import cached, concurrently
 from featurelab.jobs.training import save_training
-from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
-from featurelab.operators.evaluation import accuracy, regression_errors
+from featurelab.operators.evaluation import errors
 from featurelab.operators.examples import TRAINING_COLUMNS
 from featurelab.operators.training import fit
 from featurelab.sources import storage
@@ -67,12 +66,5 @@ def _train(request: Row, training_sets: Mapping[str, DataFrame], folder: ModelFo
     parsed = training_sets[recipe.kind.name].select(*TRAINING_COLUMNS)
     training = fit(parsed, recipe, request.request_id)
     save_training(parsed.sparkSession, training, *folder.paths)
-    n_lines, error = _training_error(parsed, training.model)
+    n_lines, error = errors(parsed, [training.model]).select("n_lines", "error").first()
     return {"status": "trained", "n_lines": n_lines, "training_error": error}
-
-
-def _training_error(parsed: DataFrame, model: Model) -> Row:
-    """The lines that the model can score, and its share of wrong labels or root mean squared error on them."""
-    if model.is_classifier:
-        return accuracy(parsed, [model]).selectExpr("n_lines", "1 - accuracy").first()
-    return regression_errors(parsed, [model]).select("n_lines", "rmse").first()

@@ -44,6 +44,12 @@ def write_report(spark: SparkSession, path: str, picks: Iterable[tuple[str, Iter
     storage.write_text(spark, path, "".join(report_line(method, features) + "\n" for method, features in picks))
 
 
+def read_report(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The features of each method in a report."""
+    lines = map(str.split, storage.read_text(spark, path).splitlines())
+    return {method: list(map(int, features)) for method, *features in lines}
+
+
 def select_features(
     spark: SparkSession,
     input_path: str,
@@ -73,7 +79,7 @@ def select_features(
         examples, criteria = parsed.where(IS_VALID), [method for method in methods if method != LASSO]
         selectors = [
             lambda: select_by_information(examples, criteria, n_features, beta=beta),
-            lambda: select_by_lasso(examples, n_features) if LASSO in methods else None,
+            lambda: select_by_lasso(examples, n_features, cache=False) if LASSO in methods else None,
         ]
         picks, search = concurrently(spark, call, selectors)
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurelab.functions.sparse_vectors import EVERY_LINE
 from featurelab.models.recipe import Recipe
 from featurelab.operators import naive_bayes
 from featurelab.operators.examples import TRAINING_COLUMNS
+from featurelab.operators.scoring import NEGATIVE_FEATURE
 from featurelab.operators.training import Training, fit
 from featurelab.sources.lines import IS_VALID, read_lines
 from featurelab.sources.model_store import save_model
@@ -29,20 +32,24 @@ def train(
     params: str = "{}",
     *,
     layout: TabbedLayout | None = None,
+    labels: Sequence[float] | None = None,
     multinomial: bool = False,
     strict: bool = False,
 ) -> Training:
     """Fit ``model_name`` to tab-separated lines (features, label, weight) and save it, replacing an earlier model.
 
-    ``data_path`` names text files or a table of lines, and ``params`` is a JSON object of overrides, checked before
-    any data is read; a key that the model does not know is reported, or refused if ``strict``. Lines that cannot be
-    used are left out and counted. A classifier's labels are written to ``labels_path``, most frequent first. Without a
-    ``layout``, the width is that of most lines. A logistic model is multinomial from three labels on, or always if
-    ``multinomial``.
+    ``data_path`` names text files or a table of lines. ``params`` is a JSON object of overrides, checked before any
+    data is read; it may also hold the estimator's memory, checkpoint and solver settings. A key that the model does not
+    know is reported, or refused if ``strict``.
+
+    Lines that cannot be used are left out and counted, as are those with another label than the given ``labels``.
+    Without a ``layout``, the width is that of most lines. A classifier's labels are written to ``labels_path``, most
+    frequent first. A logistic model is multinomial from three labels on, or always if ``multinomial``.
     """
     recipe = _parse_request(model_name, params, strict)
     lines = read_lines(spark, data_path)
-    parsed = parse_tabbed(lines, layout or infer_layout(lines)).select(*TRAINING_COLUMNS)
+    layout = layout or infer_layout(lines)
+    parsed = parse_tabbed(lines, replace(layout, labels=tuple(labels)) if labels else layout).select(*TRAINING_COLUMNS)
     training = fit(parsed, recipe.multinomial() if multinomial else recipe)
     save_training(spark, training, model_path, labels_path)
     return training
@@ -63,23 +70,38 @@ def train_sparse_naive_bayes(
     params: str = "{}",
     *,
     labels: Sequence[float] | None = BINARY_LABELS,
-) -> DataFrame:
+) -> tuple[Training, DataFrame]:
     """Like ``train`` for ``naive_bayes``, on sparse text that is too wide to be written out as columns.
 
-    Gives the ``total`` of each ``label`` and ``feature`` that the model was computed from. To the Bernoulli model a
-    negative value is just present; the multinomial model leaves such lines out.
+    Also gives the ``total`` of each ``label`` and ``feature`` that the model was computed from. To the Bernoulli model
+    a negative value is just present; the multinomial model leaves such lines out.
     """
     recipe = _parse_request("naive_bayes", params)
-    examples = parse_sparse(read_lines(spark, data_path), labels).where(IS_VALID)
-    if recipe.settings["modelType"] == "multinomial":
-        examples = examples.where("coalesce(array_min(feature_values), 0) >= 0")
-    totals = checkpoint(naive_bayes.sparse_totals(examples, recipe))
-    save_model(spark, naive_bayes.from_sparse_totals(totals, recipe), model_path, labels_path)
-    return totals
+    training, totals = fit_sparse_naive_bayes(parse_sparse(read_lines(spark, data_path), labels), recipe)
+    save_training(spark, training, model_path, labels_path)
+    return training, totals
+
+
+def fit_sparse_naive_bayes(parsed: DataFrame, recipe: Recipe) -> tuple[Training, DataFrame]:
+    """One pass over the lines of ``parse_sparse``, in which those that are left out count as lines without entries."""
+    is_negative = f"{recipe.settings['modelType'] == 'multinomial'} AND array_min(feature_values) < 0"
+    marked = parsed.selectExpr("*", f"coalesce(reason, IF({is_negative}, '{NEGATIVE_FEATURE}', NULL)) AS fault")
+    rows = marked.selectExpr(
+        "fault AS reason",
+        "IF(fault IS NULL, label, NULL) AS label",
+        *(f"IF(fault IS NULL, {name}, array()) AS {name}" for name in ("features", "feature_values")),
+    )
+    counted = checkpoint(naive_bayes.sparse_totals(rows, recipe, "reason"))
+    totals = counted.where(IS_VALID).drop("reason")
+    model = naive_bayes.from_sparse_totals(totals, recipe)
+    lines = counted.where(f"feature = {EVERY_LINE}").collect()
+    label_counts = {row.label: int(row.total) for row in lines if not row.reason}
+    left_out = {row.reason: int(row.total) for row in lines if row.reason}
+    return Training(model, sum(label_counts.values()), label_counts, left_out), totals
 
 
 def _parse_request(model_name: str, params: str, strict: bool = False) -> Recipe:
-    recipe = Recipe.parse(model_name, params, strict=strict)
+    recipe = Recipe.parse(model_name, params, strict=strict, with_unlisted=True)
     if recipe.ignored:
         log.warning("%s has no parameter named %s", model_name, ", ".join(map(repr, recipe.ignored)))
     return recipe

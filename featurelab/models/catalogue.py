@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from featurelab.errors import RequestError
 
@@ -37,18 +37,33 @@ class Integer(Parameter):
         return f"must be an integer from {self.low} to {self.high}"
 
 
+@dataclass(frozen=True)
+class Interval(Integer):
+    """Every so many steps, or never."""
+
+    low: int = -1
+
+    def convert(self, value: object) -> int | None:
+        return super().convert(value) or None
+
+    def describe(self) -> str:
+        return "must be a positive integer, or -1 for never"
+
+
 @dataclass(frozen=True)
 class Decimal(Parameter):
+    """From 0, or from just ``above`` some number, up to ``high``."""
+
     high: float = math.inf
-    may_be_zero: bool = True
+    above: float | None = None
 
     def convert(self, value: object) -> float | None:
         in_range = type(value) in (int, float) and 0 <= value <= min(self.high, sys.float_info.max)
-        return float(value) if in_range and (value > 0 or self.may_be_zero) else None
+        return float(value) if in_range and (self.above is None or value > self.above) else None
 
     def describe(self) -> str:
-        lower = "at least 0" if self.may_be_zero else "above 0"
-        return f"must be a number that is {lower}" + (f" and at most {self.high:g}" if self.high < math.inf else "")
+        lower = "at least 0" if self.above is None else f"above {self.above:g}"
+        return f"must be a number that is {lower}" + (f" and at most {self.high}" if self.high < math.inf else "")
 
 
 @dataclass(frozen=True)
@@ -95,14 +110,14 @@ _TREE = {
 }
 _CLASS_TREE = _TREE | _CLASSIFIER | {"impurity": Choice("gini", ("gini", "entropy"))}
 _REGRESSION_TREE = _TREE | {"impurity": Choice("variance", ("variance",))}
-_SUBSAMPLING = {"subsamplingRate": Decimal(1.0, high=1, may_be_zero=False)}
+_SUBSAMPLING = {"subsamplingRate": Decimal(1.0, high=1, above=0)}
 _FOREST = {
     "numTrees": Integer(20, low=1),
     "featureSubsetStrategy": Choice("auto", ("auto", "all", "onethird", "sqrt", "log2")),
 }
 _BOOSTING = {
     "maxIter": Integer(20, low=1),
-    "stepSize": Decimal(0.1, high=1, may_be_zero=False),
+    "stepSize": Decimal(0.1, high=1, above=0),
     "lossType": Choice("squared", ("squared", "absolute")),
 }
 
@@ -122,9 +137,34 @@ KINDS = {
 CLASSIFIERS = tuple(name for name, kind in KINDS.items() if kind.is_classifier)
 REGRESSORS = tuple(name for name, kind in KINDS.items() if not kind.is_classifier)
 
+# The estimators' other parameters, which the training job takes from whoever runs it, but never from a submitted
+# request. They have no defaults here, so Spark's own hold.
+_SOLVER_SETTINGS = {"aggregationDepth": Integer(low=2), "maxBlockSizeInMB": Decimal()}
+_REGRESSION_SETTINGS = {
+    "solver": Choice(None, ("auto", "normal", "l-bfgs")),
+    "loss": Choice(None, ("squaredError", "huber")),
+    "epsilon": Decimal(above=1),
+}
+_TREE_SETTINGS = {
+    "maxMemoryInMB": Integer(),
+    "checkpointInterval": Interval(),
+    "minWeightFractionPerNode": Decimal(high=math.nextafter(0.5, 0)),
+    "weightCol": _PENALISED["weightCol"],
+}
+_BOOSTING_SETTINGS = {
+    "featureSubsetStrategy": replace(_FOREST["featureSubsetStrategy"], default=None),
+    "validationTol": Decimal(),
+}
+UNLISTED = dict.fromkeys(KINDS, _TREE_SETTINGS) | {
+    "logistic": _SOLVER_SETTINGS | {"family": Choice(None, ("auto", "binomial", "multinomial"))},
+    "linear": _SOLVER_SETTINGS | _REGRESSION_SETTINGS,
+    "naive_bayes": {"weightCol": Parameter()},
+    "boosted_regressor": _TREE_SETTINGS | _BOOSTING_SETTINGS,
+}
+
 
-def model_kind(name: str | None) -> ModelKind:
-    """The kind with exactly this name."""
+def model_kind(name: str | None, *, with_unlisted: bool = False) -> ModelKind:
+    """The kind with exactly this name, if asked for with its ``UNLISTED`` parameters too."""
     if name not in KINDS:
         raise RequestError(f"unknown model name {name!r}; choose from {', '.join(KINDS)}")
-    return KINDS[name]
+    return replace(KINDS[name], parameters=KINDS[name].parameters | UNLISTED[name]) if with_unlisted else KINDS[name]

@@ -14,6 +14,9 @@ from featurelab.models.catalogue import KINDS, Value
 
 NO_FEATURE = -1
 
+# The most numbers in a model, and in all the models of one pass, which every Python worker holds. They are 400 MB.
+MAX_SIZE = 50_000_000
+
 # Stands in for the logarithm of 0. Its exponential is still 0, but multiplied by a feature of 0 it gives 0, not NaN.
 LOG_OF_ZERO = -1000.0
 
@@ -51,29 +54,6 @@ class Tree:
             depth, level = depth + 1, {child for node in splits for child in (node.left_node, node.right_node)}
         return depth
 
-    def cut(self, depth: int) -> Tree:
-        """The classification tree as it was when it had grown ``depth`` splits deep."""
-        nodes: list[Node] = []
-
-        def counts(node: Node) -> np.ndarray:
-            if node.is_leaf:
-                return np.array(node.leaf)
-            return counts(self.nodes[node.left_node]) + counts(self.nodes[node.right_node])
-
-        def copy(node: Node, splits_left: int) -> int:
-            position = len(nodes)
-            if node.is_leaf or splits_left == 0:
-                nodes.append(Node.of_leaf(counts(node).tolist()))
-            else:
-                nodes.append(node)
-                left = copy(self.nodes[node.left_node], splits_left - 1)
-                right = copy(self.nodes[node.right_node], splits_left - 1)
-                nodes[position] = node._replace(left_node=left, right_node=right)
-            return position
-
-        copy(self.nodes[0], depth)
-        return Tree(tuple(nodes), self.weight)
-
 
 @dataclass(frozen=True)
 class Model:

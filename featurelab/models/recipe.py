@@ -63,9 +63,11 @@ class Recipe:
     ignored: tuple[str, ...] = ()
 
     @classmethod
-    def parse(cls, model_name: str | None, params: str | None = "{}", *, strict: bool = False) -> Recipe:
+    def parse(
+        cls, model_name: str | None, params: str | None = "{}", *, strict: bool = False, with_unlisted: bool = False
+    ) -> Recipe:
         """Check a request before any data is read. With ``strict``, an unknown key is refused and not ignored."""
-        kind = model_kind(model_name)
+        kind = model_kind(model_name, with_unlisted=with_unlisted)
         bindings = bind(kind, params)
         ignored = tuple(name for name, outcome, _ in bindings if outcome == IGNORED)
         unusable = [name for name, outcome, _ in bindings if outcome == UNUSABLE]

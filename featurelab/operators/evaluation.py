@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame
 
 from featurelab.frames import aggregate, small_table
 from featurelab.functions.formulas import POSITIVE_PROBABILITY
-from featurelab.functions.sql import array, constants, double
+from featurelab.functions.sql import array, constants, double, is_in
 from featurelab.models.model import Model
 from featurelab.operators.scoring import prediction_of, score_with_each
 
-# Of scored examples: the share whose prediction is their label.
+# Of scored examples: the share whose prediction is their label, and the root mean squared error.
 ACCURACY = "avg(DOUBLE(prediction = label))"
+RMSE = "sqrt(avg((prediction - label) * (prediction - label)))"
+
+
+def error_of(models: Sequence[Model]) -> str:
+    """Of scored examples by ``model_id``: a classifier's share of wrong labels, or a regressor's ``RMSE``."""
+    is_classifier = is_in("model_id", (model.model_id for model in models if model.is_classifier))
+    return f"IF({is_classifier}, avg(DOUBLE(prediction != label)), {RMSE})"
+
+
+def errors(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """``n_lines`` scored and the ``error_of`` them, by ``model_id``."""
+    return aggregate(score_with_each(examples, models), ["model_id"], n_lines="count(*)", error=error_of(models))
 
 
 def accuracy(examples: DataFrame, models: Sequence[Model]) -> DataFrame:

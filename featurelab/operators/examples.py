@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from featurelab.errors import NoExamplesError
-from featurelab.frames import collect_bounded
+from featurelab.errors import InputError, NoExamplesError
 from featurelab.models.recipe import Recipe
 from featurelab.operators.labels import MAX_LABELS
 from featurelab.operators.scoring import HAS_NEGATIVE_FEATURE, NEGATIVE_FEATURE
@@ -21,8 +19,6 @@ TRAINING_COLUMNS = ("reason", "label", "weight", "features")
 WEIGHT_NOT_POSITIVE = "weight_not_positive"
 REASONS = (*tabbed.REASONS, NEGATIVE_FEATURE, WEIGHT_NOT_POSITIVE)
 
-LINES_FOR_CENTRE = 101
-
 
 def mark_unusable(parsed: DataFrame, recipe: Recipe) -> DataFrame:
     """Give a ``reason`` also to the valid lines that ``recipe`` cannot learn from."""
@@ -35,16 +31,12 @@ def mark_unusable(parsed: DataFrame, recipe: Recipe) -> DataFrame:
     return parsed.withColumn("reason", F.expr(f"coalesce(reason, {reason})"))
 
 
-def typical_line(rows: DataFrame) -> np.ndarray:
-    """Features and, last, a label to measure all others from. No model depends on them, but rounding errors do.
-
-    Measured from 0, a large offset would cancel the digits of a variance, and that of a constant could come out as
-    1e-17 in place of 0, which standardising would blow up.
-    """
-    lines = rows.where(IS_VALID).select("features", "label").take(LINES_FOR_CENTRE)
-    if not lines:
+def width_of(rows: DataFrame) -> int:
+    """The number of features, which is the same in all usable lines."""
+    line = rows.where(IS_VALID).selectExpr("size(features)").first()
+    if line is None:
         raise NoExamplesError("no line is left to train on")
-    return np.median([[*features, label] for features, label in lines], axis=0)
+    return line[0]
 
 
 @dataclass(frozen=True)
@@ -64,8 +56,10 @@ class Census:
             F.expr("IF(min(label) = max(label), min(label), NULL) AS only_label"),
             *further_measures,
         )
-        groups = collect_bounded(summary, MAX_LABELS, "labels")
+        groups = summary.take(len(REASONS) + MAX_LABELS + 1)
         left_out = {group.reason: group.n_lines for group in groups if group.reason}
+        if len(groups) - len(left_out) > MAX_LABELS:
+            raise InputError(f"found more than {MAX_LABELS:,} labels")
         if len(left_out) == len(groups):
             raise NoExamplesError(f"no line is left to train on; left out: {left_out}")
         return cls([group for group in groups if not group.reason], left_out)

@@ -51,10 +51,13 @@ class ValueCounts:
     @classmethod
     def of_stored(cls, counts: DataFrame, by: Sequence[str] = ()) -> ValueCounts:
         """For counts that are cached or written already."""
-        totals = counts.where(f"feature = {EVERY_LINE}").selectExpr(*by, "label", "n_lines")
+        totals = counts.where(f"feature = {EVERY_LINE}")
+        key = f"struct({', '.join([*by, 'label', 'n_lines'])})"
+        by_label = aggregate(totals, ["label"], sizes=f"collect_list({key})")
         label_sizes: Counter[tuple] = Counter()
-        for *key, n_lines in collect_bounded(totals, MAX_LABELS, "labels"):
-            label_sizes[tuple(key)] += n_lines
+        for row in collect_bounded(by_label, MAX_LABELS, "labels"):
+            for *group, n_lines in row.sizes:
+                label_sizes[tuple(group)] += n_lines
         return cls(counts.where(f"feature != {EVERY_LINE}"), label_sizes, by)
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
-from featurelab.blocks import Blocks
+from featurelab.blocks import Blocks, Rows
 from featurelab.errors import InputError
 from featurelab.frames import collect_columns
-from featurelab.functions.sparse_vectors import EVERY_LINE, as_ml_vectors
+from featurelab.functions.sparse_vectors import EVERY_LINE, SPARSE_COLUMNS, as_ml_vectors
 from featurelab.functions.sql import double
 from featurelab.operators.moments import feature_moments
 from featurelab.sources.sparse import MAX_FEATURES
@@ -49,11 +49,12 @@ LOSS_NOISE = 1e-12
 
 @dataclass(frozen=True)
 class LassoFit:
-    """``coefficients`` holds the non-zero ones by feature, on the features' own scale."""
+    """``coefficients`` holds the non-zero ones by feature, on the features' own scale. ``solver`` found them."""
 
     penalty: float
     intercept: float
     coefficients: dict[int, float]
+    solver: str = "newton"
 
     @classmethod
     def of(cls, penalty: float, intercept: float, features: np.ndarray, coefficients: np.ndarray) -> LassoFit:
@@ -126,19 +127,21 @@ class LassoSolver:
 
     @classmethod
     @contextmanager
-    def on(cls, examples: DataFrame) -> Iterator[LassoSolver]:
-        """A solver for the length of the block. It reads ``examples`` three times and then a cache of its own."""
-        label_sizes = examples.groupBy("label").count().orderBy("label").take(3)
+    def on(cls, examples: DataFrame, *, cache: bool = True) -> Iterator[LassoSolver]:
+        """A solver for the block. It reads ``examples`` once, into a ``cache``; turn that off if they come from one."""
+        examples = examples.select(*SPARSE_COLUMNS)
+        with Blocks.of(examples) if cache else nullcontext(Rows(examples)) as source:
+            yield cls(source)
+
+    def __init__(self, source: Blocks | Rows) -> None:
+        label_sizes = source.rows.groupBy("label").count().orderBy("label").take(3)
         if len(label_sizes) != 2:
             raise InputError(f"a lasso fit needs exactly two labels, but found {[label for label, _ in label_sizes]}")
-        (_, n_negative), (positive, n_positive) = label_sizes
-        examples = examples.selectExpr(f"DOUBLE(label = {double(positive)}) AS label", "features", "feature_values")
-        with Blocks.of(examples) as blocks:
-            yield cls(examples, blocks, n_negative, n_positive)
-
-    def __init__(self, examples: DataFrame, blocks: Blocks, n_negative: int, n_positive: int) -> None:
-        self._examples, self._blocks, self._n_lines = examples, blocks, n_negative + n_positive
-        self.moments = feature_moments(examples)
+        (_, n_negative), (self._positive, n_positive) = label_sizes
+        is_positive = f"DOUBLE(label = {double(self._positive)}) AS label"
+        self._examples = source.rows.selectExpr(is_positive, "features", "feature_values")
+        self._source, self._n_lines = source, n_negative + n_positive
+        self.moments = feature_moments(self._examples)
         self.n_passes = 0
 
         moments = collect_columns(self.moments.where("deviation > 0"), MAX_FEATURES, "features", "feature")
@@ -188,8 +191,8 @@ class LassoSolver:
         working = np.sort(np.argsort(-urgency, kind="stable")[:n_working])
 
         columns = (self._features[working], self._means[working], self._deviations[working], point[working])
-        n_cells = len(working) ** 2
-        means = self._blocks.sum(partial(_partial_sums, *columns), n_cells + self._features[-1] + 3) / self._n_lines
+        n_cells, summarise = len(working) ** 2, partial(_partial_sums, self._positive, *columns)
+        means = self._source.sum(summarise, n_cells + self._features[-1] + 3) / self._n_lines
         self.n_passes += 1
 
         hessian, loss, slopes = means[:n_cells], means[n_cells], means[n_cells + 1 :]
@@ -204,10 +207,12 @@ class LassoSolver:
         (width,) = self.moments.selectExpr("max(feature) + 1").first()
         estimator = LogisticRegression(regParam=penalty, elasticNetParam=1.0, tol=1e-9, maxIter=500)
         fitted = estimator.fit(as_ml_vectors(self._examples, width))
-        return LassoFit.of(penalty, fitted.intercept, np.arange(width), fitted.coefficients.toArray())
+        fit = LassoFit.of(penalty, fitted.intercept, np.arange(width), fitted.coefficients.toArray())
+        return replace(fit, solver="pyspark.ml")
 
 
 def _partial_sums(
+    positive: float,
     features: np.ndarray,
     means: np.ndarray,
     deviations: np.ndarray,
@@ -219,7 +224,7 @@ def _partial_sums(
     column_of[features[1:]] = np.arange(1, len(features))
     hessian, loss, slopes = np.zeros((len(features), len(features))), 0.0, np.zeros(1)
     for batch in batches:
-        labels = batch["label"].to_numpy()
+        labels = batch["label"].to_numpy() == positive
         lines = batch["features"].value_parent_indices().to_numpy()
         present, values = (batch[name].flatten().to_numpy() for name in ("features", "feature_values"))
 

@@ -49,10 +49,10 @@ def from_totals(recipe: Recipe, label_counts: Mapping[float, int], totals: Mappi
     )
 
 
-def sparse_totals(examples: DataFrame, recipe: Recipe) -> DataFrame:
+def sparse_totals(examples: DataFrame, recipe: Recipe, *by: str) -> DataFrame:
     """The ``total`` of each ``label`` and ``feature`` of sparse examples; that of ``EVERY_LINE`` counts the lines."""
     amount = "1D" if _is_bernoulli(recipe) else "value"
-    return aggregate(entries(examples, "label"), ["label", "feature"], total=f"sum({amount})")
+    return aggregate(entries(examples, *by, "label"), [*by, "label", "feature"], total=f"sum({amount})")
 
 
 def from_sparse_totals(totals: DataFrame, recipe: Recipe) -> Model:

@@ -75,7 +75,7 @@ def search_penalty(fit: Callable[[float], LassoFit], k: int) -> PenaltySearch:
     return search
 
 
-def select_by_lasso(examples: DataFrame, k: int) -> PenaltySearch:
+def select_by_lasso(examples: DataFrame, k: int, *, cache: bool = True) -> PenaltySearch:
     """Search sparse examples with two labels for about ``k`` features. Each fit takes a few passes over them."""
-    with LassoSolver.on(examples) as solver:
+    with LassoSolver.on(examples, cache=cache) as solver:
         return search_penalty(partial(solver.fit, tolerance=SEARCH_TOLERANCE), k)

@@ -1,51 +1,93 @@
-"""Ridge regression from sums of products, which take one pass and no cache.
+"""Ridge regression from means and co-moments, which take one pass and no cache.
 
-Both a fit and its squared error depend only on those sums, and the sums of several folds add up. The same pass
-therefore serves any number of folds and penalties. The objective is that of ``pyspark.ml``'s ``LinearRegression``.
+Both a fit and its squared error depend only on those, and those of several folds can be merged (Chan, Golub and
+LeVeque, 1979). The same pass therefore serves any number of folds and penalties. Products are always taken about a
+mean, so a large offset costs no digits. The objective is that of ``pyspark.ml``'s ``LinearRegression``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from featurelab.blocks import sum_over_tasks
-from featurelab.errors import InputError
+from featurelab.blocks import merge_over_tasks
 from featurelab.functions.sql import array
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators.examples import REASONS
 
-# The sums grow with the square of the number of features. Wider lines need an iterative solver.
+# The co-moments grow with the square of the number of features. Wider lines go to an iterative solver.
 MAX_FEATURES = 1_000
 
-# A variance below this share of the mean square is rounding noise.
-NOISE = 1e-12
+# Lines are counted as usable, or under their reason.
+N_COUNTS = 1 + len(REASONS)
 
 
 def is_ridge(recipe: Recipe) -> bool:
-    return recipe.kind.name == "linear" and recipe.settings["regParam"] * recipe.settings["elasticNetParam"] == 0
+    """Whether the recipe asks for something that the normal equations give."""
+    settings = recipe.settings
+    is_direct = settings.get("solver") != "l-bfgs" and settings.get("loss") != "huber"
+    return recipe.kind.name == "linear" and is_direct and settings["regParam"] * settings["elasticNetParam"] == 0
+
+
+class Moments(NamedTuple):
+    """Of some weighted lines. The variables are the features and, last, the label."""
+
+    weight: float
+    lowest: np.ndarray
+    highest: np.ndarray
+    means: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, variables: np.ndarray, weights: np.ndarray) -> Moments:
+        means = weights @ variables / (weights.sum() or 1.0)
+        extremes = variables.min(axis=0, initial=np.inf), variables.max(axis=0, initial=-np.inf)
+        return cls(weights.sum(), *extremes, means, (variables - means).T * weights @ (variables - means))
+
+    def merged(self, other: Moments) -> Moments:
+        heavy, light = (self, other) if self.weight >= other.weight else (other, self)
+        weight, gap = heavy.weight + light.weight, light.means - heavy.means
+        shift = gap * (light.weight / (weight or 1.0))
+        extremes = np.minimum(self.lowest, other.lowest), np.maximum(self.highest, other.highest)
+        products = heavy.products + light.products + heavy.weight * np.outer(gap, shift)
+        return Moments(weight, *extremes, heavy.means + shift, products)
+
+    def solve(self, penalty: float) -> tuple[float, np.ndarray]:
+        """The intercept and the coefficients. A constant feature gets 0, and with a constant label all do."""
+        covariances, coefficients = self.products / self.weight, np.zeros(len(self.means) - 1)
+        varies = (self.lowest < self.highest) & (np.diag(covariances) > 0)
+        if varies[-1]:
+            used = np.flatnonzero(varies)
+            deviations = np.sqrt(np.diag(covariances)[used])
+            correlations = covariances[np.ix_(used, used)] / np.outer(deviations, deviations)
+            system = correlations[:-1, :-1] + penalty / deviations[-1] * np.eye(len(used) - 1)
+            standardised = np.linalg.lstsq(system, correlations[:-1, -1])[0]
+            coefficients[used[:-1]] = standardised * deviations[-1] / deviations[:-1]
+        return float(self.means[-1] - coefficients @ self.means[:-1]), coefficients
+
+    def squared_error(self, intercept: float, coefficients: np.ndarray) -> float:
+        contrast = np.append(coefficients, -1.0)
+        return max(contrast @ self.products @ contrast, 0.0) + self.weight * (intercept + contrast @ self.means) ** 2
 
 
 @dataclass(frozen=True)
 class Products:
-    """For each fold, the weighted sums of products of 1, the features and the label, measured from ``origin``."""
+    """The ``Moments`` of each fold that has lines."""
 
-    origin: np.ndarray
-    by_fold: np.ndarray
+    by_fold: list[Moments]
     n_lines: int
     left_out: dict[str, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, origin: np.ndarray, *, is_weighted: bool = False, n_folds: int = 1) -> Products:
+    def of(cls, rows: DataFrame, n_features: int, *, is_weighted: bool = False, n_folds: int = 1) -> Products:
         """Sum up the rows without a ``reason`` and count the others. With several folds, rows need a ``fold``."""
-        if len(origin) - 1 > MAX_FEATURES:
-            raise InputError(f"sums of products take at most {MAX_FEATURES:,} features, not {len(origin) - 1:,}")
         inputs = rows.selectExpr(
             f"coalesce(array_position({array(map(repr, REASONS))}, reason), 0) AS reason",
             "fold" if n_folds > 1 else "0 AS fold",
@@ -53,54 +95,49 @@ class Products:
             "features",
             "label",
         )
-        shape, n_counts = (n_folds, len(origin) + 1, len(origin) + 1), len(REASONS) + 1
-        sums = sum_over_tasks(inputs, partial(_counts_and_products, origin, shape), n_counts + np.prod(shape))
-        n_lines, *n_left_out = map(int, sums[:n_counts])
+        width = n_features + 1
+        summary = merge_over_tasks(inputs, partial(_summarise, width, n_folds), partial(_merge, width))
+        n_lines, *n_left_out = map(int, summary[:N_COUNTS])
         left_out = {reason: count for reason, count in zip(REASONS, n_left_out, strict=True) if count}
-        by_fold = sums[n_counts:].reshape(shape)
-        return cls(origin, by_fold[by_fold[:, 0, 0] > 0], n_lines, left_out)
+        return cls([fold for fold in _folds(width, summary) if fold.weight > 0], n_lines, left_out)
 
     def model(self, recipe: Recipe) -> Model:
         """The fit to all lines."""
-        intercept, *coefficients = _solve(self.by_fold.sum(axis=0), recipe.settings["regParam"]).tolist()
-        intercept += float(self.origin[-1] - self.origin[:-1] @ coefficients)
-        return Model("linear", len(coefficients), (), [intercept], [coefficients], params=recipe.settings)
+        intercept, coefficients = reduce(Moments.merged, self.by_fold).solve(recipe.settings["regParam"])
+        return Model("linear", len(coefficients), (), [intercept], [coefficients.tolist()], params=recipe.settings)
 
     def held_out_rmse(self, penalty: float) -> float:
         """The root mean squared error when each line is predicted by the fit to the other folds."""
         squared_error = 0.0
-        for fold, held_out in enumerate(self.by_fold):
-            contrast = np.append(_solve(np.delete(self.by_fold, fold, axis=0).sum(axis=0), penalty), -1.0)
-            squared_error += max(contrast @ held_out @ contrast, 0.0)
-        return float(np.sqrt(squared_error / self.by_fold[:, 0, 0].sum()))
-
-
-def _solve(products: np.ndarray, penalty: float) -> np.ndarray:
-    """The intercept and then the coefficients. A constant feature gets 0, and with a constant label all do."""
-    means, mean_products = products[0, 1:] / products[0, 0], products[1:, 1:] / products[0, 0]
-    covariances = mean_products - np.outer(means, means)
-    varies = np.diag(covariances) > NOISE * np.diag(mean_products)
-    coefficients = np.zeros(len(means) - 1)
-    if varies[-1]:
-        used = np.flatnonzero(varies)
-        deviations = np.sqrt(np.diag(covariances)[used])
-        correlations = covariances[np.ix_(used, used)] / np.outer(deviations, deviations)
-        system = correlations[:-1, :-1] + penalty / deviations[-1] * np.eye(len(used) - 1)
-        standardised = np.linalg.lstsq(system, correlations[:-1, -1])[0]
-        coefficients[used[:-1]] = standardised * deviations[-1] / deviations[:-1]
-    return np.append(means[-1] - coefficients @ means[:-1], coefficients)
-
-
-def _counts_and_products(origin: np.ndarray, shape: tuple[int, ...], batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    counts, products = np.zeros(len(REASONS) + 1), np.zeros(shape)
+        for held_out in self.by_fold:
+            others = reduce(Moments.merged, (fold for fold in self.by_fold if fold is not held_out))
+            squared_error += held_out.squared_error(*others.solve(penalty))
+        return float(np.sqrt(squared_error / sum(fold.weight for fold in self.by_fold)))
+
+
+def _summarise(width: int, n_folds: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    counts, folds = np.zeros(N_COUNTS), [Moments.of(np.zeros((0, width)), np.zeros(0))] * n_folds
     for batch in batches:
         reasons = batch["reason"].to_numpy()
-        counts += np.bincount(reasons, minlength=len(counts))
+        counts += np.bincount(reasons, minlength=N_COUNTS)
         usable = batch.filter(reasons == 0)
-        features = usable["features"].flatten().to_numpy().reshape(len(usable), len(origin) - 1)
-        variables = np.column_stack([np.ones(len(usable)), features, usable["label"]]) - np.append(0.0, origin)
-        weighted = variables * usable["weight"].to_numpy()[:, None]
-        for fold, sums in enumerate(products):
+        features = usable["features"].flatten().to_numpy().reshape(len(usable), width - 1)
+        variables, weights = np.column_stack([features, usable["label"]]), usable["weight"].to_numpy()
+        for fold in range(n_folds):
             is_inside = usable["fold"].to_numpy() == fold
-            sums += weighted[is_inside].T @ variables[is_inside]
-    return np.append(counts, products)
+            folds[fold] = folds[fold].merged(Moments.of(variables[is_inside], weights[is_inside]))
+    return _as_vector(counts, folds)
+
+
+def _merge(width: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _as_vector(one[:N_COUNTS] + other[:N_COUNTS], map(Moments.merged, _folds(width, one), _folds(width, other)))
+
+
+def _as_vector(counts: np.ndarray, folds: Iterable[Moments]) -> np.ndarray:
+    return np.concatenate([counts, *(np.ravel(part) for fold in folds for part in fold)])
+
+
+def _folds(width: int, summary: np.ndarray) -> list[Moments]:
+    folds = summary[N_COUNTS:].reshape(-1, 1 + (3 + width) * width)
+    tables = folds[:, 1:].reshape(len(folds), -1, width)
+    return [Moments(weight, *table[:3], table[3:]) for weight, table in zip(folds[:, 0], tables)]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.frames import unpack
 from featurelab.functions import formulas
-from featurelab.functions.batch_scoring import batch_outcome
+from featurelab.functions.batch_scoring import OUTCOME, batch_outcome
 from featurelab.functions.sql import constants, is_in
 from featurelab.models.model import Model
 
@@ -31,12 +32,20 @@ def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     - ``prediction``: a regressor's value, or the label (not the index) of the most probable class, with ties going to
       the lowest class index;
     - ``probability``: a classifier's probabilities, in ascending order of the labels.
+
+    How a model is computed follows from its kind alone, so its scores never depend on which others are in the pass.
     """
     routed = rows.selectExpr("*", f"{_status(models)} AS status")
-    if formulas.can_express(models):
-        return _apply_formulas(routed, models)
-    position = F.expr(f"IF({IS_SCORED}, array_position({_ids(models)}, model_id), 0)")
-    return unpack(routed, batch_outcome(models, position, F.col("features")))
+    sums = [model for model in models if formulas.can_express(model)]
+    others = [model for model in models if not formulas.can_express(model)]
+    if not others:
+        return _apply_formulas(routed, sums)
+    position = F.expr(f"IF({IS_SCORED}, array_position({_ids(others)}, model_id), 0)")
+    outcome = batch_outcome(others, position, F.col("features"))
+    if not sums:
+        return unpack(routed, outcome)
+    both = _apply_formulas(unpack(routed, F.struct(outcome.alias("in_batch"))), sums)
+    return both.withColumns({name: F.coalesce(name, f"in_batch.{name}") for name in OUTCOME.names}).drop("in_batch")
 
 
 def offer_to_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -86,10 +95,11 @@ def _status(models: Sequence[Model]) -> str:
 
 def _apply_formulas(routed: DataFrame, models: Sequence[Model]) -> DataFrame:
     classifiers = [model for model in models if model.is_classifier]
+    margin = partial(formulas.margin, as_loop=sum(model.n_features for model in models) > formulas.MAX_COEFFICIENTS)
     return routed.selectExpr(
         "*",
         f"IF({IS_SCORED}, model_id, NULL) AS scored_by",
-        f"{_by_model(models, 'scored_by', formulas.margin, 'DOUBLE')} AS margin",
+        f"{_by_model(models, 'scored_by', margin, 'DOUBLE')} AS margin",
         "INT(NULL) AS leaf",
         f"{_by_model(models, 'scored_by', formulas.prediction, 'DOUBLE')} AS prediction",
         f"{_by_model(classifiers, 'scored_by', formulas.probability, 'ARRAY<DOUBLE>')} AS probability",

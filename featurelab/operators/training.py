@@ -10,19 +10,24 @@ from contextlib import nullcontext, suppress
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml import Model as FittedModel
 from pyspark.ml import classification, regression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.errors import InputError, NoExamplesError
+from featurelab.errors import InputError, NoExamplesError, RequestError
 from featurelab.frames import cached, concurrently
 from featurelab.functions.sql import constants, for_each
 from featurelab.models.model import Model, Node, Tree
 from featurelab.models.recipe import Recipe
 from featurelab.operators import naive_bayes, ridge
-from featurelab.operators.examples import Census, mark_unusable, typical_line
+from featurelab.operators.examples import Census, mark_unusable, width_of
 from featurelab.operators.labels import in_class_order
+from featurelab.sources import storage
 from featurelab.sources.lines import IS_VALID
 from featurelab.sources.mllib_trees import read_trees
 
@@ -35,6 +40,9 @@ TREE_ESTIMATORS = {
     "boosted_regressor": regression.GBTRegressor,
 }
 
+# The two ways to a model.
+FROM_SUMS, BY_ESTIMATOR = "sums", "pyspark.ml"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -44,6 +52,7 @@ class Training:
     n_lines: int
     label_counts: dict[float, int]
     left_out: dict[str, int]
+    solver: str = FROM_SUMS
 
 
 def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0, *, cache: bool = True) -> Training:
@@ -56,11 +65,12 @@ def fit(parsed: DataFrame, recipe: Recipe, model_id: int = 0, *, cache: bool = T
     rows = mark_unusable(parsed, recipe)
     if recipe.kind.name == "naive_bayes":
         training = _fit_naive_bayes(rows, recipe)
-    elif ridge.is_ridge(recipe) and len(origin := typical_line(rows)) - 1 <= ridge.MAX_FEATURES:
-        products = ridge.Products.of(rows, origin, is_weighted=recipe.is_weighted)
+    elif ridge.is_ridge(recipe) and (n_features := width_of(rows)) <= ridge.MAX_FEATURES:
+        products = ridge.Products.of(rows, n_features, is_weighted=recipe.is_weighted)
         training = Training(products.model(recipe), products.n_lines, {}, products.left_out)
     else:
-        with cached(parsed) if cache else nullcontext():
+        # The estimators hold their own form of the lines in memory.
+        with cached(parsed, StorageLevel.DISK_ONLY) if cache else nullcontext():
             training = _fit_estimator(rows, recipe)
     return replace(training, model=replace(training.model, model_id=model_id))
 
@@ -90,19 +100,47 @@ def _fit_naive_bayes(rows: DataFrame, recipe: Recipe) -> Training:
 
 
 def _fit_estimator(rows: DataFrame, recipe: Recipe) -> Training:
-    census = Census.take(rows, by_label=recipe.kind.is_classifier)
+    has_trees = recipe.kind.name in TREE_ESTIMATORS
+    if has_trees:
+        # Trees are read from their saved form, so a cluster without a shared folder is refused before any work.
+        storage.shared_folder(rows.sparkSession)
+    census = Census.take(rows, *([] if has_trees else _spread_measures(recipe)), by_label=recipe.kind.is_classifier)
     blank = Model(recipe.kind.name, census.n_features, in_class_order(census.label_counts), params=recipe.settings)
     if census.only_label is not None:
         model = _with_constant(blank, census.only_label)
-    elif blank.name in TREE_ESTIMATORS:
+    elif has_trees:
         model = _with_trees(blank, rows.where(IS_VALID))
     else:
-        model = _with_coefficients(blank, rows.where(IS_VALID))
-    return Training(model, census.n_lines, census.label_counts, census.left_out)
+        model = _with_coefficients(blank, rows.where(IS_VALID), _means(census))
+    return Training(model, census.n_lines, census.label_counts, census.left_out, BY_ESTIMATOR)
+
+
+def _spread_measures(recipe: Recipe) -> list[Column]:
+    """What ``_means`` needs from a census. Lines that are left out stand in as zeros, in groups of their own."""
+    variables = array_to_vector(F.expr(f"IF({IS_VALID}, concat(features, array(label)), array(0D))"))
+    weight = F.expr(f"IF({IS_VALID} AND {recipe.is_weighted}, weight, 1D)")
+    spread = Summarizer.metrics("min", "max", "mean").summary(variables, weight)
+    return [spread.alias("spread"), F.sum(weight).alias("weight")]
+
+
+def _means(census: Census) -> np.ndarray:
+    """The weighted means of the features and, last, of the label. That of a constant is exact."""
+    spreads = [[part.toArray() for part in group.spread] for group in census.groups]
+    lowest, highest, means = np.stack(spreads, axis=1)
+    overall = np.average(means, axis=0, weights=[group.weight for group in census.groups])
+    return overall.clip(lowest.min(axis=0), highest.max(axis=0))
+
+
+def _run_estimator(blank: Model, table: DataFrame) -> FittedModel:
+    """Settings that the estimator rejects are a fault of the request. Any other error may pass if it is tried again."""
+    try:
+        return (LINEAR_ESTIMATORS | TREE_ESTIMATORS)[blank.name](**blank.params).fit(table)
+    except IllegalArgumentException as error:
+        raise RequestError(f"{blank.name} cannot be fitted as requested: {error}") from error
 
 
 def _with_constant(blank: Model, label: float) -> Model:
-    """The model that always predicts the one label there is."""
+    """The model that always predicts ``label``."""
     if blank.name == "logistic" and blank.params.get("family") != "multinomial":
         raise InputError(f"a logistic model needs two labels, but all lines have the label {label:g}")
     if blank.name in TREE_ESTIMATORS:
@@ -111,17 +149,19 @@ def _with_constant(blank: Model, label: float) -> Model:
 
 
 def _with_trees(blank: Model, examples: DataFrame) -> Model:
-    table = examples.select(_target(blank.labels), array_to_vector("features").alias("features"))
-    fitted = TREE_ESTIMATORS[blank.name](**blank.params).fit(table)
-    return replace(blank, trees=read_trees(examples.sparkSession, fitted, is_classifier=blank.is_classifier))
+    table = examples.select(_target(blank.labels), "weight", array_to_vector("features").alias("features"))
+    return replace(blank, trees=read_trees(examples.sparkSession, _run_estimator(blank, table), len(blank.labels)))
 
 
-def _with_coefficients(blank: Model, examples: DataFrame) -> Model:
-    centre = typical_line(examples)[:-1]
+def _with_coefficients(blank: Model, examples: DataFrame, means: np.ndarray) -> Model:
+    """Features are measured from their means. No model depends on that, but a large offset would cost it digits."""
+    centre = means[:-1]
+    if blank.name == "linear" and blank.params["maxIter"] == 0:
+        return _with_constant(blank, float(means[-1]))
     offsets = constants(centre.tolist(), "DOUBLE")
     centred = for_each(range(len(centre)), lambda feature: f"get(features, {feature}) - get({offsets}, {feature})")
     table = examples.select(_target(blank.labels), "weight", array_to_vector(F.expr(centred)).alias("features"))
-    fitted = LINEAR_ESTIMATORS[blank.name](**blank.params).fit(table)
+    fitted = _run_estimator(blank, table)
     if blank.is_classifier:
         intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
     else:

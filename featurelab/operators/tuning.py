@@ -1,10 +1,9 @@
-"""Cross-validation that does not pay for every cell of the grid. Folds follow from the examples' ``line_no``."""
+"""Cross-validation over a grid of settings. Folds follow from the examples' ``line_no``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from itertools import chain, product
+from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,9 @@ from featurelab.frames import aggregate, cached, concurrently
 from featurelab.functions import splits
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
-from featurelab.operators.evaluation import ACCURACY
-from featurelab.operators.examples import TRAINING_COLUMNS, typical_line
-from featurelab.operators.ridge import Products
+from featurelab.operators import ridge
+from featurelab.operators.evaluation import ACCURACY, RMSE
+from featurelab.operators.examples import TRAINING_COLUMNS, width_of
 from featurelab.operators.scoring import score_requested
 from featurelab.operators.training import Training, fit
 
@@ -37,14 +36,23 @@ def tune_ridge(
 ) -> tuple[Training, dict[float, float]]:
     """The linear model of all lines at the best penalty, and each penalty's root mean squared error on held-out lines.
 
-    Of equally good penalties the strongest is best. One pass serves all folds, all penalties and the final model.
+    Of equally good penalties the strongest is best. One pass serves all folds, all penalties and the final model,
+    unless the lines are too wide for co-moments; then each is fitted by itself.
     """
-    products = Products.of(_in_folds(examples, n_folds), typical_line(examples), n_folds=n_folds)
+    grid = {penalty: Recipe.parse("linear").with_settings(regParam=penalty) for penalty in penalties}
+    examples, n_features = _in_folds(examples, n_folds), width_of(examples)
+
+    def best_recipe(errors: dict[float, float]) -> Recipe:
+        return grid[min(errors, key=lambda penalty: (errors[penalty], -penalty))]
+
+    if n_features > ridge.MAX_FEATURES:
+        with cached(examples):
+            errors = _cross_validate(examples, grid, RMSE)
+            return fit(examples, best_recipe(errors)), errors
+    products = ridge.Products.of(examples, n_features, n_folds=n_folds)
     _require_folds(len(products.by_fold))
     errors = {penalty: products.held_out_rmse(penalty) for penalty in penalties}
-    best = min(errors, key=lambda penalty: (errors[penalty], -penalty))
-    model = products.model(Recipe.parse("linear").with_settings(regParam=best))
-    return Training(model, products.n_lines, {}, products.left_out), errors
+    return Training(products.model(best_recipe(errors)), products.n_lines, {}, products.left_out), errors
 
 
 def tune_forest(
@@ -59,37 +67,29 @@ def tune_forest(
     ``params`` holds further overrides. Of equally good forests the shallowest is best, then the smallest.
     """
     recipe = Recipe.parse("forest_classifier", params)
+    shapes = (ForestShape(*cell) for cell in product(depths, tree_counts))
+    grid = {shape: shape.applied_to(recipe) for shape in shapes}
     with cached(_in_folds(examples, n_folds)) as examples:
-        accuracies = _held_out_accuracies(examples, recipe, depths, tree_counts)
+        accuracies = _cross_validate(examples, grid, ACCURACY)
         best = min(accuracies, key=lambda shape: (-accuracies[shape], shape))
-        return fit(examples, best.applied_to(recipe)), accuracies
-
+        return fit(examples, grid[best]), accuracies
 
-def _held_out_accuracies(
-    examples: DataFrame, recipe: Recipe, depths: Sequence[int], tree_counts: Sequence[int]
-) -> dict[ForestShape, float]:
-    """Only the largest forest is grown for each fold, and one more pass scores the whole grid.
 
-    Trees grow level by level and independently of each other, so the first trees of a forest, cut at some depth, are a
-    forest of that shape.
-    """
-    grid = [ForestShape(*cell) for cell in product(depths, tree_counts)]
+def _cross_validate[Cell](examples: DataFrame, grid: Mapping[Cell, Recipe], measure: str) -> dict[Cell, float]:
+    """Fit every cell without every fold, side by side from one cache. One more pass measures them all."""
     folds = [fold for (fold,) in examples.select("fold").distinct().collect()]
     _require_folds(len(folds))
+    cells = list(grid)
+
+    def candidate(model_id: int) -> Model:
+        fold, cell = divmod(model_id, len(cells))
+        return fit(examples.where(f"fold != {fold}"), grid[cells[cell]], model_id, cache=False).model
 
-    def candidates_without(fold: int) -> list[Model]:
-        forest = fit(examples.where(f"fold != {fold}"), max(grid).applied_to(recipe), cache=False).model
-        cuts = {depth: tuple(tree.cut(depth) for tree in forest.trees) for depth in depths}
-        return [
-            replace(forest, model_id=fold * len(grid) + cell, trees=cuts[depth][:n_trees])
-            for cell, (depth, n_trees) in enumerate(grid)
-        ]
-
-    candidates = list(chain.from_iterable(concurrently(examples.sparkSession, candidates_without, folds)))
-    offers = examples.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS cell")
-    scored = score_requested(offers.selectExpr("*", f"fold * {len(grid)} + cell AS model_id"), candidates)
-    results = aggregate(scored, ["cell"], accuracy=ACCURACY).collect()
-    return {grid[cell]: accuracy for cell, accuracy in sorted(results)}
+    model_ids = [fold * len(cells) + cell for fold in folds for cell in range(len(cells))]
+    candidates = concurrently(examples.sparkSession, candidate, model_ids)
+    offers = examples.selectExpr("*", f"explode(sequence(0, {len(cells) - 1})) AS cell")
+    scored = score_requested(offers.selectExpr("*", f"fold * {len(cells)} + cell AS model_id"), candidates)
+    return {cells[cell]: result for cell, result in sorted(aggregate(scored, ["cell"], result=measure).collect())}
 
 
 def _in_folds(examples: DataFrame, n_folds: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 - ``sparse_lines``: labelled sparse text, the input of feature selection;
 - ``binary_lines``, ``class_lines``, ``regress_lines``: training text with two classes, several, or a numeric target;
-- ``score_lines``: unlabelled text to be scored;
+- ``score_lines``, ``sparse_score_lines``: unlabelled text to be scored, tab-separated or sparse;
 - ``saved_models``: models trained on earlier data;
 - ``train_requests``: submitted training runs.
 """
@@ -68,6 +68,13 @@ class Workspace:
     def models(self, *names: str) -> list[Model]:
         return load_models(self.spark, self.path("saved_models"), names)
 
+    def models_by_table(self) -> dict[str, list[Model]]:
+        """All saved models, under the labelled table that suits their kind."""
+        by_table: dict[str, list[Model]] = {}
+        for model in self.models(*KINDS):
+            by_table.setdefault(labelled_table_for(model.name), []).append(model)
+        return by_table
+
     def requests(self) -> DataFrame:
         return self.spark.read.schema(REQUEST_SCHEMA).parquet(self.path("train_requests"))
 

@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.errors import NoExamplesError
-from featurelab.frames import aggregate, small_table
+from featurelab.frames import aggregate, concurrently, small_table
 from featurelab.functions.sql import constants
+from featurelab.jobs.refresh import refresh_models
 from featurelab.jobs.requests import train_requests
 from featurelab.jobs.training import train, train_sparse_naive_bayes
 from featurelab.models.catalogue import KINDS
+from featurelab.models.model import Model
+from featurelab.models.recipe import APPLIED, IGNORED
 from featurelab.operators.bindings import bind_requests
+from featurelab.operators.evaluation import errors
 from featurelab.operators.model_tables import linear_coefficients, naive_bayes_weights
 from featurelab.operators.scoring import score_with_each
 from featurelab.operators.training import Training
 from featurelab.plans.tables import LAYOUTS, Workspace, labelled_table_for
 from featurelab.sources.model_store import load_models, read_model_table
+from featurelab.sources.versions import Versions
 
 WEIGHTED = '{"weightCol": "weight"}'
 ELASTIC_NET = '{"regParam": 0.5, "elasticNetParam": 0.5, "maxIter": 1000, "tol": 1e-10}'
 BERNOULLI = '{"modelType": "bernoulli", "smoothing": 1.0}'
 DEEP_ENTROPY_TREE = '{"impurity": "entropy", "maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 20}'
 ABSOLUTE_LOSS = '{"lossType": "absolute", "stepSize": 0.5}'
+UNLISTED_OVERRIDES = {
+    "linear": {"solver": "normal", "maxMemoryInMB": 512},
+    "forest_regressor": {"maxDepth": 10, "maxMemoryInMB": 512, "solver": "normal"},
+    "boosted_regressor": {"checkpointInterval": 5, "maxMemoryInMB": 128},
+}
 
 VALUES = "line_id bigint, label double, prediction double"
 VALUES_WITH_LEAF = "line_id bigint, label double, leaf int, prediction double"
@@ -117,7 +129,7 @@ def train_naive_bayes_bernoulli(spark: SparkSession, data_dir: str, output_dir:
     work = Workspace(spark, data_dir, output_dir)
     folder = work.model_folder()
     try:
-        totals = train_sparse_naive_bayes(spark, work.path("sparse_lines"), *folder.paths, BERNOULLI)
+        _, totals = train_sparse_naive_bayes(spark, work.path("sparse_lines"), *folder.paths, BERNOULLI)
     except NoExamplesError:
         return small_table(spark, [], PRESENCE_WEIGHTS)
     present = aggregate(totals, ["feature"], by_label="map_from_entries(collect_list(struct(label, total)))")
@@ -138,6 +150,38 @@ def train_requested_models(spark: SparkSession, data_dir: str, output_dir: str |
     return train_requests(work.requests(), training_sets, work.output()).drop("reason")
 
 
+def train_with_unlisted_overrides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train three regressors with memory, checkpoint and solver settings, and show which the saved models carry."""
+    work, names = Workspace(spark, data_dir, output_dir), list(UNLISTED_OVERRIDES)
+    schema = "model_name string, param string, outcome string, value string, n_lines bigint, rmse double"
+
+    def train_and_load(name: str) -> Model:
+        path, params = work.model_folder(name).model_path, json.dumps(UNLISTED_OVERRIDES[name])
+        train(spark, work.path("regress_lines"), path, name, params=params, layout=LAYOUTS["regress_lines"])
+        return replace(load_models(spark, path)[0], model_id=names.index(name))
+
+    try:
+        models = concurrently(spark, train_and_load, names)
+    except NoExamplesError:
+        return small_table(spark, [], schema)
+    rows = []
+    for model_id, n_lines, rmse in errors(work.examples("regress_lines"), models).collect():
+        name, saved = names[model_id], models[model_id].params
+        for param in UNLISTED_OVERRIDES[name]:
+            outcome = (APPLIED, str(saved[param])) if param in saved else (IGNORED, None)
+            rows.append((name, param, *outcome, n_lines, rmse))
+    return small_table(spark, rows, schema)
+
+
+def refresh_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain every saved model on today's lines, and publish the successor only if it does better on held-out ones."""
+    work = Workspace(spark, data_dir, output_dir)
+    models_by_lines = {work.examples(table): models for table, models in work.models_by_table().items()}
+    contests = refresh_models(models_by_lines, Versions(spark, work.output("models")))
+    schema = "model_id bigint, n_train bigint, n_test bigint, old_error double, new_error double, replaced boolean"
+    return small_table(spark, contests, schema)
+
+
 def _train(
     work: Workspace, table: str, model_name: str, params: str, describe: Callable[[Training], DataFrame], schema: str
 ) -> DataFrame:

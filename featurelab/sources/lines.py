@@ -5,13 +5,13 @@ Both come out alike: ``line_id``, ``file_name``, ``line_no`` and the unparsed ``
 
 from __future__ import annotations
 
-import math
-from itertools import islice, pairwise
+from contextlib import AbstractContextManager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.frames import broadcast_if_small
+from featurelab.frames import broadcast_if_small, settings
 from featurelab.functions.splits import utc_time
 from featurelab.sources import storage
 
@@ -27,25 +27,31 @@ SKIPPED = "skipped"
 IS_VALID = "reason IS NULL"
 IS_INVALID = f"reason != '{SKIPPED}'"
 
-MIN_BYTES_PER_TASK = 512 * 1024
-MIN_BUSY_SHARE = 0.75
-MAX_FILES_TO_INSPECT = 16
+PARQUET_MAGIC = b"PAR1"
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names Parquet rather than text."""
-    first_file, _ = next(storage.data_files(spark, path), ("", 0))
-    return first_file.endswith(".parquet") or path.rstrip("/").endswith(".parquet")
+    """Whether ``path`` holds Parquet rather than text, judged by the content of its first file that has any."""
+    first_file = next((file for file, size in storage.data_files(spark, path) if size), None)
+    return first_file is not None and storage.first_bytes(spark, first_file, len(PARQUET_MAGIC)) == PARQUET_MAGIC
+
+
+def fixed_blocks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make all scans in the block cut files alike. Otherwise the cut follows the number of executors that are alive."""
+    n_splits = spark.conf.get(MIN_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {MIN_SPLITS_SETTING: n_splits})
 
 
 def read_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
     """Read a table of lines, or a text file, folder or glob.
 
-    Lines of text files get a ``line_no`` only if ``numbered``, because that takes a counting pass of its own.
+    A line of text is placed by its ``file_name``, the byte at which its ``block`` starts, and a ``line_id`` that rises
+    by one within the block. It gets a ``line_no`` only if ``numbered``. That takes a counting pass of its own, and the
+    lines must then be both read and used within ``fixed_blocks``.
     """
     if is_table(spark, path):
-        return _spread(spark.read.schema(LINE_SCHEMA).parquet(path), path)
+        return spark.read.schema(LINE_SCHEMA).parquet(path)
     lines = spark.read.text(path).selectExpr(
         "monotonically_increasing_id() AS line_id",
         "_metadata.file_path AS file_name",
@@ -54,7 +60,7 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = False) -> Dat
     )
     lines = _number_within_files(lines) if numbered else lines.selectExpr("*", "BIGINT(NULL) AS line_no")
     unknown_sender = ["BIGINT(NULL) AS feed_id", "BIGINT(NULL) AS model_id"]
-    return lines.selectExpr("line_id", "file_name", "line_no", "line", *unknown_sender)
+    return lines.selectExpr("line_id", "file_name", "block", "line_no", "line", *unknown_sender)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -72,26 +78,8 @@ def arrival_periods(lines: DataFrame, n_periods: int) -> list[str]:
     return [*closed, f"arrived_at >= {starts[-1]}"]
 
 
-def _spread(lines: DataFrame, path: str) -> DataFrame:
-    """Share out a table whose few row groups would leave cores idle; parsing costs far more than this shuffle.
-
-    A table of many files or row groups is parallel already and is not touched.
-    """
-    spark = lines.sparkSession
-    sizes = dict(islice(storage.data_files(spark, path), MAX_FILES_TO_INSPECT + 1))
-    n_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / MIN_BYTES_PER_TASK))
-    if n_tasks < 2 or len(sizes) > MAX_FILES_TO_INSPECT:
-        return lines
-    n_waves = sum(storage.count_row_groups(spark, file) for file in sizes) / n_tasks
-    return lines if n_waves >= MIN_BUSY_SHARE * math.ceil(n_waves) else lines.repartition(n_tasks, "line_id")
-
-
 def _number_within_files(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` without moving a line: count the lines of each block, then add the counts of earlier blocks."""
-    spark = lines.sparkSession
-    # Both passes must cut the files alike. Left unset, the cut would follow the number of executors that are alive.
-    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = storage.checkpoint(blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from itertools import groupby
 
 from pyspark.ml import Model as FittedModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.models.model import Node, Tree
+from featurelab.errors import RequestError
+from featurelab.models.model import MAX_SIZE, Node, Tree
 from featurelab.sources import storage
 
 # The fields of Spark's saved tree nodes that a prediction depends on.
@@ -18,9 +19,12 @@ NODE_FIELDS = """
 """
 
 
-def read_trees(spark: SparkSession, fitted: FittedModel, *, is_classifier: bool) -> tuple[Tree, ...]:
-    """The trees of a decision tree, forest or boosted model. Only the nodes of that model are collected."""
+def read_trees(spark: SparkSession, fitted: FittedModel, n_classes: int) -> tuple[Tree, ...]:
+    """The trees of a decision tree, forest or boosted model. A regressor has 0 classes."""
     is_ensemble = hasattr(type(fitted), "treeWeights")
+    n_nodes = fitted.totalNumNodes if is_ensemble else fitted.numNodes
+    if n_nodes * (len(Node._fields) + n_classes) > MAX_SIZE:
+        raise RequestError(f"a model of {n_nodes:,} nodes is too large to score with; ask for fewer or smaller trees")
     with storage.scratch_folder(spark) as folder:
         fitted.save(folder)
         data = storage.join(folder, "data")
@@ -29,15 +33,16 @@ def read_trees(spark: SparkSession, fitted: FittedModel, *, is_classifier: bool)
             nodes = nodes.select("treeID", "nodeData.*")
         else:
             nodes = spark.read.schema(NODE_FIELDS).parquet(data).withColumn("treeID", F.lit(0))
-        rows = sorted(nodes.collect(), key=lambda row: (row.treeID, row.id))
+        rows = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).to_pylist()
     weights = fitted.treeWeights if is_ensemble else [1.0]
     return tuple(
-        Tree(tuple(_node(row, is_classifier) for row in tree_rows), weights[tree])
-        for tree, tree_rows in groupby(rows, key=lambda row: row.treeID)
+        Tree(tuple(_node(row, n_classes) for row in tree_rows), weights[tree])
+        for tree, tree_rows in groupby(rows, key=lambda row: row["treeID"])
     )
 
 
-def _node(row: Row, is_classifier: bool) -> Node:
-    if row.leftChild < 0:
-        return Node.of_leaf(row.impurityStats if is_classifier else [row.prediction])
-    return Node(row.split.featureIndex, row.split.leftCategoriesOrThreshold[0], row.leftChild, row.rightChild)
+def _node(row: dict, n_classes: int) -> Node:
+    if row["leftChild"] < 0:
+        return Node.of_leaf(row["impurityStats"] if n_classes else [row["prediction"]])
+    split = row["split"]
+    return Node(split["featureIndex"], split["leftCategoriesOrThreshold"][0], row["leftChild"], row["rightChild"])

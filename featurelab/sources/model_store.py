@@ -7,7 +7,7 @@ models is the same table with more. A label file holds one label per line, in cl
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,7 +17,7 @@ from featurelab.errors import InputError
 from featurelab.frames import collect_bounded, small_table
 from featurelab.functions.numbers import LARGEST_EXACT_INTEGER
 from featurelab.models.catalogue import KINDS
-from featurelab.models.model import Model, Node, Tree
+from featurelab.models.model import MAX_SIZE, Model, Node, Tree
 from featurelab.sources import storage
 
 # A table may lack the last two columns.
@@ -31,8 +31,15 @@ MODEL_SCHEMA = """
 # The width of a tree model whose table does not state one.
 DEFAULT_N_FEATURES = 16
 
+# The most models that are held at a time.
 MAX_MODELS = 1_000
 
+# ``Model.size`` of a row.
+SIZE = f"""
+    size(flatten(weights))
+    + size(flatten(trees.nodes)) * ({len(Node._fields)}L + regexp_count(label_file, r'\\S+'))
+"""
+
 
 @dataclass(frozen=True)
 class ModelFolder:
@@ -48,6 +55,11 @@ class ModelFolder:
     def labels_path(self) -> str:
         return storage.join(self.path, "labels.txt")
 
+    @property
+    def features_path(self) -> str:
+        """For a model of sparse lines: a selection report of one line, which names the features that it takes."""
+        return storage.join(self.path, "selected_features.tsv")
+
     @property
     def paths(self) -> tuple[str, str]:
         return self.model_path, self.labels_path
@@ -71,13 +83,14 @@ def parse_label_file(text: str) -> tuple[float, ...]:
 
 def save_model(spark: SparkSession, model: Model, model_path: str, labels_path: str | None = None) -> None:
     """Save a model with the parameters in force, and a classifier's label file, replacing earlier ones."""
-    label_file = label_file_text(model.labels)
-    trees = [{"weight": tree.weight, "nodes": [node._asdict() for node in tree.nodes]} for tree in model.trees]
-    params = json.dumps(model.params, sort_keys=True)
-    row = (model.model_id, model.name, label_file, model.intercepts, model.weights, trees, model.n_features, params)
-    storage.write_folder(small_table(spark, [row], MODEL_SCHEMA), model_path, "parquet")
+    save_models(spark, [model], model_path)
     if model.is_classifier and labels_path is not None:
-        storage.write_text(spark, labels_path, label_file)
+        storage.write_text(spark, labels_path, label_file_text(model.labels))
+
+
+def save_models(spark: SparkSession, models: Sequence[Model], model_path: str) -> None:
+    """Save a table of models, each with its own labels."""
+    storage.write_folder(small_table(spark, map(_to_row, models), MODEL_SCHEMA), model_path, "parquet")
 
 
 def read_model_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -87,24 +100,62 @@ def read_model_table(spark: SparkSession, model_path: str) -> DataFrame:
 def load_models(
     spark: SparkSession, model_path: str, names: Collection[str] = KINDS, labels_path: str | None = None
 ) -> list[Model]:
-    """Load the models of the given kinds in the order of their ids.
-
-    Classifiers take their labels from ``labels_path`` if it is given, else from their own row.
-    """
-    table = read_model_table(spark, model_path).where(F.col("model_name").isin(*names))
-    models = sorted(map(_from_row, collect_bounded(table, MAX_MODELS, "models")), key=lambda model: model.model_id)
-    if labels_path is None or not any(model.is_classifier for model in models):
+    """Load the models of the given kinds in the order of their ids. For ``labels_path``, see ``load_in_groups``."""
+    table = read_model_table(spark, model_path)
+    models = _collect(table.where(F.col("model_name").isin(*names)))
+    if labels_path is None or table.count() > 1:
         return models
-    labels = parse_label_file(storage.read_text(spark, labels_path))
-    return [_relabel(model, labels) if model.is_classifier else model for model in models]
+    return [_with_label_file(spark, model, labels_path, relabel=False) for model in models]
 
 
-def _relabel(model: Model, labels: tuple[float, ...]) -> Model:
+def load_in_groups(
+    spark: SparkSession, model_path: str, name: str, labels_path: str | None = None, *, relabel: bool = False
+) -> Iterator[list[Model]]:
+    """Load any number of models of one kind, as many at a time as one pass can score with.
+
+    In a table of several models, each has its own labels and ``labels_path`` is not read. The label file of a single
+    classifier must agree with the labels that it was saved with, unless it is meant to ``relabel`` the classes.
+    """
+    table = read_model_table(spark, model_path)
+    index = table.selectExpr("model_id", "model_name", f"{SIZE} AS size").toArrow().sort_by("model_id").to_pylist()
+    if relabel and len(index) > 1:
+        raise InputError(f"one label file cannot relabel the {len(index)} models of {model_path}")
+    groups, room = [], 0
+    for entry in (entry for entry in index if entry["model_name"] == name):
+        if not groups or entry["size"] > room or len(groups[-1]) == MAX_MODELS:
+            groups.append([])
+            room = MAX_SIZE
+        groups[-1].append(entry["model_id"])
+        room -= entry["size"]
+    for ids in groups:
+        models = _collect(table.where((F.col("model_name") == name) & F.col("model_id").between(ids[0], ids[-1])))
+        is_single = labels_path is not None and len(index) == 1
+        yield [_with_label_file(spark, *models, labels_path, relabel=relabel)] if is_single else models
+
+
+def _collect(table: DataFrame) -> list[Model]:
+    return sorted(map(_from_row, collect_bounded(table, MAX_MODELS, "models")), key=lambda model: model.model_id)
+
+
+def _with_label_file(spark: SparkSession, model: Model, labels_path: str, *, relabel: bool) -> Model:
+    if not model.is_classifier:
+        return model
+    labels = parse_label_file(storage.read_text(spark, labels_path))
     if len(labels) != len(model.labels):
         raise InputError(f"model {model.model_id} has {len(model.labels)} classes, but the label file {len(labels)}")
+    if labels != model.labels and not relabel:
+        raise InputError(f"the label file {labels_path} is not the one that model {model.model_id} was saved with")
     return replace(model, labels=labels)
 
 
+def _to_row(model: Model) -> tuple:
+    if model.size > MAX_SIZE:
+        raise InputError(f"a model of {model.size:,} numbers is too large to score with")
+    trees = [{"weight": tree.weight, "nodes": [node._asdict() for node in tree.nodes]} for tree in model.trees]
+    labels, params = label_file_text(model.labels), json.dumps(model.params, sort_keys=True)
+    return model.model_id, model.name, labels, model.intercepts, model.weights, trees, model.n_features, params
+
+
 def _from_row(row: Row) -> Model:
     def node(saved: Row) -> Node:
         return Node(saved.feature, saved.threshold, saved.left_node, saved.right_node, tuple(saved.leaf))

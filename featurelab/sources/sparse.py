@@ -28,6 +28,9 @@ BINARY_LABELS = (0.0, 1.0)
 
 WELL_FORMED_LINE = f"^ *{NUMBER}(?: +[0-9]+:{NUMBER})* *$"
 
+FIRST_TOKEN = "substring_index(ltrim(line), ' ', 1)"
+IS_SKIPPED = f"(line IS NULL OR {matches(FIRST_TOKEN, '|#(?s).*')})"
+
 VECTOR_TYPE = """struct<
     is_numeric: boolean, is_ordered: boolean,
     label: double, features: array<int>, feature_values: array<double>, last_index: int>"""
@@ -41,11 +44,10 @@ def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABEL
     ``digits:number``) and ``index`` (out of range, or not rising). Entries with the value 0 are left out of
     ``features``, but ``last_index`` is the highest index that the line writes, or 0.
     """
-    first_token = "substring_index(ltrim(line), ' ', 1)"
-    label = f"IF(is_numeric, label, {without_negative_zero(to_number(first_token))})"
+    label = f"IF(is_numeric, label, {without_negative_zero(to_number(FIRST_TOKEN))})"
     is_label = f"{label} IS NOT NULL" if labels is None else is_in(label, map(double, labels))
     reason = f"""
-        CASE WHEN NOT is_numeric AND (line IS NULL OR {matches(first_token, "|#(?s).*")}) THEN '{SKIPPED}'
+        CASE WHEN NOT is_numeric AND {IS_SKIPPED} THEN '{SKIPPED}'
              WHEN ({is_label}) IS NOT TRUE THEN 'label'
              WHEN NOT is_numeric THEN 'entry'
              WHEN NOT is_ordered THEN 'index' END"""
@@ -53,6 +55,12 @@ def parse_sparse(lines: DataFrame, labels: Sequence[float] | None = BINARY_LABEL
     return vectors.selectExpr("* EXCEPT (is_numeric, is_ordered)", f"{reason} AS reason")
 
 
+def parse_unlabelled_sparse(lines: DataFrame) -> DataFrame:
+    """Like ``parse_sparse`` for lines that hold only entries. One that starts with a label has a broken ``entry``."""
+    with_dummy_label = lines.withColumn("line", F.expr(f"IF({IS_SKIPPED}, NULL, concat('0 ', line))"))
+    return parse_sparse(with_dummy_label).drop("line", "label")
+
+
 def sparse_line(label: str, n_features: int, values: str, texts: str) -> str:
     """Spell a dense example as a sparse line. Each non-zero element of ``values`` is written as it is in ``texts``."""
 

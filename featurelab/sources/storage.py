@@ -49,13 +49,10 @@ def _visible_files(files, status) -> Iterator[tuple[str, int]]:
             yield from _visible_files(files, child)
 
 
-def count_row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups of a Parquet file, which is the most tasks that can share the reading of it."""
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     files, location = _locate(spark, path)
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(location, files.getConf())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
-        return reader.getRowGroups().size()
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

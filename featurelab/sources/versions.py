@@ -8,18 +8,22 @@ that are still at work. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featurelab.frames import cached, collect_bounded, small_table
+from featurelab.frames import aggregate, cached, small_table
 from featurelab.sources import storage
 
+ROWS_PER_FILE = 5_000_000
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -36,8 +40,12 @@ class Versions:
 
     def manifest(self) -> dict:
         """The newest manifest; empty before the first."""
-        names = self._manifests()
-        return json.loads(storage.read_text(self.spark, self.locate("manifests", names[-1]))) if names else {}
+        return next(iter(self.newest(1)), {})
+
+    def newest(self, n_versions: int) -> list[dict]:
+        """The manifests of the last versions, the newest first."""
+        names = self._manifests()[::-1][:n_versions]
+        return [json.loads(storage.read_text(self.spark, self.locate("manifests", name))) for name in names]
 
     def commit(self, manifest: Mapping) -> None:
         names = self._manifests()
@@ -64,44 +72,58 @@ class Versions:
 class KeyedTable:
     """A Parquet table with one row per key, into which batches are merged. The row that is highest in ``order`` wins.
 
-    Merging is therefore idempotent, and the order of the batches does not matter. Rows are clustered by ``locality``,
-    SQL expressions over the keys that tend to be equal within a batch. A merge scans just those key columns of the
-    table, and shuffles and rewrites only the files that share a locality with its batch.
+    Merging is therefore idempotent, and the order of the batches does not matter. ``sort_key`` is SQL that spells the
+    ``keys`` as one text, such that the rows of a batch tend to be neighbours. Each file holds a range of it that no
+    other overlaps, and the manifest has the ranges. So a merge opens only the files in whose ranges its keys fall.
     """
 
     versions: Versions
     schema: str
     keys: Sequence[str]
     order: Sequence[str]
-    locality: Sequence[str]
+    sort_key: str
 
     def read(self) -> DataFrame:
-        return self._read(self._files())
+        return self._read(list(self._ranges()))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys and update the known ones."""
-        files, folder = self._files(), self.versions.new_data_folder()
+        ranges, folder = self._ranges(), self.versions.new_data_folder()
+        files = sorted(ranges, key=ranges.get)
+        slot = self._slot([ranges[file] for file in files]).alias("slot")
         with cached(batch.select(*StructType.fromDDL(self.schema).names)) as batch:
-            touched = self._touched(files, batch)
-            winners = self._winners(self._read(touched).union(batch) if touched else batch)
-            # Rebalancing gives a locality few files, and still splits one that is large.
-            clustered = winners.selectExpr("*", self._locality_column).hint("rebalance", "locality").drop("locality")
-            clustered.write.parquet(self.versions.locate(folder))
-        written = [f"{folder}/{name}" for name in storage.list_names(self.versions.spark, self.versions.locate(folder))]
-        self.versions.commit({"files": sorted(set(files).difference(touched).union(written))})
-
-    @property
-    def _locality_column(self) -> str:
-        return f"xxhash64({', '.join(self.locality)}) AS locality"
-
-    def _touched(self, files: Sequence[str], batch: DataFrame) -> list[str]:
-        """The files that may hold keys of the batch. Both sides are reduced to their localities before they meet."""
-        if not files:
-            return []
-        stored = self._read(files).selectExpr("_metadata.file_name AS name", self._locality_column).distinct()
-        shared = stored.join(batch.selectExpr(self._locality_column).distinct(), "locality", "left_semi")
-        names = {name for (name,) in collect_bounded(shared.select("name").distinct(), len(files), "files")}
-        return [file for file in files if posixpath.basename(file) in names]
+            slots = [number for (number,) in batch.select(slot).distinct().collect()]
+            if not slots:
+                return
+            touched = {files[number // 2] for number in slots if number % 2}
+            winners = self._winners(self._read(sorted(touched)).union(batch) if touched else batch)
+            in_order = winners.repartitionByRange(F.expr(self.sort_key)).select("*", slot)
+            writer = in_order.sortWithinPartitions("slot", F.expr(self.sort_key)).write.partitionBy("slot")
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(self.versions.locate(folder))
+        untouched = {file: ranges[file] for file in files if file not in touched}
+        self.versions.commit({"files": untouched | self._written_ranges(folder)})
+
+    def expired_files(self, n_versions_to_keep: int = 1) -> list[str]:
+        """The files that none of the last versions uses. Between merges, they can be removed without harm to those."""
+        in_use = {file for manifest in self.versions.newest(max(n_versions_to_keep, 1)) for file in manifest["files"]}
+        stored = storage.data_files(self.versions.spark, self.versions.locate("data"))
+        return [path for path, _ in stored if _within_table(path) not in in_use]
+
+    def _slot(self, ranges: Sequence[Sequence[str]]) -> Column:
+        """2i + 1 for a key in the i-th of the ascending ranges, and 2i for one in the gap before it."""
+        lows, highs = np.array(ranges, object).reshape(-1, 2).T
+
+        @F.arrow_udf("bigint")
+        def find(keys: pa.Array) -> pa.Array:
+            keys = np.asarray(keys)
+            return pa.array(np.searchsorted(lows, keys, "right") + np.searchsorted(highs, keys, "left"))
+
+        return find(F.expr(self.sort_key))
+
+    def _written_ranges(self, folder: str) -> dict[str, list[str]]:
+        written = self._read([folder]).selectExpr("_metadata.file_path AS path", f"{self.sort_key} AS sort_key")
+        ranges = aggregate(written, ["path"], low="min(sort_key)", high="max(sort_key)").collect()
+        return {_within_table(path): [low, high] for path, low, high in ranges}
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Spark keeps one row per key within each task before it shuffles, so a hot key does no harm."""
@@ -109,11 +131,17 @@ class KeyedTable:
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {best_first})"
         return rows.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
-    def _files(self) -> list[str]:
-        return self.versions.manifest().get("files", [])
+    def _ranges(self) -> dict[str, list[str]]:
+        """The lowest and highest sort key of each file."""
+        return self.versions.manifest().get("files", {})
 
     def _read(self, files: Sequence[str]) -> DataFrame:
         spark = self.versions.spark
         if not files:
             return small_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*map(self.versions.locate, files))
+
+
+def _within_table(path: str) -> str:
+    """The end of a file's path: ``data/<folder>/<slot>/<name>``."""
+    return "/".join(path.split("/")[-4:])

@@ -1,7 +1,10 @@
 """The batch jobs from paths to paths: what they write, count and refuse, and how they go on after a stop."""
 
 import logging
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,9 +14,12 @@ from featurelab.frames import small_table
 from featurelab.jobs import backlog, current_predictions, ingest
 from featurelab.jobs.prediction import Scoring, score_as_requested
 from featurelab.jobs.requests import train_requests
+from featurelab.jobs.training import train_sparse_naive_bayes
 from featurelab.models.catalogue import KINDS
 from featurelab.models.model import Model
+from featurelab.models.recipe import Recipe
 from featurelab.plans.tables import REQUEST_SCHEMA
+from featurelab.sources import model_store, storage
 from featurelab.sources.lines import read_lines
 from featurelab.sources.model_store import load_models
 from featurelab.sources.tabbed import TabbedLayout
@@ -56,7 +62,8 @@ def test_train_and_predict_from_text_files(spark, tmp_path, caplog):
     model = tmp_path / "model", "tree_classifier", tmp_path / "labels.txt"
     run(spark, "train", write_text_file(tmp_path / "train.tsv", TRAINING_LINES), *model, '{"maxDepth": 1, "note": 1}')
     for lines in (["1"] * 20, ["7", "", "2"]):
-        run(spark, "predict", write_text_file(tmp_path / "score.tsv", lines), *model, tmp_path / "predictions")
+        data = write_text_file(tmp_path / "score.tsv", lines)
+        run(spark, "predict", data, *model, tmp_path / "predictions", "--line-numbers")
 
     assert (tmp_path / "labels.txt").read_text() == "5\n-2\n"
     written = [(row["line_no"], row["prediction"], row["probability"]) for row in json_lines(tmp_path / "predictions")]
@@ -97,6 +104,67 @@ def test_predict_refuses_the_wrong_model_or_label_file(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_label_file_never_silently_renames_the_classes_of_a_model(spark, tmp_path, monkeypatch):
+    data, labels = write_line_table(tmp_path, "lines", ["1"]), write_text_file(tmp_path / "labels.txt", ["3", "7"])
+
+    def predictions(models, *options):
+        table, out = write_model_table(tmp_path, models), tmp_path / "out"
+        run(spark, "predict", data, table, "naive_bayes", labels, out, *options)
+        return [row["prediction"] for row in json_lines(out)]
+
+    with pytest.raises(InputError, match="not the one"):
+        predictions([BAYES])
+    assert predictions([BAYES], "--relabel") == [3.0]
+    several = [DOUBLING, BAYES, replace(BAYES, labels=(3.0, 7.0), model_id=3)]
+    several.append(Model("naive_bayes", 1, (5.0,), [0.0], [[0.0]], model_id=4))
+    assert predictions(several) == [7.0, 3.0, 5.0]
+    for limit in ("MAX_MODELS", "MAX_SIZE"):
+        monkeypatch.setattr(model_store, limit, 2)
+        assert predictions(several) == [7.0, 3.0, 5.0]
+
+
+def test_text_is_scored_in_one_scan_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch, capsys):
+    write_folder, before = storage.write_folder, spark.conf.getAll
+    monkeypatch.setattr(storage, "write_folder", lambda frame, *more: frame.explain() or write_folder(frame, *more))
+    data, models = write_text_file(tmp_path / "a.tsv", ["1", "x", "3"]), write_model_table(tmp_path, [DOUBLING])
+    predict(spark, data, models, "linear", None, str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert [(row["block"], row["line_id"]) for row in json_lines(tmp_path / "out")] == [(0, 0), (0, 2)]
+    predict(spark, data, models, "linear", None, str(tmp_path / "out"), numbered=True)
+    assert spark.conf.getAll == before
+
+
+def test_a_table_is_known_by_its_content_and_not_by_its_name(spark, tmp_path):
+    (tmp_path / "000000_0").write_bytes(Path(write_line_table(tmp_path, "lines", ["1", "2"])).read_bytes())
+    for path in (str(tmp_path / "000000_0"), write_text_file(tmp_path / "text.parquet", ["1", "2"])):
+        assert [row.line for row in read_lines(spark, path).collect()] == ["1", "2"]
+
+
+def test_train_leaves_out_lines_with_other_labels_than_those_named(spark, tmp_path):
+    data = write_text_file(tmp_path / "train.tsv", [*TRAINING_LINES, "4\t0\t1"])
+    run(spark, "train", data, tmp_path / "model", "logistic", tmp_path / "labels.txt", "{}", "--labels", -2, 5)
+    assert load_models(spark, str(tmp_path / "model"))[0].gives_log_odds
+
+
+def test_sparse_naive_bayes_counts_the_lines_that_it_leaves_out(spark, tmp_path):
+    data = write_text_file(tmp_path / "lines.txt", [*SPARSE_LINES, "1 9:-1", "0"])
+    training, _ = train_sparse_naive_bayes(spark, data, str(tmp_path / "model"))
+    assert (training.label_counts, training.model.n_features) == ({0.0: 4, 1.0: 3}, 3)
+    assert training.left_out == {"skipped": 1, "index": 1, "negative_feature": 1}
+
+
+def test_a_request_that_the_estimator_rejects_does_not_block_the_others(spark, tmp_path, monkeypatch):
+    parse = Recipe.parse
+    monkeypatch.setattr(Recipe, "parse", lambda name, params: parse(name, params, with_unlisted=True))
+    lines = training_lines(spark, [[0], [1], [2], [3]], [1, 1, 1, 5])
+    overrides = ['{"loss": "huber", "elasticNetParam": 0.5}', '{"maxIter": 0, "elasticNetParam": 0.5}']
+    requests = small_table(spark, [(at, "linear", params) for at, params in enumerate(overrides)], REQUEST_SCHEMA)
+    rejected, trained = sorted(train_requests(requests, {"linear": lines}, str(tmp_path)).collect())
+    assert rejected.status == "refused" and "huber" in rejected.reason
+    assert trained[:4] == (1, "trained", 4, pytest.approx(3**0.5))
+
+
 def test_requested_scoring_writes_each_line_to_its_model_or_to_quarantine(spark, tmp_path):
     data = write_line_table(tmp_path, "score_lines", ["3", "-3", "3", "x"], model_id=[1, 2, 9, 1])
     counts = score_as_requested(spark, data, [DOUBLING, BAYES], str(tmp_path / "out"))
@@ -189,3 +257,24 @@ def test_current_predictions_survive_repeats_late_batches_and_a_stop(spark, tmp_
     with pytest.raises(InterruptedError):
         deliver(["7", "7", "7"], 4)
     assert current() == [(1, 20.0), (2, 4.0), (3, 6.0)]
+
+
+def test_a_merge_opens_no_file_outside_its_keys_and_tells_which_have_expired(spark, tmp_path):
+    table = current_predictions.open_table(spark, str(tmp_path / "table"))
+
+    def deliver(names, value):
+        columns = {"file_name": names, "line_no": [1] * len(names), "line_id": [value] * len(names)}
+        batch = read_lines(spark, write_line_table(tmp_path, f"batch_{value}", [str(value)] * len(names), **columns))
+        current_predictions.apply_batch(table, batch, [DOUBLING])
+        return {Path(urlparse(url).path) for url in table.read().inputFiles()}
+
+    (middle,) = deliver("m", 1)
+    content = middle.read_bytes()
+    # Broken on purpose: a merge that opened this file would fail.
+    middle.write_bytes(b"broken")
+    earlier, later = deliver("abyz", 2), deliver("bz", 3)
+    middle.write_bytes(content)
+    assert earlier & later == {middle}
+    assert dict(table.read().select("file_name", "prediction").collect()) == {"a": 4, "b": 6, "m": 2, "y": 4, "z": 6}
+    assert {Path(urlparse(url).path) for url in table.expired_files()} == earlier - later
+    assert table.expired_files(2) == []

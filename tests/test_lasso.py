@@ -57,8 +57,9 @@ def test_a_model_too_large_for_a_hessian_is_still_fitted(spark, problem, monkeyp
     monkeypatch.setattr(lasso, "MAX_NEWTON_FEATURES", 34)
     features, labels = np.delete(problem[0], -2, axis=1), problem[1]
     with LassoSolver.on(sparse_examples(spark, features, labels)) as solver:
-        assert violation(solver.fit(0.01), features, labels) < 1e-3
-        assert solver.n_passes == 1
+        fit = solver.fit(0.01)
+        assert violation(fit, features, labels) < 1e-3
+        assert (solver.n_passes, fit.solver) == (1, "pyspark.ml")
 
 
 def test_every_fit_of_a_search_is_near_its_minimum(spark, sample_dir):

@@ -1,12 +1,14 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+import os
+
 import pytest
 
 from featurelab.functions.splits import IS_TEST_LINE
 from featurelab.models.catalogue import KINDS
 from featurelab.operators.information import count_values
 from featurelab.operators.scoring import score_with_each
-from featurelab.plans import evaluation, prediction, profiling, selection
+from featurelab.plans import evaluation, loading, prediction, profiling, selection
 from featurelab.plans.tables import Workspace
 
 
@@ -26,6 +28,17 @@ def test_a_sparse_line_is_parsed_once_and_counted_before_the_shuffle(spark, samp
     assert "ReadSchema: struct<line:string>" in plan
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_lines_are_read_where_they_lie_at_any_size(spark, explain, scale):
+    work = Workspace(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    assert "Exchange" not in explain(work.examples("score_lines"))
+
+
+@pytest.mark.parametrize("export", [loading.export_sparse_text, selection.export_selected_features])
+def test_an_export_keeps_no_second_copy_of_its_output(spark, awkward_dir, explain, export):
+    assert "FileScan" in explain(export(spark, awkward_dir))
+
+
 def test_lines_are_divided_before_they_are_parsed(spark, sample_dir, explain):
     plan = explain(Workspace(spark, sample_dir).examples("sparse_lines").where(IS_TEST_LINE))
     assert plan.index("ArrowEvalPython") < plan.index("pmod(line_no")

@@ -12,6 +12,7 @@ from featurelab.models.model import Model, Node, Tree
 from featurelab.operators import evaluation
 from featurelab.operators.scoring import score_requested, score_with_each
 from tests.helpers import assert_same_rows
+from tests.made_up import random_models
 
 STUMP = Tree((Node(0, 2.0, 1, 2), Node.of_leaf([1.0, 6.0, 3.0]), Node.of_leaf([1.0, 2.0, 2.0])))
 LOGISTIC = Model("logistic", 1, (1.0, -1.0), [0.0], [[1.0]])
@@ -55,7 +56,7 @@ def test_bernoulli_model_reads_only_presence(spark):
 
 
 @pytest.mark.parametrize("threshold, n_flagged", [(0.0, 5), (0.3, 4), (0.5, 2), (0.7, 1), (1.0, 0)])
-def test_formulas_and_batches_agree_at_any_threshold(spark, monkeypatch, threshold, n_flagged):
+def test_formulas_agree_with_their_loops_at_any_threshold(spark, monkeypatch, threshold, n_flagged):
     models = [replace(LOGISTIC, params={"threshold": threshold}), Model("linear", 1, (), [3.0], [[-2.0]], model_id=1)]
     rows = examples(spark, [[-2.0], [-0.5], [0.0], [0.5], [1.0]])
     by_formula = score_with_each(rows, models)
@@ -64,6 +65,17 @@ def test_formulas_and_batches_agree_at_any_threshold(spark, monkeypatch, thresho
     assert by_formula.where("model_id = 0 AND prediction = -1").count() == n_flagged
 
 
+def test_a_model_gives_the_same_bits_whatever_others_are_in_the_pass(spark):
+    model, *others = random_models()
+    rows = examples(spark, np.random.default_rng(0).normal(size=(300, 16)).tolist())
+
+    def scores(*company):
+        scored = score_with_each(rows, [model, *company]).where(f"model_id = {model.model_id}")
+        return sorted(scored.select("line_id", "margin", "prediction", "probability").collect())
+
+    assert scores() == scores(*(replace(model, model_id=copy) for copy in (20, 21, 22))) == scores(*others)
+
+
 def test_every_row_gets_the_first_status_that_applies(spark):
     bayes = Model("naive_bayes", 1, (4.0,), [0.0], [[0.0]], model_id=1)
     expected = [

@@ -1,19 +1,25 @@
 """Fitting, saving and loading models."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
-from featurelab.errors import InputError, NoExamplesError
+from featurelab import blocks
+from featurelab.errors import InputError, NoExamplesError, RequestError
 from featurelab.models.catalogue import KINDS, REGRESSORS
 from featurelab.models.recipe import Recipe
-from featurelab.operators import ridge
+from featurelab.operators import examples, ridge
+from featurelab.operators.evaluation import accuracy
 from featurelab.operators.scoring import score_with_each
 from featurelab.operators.training import LINEAR_ESTIMATORS, TREE_ESTIMATORS, fit, fit_each
-from featurelab.operators.tuning import tune_ridge
+from featurelab.operators.tuning import tune_forest, tune_ridge
+from featurelab.sources import mllib_trees, storage
 from featurelab.sources.model_store import load_models, save_model
+from tests import brute_force
 from tests.made_up import training_lines
 
 ESTIMATORS = LINEAR_ESTIMATORS | TREE_ESTIMATORS | {"naive_bayes": NaiveBayes}
@@ -101,10 +107,64 @@ def test_training_without_a_usable_line_is_refused(spark, name):
         fit(training_lines(spark, [["x"]], [1]), Recipe.parse(name))
 
 
-def test_a_tree_that_is_cut_is_the_tree_of_that_depth(spark):
+def test_every_cell_of_the_forest_grid_is_the_forest_of_its_overrides(spark):
+    lines = training_lines(spark, FEATURES, LABELS).coalesce(1)
+    _, accuracies = tune_forest(lines, [2, 6], [2, 4], n_folds=2)
+    assert len(accuracies) == 4
+    for shape, found in accuracies.items():
+        recipe = shape.applied_to(Recipe.parse("forest_classifier"))
+        halves = [lines.where(f"line_no % 2 = {fold}") for fold in (0, 1)]
+        alone = [accuracy(test, [fit(rest, recipe).model]).first().accuracy for test, rest in (halves, halves[::-1])]
+        assert found == pytest.approx(np.mean(alone))
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_far_lines_of_almost_no_weight_do_no_harm_wherever_they_stand(spark, monkeypatch, step):
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    x = np.append(np.full(101, 1e7), np.random.default_rng(0).normal(size=2000))[::step]
+    labels, weights = np.where(x == 1e7, 0, 3 * x), np.where(x == 1e7, 1e-18, 1)
+    lines = training_lines(spark, x[:, None], labels, weights)
+    model = fit(lines, Recipe.parse("linear", '{"weightCol": "weight"}')).model
+    assert model.intercepts + model.weights[0] == pytest.approx(brute_force.linear(x[:, None], labels, weights=weights))
+
+
+def test_ridge_tuning_takes_the_wide_lines_that_training_takes(spark, monkeypatch):
+    lines = training_lines(spark, FEATURES, LABELS).coalesce(1)
+    narrow, expected = tune_ridge(lines, [0.1, 5.0], n_folds=2)
+    monkeypatch.setattr(ridge, "MAX_FEATURES", 2)
+    wide, errors = tune_ridge(lines, [0.1, 5.0], n_folds=2)
+    assert errors == pytest.approx(expected) and (narrow.solver, wide.solver) == ("sums", "pyspark.ml")
+
+
+@pytest.mark.parametrize("name", KINDS)
+def test_the_lowest_usable_value_of_every_parameter_can_be_trained(spark, name):
+    lowest = dict.fromkeys(["regParam", "tol", "elasticNetParam", "threshold", "smoothing", "minInfoGain"], 0)
+    lowest |= {"maxIter": int(name == "boosted_regressor"), "maxBins": 2, "minInstancesPerNode": 1, "numTrees": 1}
+    others = [{"maxDepth": 0}, {"subsamplingRate": 1e-9, "stepSize": 1e-9, "regParam": 0.1, "elasticNetParam": 0.5}]
+    lines = training_lines(spark, FEATURES, LABELS).coalesce(1)
+    trainings = fit_each(lines, [Recipe.parse(name, json.dumps(lowest | more)) for more in others])
+    predictions = column(score_with_each(lines, [training.model for training in trainings]), "prediction")
+    assert len(predictions) == 240 and np.isfinite(predictions).all()
+
+
+def test_trees_are_refused_before_the_fit_without_a_shared_folder_and_before_the_collect_if_huge(spark, monkeypatch):
+    def refuse(_):
+        raise RequestError("no shared folder")
+
     lines = training_lines(spark, FEATURES, LABELS)
-    deep, shallow = fit_each(lines, [Recipe.parse("tree_classifier", f'{{"maxDepth": {depth}}}') for depth in (4, 1)])
-    assert deep.model.trees[0].cut(1) == shallow.model.trees[0]
+    monkeypatch.setattr(mllib_trees, "MAX_SIZE", 10)
+    with pytest.raises(RequestError, match="too large"):
+        fit(lines, Recipe.parse("tree_regressor"))
+    monkeypatch.setattr(storage, "shared_folder", refuse)
+    with pytest.raises(RequestError, match="no shared folder"):
+        fit(lines.where("raise_error('the lines were read') IS NULL"), Recipe.parse("tree_regressor"), cache=False)
+
+
+def test_reasons_for_leaving_lines_out_do_not_count_as_labels(spark, monkeypatch):
+    monkeypatch.setattr(examples, "MAX_LABELS", 2)
+    assert fit(training_lines(spark, [[1], [1], [-1], ["x"]], [1, 2, 3, 4]), Recipe.parse("naive_bayes")).n_lines == 2
+    with pytest.raises(InputError, match="more than 2 labels"):
+        fit(training_lines(spark, [[1], [1], [1]], [1, 2, 3]), Recipe.parse("naive_bayes"))
 
 
 def test_cross_validation_needs_two_folds(spark):
