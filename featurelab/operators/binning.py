@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from featurelab.frames import aggregate
 from featurelab.functions.numbers import without_negative_zero
 from featurelab.functions.sql import array, constants, double
+from featurelab.sources.storage import checkpoint
 
 # 2**15 registers per feature give a relative standard error of 0.6%.
 SKETCH_BITS = 15
@@ -15,21 +20,31 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 1_000
 
 
-def _cells(examples: DataFrame) -> DataFrame:
-    cells = examples.selectExpr("posexplode(features) AS (feature, value)")
-    return cells.selectExpr("feature", f"{without_negative_zero('value')} AS value")
+class RankBins(NamedTuple):
+    """The bins of one feature. A value's bin is the number of ``edges`` below it, and ``sizes`` counts their lines."""
+
+    lowest: float
+    highest: float
+    edges: list[float]
+    sizes: list[int]
+
+
+def feature_cells(examples: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``feature`` and ``value`` for each feature of each dense example."""
+    cells = examples.selectExpr(*columns, "posexplode(features) AS (feature, value)")
+    return cells.selectExpr(*columns, "feature", f"{without_negative_zero('value')} AS value")
 
 
 def feature_cardinality(examples: DataFrame) -> DataFrame:
     """Each feature's exact range and an estimate of its number of distinct values, from a sketch of fixed size."""
     n_values = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS}))"
-    return aggregate(_cells(examples), ["feature"], min_value="min(value)", max_value="max(value)", n_values=n_values)
+    return aggregate(feature_cells(examples), ["feature"], min_value="min(value)", max_value="max(value)", n_values=n_values)
 
 
 def equal_frequency_edges(examples: DataFrame, n_bins: int) -> DataFrame:
     """For each feature, the ``n_bins - 1`` of its values that divide the lines into about equal parts."""
     shares = constants((edge_no / n_bins for edge_no in range(1, n_bins)), "DOUBLE")
-    edges = aggregate(_cells(examples), ["feature"], edges=f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})")
+    edges = aggregate(feature_cells(examples), ["feature"], edges=f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})")
     numbered = edges.selectExpr("feature", "posexplode(edges) AS (place, edge)")
     return numbered.selectExpr("feature", "place + 1 AS edge_no", "edge")
 
@@ -39,7 +54,7 @@ def equal_width_bins(examples: DataFrame, n_bins: int) -> DataFrame:
 
     Bins are named from 1. None is the implicit 0 that way, and a constant feature stays a candidate.
     """
-    ranges = sorted(aggregate(_cells(examples), ["feature"], lowest="min(value)", highest="max(value)").collect())
+    ranges = sorted(aggregate(feature_cells(examples), ["feature"], lowest="min(value)", highest="max(value)").collect())
 
     def bin_of(feature: int, lowest: float, highest: float) -> str:
         if lowest == highest:
@@ -52,3 +67,40 @@ def equal_width_bins(examples: DataFrame, n_bins: int) -> DataFrame:
         f"CAST({array(bin_of(*feature_range) for feature_range in ranges)} AS ARRAY<DOUBLE>) AS feature_values",
         f"{constants(range(len(ranges)), 'INT')} AS features",
     )
+
+
+def rank_bins(examples: DataFrame, n_bins: int) -> list[RankBins]:
+    """Exact equal-frequency bins: a value that is above c of the n lines is in bin ``n_bins * c // n``, or in the last.
+
+    The counts of the distinct values are sorted in ranges, and each range starts from the total of those before it.
+    Only the values at which a bin ends are collected.
+    """
+    counts = aggregate(feature_cells(examples), ["feature", "value"], n="count(*)")
+    ranged = checkpoint(counts.orderBy("feature", "value").selectExpr("*", "spark_partition_id() AS part"))
+    parts = aggregate(ranged, ["feature", "part"], size="sum(n)").selectExpr(
+        "*",
+        "sum(size) OVER (PARTITION BY feature ORDER BY part) - size AS before",
+        "sum(size) OVER (PARTITION BY feature) AS total",
+    )
+    up_to = "before + sum(n) OVER (PARTITION BY feature, part ORDER BY value) AS up_to"
+    ranked = ranged.join(parts, ["feature", "part"]).selectExpr("feature", "value", "n", "total", up_to)
+    marks = ranked.where(f"up_to = n OR (up_to - n) * {n_bins} DIV total < up_to * {n_bins} DIV total").collect()
+
+    bins = []
+    for _, (*rows,) in groupby(sorted(marks), key=lambda row: row.feature):
+        ends = [next(row for row in rows if row.up_to * n_bins >= (end + 1) * row.total) for end in range(n_bins)]
+        sizes = [end - start for start, end in pairwise([0, *(row.up_to for row in ends)])]
+        bins.append(RankBins(rows[0].value, rows[-1].value, [row.value for row in ends[:-1]], sizes))
+    return bins
+
+
+def bin_number(bins: Sequence[RankBins], feature: str, value: str) -> str:
+    """The bin of a feature's ``value``, from 0."""
+    edges = (f"get({constants(level, 'DOUBLE')}, {feature})" for level in zip(*(one.edges for one in bins)))
+    return " + ".join(["0", *(f"INT({value} > {edge})" for edge in edges)])
+
+
+def in_rank_bins(examples: DataFrame, bins: Sequence[RankBins]) -> DataFrame:
+    """Like ``equal_width_bins``, with the given bins."""
+    values = f"transform(features, (value, feature) -> 1D + {bin_number(bins, 'feature', 'value')}) AS feature_values"
+    return examples.selectExpr("label", values, f"{constants(range(len(bins)), 'INT')} AS features")

@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.frames import small_table
+from featurelab.frames import concurrently, small_table
 from featurelab.functions.splits import IS_TEST_LINE
 from featurelab.jobs.training import save_training
 from featurelab.models.catalogue import CLASSIFIERS, REGRESSORS
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
 from featurelab.operators import evaluation
+from featurelab.operators.drift import input_drift
 from featurelab.operators.examples import TRAINING_COLUMNS
-from featurelab.operators.scoring import HAS_NEGATIVE_FEATURE
+from featurelab.operators.importance import feature_importance
+from featurelab.operators.scoring import HAS_NEGATIVE_FEATURE, can_score
 from featurelab.operators.training import Training, fit_each
 from featurelab.operators.tuning import tune_forest, tune_ridge
 from featurelab.plans.tables import Workspace, labelled_table_for
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
 N_PROBABILITY_BANDS = 10
+N_DRIFT_BINS = 10
 RIDGE_PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
 FOREST_DEPTHS = (3, 5, 7)
 FOREST_SIZES = (5, 10, 20)
 
+IMPORTANCE_SCHEMA = """
+    model_id bigint, feature int, n_lines bigint, base_error double, replaced_error double, importance double, rank int
+"""
+
 
 def evaluate_classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which labels each saved classifier takes for which, on the labelled lines that suit its kind."""
@@ -68,6 +76,26 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prediction_changes(work.examples("score_lines"), work.models(*CLASSIFIERS))
 
 
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features of each saved model by the rise in its error when one is replaced by its mean."""
+    work, groups = Workspace(spark, data_dir), {}
+    for model in work.models(*CLASSIFIERS, *REGRESSORS):
+        # The means are those of the lines that a model can score.
+        groups.setdefault((labelled_table_for(model.name), can_score(model)), []).append(model)
+
+    def importance(lines: tuple[str, str]) -> DataFrame:
+        table, is_usable = lines
+        return feature_importance(work.examples(table).where(is_usable), groups[lines])
+
+    return reduce(DataFrame.union, concurrently(spark, importance, groups), small_table(spark, [], IMPORTANCE_SCHEMA))
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature of each sender's lines has moved from the multi-class training set."""
+    work = Workspace(spark, data_dir)
+    return input_drift(work.examples("class_lines"), work.examples("score_lines"), N_DRIFT_BINS)
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out accuracy of the four classifiers. All get the same lines: those without a negative feature."""
     examples = Workspace(spark, data_dir).examples("class_lines").where(f"NOT {HAS_NEGATIVE_FEATURE}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from functools import partial
@@ -15,10 +16,11 @@ from featurelab.functions.splits import IS_TEST_LINE
 from featurelab.functions.sql import constants
 from featurelab.jobs.exports import export_as_training
 from featurelab.jobs.selection import METHODS, select_features, write_report
-from featurelab.jobs.training import save_training
+from featurelab.jobs.sparse_prediction import PREDICTION_SCHEMA, predict_sparse
+from featurelab.jobs.training import fit_sparse_naive_bayes, save_training
 from featurelab.models.model import Model
 from featurelab.models.recipe import Recipe
-from featurelab.operators.binning import equal_width_bins
+from featurelab.operators.binning import equal_width_bins, in_rank_bins, rank_bins
 from featurelab.operators.evaluation import log_loss
 from featurelab.operators.greedy import CRITERIA, MIM, select_by_information
 from featurelab.operators.lasso import LassoSolver
@@ -26,7 +28,9 @@ from featurelab.operators.penalty_search import PenaltySearch, select_by_lasso
 from featurelab.operators.relevance import rank_stability
 from featurelab.operators.training import Training, fit
 from featurelab.plans.tables import Workspace
+from featurelab.plans.training import BERNOULLI
 from featurelab.sources import storage
+from featurelab.sources.model_store import ModelFolder
 
 N_PICKS = 10
 N_BINS, N_BINNED_PICKS = 16, 8
@@ -91,6 +95,15 @@ def select_binned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, picks["jmi"], PICKS_SCHEMA)
 
 
+def select_quantile_binned_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``select_binned_features`` over 16 bins of equal frequency, which suit skewed amounts better."""
+    with cached(Workspace(spark, data_dir).examples("class_lines").select("label", "features")) as examples:
+        bins = rank_bins(examples, N_BINS)
+        picks = select_by_information(in_rank_bins(examples, bins), ["jmi"], N_BINNED_PICKS)["jmi"]
+    rows = [(rank, feature, sum(map(bool, bins[feature].sizes)), score) for rank, feature, score in picks]
+    return small_table(spark, rows, "rank int, feature int, n_bins int, score double")
+
+
 def selection_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feature that any of the six criteria picks: which do, and the best rank that it gets."""
     with _cached_vectors(_sparse_examples(spark, data_dir)) as examples:
@@ -110,7 +123,7 @@ def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coefficients of one L1 logistic fit at a penalty of 0.02, most of them 0. Feature -1 is the intercept."""
-    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples, LassoSolver.on(examples) as solver:
+    with LassoSolver.on(_sparse_examples(spark, data_dir)) as solver:
         result = solver.fit(SINGLE_FIT_PENALTY)
     features, values = constants(result.coefficients, "INT"), constants(result.coefficients.values(), "DOUBLE")
     coefficients = solver.moments.selectExpr("feature", f"coalesce(map_from_arrays({features}, {values})[feature], 0D)")
@@ -119,7 +132,7 @@ def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and non-zero coefficients at five falling penalties, to show the order in which features enter."""
-    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples, LassoSolver.on(examples) as solver:
+    with LassoSolver.on(_sparse_examples(spark, data_dir)) as solver:
         path = [solver.fit(penalty) for penalty in PATH_PENALTIES]
     terms = {step.penalty: {EVERY_LINE: step.intercept} | step.coefficients for step in path}
     rows = [(penalty, *term) for penalty in PATH_PENALTIES for term in terms[penalty].items()]
@@ -154,21 +167,50 @@ def select_then_train(spark: SparkSession, data_dir: str, output_dir: str | None
     The held-out lines have no part in picking or fitting. Each model is saved with its features and label file.
     """
     work = Workspace(spark, data_dir, output_dir)
-    examples = work.examples("sparse_lines")
-    with _cached_vectors(examples.where(f"NOT {IS_TEST_LINE}")) as training_lines:
-        picks = _mrmr_features(training_lines, max(MODEL_SIZES))
-        # Without any pick, feature 0 stands in. It is 0 in every training line, so it has no effect.
-        columns = picks or [0]
-        with cached(_narrowed(training_lines, columns)) as dense:
-            trainings = concurrently(spark, partial(_train_on_first, work, dense, picks), MODEL_SIZES)
-
-    models = [_widened(training.model, len(columns)) for training in trainings]
-    losses = log_loss(_narrowed(examples.where(IS_TEST_LINE), columns), models).collect()
+    picks, trainings = _select_and_train(work, MODEL_SIZES)
+    models = [_widened(training.model, trainings[-1].model.n_features) for training in trainings]
+    losses = log_loss(_narrowed(work.examples("sparse_lines").where(IS_TEST_LINE), picks), models).collect()
     tests = {k: (n_test, loss) for k, n_test, loss in losses}
     rows = [(k, picks[:k], trainings[0].n_lines, *tests.get(k, (0, None))) for k in MODEL_SIZES]
     return small_table(spark, rows, "k int, features array<int>, n_train bigint, n_test bigint, log_loss double")
 
 
+def predict_sparse_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train two models on the sparse lines, and label the unlabelled sparse lines from their saved files alone.
+
+    One is the logistic model of ``select_then_train`` on twenty picks, the other Bernoulli naive Bayes on all features.
+    """
+    work, k = Workspace(spark, data_dir, output_dir), max(MODEL_SIZES)
+    folders = [_folder_of_first(work, k), work.model_folder("all_features")]
+    _select_and_train(work, [k])
+    _train_on_presence(work, folders[1])
+    predict_sparse(spark, work.path("sparse_score_lines"), folders, work.output("predictions"))
+    written = spark.read.schema(PREDICTION_SCHEMA).json(work.output("predictions"))
+    return written.select("model_name", "line_id", "prediction", "probability")
+
+
+def _select_and_train(work: Workspace, sizes: Sequence[int]) -> tuple[list[int], list[Training]]:
+    """Without the test lines, pick features by mRMR, then fit and save a logistic model on each number of them."""
+    with _cached_vectors(work.examples("sparse_lines").where(f"NOT {IS_TEST_LINE}")) as training_lines:
+        picks = _mrmr_features(training_lines, max(sizes))
+        with cached(_narrowed(training_lines, picks)) as dense:
+            return picks, concurrently(work.spark, partial(_train_on_first, work, dense, picks), sizes)
+
+
+def _train_on_presence(work: Workspace, folder: ModelFolder) -> None:
+    """Only features that occur are kept. The absence of any other would count as evidence for the larger label."""
+    training, totals = fit_sparse_naive_bayes(work.parsed("sparse_lines"), Recipe.parse("naive_bayes", BERNOULLI))
+    seen = sorted(set(totals.select("feature").toArrow()["feature"].to_pylist()) - {EVERY_LINE})
+    weights = [[row[feature] for feature in seen] for row in training.model.weights]
+    model = replace(training.model, n_features=len(seen), weights=weights)
+    save_training(work.spark, replace(training, model=model), *folder.paths)
+    write_report(work.spark, folder.features_path, [("present", seen)])
+
+
+def _folder_of_first(work: Workspace, k: int) -> ModelFolder:
+    return work.model_folder(f"first_{k}")
+
+
 def _sparse_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).examples("sparse_lines")
 
@@ -178,8 +220,7 @@ def _cached_vectors(examples: DataFrame) -> AbstractContextManager[DataFrame]:
 
 
 def _search(spark: SparkSession, data_dir: str) -> PenaltySearch:
-    with _cached_vectors(_sparse_examples(spark, data_dir)) as examples:
-        return select_by_lasso(examples, N_PICKS)
+    return select_by_lasso(_sparse_examples(spark, data_dir), N_PICKS)
 
 
 def _picks(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
@@ -194,16 +235,17 @@ def _mrmr_features(examples: DataFrame, k: int) -> list[int]:
 
 def _narrowed(examples: DataFrame, features: list[int]) -> DataFrame:
     """Sparse examples as if they were training lines that hold just ``features``."""
-    dense = f"{dense_values(features)} AS features"
+    # Without any pick, feature 0 stands in. It is 0 in every training line, so it has no effect.
+    dense = f"{dense_values(features or [0])} AS features"
     return examples.selectExpr("STRING(NULL) AS reason", "label", "1D AS weight", dense)
 
 
 def _train_on_first(work: Workspace, dense: DataFrame, picks: list[int], k: int) -> Training:
     first_k = dense.withColumn("features", F.slice("features", 1, k))
     training = fit(first_k, Recipe.parse("logistic"), model_id=k, cache=False)
-    folder = work.model_folder(f"first_{k}")
+    folder = _folder_of_first(work, k)
     save_training(work.spark, training, *folder.paths)
-    write_report(work.spark, storage.join(folder.path, "selected_features.tsv"), [("mrmr", picks[:k])])
+    write_report(work.spark, folder.features_path, [("mrmr", picks[:k])])
     return training
 
 
