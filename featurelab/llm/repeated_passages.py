@@ -2,8 +2,8 @@
 
 Shuffling a hash for every window of words would move several times the corpus. Instead windows are cleared in two
 passes. The first counts their anchors (see ``recompression``), of which there is one for about ten words: a window
-whose anchor is found nowhere else is unique. The second counts the windows that are left, by 128-bit names of all their
-words. What neither pass clears is repeated.
+whose anchor is found nowhere else is unique. The passages that are left are cut out, and the second pass counts their
+windows by 128-bit names of all their words. What neither pass clears is repeated.
 
 Both passes look for what occurs once, which an aggregation can tell along with its place. So there is no join on
 content, and a passage in a third of the documents costs one row per task.
@@ -25,7 +25,7 @@ from featurelab.frames import aggregate
 from featurelab.llm.documents import id_and_text
 from featurelab.llm.recompression import anchor_windows
 from featurelab.llm.staging import staging
-from featurelab.llm.words import MIX_2, Words, list_array, mix, ranges, running_sum, slices, span_hashes
+from featurelab.llm.words import MIX_2, Words, list_array, mix, ranges, run_starts, running_sum, slices, span_hashes
 from featurelab.sources import storage
 
 # Where a stretch of windows is: its document, the position of its first window there, and how many it has.
@@ -46,14 +46,15 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     if width < 1:
         raise RequestError("a window must hold at least one word")
-    texts = id_and_text(docs).withColumn("text_hash", F.hash("text"))
+    texts = id_and_text(docs).withColumns({"text_hash": F.hash("text"), "first": F.lit(0)})
     place = ", ".join(f"{name} {kind}" for name, kind in PLACE.items())
     with staging(docs.sparkSession) as stage:
         anchors = texts.mapInArrow(partial(_name_anchors, width=width), f"name bigint, {place}")
         by_anchor = stage(_found_once(anchors, "name"))
-        name_windows = partial(_name_open_windows, width=width)
-        windows = _with_cleared(texts, by_anchor).mapInArrow(name_windows, f"name bigint, more bigint, {place}")
-        both = by_anchor.unionByName(_found_once(windows, "name", "more"))
+        cut = partial(_cut_open_passages, width=width)
+        passages = stage(_with_cleared(texts, by_anchor).mapInArrow(cut, f"{place}, text string"))
+        windows = passages.mapInArrow(partial(_name_windows, width=width), f"name bigint, more bigint, {place}")
+        both = by_anchor.unionByName(stage(_found_once(windows, "name", "more")))
         cleared = storage.checkpoint(aggregate(both, ["document"], cleared="flatten(collect_list(cleared))"))
     return _with_cleared(texts, cleared).mapInArrow(partial(_remove_open_windows, width=width), RESULT)
 
@@ -66,8 +67,8 @@ def _found_once(stretches: DataFrame, *name: str) -> DataFrame:
 
 
 def _with_cleared(texts: DataFrame, cleared: DataFrame) -> DataFrame:
-    keyed = texts.select(F.struct("doc_id", "text_hash").alias("document"), "text")
-    return keyed.join(cleared, "document", "left").select("document.*", "text", "cleared")
+    keyed = texts.select(F.struct("doc_id", "text_hash").alias("document"), "first", "text")
+    return keyed.join(cleared, "document", "left").select("document.*", "first", "text", "cleared")
 
 
 def _all_windows(words: Words, width: int) -> np.ndarray:
@@ -85,13 +86,14 @@ def _open_windows(words: Words, cleared: pa.ListArray, width: int) -> np.ndarray
 
 
 def _placed(batch: pa.RecordBatch, words: Words, first: np.ndarray, n: np.ndarray, **names) -> pa.RecordBatch:
+    """The ``PLACE`` of stretches that start at the positions ``first`` among the words of the batch's passages."""
     doc = np.searchsorted(words.offsets, first, "right") - 1
     return pa.record_batch(
         {
             **{column: values.view(np.int64) for column, values in names.items()},
             "doc_id": batch["doc_id"].take(doc),
             "text_hash": batch["text_hash"].take(doc),
-            "first": (first - words.offsets[doc]).astype(np.int32),
+            "first": (first - words.offsets[doc] + batch["first"].to_numpy()[doc]).astype(np.int32),
             "n_windows": n.astype(np.int32),
         }
     )
@@ -104,10 +106,20 @@ def _name_anchors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
         yield _placed(batch, words, first, n_windows, name=names)
 
 
-def _name_open_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _cut_open_passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words.of(batch["text"])
-        hashes, first = words.hashes(), _open_windows(words, batch["cleared"], width)
+        windows = _open_windows(words, batch["cleared"], width)
+        heads = run_starts(windows - np.arange(len(windows)), np.searchsorted(words.offsets, windows, "right"))
+        first, n_windows = windows[heads], np.diff(heads, append=len(windows))
+        texts = _joined(words, ranges(first, n_windows + width - 1), running_sum(n_windows + width - 1))
+        yield _placed(batch, words, first, n_windows).append_column("text", texts)
+
+
+def _name_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = Words.of(batch["text"])
+        hashes, first = words.hashes(), _all_windows(words, width)
         name, more = span_hashes(hashes, first, first + width), span_hashes(mix(hashes), first, first + width, MIX_2)
         yield _placed(batch, words, first, np.ones_like(first), name=name, more=more)
 
@@ -119,7 +131,6 @@ def _remove_open_windows(batches: Iterable[pa.RecordBatch], width: int) -> Itera
         stays = np.ones(len(words.codes), bool)
         stays[ranges(starts, ends - starts)] = False
         offsets = running_sum(stays)[words.offsets]
-        kept = list_array(words.vocabulary.take(words.codes[stays]), offsets)
         span_offsets = np.searchsorted(starts, words.offsets)
         origins = np.repeat(words.offsets[:-1], np.diff(span_offsets))
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
@@ -129,11 +140,16 @@ def _remove_open_windows(batches: Iterable[pa.RecordBatch], width: int) -> Itera
                 "n_words": words.counts,
                 "n_removed": words.counts - np.diff(offsets),
                 "removed": list_array(spans, span_offsets),
-                "text": pc.binary_join(kept, pa.scalar(" ", words.vocabulary.type)),
+                "text": _joined(words, stays, offsets),
             }
         )
 
 
+def _joined(words: Words, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    lists = list_array(words.vocabulary.take(words.codes[chosen]), offsets)
+    return pc.binary_join(lists, pa.scalar(" ", words.vocabulary.type))
+
+
 def _spans(words: Words, windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the longest runs of words, within a text, that the ascending ``windows`` cover."""
     apart = np.ones(len(windows) + 1, bool)
