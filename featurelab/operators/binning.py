@@ -38,13 +38,15 @@ def feature_cells(examples: DataFrame, *columns: str) -> DataFrame:
 def feature_cardinality(examples: DataFrame) -> DataFrame:
     """Each feature's exact range and an estimate of its number of distinct values, from a sketch of fixed size."""
     n_values = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS}))"
-    return aggregate(feature_cells(examples), ["feature"], min_value="min(value)", max_value="max(value)", n_values=n_values)
+    cells = feature_cells(examples)
+    return aggregate(cells, ["feature"], min_value="min(value)", max_value="max(value)", n_values=n_values)
 
 
 def equal_frequency_edges(examples: DataFrame, n_bins: int) -> DataFrame:
     """For each feature, the ``n_bins - 1`` of its values that divide the lines into about equal parts."""
     shares = constants((edge_no / n_bins for edge_no in range(1, n_bins)), "DOUBLE")
-    edges = aggregate(feature_cells(examples), ["feature"], edges=f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})")
+    cells = feature_cells(examples)
+    edges = aggregate(cells, ["feature"], edges=f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})")
     numbered = edges.selectExpr("feature", "posexplode(edges) AS (place, edge)")
     return numbered.selectExpr("feature", "place + 1 AS edge_no", "edge")
 
@@ -54,7 +56,8 @@ def equal_width_bins(examples: DataFrame, n_bins: int) -> DataFrame:
 
     Bins are named from 1. None is the implicit 0 that way, and a constant feature stays a candidate.
     """
-    ranges = sorted(aggregate(feature_cells(examples), ["feature"], lowest="min(value)", highest="max(value)").collect())
+    cells = feature_cells(examples)
+    ranges = sorted(aggregate(cells, ["feature"], lowest="min(value)", highest="max(value)").collect())
 
     def bin_of(feature: int, lowest: float, highest: float) -> str:
         if lowest == highest:
