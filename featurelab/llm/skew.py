@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.sources import storage
@@ -12,8 +12,8 @@ from featurelab.sources import storage
 MAX_HOT_KEYS = 100_000
 MIN_ROWS_PER_SALT = 128
 
-# A group is sorted in 2 ** RANGE_BITS ranges of its random key.
-RANGE_BITS = 12
+# A group is sorted in 2 ** RANGE_BITS ranges of its random key, whose totals are added up in blocks of 2 ** BLOCK_BITS.
+RANGE_BITS, BLOCK_BITS = 16, 8
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, *, count: str, spread: str, how="inner") -> DataFrame:
@@ -43,12 +43,19 @@ def with_sum_before(rows: DataFrame, totals: DataFrame, group: str, amount: str,
     Each range is sorted on its own and starts from the ``range_totals`` before it. The ranges are fixed rather than
     sampled, so a task that is run again sees the same rows.
     """
-    earlier_ranges = Window.partitionBy(group).orderBy("key_range")
-    starts = totals.select(group, "key_range", (F.sum("total").over(earlier_ranges) - F.col("total")).alias("base"))
-    in_range = Window.partitionBy(group, "key_range").orderBy("random_key", *ties)
-    so_far = F.sum(amount).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranges = totals.withColumn("block", F.shiftright("key_range", BLOCK_BITS))
+    blocks = ranges.groupBy(group, "block").agg(F.sum("total").alias("total"))
+    blocks = blocks.select(group, "block", _before("total", [group], "block").alias("base"))
+    base = F.col("base") + _before("total", [group, "block"], "key_range")
+    starts = ranges.join(blocks, [group, "block"]).select(group, "key_range", base.alias("base"))
+    sum_before = F.col("base") + _before(amount, [group, "key_range"], "random_key", *ties)
     joined = _with_range(rows).join(starts, [group, "key_range"])
-    return joined.withColumn("sum_before", F.col("base") + so_far - F.col(amount)).drop("key_range", "base")
+    return joined.withColumn("sum_before", sum_before).drop("key_range", "base")
+
+
+def _before(amount: str, within: list[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - F.col(amount)
 
 
 def _with_range(rows: DataFrame) -> DataFrame:
