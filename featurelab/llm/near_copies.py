@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from featurelab.errors import RequestError
-from featurelab.frames import aggregate
+from featurelab.frames import aggregate, broadcast_if_small
 from featurelab.llm.components import connected_components
 from featurelab.llm.count_tree import LINK_SCHEMA, link_sets
 from featurelab.llm.documents import clean_text, rows_with_key
@@ -176,7 +176,8 @@ class _Join:
         self.rows = screened.drop("shingles")
         self.classes = stage(aggregate(self.rows, ["content"], class_id="min(document.doc_id)", n_rows="count(*)"))
         suspects = self.classes.where("content.size > 0").join(self._loners(screened), "content", "left_anti")
-        texts = texts.join(stage(suspects.select("class_id")), F.expr("document.doc_id <=> class_id"), "left_semi")
+        ids = stage(suspects.select("class_id"))
+        texts = texts.join(broadcast_if_small(ids, ids.count()), F.expr("document.doc_id <=> class_id"), "left_semi")
         sets = _shingled(texts, likeness.width, Fraction(1)).drop("document").dropDuplicates(["content"])
         self.sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
         self.homes = stage(self._tiled(stage(self._prefixes())))
