@@ -61,5 +61,5 @@ def hourly_counts(spark: SparkSession, output_path: str) -> KeyedTable:
         HOURLY_SCHEMA,
         keys=["model_id", "hour_start", "prediction"],
         order=["n_lines"],
-        locality=["trunc(DATE(hour_start), 'week')"],
+        sort_key="STRING(struct(hour_start, model_id, prediction))",
     )
