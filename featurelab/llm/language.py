@@ -61,13 +61,14 @@ def train_language_model(docs: DataFrame, longest_ngram: int = 5, features_per_s
         features = words.withColumn("level", F.lit(WORD_LEVEL)).unionByName(_count_ngrams(words, longest_ngram))
         shard = Window.partitionBy("lang", "level", F.pmod(F.xxhash64("feature"), F.lit(N_SHARDS)))
         ranked = features.withColumn("rank", F.row_number().over(shard.orderBy(F.desc("n"), "feature")))
-        frequent = stage(ranked.where(F.col("rank") <= features_per_shard).drop("rank"))
-        if frequent.count() > MAX_MODEL_ENTRIES:
+        frequent = ranked.where(F.col("rank") <= features_per_shard)
+        entries = stage(frequent.select("lang", "level", "n", F.arrow_udf(_hashes, "bigint")("feature").alias("hash")))
+        n_entries, languages, levels = entries.agg(F.count("*"), F.collect_set("lang"), F.collect_set("level")).first()
+        if n_entries > MAX_MODEL_ENTRIES:
             raise InputError(f"the model would exceed {MAX_MODEL_ENTRIES:,} entries; lower features_per_shard")
-        entries = frequent.toArrow()
-    languages = sorted(entries["lang"].unique().to_pylist())
-    levels = sorted(entries["level"].unique().to_pylist(), key=lambda level: (level != WORD_LEVEL, -level))
-    tables = {level: _table(entries.filter(pc.field("level") == level), languages) for level in levels}
+        languages.sort()
+        levels.sort(key=lambda level: (level != WORD_LEVEL, -level))
+        tables = {level: _table(entries.where(F.col("level") == level), languages) for level in levels}
     return LanguageModel(tuple(languages), docs.sparkSession.sparkContext.broadcast(tables))
 
 
@@ -143,10 +144,16 @@ def _characters(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(code_points.astype(np.uint64)), running_sum(pc.utf8_length(strings).to_numpy())
 
 
-def _table(entries: pa.Table, languages: list[str]) -> tuple[np.ndarray, ...]:
-    characters, offsets = _characters(entries["feature"].combine_chunks())
-    hashes = span_hashes(characters, offsets[:-1], offsets[1:])
-    lang, counts = pc.index_in(entries["lang"], pa.array(languages)).to_numpy(), entries["n"].to_numpy()
+def _hashes(features: pa.Array) -> pa.Array:
+    characters, offsets = _characters(features)
+    return pa.array(span_hashes(characters, offsets[:-1], offsets[1:]).view(np.int64))
+
+
+def _table(entries: DataFrame, languages: list[str]) -> tuple[np.ndarray, ...]:
+    """Only numbers are collected, and one level at a time."""
+    numbered = entries.select("hash", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"), "n")
+    hashes, lang, counts = (column.to_numpy() for column in numbered.toArrow().columns)
+    hashes = hashes.view(np.uint64)
     gains = np.log(np.maximum(counts / np.bincount(lang, counts)[lang] / UNSEEN_FREQUENCY, 1)).astype(np.float32)
     order = np.argsort(hashes)
     firsts = run_starts(hashes[order])
