@@ -1,4 +1,4 @@
-"""The view of a document table that the operators share, and the way back from their verdicts to its rows."""
+"""The view of a document table that the operators share, and the way back from their results to its rows."""
 
 from __future__ import annotations
 

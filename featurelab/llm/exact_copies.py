@@ -85,7 +85,7 @@ def read_copies(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each that was tracked in ``folder``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
     ``keep_id`` is the smallest id among its copies, where null comes last, and ``kept`` tells whether that is its own.
-    Repeated rows each count in ``group_size`` and get the same verdict.
+    Repeated rows each count in ``group_size`` and get the same result.
     """
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(folder))
     rows = ledger.select("doc_id", F.struct("digest", "variant").alias("content"))
