@@ -198,7 +198,7 @@ def _select_and_train(work: Workspace, sizes: Sequence[int]) -> tuple[list[int],
 
 
 def _train_on_presence(work: Workspace, folder: ModelFolder) -> None:
-    """Only features that occur are kept. The absence of any other would count as evidence for the larger label."""
+    """Only features that occur are kept. The absence of any other would count as evidence for the commoner label."""
     training, totals = fit_sparse_naive_bayes(work.parsed("sparse_lines"), Recipe.parse("naive_bayes", BERNOULLI))
     seen = sorted(set(totals.select("feature").toArrow()["feature"].to_pylist()) - {EVERY_LINE})
     weights = [[row[feature] for feature in seen] for row in training.model.weights]

@@ -34,7 +34,9 @@ MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds Parquet rather than text, judged by the content of its first file that has any."""
     first_file = next((file for file, size in storage.data_files(spark, path) if size), None)
-    return first_file is not None and storage.first_bytes(spark, first_file, len(PARQUET_MAGIC)) == PARQUET_MAGIC
+    if first_file is None:
+        return path.rstrip("/").endswith(".parquet")
+    return storage.first_bytes(spark, first_file, len(PARQUET_MAGIC)) == PARQUET_MAGIC
 
 
 def fixed_blocks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -139,6 +139,8 @@ def test_a_table_is_known_by_its_content_and_not_by_its_name(spark, tmp_path):
     (tmp_path / "000000_0").write_bytes(Path(write_line_table(tmp_path, "lines", ["1", "2"])).read_bytes())
     for path in (str(tmp_path / "000000_0"), write_text_file(tmp_path / "text.parquet", ["1", "2"])):
         assert [row.line for row in read_lines(spark, path).collect()] == ["1", "2"]
+    (tmp_path / "empty.parquet").mkdir()
+    assert read_lines(spark, str(tmp_path / "empty.parquet")).select("arrived_at").collect() == []
 
 
 def test_train_leaves_out_lines_with_other_labels_than_those_named(spark, tmp_path):
