@@ -134,6 +134,24 @@ def _labelled(sets: DataFrame, components: DataFrame) -> DataFrame:
     return sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Pair each set outside the ``largest`` component of a shingle with the tiles in which another component has it.
+
+    The ``n_guests`` of a shingle are dealt into parties of a tile's size, so a common one is spread over many tasks.
+    """
+    entries = entries.withColumn("n_parties", F.ceil(F.col("n_guests") / SETS_PER_TILE).cast("int"))
+    guests = entries.where("component <> largest").selectExpr(
+        "shingle", "leads", "pmod(hash(node), n_parties) AS party", "node", "component", "tile AS home"
+    )
+    measures = {"low": "min(component)", "high": "max(component)", "led": "max(leads)"}
+    hosts = aggregate(entries, ["shingle", "tile", "n_parties"], **measures)
+    hosts = hosts.withColumn("leads", F.expr("explode(if(led, array(true, false), array(true)))"))
+    hosts = hosts.withColumn("party", F.expr("explode(sequence(0, n_parties - 1))"))
+    # Spark's estimate of a size ignores repetition, so it must not choose a broadcast here.
+    met = guests.join(hosts.hint("merge"), ["shingle", "leads", "party"])
+    return met.where("tile <> home AND (low <> component OR high <> component)").select("tile", "node", "component")
+
+
 def _spare(size: str, needed: Fraction) -> Column:
     """How many of its shingles a set can fail to share and still share the fraction ``needed``."""
     return F.expr(f"{size} * {needed.denominator - needed.numerator} DIV {needed.denominator}")
@@ -263,14 +281,10 @@ class _Join:
             camps,
             ["shingle"],
             n_sets="sum(n_sets)",
+            n_guests="sum(n_sets) - max(n_sets)",
             largest="max((n_sets, component)).component",
             is_contested="count(*) > 1 AND max(leads)",
         )
         contested = self.stage(contested.where("is_contested"))
         entries = self.stage(join_salted(entries, contested, "shingle", count="n_sets", spread="node"))
-        guests = entries.where("component <> largest").withColumnRenamed("tile", "home")
-        hosts = aggregate(entries, ["shingle", "tile"], low="min(component)", high="max(component)", led="max(leads)")
-        hosts = hosts.withColumn("leads", F.expr("explode(if(led, array(true, false), array(true)))"))
-        meetings = guests.join(self.stage(hosts), ["shingle", "leads"])
-        meetings = meetings.where("tile <> home AND (low <> component OR high <> component)")
-        return meetings.select("tile", "node", "component").distinct()
+        return _meetings(entries).distinct()

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from featurelab import RequestError
-from featurelab.frames import small_table
+from featurelab.frames import settings, small_table
 from featurelab.llm import near_copies
 from featurelab.llm.components import connected_components
 from featurelab.llm.count_tree import CountTree, count_vectors
 from featurelab.llm.near_copies import Likeness, drop_near_copies, group_near_copies, similar_pairs
 from featurelab.llm.staging import staging
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, random_words, words_of
+from tests.llm.test_skew import FIXED_PARTITIONS, rows_per_task
 
 
 def awkward_corpus():
@@ -82,6 +83,15 @@ def test_filter_keeps_one_whole_row_of_a_large_family(spark):
     assert in_any_order(drop_near_copies(docs).collect()) == in_any_order(expected.collect())
 
 
+def test_the_searches_that_one_common_shingle_calls_for_are_spread_over_tasks(spark):
+    entries = spark.range(20_000).selectExpr(
+        "7L AS shingle", "id AS node", "id AS component", "id % 4 AS tile", "true AS leads", "0L AS largest"
+    )
+    with settings(spark, FIXED_PARTITIONS):
+        sizes = rows_per_task(near_copies._meetings(entries.selectExpr("*", "19999L AS n_guests")), "node")
+    assert sum(sizes) == 3 * 19_999 and max(sizes) < sum(sizes) / 4
+
+
 def test_empty_table_and_unusable_threshold(spark):
     assert group_near_copies(documents(spark, [])).collect() == []
     with pytest.raises(RequestError):
