@@ -134,14 +134,13 @@ class LassoSolver:
             yield cls(source)
 
     def __init__(self, source: Blocks | Rows) -> None:
-        label_sizes = source.rows.groupBy("label").count().orderBy("label").take(3)
-        if len(label_sizes) != 2:
-            raise InputError(f"a lasso fit needs exactly two labels, but found {[label for label, _ in label_sizes]}")
-        (_, n_negative), (self._positive, n_positive) = label_sizes
+        self.moments, label_counts = feature_moments(source.rows)
+        if len(label_counts) != 2:
+            raise InputError(f"a lasso fit needs exactly two labels, but found {len(label_counts)}")
+        (negative, n_negative), (self._positive, n_positive) = label_counts.items()
         is_positive = f"DOUBLE(label = {double(self._positive)}) AS label"
         self._examples = source.rows.selectExpr(is_positive, "features", "feature_values")
         self._source, self._n_lines = source, n_negative + n_positive
-        self.moments = feature_moments(self._examples)
         self.n_passes = 0
 
         moments = collect_columns(self.moments.where("deviation > 0"), MAX_FEATURES, "features", "feature")
@@ -149,7 +148,7 @@ class LassoSolver:
         self._means = np.append(0.0, moments["mean"])
         self._deviations = np.append(1.0, moments["deviation"])
         self._empty_model = np.append(math.log(n_positive / n_negative), np.zeros(len(moments["feature"])))
-        self._empty_gradient = -np.append(0.0, moments["covariance"]) / self._deviations
+        self._empty_gradient = -np.append(0.0, moments["covariance"]) / (self._positive - negative) / self._deviations
         self._near_minima: dict[float, _Expansion] = {}
 
     def fit(self, penalty: float, tolerance: float = TOLERANCE) -> LassoFit:

@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from featurelab.frames import aggregate
+from featurelab.frames import aggregate, collect_bounded
 from featurelab.functions.sparse_vectors import EVERY_LINE, entries
 from featurelab.functions.sql import double
+from featurelab.operators.labels import MAX_LABELS
 from featurelab.sources.storage import checkpoint
 
 
-def feature_moments(examples: DataFrame) -> DataFrame:
+class Moments(NamedTuple):
+    """A row for each feature, and the number of lines with each label."""
+
+    by_feature: DataFrame
+    label_counts: dict[float, int]
+
+
+def feature_moments(examples: DataFrame) -> Moments:
     """``mean``, sample standard ``deviation`` and ``covariance`` with the label for each feature, zeros included.
 
     ``entry_penalty`` is the L1 penalty below which the feature would enter a model that has no other.
     """
     among_entries = aggregate(
-        entries(examples, "label"),
-        ["feature"],
-        n="DOUBLE(count(*))",
+        entries(examples, "label").selectExpr("*", f"IF(feature = {EVERY_LINE}, label, NULL) AS counted_label"),
+        ["feature", "counted_label"],
+        n="count(*)",
         mean="avg(value)",
         variance="IF(min(value) = max(value), 0D, var_pop(value))",
         label_mean="avg(label)",
         covariance="covar_pop(value, label)",
     )
     among_entries = checkpoint(among_entries)
-    n_lines, label_mean = among_entries.where(f"feature = {EVERY_LINE}").select("n", "label_mean").first() or (1.0, 0.0)
+    lines = among_entries.where(f"feature = {EVERY_LINE}").select("counted_label", "n")
+    label_counts = dict(sorted(collect_bounded(lines, MAX_LABELS, "labels")))
+    n_lines = max(sum(label_counts.values()), 1)
+    label_mean = sum(label * n for label, n in label_counts.items()) / n_lines
 
     # The entries and the zeros are two groups: add the spread between them to the spread within the entries.
     share = f"(n / {double(n_lines)})"
@@ -36,4 +49,5 @@ def feature_moments(examples: DataFrame) -> DataFrame:
         f"sqrt({variance} * {double(n_lines / max(n_lines - 1, 1))}) AS deviation",
         f"{share} * (covariance + mean * (label_mean - {double(label_mean)})) AS covariance",
     )
-    return moments.selectExpr("*", "coalesce(try_divide(abs(covariance), deviation), 0D) AS entry_penalty")
+    entry_penalty = "coalesce(try_divide(abs(covariance), deviation), 0D) AS entry_penalty"
+    return Moments(moments.selectExpr("*", entry_penalty), label_counts)

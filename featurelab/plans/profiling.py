@@ -45,7 +45,7 @@ def repeated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_entry_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature the L1 penalty below which it alone would enter; above the highest, a lasso fit is empty."""
-    moments = feature_moments(Workspace(spark, data_dir).examples("sparse_lines"))
+    moments = feature_moments(Workspace(spark, data_dir).examples("sparse_lines")).by_feature
     return moments.selectExpr("feature", f"{comparable('entry_penalty')} AS entry_penalty")
 
 

@@ -42,6 +42,28 @@ def test_fits_in_any_order_reach_the_minimum_in_few_passes(spark, problem):
         assert solver.n_passes <= 20
 
 
+def test_a_solver_is_set_up_in_one_pass(spark, problem):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    examples = sparse_examples(spark, *problem)
+    with LassoSolver.on(examples.mapInArrow(count, examples.schema), cache=False):
+        assert n_read.value == len(problem[1])
+
+
+def test_the_first_feature_enters_at_the_same_penalty_whatever_the_two_labels_are(spark, problem):
+    features, labels = problem[0][:, :8], problem[1]
+    entry = np.abs((labels - labels.mean()) @ features / len(labels) / features.std(axis=0, ddof=1)).max()
+    with LassoSolver.on(sparse_examples(spark, features, labels / 4 - 7)) as solver:
+        assert (solver.fit(1.01 * entry).n_nonzero, solver.n_passes) == (0, 0)
+        fit = solver.fit(0.99 * entry)
+    assert fit.n_nonzero == 1 and violation(fit, features, labels) < 1e-4
+
+
 def test_a_fit_is_that_of_sparks_own_estimator(spark, problem, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 0)
     features, _ = problem
