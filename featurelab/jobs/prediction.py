@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelab.errors import InputError, RequestError
 from featurelab.jobs.tally import Tally
@@ -59,7 +60,7 @@ def predict(
     refused, and so is a path that holds only models of another kind, unless ``missing_ok``. Models that are too many or
     too large for one pass take several.
     """
-    groups = load_in_groups(spark, model_path, model_kind(model_name).name, labels_path, relabel=relabel)
+    groups = load_in_groups(spark, model_path, model_kind(model_name).name, labels_path=labels_path, relabel=relabel)
     first_group = next(groups, [])
     if not first_group and not missing_ok:
         kinds = read_model_table(spark, model_path).select("model_name").distinct().collect()
@@ -100,10 +101,7 @@ def _score_groups(
             tally = Tally(reasons | {model.model_id: can_score(model) for model in models})
             scored = score_with_each(tally.watch(parse_for(models, lines).select(*keys, "features")), models)
             records = scored.select("model_id", *keys, "prediction", "probability")
-            if n_scored:
-                records.write.mode("append").partitionBy("model_id").json(predictions_path)
-            else:
-                storage.write_folder(records, predictions_path, "json", "model_id")
+            _write_json(records, predictions_path, "model_id", is_first=not n_scored)
 
             counts = tally.counts()
             left_out |= {reason: counts[reason] for reason in reasons if counts[reason]}
@@ -114,18 +112,31 @@ def _score_groups(
     return Scoring(n_scored, left_out)
 
 
+def _write_json(records: DataFrame, path: str, partition_by: str, *, is_first: bool) -> None:
+    """The first pass of a job replaces earlier output, and the others add to it."""
+    if is_first:
+        storage.write_folder(records, path, "json", partition_by)
+    else:
+        records.write.mode("append").partitionBy(partition_by).json(path)
+
+
 def score_as_requested(
-    spark: SparkSession, data_path: str, models: Sequence[Model], output_path: str
+    spark: SparkSession, data_path: str, groups: Iterable[Sequence[Model]], output_path: str
 ) -> dict[str, int]:
     """Score each line of a table with the model that its ``model_id`` asks for, and count the lines by status.
 
     Every line is written once, as JSON, replacing earlier output: to ``folder=model_<id>`` if it was scored, else to
-    ``folder=quarantine``.
+    ``folder=quarantine``. The models come in ``groups`` of ascending ids, as from ``load_in_groups``. Each group takes
+    a pass, in which only the lines in its range of ids are parsed; the last also takes all that are left.
     """
-    scored = score_requested(parse_for(models, read_lines(spark, data_path)), models)
-    tally = Tally({status: f"status = '{status}'" for status in (SCORED, *UNSCORED)})
-    storage.write_folder(tally.watch(route(scored)), output_path, "json", "folder")
-    counts = tally.counts()
+    lines, counts, groups = read_lines(spark, data_path), dict.fromkeys((SCORED, *UNSCORED), 0), iter(groups)
+    for turn, (models, following) in enumerate(pairwise(chain([next(groups, [])], groups, [None]))):
+        is_due = F.col("model_id") < following[0].model_id if following else F.lit(True)
+        tally = Tally({status: f"status = '{status}'" for status in counts})
+        records = tally.watch(route(score_requested(parse_for(models, lines.where(is_due)), models)))
+        _write_json(records, output_path, "folder", is_first=turn == 0)
+        counts = {status: counts[status] + n_lines for status, n_lines in tally.counts().items()}
+        lines = lines.where(~is_due.eqNullSafe(True))
     log.info("lines by status: %s", counts)
     return counts
 

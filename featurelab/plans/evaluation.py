@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,11 +37,10 @@ IMPORTANCE_SCHEMA = """
 def evaluate_classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which labels each saved classifier takes for which, on the labelled lines that suit its kind."""
     work = Workspace(spark, data_dir)
-    models = work.models(*CLASSIFIERS)
 
     def confusion_on(table: str) -> DataFrame:
-        suited = [model for model in models if labelled_table_for(model.name) == table]
-        return evaluation.confusion_counts(work.examples(table), suited)
+        suited = [name for name in CLASSIFIERS if labelled_table_for(name) == table]
+        return work.report_on(partial(evaluation.confusion_counts, work.examples(table)), *suited)
 
     return confusion_on("binary_lines").union(confusion_on("class_lines"))
 
@@ -49,25 +48,27 @@ def evaluate_classifier_confusion(spark: SparkSession, data_dir: str) -> DataFra
 def evaluate_regressor_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root mean squared error, mean absolute error and R² of each saved regressor."""
     work = Workspace(spark, data_dir)
-    return evaluation.regression_errors(work.examples("regress_lines"), work.models(*REGRESSORS))
+    return work.report_on(partial(evaluation.regression_errors, work.examples("regress_lines")), *REGRESSORS)
 
 
 def evaluate_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of each saved logistic model."""
     work = Workspace(spark, data_dir)
-    return evaluation.area_under_roc(work.examples("binary_lines"), work.models("logistic"))
+    return work.report_on(partial(evaluation.area_under_roc, work.examples("binary_lines")), "logistic")
 
 
 def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved logistic model's hits and misses at thresholds from 5% to 95%, to choose one from."""
     work = Workspace(spark, data_dir)
-    return evaluation.threshold_sweep(work.examples("binary_lines"), work.models("logistic"), THRESHOLD_PERCENTS)
+    sweep = partial(evaluation.threshold_sweep, work.examples("binary_lines"), percents=THRESHOLD_PERCENTS)
+    return work.report_on(sweep, "logistic")
 
 
 def evaluate_logistic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, in ten bands, whether each saved logistic model's probabilities come true; a penalty makes them timid."""
     work = Workspace(spark, data_dir)
-    return evaluation.calibration(work.examples("binary_lines"), work.models("logistic"), N_PROBABILITY_BANDS)
+    bands = partial(evaluation.calibration, work.examples("binary_lines"), n_bands=N_PROBABILITY_BANDS)
+    return work.report_on(bands, "logistic")
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +79,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of each saved model by the rise in its error when one is replaced by its mean."""
-    work, groups = Workspace(spark, data_dir), {}
-    for model in work.models(*CLASSIFIERS, *REGRESSORS):
-        # The means are those of the lines that a model can score.
-        groups.setdefault((labelled_table_for(model.name), can_score(model)), []).append(model)
-
-    def importance(lines: tuple[str, str]) -> DataFrame:
-        table, is_usable = lines
-        return feature_importance(work.examples(table).where(is_usable), groups[lines])
-
-    return reduce(DataFrame.union, concurrently(spark, importance, groups), small_table(spark, [], IMPORTANCE_SCHEMA))
+    work = Workspace(spark, data_dir)
+    return work.report_on(partial(_importances, work), *CLASSIFIERS, *REGRESSORS)
 
 
 def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +121,19 @@ def tune_forest_classifier(spark: SparkSession, data_dir: str, output_dir: str |
     return small_table(spark, rows, "max_depth int, num_trees int, n_lines bigint, accuracy double, is_best boolean")
 
 
+def _importances(work: Workspace, models: Sequence[Model]) -> DataFrame:
+    spark, groups = work.spark, {}
+    for model in models:
+        # The means are those of the lines that a model can score.
+        groups.setdefault((labelled_table_for(model.name), can_score(model)), []).append(model)
+
+    def importance(lines: tuple[str, str]) -> DataFrame:
+        table, is_usable = lines
+        return feature_importance(work.examples(table).where(is_usable), groups[lines])
+
+    return reduce(DataFrame.union, concurrently(spark, importance, groups), small_table(spark, [], IMPORTANCE_SCHEMA))
+
+
 def _compare(
     examples: DataFrame, names: Sequence[str], measure: Callable[[DataFrame, Sequence[Model]], DataFrame], metric: str
 ) -> DataFrame:

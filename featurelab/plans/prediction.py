@@ -64,21 +64,23 @@ def predict_boosted_regressor(spark: SparkSession, data_dir: str, output_dir: st
 def predict_requested_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each line with the one model that its sender asked for. Every line comes back, with its ``status``."""
     work = Workspace(spark, data_dir, output_dir)
-    score_as_requested(spark, work.path("score_lines"), work.models(*KINDS), work.output("lines"))
+    score_as_requested(spark, work.path("score_lines"), work.model_groups(*KINDS), work.output("lines"))
     return read_routed(spark, work.output("lines")).select("line_id", "model_id", "status", "prediction", "probability")
 
 
 def top_scored_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty lines of each sender that each saved logistic model finds most likely to be positive."""
     work = Workspace(spark, data_dir)
-    best = top_lines(score_with_each(work.examples("score_lines"), work.models("logistic")), N_TOP_LINES)
+    lines = work.examples("score_lines")
+    best = work.report_on(lambda models: top_lines(score_with_each(lines, models), N_TOP_LINES), "logistic")
     return best.selectExpr("model_id", "feed_id", "rank", "line_id", f"{POSITIVE_PROBABILITY} AS probability")
 
 
 def approx_prediction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate 5th, 50th and 95th percentile of each saved linear model's predictions for each sender."""
     work = Workspace(spark, data_dir)
-    return prediction_quantiles(score_with_each(work.examples("score_lines"), work.models("linear")), QUANTILES)
+    lines = work.examples("score_lines")
+    return work.report_on(lambda models: prediction_quantiles(score_with_each(lines, models), QUANTILES), "linear")
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from featurelab.models.catalogue import KINDS
 from featurelab.models.model import Model
 from featurelab.sources import storage
 from featurelab.sources.lines import IS_VALID, read_lines
-from featurelab.sources.model_store import ModelFolder, load_models
+from featurelab.sources.model_store import ModelFolder, load_in_groups, load_models
 from featurelab.sources.sparse import parse_sparse
 from featurelab.sources.tabbed import TabbedLayout, parse_tabbed
 
@@ -68,6 +69,20 @@ class Workspace:
     def models(self, *names: str) -> list[Model]:
         return load_models(self.spark, self.path("saved_models"), names)
 
+    def model_groups(self, *names: str) -> Iterator[list[Model]]:
+        return load_in_groups(self.spark, self.path("saved_models"), *names)
+
+    def report_on(self, report: Callable[[list[Model]], DataFrame], *names: str) -> DataFrame:
+        """The rows that ``report`` gives for any number of saved models of the named kinds.
+
+        The rows of a group of models are stored when another follows, so that no plan holds more than one group.
+        """
+        groups = self.model_groups(*names)
+        rows = report(next(groups, []))
+        for models in groups:
+            rows = storage.checkpoint(rows).union(report(models))
+        return rows
+
     def models_by_table(self) -> dict[str, list[Model]]:
         """All saved models, under the labelled table that suits their kind."""
         by_table: dict[str, list[Model]] = {}

@@ -100,18 +100,18 @@ def read_model_table(spark: SparkSession, model_path: str) -> DataFrame:
 def load_models(
     spark: SparkSession, model_path: str, names: Collection[str] = KINDS, labels_path: str | None = None
 ) -> list[Model]:
-    """Load the models of the given kinds in the order of their ids. For ``labels_path``, see ``load_in_groups``."""
-    table = read_model_table(spark, model_path)
-    models = _collect(table.where(F.col("model_name").isin(*names)))
-    if labels_path is None or table.count() > 1:
-        return models
-    return [_with_label_file(spark, model, labels_path, relabel=False) for model in models]
+    """Like ``load_in_groups``, for work that needs all the models at once. More than one group is refused."""
+    groups = load_in_groups(spark, model_path, *names, labels_path=labels_path)
+    models = next(groups, [])
+    if next(groups, None):
+        raise InputError(f"found more than {MAX_MODELS:,} models or {MAX_SIZE:,} numbers in {model_path}")
+    return models
 
 
 def load_in_groups(
-    spark: SparkSession, model_path: str, name: str, labels_path: str | None = None, *, relabel: bool = False
+    spark: SparkSession, model_path: str, *names: str, labels_path: str | None = None, relabel: bool = False
 ) -> Iterator[list[Model]]:
-    """Load any number of models of one kind, as many at a time as one pass can score with.
+    """Load any number of models of the given kinds in the order of their ids, as many at a time as one pass can take.
 
     In a table of several models, each has its own labels and ``labels_path`` is not read. The label file of a single
     classifier must agree with the labels that it was saved with, unless it is meant to ``relabel`` the classes.
@@ -121,14 +121,14 @@ def load_in_groups(
     if relabel and len(index) > 1:
         raise InputError(f"one label file cannot relabel the {len(index)} models of {model_path}")
     groups, room = [], 0
-    for entry in (entry for entry in index if entry["model_name"] == name):
+    for entry in (entry for entry in index if entry["model_name"] in names):
         if not groups or entry["size"] > room or len(groups[-1]) == MAX_MODELS:
             groups.append([])
             room = MAX_SIZE
         groups[-1].append(entry["model_id"])
         room -= entry["size"]
     for ids in groups:
-        models = _collect(table.where((F.col("model_name") == name) & F.col("model_id").between(ids[0], ids[-1])))
+        models = _collect(table.where(F.col("model_name").isin(*names) & F.col("model_id").between(ids[0], ids[-1])))
         is_single = labels_path is not None and len(index) == 1
         yield [_with_label_file(spark, *models, labels_path, relabel=relabel)] if is_single else models
 

@@ -169,7 +169,7 @@ def test_a_request_that_the_estimator_rejects_does_not_block_the_others(spark, t
 
 def test_requested_scoring_writes_each_line_to_its_model_or_to_quarantine(spark, tmp_path):
     data = write_line_table(tmp_path, "score_lines", ["3", "-3", "3", "x"], model_id=[1, 2, 9, 1])
-    counts = score_as_requested(spark, data, [DOUBLING, BAYES], str(tmp_path / "out"))
+    counts = score_as_requested(spark, data, [[DOUBLING, BAYES]], str(tmp_path / "out"))
     assert counts == {"scored": 1, "negative_feature": 1, "no_model": 1, "invalid_line": 1}
     assert [row["prediction"] for row in json_lines(tmp_path / "out/folder=model_1")] == [6.0]
     quarantined = {row["line"]: row["status"] for row in json_lines(tmp_path / "out/folder=quarantine")}
