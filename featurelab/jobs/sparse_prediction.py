@@ -10,7 +10,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.errors import RequestError
-from featurelab.functions.batch_scoring import sparse_outcome
+from featurelab.functions.batch_scoring import batch_outcome, sparse_outcome
+from featurelab.functions.sparse_vectors import dense_values
 from featurelab.jobs.prediction import line_keys
 from featurelab.jobs.selection import read_report
 from featurelab.jobs.tally import Tally
@@ -36,7 +37,7 @@ class SparseScoring:
 def predict_sparse(
     spark: SparkSession, data_path: str, model_folders: Sequence[ModelFolder], predictions_path: str
 ) -> SparseScoring:
-    """Score text files or a table of lines like ``7:1 52:3`` with linear, logistic or naive Bayes models, in one scan.
+    """Score text files or a table of lines like ``7:1 52:3`` with models of any kinds, in one scan.
 
     Each model gets a folder ``model_name=...`` of JSON lines, replacing earlier output. Features that a model does not
     list have no effect on it. Invalid lines are left out and counted.
@@ -59,12 +60,15 @@ def predict_sparse(
 def _load(spark: SparkSession, folder: ModelFolder) -> tuple[Model, list[int]]:
     (model,) = load_models(spark, folder.model_path, labels_path=folder.labels_path)
     (features,) = read_report(spark, folder.features_path).values()
-    if model.trees or max(len(features), 1) != max(model.n_features, 1):
-        raise RequestError(f"{folder.path} must hold a model of weighted sums and a list of just its features")
+    if max(len(features), 1) != max(model.n_features, 1):
+        raise RequestError(f"{folder.path} must hold a model and a list of just its features")
     return model, features
 
 
 def _record(model: Model, features: list[int]) -> Column:
-    outcome = sparse_outcome(model, features)
+    if model.trees:
+        outcome = batch_outcome([model], F.lit(1), F.expr(dense_values(features or [0])))
+    else:
+        outcome = sparse_outcome(model, features)
     fields = (outcome[name].alias(name) for name in ("prediction", "probability"))
     return F.struct(F.lit(model.name).alias("model_name"), *fields)

@@ -36,6 +36,7 @@ N_PICKS = 10
 N_BINS, N_BINNED_PICKS = 16, 8
 N_STABLE_FEATURES = 30
 MODEL_SIZES = (2, 5, 10, 20)
+TREE_CLASSIFIERS = ("tree_classifier", "forest_classifier")
 SINGLE_FIT_PENALTY = 0.02
 PATH_PENALTIES = (0.1, 0.05, 0.02, 0.01, 0.005)
 
@@ -184,8 +185,28 @@ def predict_sparse_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     folders = [_folder_of_first(work, k), work.model_folder("all_features")]
     _select_and_train(work, [k])
     _train_on_presence(work, folders[1])
-    predict_sparse(spark, work.path("sparse_score_lines"), folders, work.output("predictions"))
-    written = spark.read.schema(PREDICTION_SCHEMA).json(work.output("predictions"))
+    return _score_sparse_lines(work, folders)
+
+
+def predict_sparse_with_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Grow a tree and a forest on twenty mRMR picks, and label the unlabelled sparse lines from their saved files.
+
+    Unlike the models of ``predict_sparse_lines``, these can learn that features only matter together.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    with _cached_vectors(work.examples("sparse_lines")) as examples:
+        picks = _mrmr_features(examples, max(MODEL_SIZES))
+        with cached(_narrowed(examples, picks)) as dense:
+            trainings = concurrently(spark, partial(fit, dense, cache=False), map(Recipe.parse, TREE_CLASSIFIERS))
+    folders = [work.model_folder(name) for name in TREE_CLASSIFIERS]
+    for training, folder in zip(trainings, folders):
+        _save_with_picks(work, training, folder, picks)
+    return _score_sparse_lines(work, folders)
+
+
+def _score_sparse_lines(work: Workspace, folders: Sequence[ModelFolder]) -> DataFrame:
+    predict_sparse(work.spark, work.path("sparse_score_lines"), folders, work.output("predictions"))
+    written = work.spark.read.schema(PREDICTION_SCHEMA).json(work.output("predictions"))
     return written.select("model_name", "line_id", "prediction", "probability")
 
 
@@ -243,12 +264,15 @@ def _narrowed(examples: DataFrame, features: list[int]) -> DataFrame:
 def _train_on_first(work: Workspace, dense: DataFrame, picks: list[int], k: int) -> Training:
     first_k = dense.withColumn("features", F.slice("features", 1, k))
     training = fit(first_k, Recipe.parse("logistic"), model_id=k, cache=False)
-    folder = _folder_of_first(work, k)
-    save_training(work.spark, training, *folder.paths)
-    write_report(work.spark, folder.features_path, [("mrmr", picks[:k])])
+    _save_with_picks(work, training, _folder_of_first(work, k), picks[:k])
     return training
 
 
+def _save_with_picks(work: Workspace, training: Training, folder: ModelFolder, picks: list[int]) -> None:
+    save_training(work.spark, training, *folder.paths)
+    write_report(work.spark, folder.features_path, [("mrmr", picks)])
+
+
 def _widened(model: Model, n_features: int) -> Model:
     """The same linear model with further features of no effect, so that models of all sizes can score the same rows."""
     padding = [0.0] * (n_features - model.n_features)

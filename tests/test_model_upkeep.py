@@ -87,6 +87,32 @@ def test_sparse_lines_are_scored_from_the_saved_files_as_by_numpy(spark, data_di
     assert predict_sparse(spark, text, [folder], str(tmp_path / "again")) == SparseScoring({"logistic": 61}, 3)
 
 
+def leaf_shares(tree, line):
+    node = tree.nodes[0]
+    while not node.is_leaf:
+        node = tree.nodes[node.left_node if line[node.feature] <= node.threshold else node.right_node]
+    return np.array(node.leaf) / sum(node.leaf)
+
+
+def test_sparse_lines_are_scored_as_by_a_walk_through_the_saved_trees(spark, data_dir, tmp_path):
+    lines = valid_sparse_lines(data_dir)
+    x, labels = lines["features"], lines["label"]
+    new = np.vstack([x, x[:30] * -1.5, np.zeros(x.shape[1])])
+    texts = [f"{line[1:]} 1000000:7" for line in sparse_text(new, [0] * len(new))]
+    # Made-up lines, the last two broken on purpose.
+    write_line_table(tmp_path, "sparse_score_lines", [*texts, "1:x", None])
+    rows = sorted(selection.predict_sparse_with_trees(spark, data_dir, str(tmp_path / "out")).collect())
+
+    picks = [feature for feature, _ in brute_force.greedy_picks(x, labels, "mrmr", 20)]
+    for name in selection.TREE_CLASSIFIERS:
+        (model,) = load_models(spark, ModelFolder(str(tmp_path / "out" / name)).model_path)
+        shares = np.mean([[leaf_shares(tree, line) for line in new[:, picks]] for tree in model.trees], axis=0)
+        scored = [row for row in rows if row.model_name == name]
+        np.testing.assert_allclose([row.probability for row in scored], shares[:, np.argsort(model.labels)])
+        accuracy = np.mean([row.prediction == label for row, label in zip(scored, labels)])
+        assert accuracy > max(labels.mean(), 1 - labels.mean())
+
+
 def test_sparse_training_with_one_label_is_refused(spark, tmp_path):
     write_line_table(tmp_path, "sparse_lines", ["1 1:1", "1 2:1"])
     with pytest.raises(InputError, match="two labels"):
