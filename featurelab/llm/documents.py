@@ -20,6 +20,11 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), clean_text().alias("text"), *more)
 
 
+def document_key() -> Column:
+    """A struct of ``doc_id`` and a 64-bit ``text_hash``, which tells documents apart if their ids are null or clash."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(clean_text()).alias("text_hash"))
+
+
 def sha256(text: Column | str) -> Column:
     """The 32 bytes of the SHA-256 digest of a text in UTF-8."""
     return F.unhex(F.sha2(text, 256))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.frames import aggregate, unpack
-from featurelab.llm.documents import id_and_text, sha256
+from featurelab.llm.documents import clean_text, document_key, sha256
 from featurelab.llm.skew import join_salted
 from featurelab.llm.staging import staging
 from featurelab.sources import storage
@@ -26,7 +26,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
     Rows that are equal in ``doc_id`` and text count as one document. Lines travel as 128-bit hashes; the texts are
     shuffled at most once, to meet the positions of their dropped lines.
     """
-    texts = id_and_text(docs).select(F.struct("doc_id", F.hash("text").alias("text_hash")).alias("document"), "text")
+    texts = docs.select(document_key().alias("document"), clean_text().alias("text"))
     with staging(docs.sparkSession) as stage:
         lines = stage(_hashed_lines(texts, min_chars))
         counts = aggregate(lines, ["line_hash"], n_docs="count(DISTINCT document)", n_lines="count(*)")

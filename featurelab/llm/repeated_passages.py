@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from featurelab.errors import RequestError
 from featurelab.frames import aggregate
-from featurelab.llm.documents import id_and_text
+from featurelab.llm.documents import document_key, id_and_text
 from featurelab.llm.recompression import anchor_windows
 from featurelab.llm.staging import staging
 from featurelab.llm.words import MIX_2, Words, list_array, mix, ranges, run_starts, running_sum, slices, span_hashes
 from featurelab.sources import storage
 
 # Where a stretch of windows is: its document, the position of its first window there, and how many it has.
-PLACE = {"doc_id": "bigint", "text_hash": "int", "first": "int", "n_windows": "int"}
+PLACE = {"doc_id": "bigint", "text_hash": "bigint", "first": "int", "n_windows": "int"}
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, text string"
@@ -46,7 +46,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     if width < 1:
         raise RequestError("a window must hold at least one word")
-    texts = id_and_text(docs).withColumns({"text_hash": F.hash("text"), "first": F.lit(0)})
+    texts = id_and_text(docs, document_key()["text_hash"].alias("text_hash"), F.lit(0).alias("first"))
     place = ", ".join(f"{name} {kind}" for name, kind in PLACE.items())
     with staging(docs.sparkSession) as stage:
         anchors = texts.mapInArrow(partial(_name_anchors, width=width), f"name bigint, {place}")
