@@ -32,7 +32,7 @@ from featurelab.errors import RequestError
 from featurelab.frames import aggregate, broadcast_if_small
 from featurelab.llm.components import connected_components
 from featurelab.llm.count_tree import LINK_SCHEMA, link_sets
-from featurelab.llm.documents import clean_text, rows_with_key
+from featurelab.llm.documents import clean_text, document_key, rows_with_key
 from featurelab.llm.skew import join_salted
 from featurelab.llm.staging import Stage, staging
 from featurelab.llm.words import Words, list_array, running_sum, slices
@@ -77,9 +77,10 @@ def group_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Of each component, the row with the smallest ``doc_id``, and that once if it is repeated."""
-    kept = _groups(docs, likeness).where("document.doc_id <=> component_id")
-    return rows_with_key(docs, _document(), kept.selectExpr("document AS key"))
+    """One row of each component: that with the smallest ``doc_id``, or of several such the lowest hash of the text."""
+    firsts = _groups(docs, likeness).where("document.doc_id <=> component_id")
+    kept = aggregate(firsts, ["component_id", "mark"], text_hash="min(document.text_hash)")
+    return rows_with_key(docs, document_key(), kept.selectExpr("(component_id AS doc_id, text_hash) AS key"))
 
 
 def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -96,12 +97,8 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame
         return storage.checkpoint(links.selectExpr(*ordered).distinct())
 
 
-def _document() -> Column:
-    """Tells documents apart even if their ids are null or clash."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(clean_text()).alias("text_hash"))
-
-
 def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Where ids are null or clash, several components can have one ``component_id``. Their ``mark`` differs."""
     with staging(docs.sparkSession) as stage:
         join = _Join(docs, likeness, stage, every_link=False)
         components = connected_components(_spokes(join.search_at_home()), stage)
@@ -113,7 +110,7 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
         members = stage(members.select("content", "node", "component", "class_id"))
         firsts = stage(aggregate(members, ["component"], component_id="min(class_id)", n_sets="count(*)"))
         members = join_salted(members, firsts, "component", count="n_sets", spread="node")
-        classes = stage(join.classes.join(members.select("content", "component_id"), "content", "left"))
+        classes = stage(join.classes.join(members.select("content", "component", "component_id"), "content", "left"))
         rows = join_salted(join.rows, classes, "content", count="n_rows", spread="document")
         return storage.checkpoint(
             rows.selectExpr(
@@ -121,6 +118,7 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
                 "content.size AS n_shingles",
                 "if(content.size = 0, document.doc_id, coalesce(component_id, class_id)) AS component_id",
                 "if(content.size = 0, document.doc_id, class_id) AS class_id",
+                "if(content.size = 0, document.text_hash, coalesce(component, content.hash)) AS mark",
             )
         )
 
@@ -174,7 +172,7 @@ def _shingled(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
                 }
             )
 
-    document, content = "struct<doc_id: bigint, text_hash: int>", "struct<size: bigint, hash: bigint>"
+    document, content = "struct<doc_id: bigint, text_hash: bigint>", "struct<size: bigint, hash: bigint>"
     return texts.mapInArrow(shingle, f"document {document}, content {content}, shingles array<bigint>")
 
 
@@ -189,7 +187,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, likeness: Likeness, stage: Stage, every_link: bool):
         self.threshold, self.stage, self.every_link = likeness.fraction, stage, every_link
-        texts = docs.select(_document().alias("document"), clean_text().alias("text"))
+        texts = docs.select(document_key().alias("document"), clean_text().alias("text"))
         screened = stage(_shingled(texts, likeness.width, SCREEN_MARGIN * (1 - self.threshold)))
         self.rows = screened.drop("shingles")
         self.classes = stage(aggregate(self.rows, ["content"], class_id="min(document.doc_id)", n_rows="count(*)"))
