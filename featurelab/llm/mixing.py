@@ -84,11 +84,14 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    """The source goes into the struct ``origin``, in which null joins like any other value."""
+    """The source goes into the struct ``origin``, in which null joins like any other value.
+
+    The ``random_key`` covers the text, so rows whose ids are null or clash are ordered and spread like any others.
+    """
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     rows = id_and_text(docs, origin, F.struct("*").alias("row"))
     size = F.regexp_count("text", F.lit(f"{NOT_SPACE}+")).cast("bigint")
-    return rows.withColumns({"size": size, "random_key": F.xxhash64(F.lit(seed), "doc_id")}).drop("text")
+    return rows.withColumns({"size": size, "random_key": F.xxhash64(F.lit(seed), "doc_id", "text")}).drop("text")
 
 
 def _take(rows: DataFrame, mix: Mix) -> DataFrame:

@@ -58,16 +58,19 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Other columns are kept. The packing is planned for the whole table at once from the number of pieces of each length
     (see ``bin_plan``), and a piece finds its place by its rank among those of its length. Ranks follow a hash, which
     shuffles the documents among the sequences. A length that is null or not from 1 to ``capacity`` is refused.
+
+    A piece's position in the input stands in for a null id and settles ties, so a task that is run again ranks alike.
     """
-    random_key = F.xxhash64("doc_id", "piece").alias("random_key")
-    rows = storage.checkpoint(pieces.select(F.struct("*").alias("row"), "length", random_key, F.lit(1).alias("one")))
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("position"))
+    random_key = F.expr("xxhash64(row.doc_id, row.piece, if(row.doc_id IS NULL, position, NULL))")
+    rows = storage.checkpoint(rows.withColumns({"random_key": random_key, "one": F.lit(1)}))
     totals = range_totals(rows, "length", "one")
     counts = dict(collect_bounded(aggregate(totals, ["length"], n="sum(total)"), capacity, "lengths of pieces"))
     if not all(length in range(1, capacity + 1) for length in counts):
         raise InputError(f"the length of a piece must be from 1 to {capacity}")
     plan = plan_bins(counts, capacity)
     slots = small_table(pieces.sparkSession, plan, ", ".join(f"{name} bigint" for name in Slots._fields))
-    ranked = with_sum_before(rows, totals, "length", "one", "row.doc_id", "row.piece")
+    ranked = with_sum_before(rows, totals, "length", "one", "row.doc_id", "row.piece", "position")
     its_slots = F.expr("length = size AND first_rank <= sum_before AND sum_before < end_rank")
     placed = F.col("row").withField("sequence_id", F.expr("first_bin + (sum_before - first_rank) DIV per_bin"))
     placed = placed.withField("offset", F.expr("first_offset + (sum_before - first_rank) % per_bin * length"))

@@ -25,12 +25,15 @@ def test_plan_is_a_walk_through_each_source_in_hash_order(spark):
     docs = documents(spark, ROWS, SCHEMA)
     weights = rotating_weights(docs, (1, 2, 3))
     assert list(weights.items()) == [("Z", 1), ("a", 2), ("blank", 3), ("hot", 1), ("é", 2), (None, 3)]
-    plan = plan_mix(docs.repartition(5), Mix(weights, seed=7)).selectExpr("*", "xxhash64(7, doc_id) AS lot").collect()
+    plan = plan_mix(docs.repartition(5), Mix(weights, seed=7)).collect()
+    drawn = docs.selectExpr("doc_id", "text", "xxhash64(7, doc_id, coalesce(text, ''))").collect()
+    lots = {(doc_id, len(words_of(text))): lot for doc_id, text, lot in drawn}
+    plan.sort(key=lambda row: (lots[row.doc_id, row.size], -row.taken))
     sizes = [(doc_id, len(words_of(text)), source) for doc_id, text, source in ROWS]
     assert in_any_order((row.doc_id, row.size, row.source) for row in plan) == in_any_order(sizes)
     assert sum({row.source: row.target for row in plan}.values()) == pytest.approx(sum(row.size for row in plan))
     for source in weights:
-        rows = sorted((row for row in plan if row.source == source), key=lambda row: (row.lot, row.size, -row.taken))
+        rows = [row for row in plan if row.source == source]
         assert rows[0].source_size == sum(row.size for row in rows)
         budget, taken = round(rows[0].target), [0] * len(rows)
         for place in list(range(len(rows))) * 3:
