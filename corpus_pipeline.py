@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of the session, the documents that the stage before it kept, and the folder of tables. All but
-the last return rows with the columns of their input.
+the last return rows with the columns of their input, whatever further columns it has and however they are named. Texts
+of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.llm.documents import clean_text
 from featurelab.llm.exact_copies import drop_exact_copies
 from featurelab.llm.language import keep_identified, train_language_model
 from featurelab.llm.mixing import mix_documents
@@ -19,28 +21,45 @@ from featurelab.sources import storage
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them."""
-    return keep_identified(docs, train_language_model(docs))
+    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them.
+
+    A text that is null or has no letter goes. Rows with a null ``lang`` and repeated rows are judged like any other. If
+    no row names a language there is nothing to judge by, and all texts with a letter stay.
+    """
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs.where(clean_text().rlike(r"\p{L}"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the texts that differ only in their runs of white space."""
+    """Keep the first of the texts that differ only in their runs of white space.
+
+    The first has the smallest ``doc_id``, where null comes last, and of rows that tie one stays. A null text is empty.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that is linked by sharing at least 80% of their five-word shingles."""
+    """Keep the first of each group that is linked by sharing at least 80% of their five-word shingles.
+
+    Null ids come last here too, and one row stays of those that tie. A text without words is linked to no other.
+    """
     return drop_near_copies(docs, Likeness(width=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. Repeats keep their id, and a cut text gets its new length."""
+    """Thin out or repeat each source to its target. Repeats keep their id, and a cut text gets its new length.
+
+    A null source is a source of its own, and repeated rows each count. A text without words adds nothing and goes.
+    """
     n_chars = F.when(F.length("text") < F.col("n_chars"), F.length("text")).otherwise(F.col("n_chars"))
     return mix_documents(docs, standard_mix(docs)).withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
+    """Give every piece of every row, repeats included, its place in a training sequence.
+
+    Only a text that is too long for a sequence is cut. A null or empty one is a piece with just the end token.
+    """
     return packing_list(docs)
 
 
