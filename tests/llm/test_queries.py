@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from featurelab.llm import queries, queries_sql
-from tests.llm.corpus import documents, in_any_order, words_of
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, words_of
 from tests.llm.test_tokens import plain_ids
 
 SQL = {
@@ -61,3 +61,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert sum(len(words_of(row.text)) for row in mixed) == 30 * 80
     lengths = [(row.doc_id, len(plain_ids("word_bpe_49k.json", row.text)) + 1) for row in mixed]
     assert in_any_order((row.doc_id, row.length) for row in pieces) == in_any_order(lengths)
+
+
+def test_a_corpus_without_any_language_label_is_not_emptied(spark, tmp_path):
+    docs = documents(spark, [(*row, None, None, None) for row in ODD_ROWS], SCHEMA)
+    expected = [row for row in docs.collect() if any(map(str.isalpha, row.text or ""))]
+    kept = corpus_pipeline.filter_languages(spark, docs, str(tmp_path))
+    assert in_any_order(kept.collect()) == in_any_order(expected)
+
+
+def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
+    documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.collect() == [] and "sequence_id" in pieces.columns
