@@ -7,20 +7,30 @@ much as parsing the line, so each task condenses them with numpy, and Spark adds
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 PAIR_COUNTS_SCHEMA = "anchor int, anchor_value double, label double, feature int, value double, n_lines bigint"
 
-# Arrow batches are counted together up to this size. That bounds a task's memory, and few pairs are new by then.
-ENTRIES_PER_CHUNK = 2_000_000
+# Arrow batches are counted one by one, and those of long lines in pieces of about this size.
+ENTRIES_PER_CHUNK = 250_000
+
+# Between chunks a task keeps only counts. Beyond either limit it hands them to Spark and starts afresh.
+MAX_TALLIED_KINDS = 250_000
+MAX_TALLIED_PAIRS = 1_000_000
+
+# The key of a pair is the number of the anchor's value times this, plus the kind of the other entry.
+KIND_RANGE = np.int64(2**32)
 
 
 def count_pairs(
     anchors: Sequence[int], only: Sequence[int] | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Partial counts of the entries of all features, or of ``only`` some, by each anchor's value, 0 included."""
+    tally = _Tally()
     for chunk in _chunks(batches):
         lines = chunk["features"].value_parent_indices().to_numpy()
         features, values = (chunk[name].flatten().to_numpy() for name in ("features", "feature_values"))
@@ -28,47 +38,88 @@ def count_pairs(
             is_wanted = np.isin(features, [*anchors, *only])
             lines, features, values = lines[is_wanted], features[is_wanted], values[is_wanted]
 
-        # Entries of one kind agree in label, feature and value.
-        kinds, kind_of_entry = _distinct(label=chunk["label"].to_numpy()[lines], feature=features, value=values)
+        kind_of_entry = tally.add_entries(label=chunk["label"].to_numpy()[lines], feature=features, value=values)
         kinds_by_line = pa.ListArray.from_arrays(np.searchsorted(lines, np.arange(len(chunk) + 1)), kind_of_entry)
-        totals = np.bincount(kind_of_entry)
-        for anchor in anchors:
+        for n_counted, anchor in enumerate(anchors, start=1):
             own_entries = np.flatnonzero(features == anchor)
-            partners = kinds_by_line.take(lines[own_entries])
-            anchor_values, kind, n_lines = _count_partners(values[own_entries], partners, totals)
+            tally.add_pairs(anchor, values[own_entries], kinds_by_line.take(lines[own_entries]))
+            if tally.is_full:
+                yield from tally.release(anchors[:n_counted])
+        if tally.is_full:
+            tally = _Tally()
+    yield from tally.release(anchors)
+
+
+class _Pairs(NamedTuple):
+    """The distinct values of an anchor, the ascending keys of its pairs, and how often each pair occurs."""
+
+    levels: np.ndarray
+    keys: np.ndarray
+    n_lines: np.ndarray
+
+
+class _Tally:
+    """Running counts of entries and pairs by kind. Entries of one kind agree in label, feature and value."""
+
+    def __init__(self) -> None:
+        self._kinds = {"label": np.empty(0), "feature": np.empty(0, dtype=np.int32), "value": np.empty(0)}
+        self._totals = np.empty(0, dtype=np.int64)
+        self._pairs: dict[int, _Pairs] = {}
+        self._n_pairs = 0
+
+    @property
+    def is_full(self) -> bool:
+        """Released pairs still count, so a full tally stays full until all anchors have left it."""
+        return len(self._totals) > MAX_TALLIED_KINDS or self._n_pairs > MAX_TALLIED_PAIRS
+
+    def add_entries(self, **entries: np.ndarray) -> np.ndarray:
+        """Count the entries of a chunk and give the kind of each. Known kinds go first, and so keep their numbers."""
+        n_known = len(self._totals)
+        self._kinds, kinds = _distinct(**{name: np.append(known, entries[name]) for name, known in self._kinds.items()})
+        totals = np.bincount(kinds[n_known:], minlength=n_known)
+        totals[:n_known] += self._totals
+        self._totals = totals
+        return kinds[n_known:]
+
+    def add_pairs(self, anchor: int, values: np.ndarray, partners: pa.ListArray) -> None:
+        """Count an anchor's pairs, given its value and the kinds in each line in which it has one."""
+        known = self._pairs.get(anchor) or _Pairs(np.empty(0), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))
+        levels, level_of_line = _distinct(value=np.append(known.levels, values))
+        n_kinds = np.int64(max(len(self._totals), 1))
+        cells = np.repeat(level_of_line[len(known.levels) :] * n_kinds, partners.value_lengths())
+        cells += partners.flatten().to_numpy()
+        cells, n_lines = _count(cells)
+        keys = cells + cells // n_kinds * (KIND_RANGE - n_kinds)
+        self._pairs[anchor] = _Pairs(levels["value"], *_add_counts(known.keys, known.n_lines, keys, n_lines))
+        self._n_pairs += len(self._pairs[anchor].keys) - len(known.keys)
+
+    def release(self, anchors: Iterable[int]) -> Iterator[pa.RecordBatch]:
+        """Give and forget the counts of those of ``anchors`` that are still held.
+
+        Lines in which an anchor is 0 are never visited: they hold whatever is left of each kind's total.
+        """
+        for anchor in sorted(self._pairs.keys() & anchors):
+            levels, keys, n_lines = self._pairs.pop(anchor)
+            level, kind = np.divmod(keys, KIND_RANGE)
+            rest = self._totals - np.bincount(kind, n_lines, minlength=len(self._totals)).astype(np.int64)
+            beside_zero = np.flatnonzero(rest)
+            kind, n_lines = np.append(kind, beside_zero), np.append(n_lines, rest[beside_zero])
+            anchor_values = np.append(levels[level], np.zeros(len(beside_zero)))
             columns = {"anchor": np.full(len(kind), anchor, dtype=np.int32), "anchor_value": anchor_values}
-            yield pa.record_batch(columns | {name: kinds[name][kind] for name in kinds} | {"n_lines": n_lines})
-
-
-def _count_partners(values: np.ndarray, partners: pa.ListArray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor values, kinds and how often they meet, given the kinds in each line in which the anchor has a value.
-
-    Lines in which the anchor is 0 are never visited: they hold whatever is left of each kind's total.
-    """
-    levels, level_of_line = _distinct(value=values)
-    first_keys = np.repeat(level_of_line * np.int64(len(totals)), partners.value_lengths())
-    keys, n_lines = _count(first_keys + partners.flatten().to_numpy())
-    level, kind = np.divmod(keys, max(len(totals), 1))
-    rest = totals - np.bincount(kind, n_lines, minlength=len(totals)).astype(np.int64)
-    beside_zero = np.flatnonzero(rest)
-    anchor_values = np.append(levels["value"][level], np.zeros(len(beside_zero)))
-    return anchor_values, np.append(kind, beside_zero), np.append(n_lines, rest[beside_zero])
+            columns |= {name: column[kind] for name, column in self._kinds.items()}
+            yield pa.record_batch(columns | {"n_lines": n_lines})
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
+    """The batches in runs of whole lines. A run exceeds ``ENTRIES_PER_CHUNK`` by less than its first line."""
     for batch in batches:
-        waiting.append(batch)
-        size += len(batch) + len(batch["features"].values)
-        if size >= ENTRIES_PER_CHUNK:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+        chunk_of_line = np.cumsum(batch["features"].value_lengths().to_numpy()) // ENTRIES_PER_CHUNK
+        starts = np.flatnonzero(np.diff(chunk_of_line, prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
 
 def _distinct(**columns: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The distinct rows of some columns, and for each row its position among them."""
+    """The distinct rows of some columns in order of first appearance, and for each row its position among them."""
     key = np.zeros(len(next(iter(columns.values()))), dtype=np.int64)
     for column in columns.values():
         codes = pa.array(column).dictionary_encode()
@@ -86,4 +137,15 @@ def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if keys.max(initial=0) > ENTRIES_PER_CHUNK:
         return np.unique(keys, return_counts=True)
     counts = np.bincount(keys)
-    return np.flatnonzero(counts), counts[counts > 0]
+    present = np.flatnonzero(counts > 0)
+    return present, counts[present]
+
+
+def _add_counts(known: np.ndarray, sums: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge ascending ``keys`` and their ``counts`` into the ``known`` keys and their ``sums``, which are reused."""
+    places = np.searchsorted(known, keys)
+    new = np.flatnonzero(np.append(known, -1)[places] != keys)
+    sums[np.delete(places, new)] += np.delete(counts, new)
+    if len(new) == 0:
+        return known, sums
+    return np.insert(known, places[new], keys[new]), np.insert(sums, places[new], counts[new])

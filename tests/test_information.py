@@ -1,5 +1,8 @@
 """The information criteria against their definitions, on inputs that take the less common paths."""
 
+import tracemalloc
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -86,6 +89,65 @@ def test_partial_pair_counts_add_up_whatever_the_chunks(matrix, entries_per_chun
     )
 
 
+def batch_of(features, labels):
+    lines, present = np.nonzero(features)
+    bounds = np.searchsorted(lines, np.arange(len(features) + 1))
+    return pa.record_batch(
+        {
+            "label": labels.astype(float),
+            "features": pa.ListArray.from_arrays(bounds, present.astype(np.int32)),
+            "feature_values": pa.ListArray.from_arrays(bounds, features[lines, present].astype(float)),
+        }
+    )
+
+
+def peak_bytes_of_counting(anchors, batches):
+    tracemalloc.start()
+    try:
+        n_pairs = sum(counts["n_lines"].to_numpy().sum() for counts in cooccurrence.count_pairs(anchors, None, batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_pairs == len(anchors) * sum(len(batch["features"].flatten()) for batch in batches)
+    return peak
+
+
+def test_counting_pairs_takes_no_more_memory_for_more_lines():
+    random = np.random.default_rng(0)
+    batch = batch_of(random.integers(1, 17, (2_000, 16)), random.integers(4, size=2_000))
+    assert peak_bytes_of_counting([0, 5], [batch] * 40) < 1.2 * peak_bytes_of_counting([0, 5], [batch] * 4)
+
+
+def test_counting_pairs_takes_no_more_memory_for_a_larger_batch_of_distinct_values(monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ENTRIES_PER_CHUNK", 10_000)
+    monkeypatch.setattr(cooccurrence, "MAX_TALLIED_PAIRS", 30_000)
+    batch = batch_of(np.random.default_rng(0).random((4_000, 100)), np.arange(4_000) % 2)
+    assert peak_bytes_of_counting(range(20), [batch]) < 1.2 * peak_bytes_of_counting(range(5), [batch[:400]])
+
+
+@given(
+    arrays(np.int8, (12, 5), elements=strategies.integers(-1, 2)),
+    strategies.sampled_from(["MAX_TALLIED_KINDS", "MAX_TALLIED_PAIRS"]),
+    strategies.integers(0, 40),
+    strategies.sampled_from([None, [], [3]]),
+)
+@settings(database=None, deadline=None)
+def test_partial_pair_counts_add_up_whenever_they_are_handed_over(matrix, limit, size, only):
+    labels, features = matrix[:, 0], matrix[:, 1:]
+    lines, found = batch_of(features, labels), Counter()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cooccurrence, limit, size)
+        for counts in cooccurrence.count_pairs([2, 0], only, [lines[at : at + 2] for at in range(0, 14, 2)]):
+            for *key, n_lines in map(dict.values, counts.to_pylist()):
+                found[tuple(key)] += n_lines
+    assert dict(found) == Counter(
+        (anchor, features[line, anchor], labels[line], feature, features[line, feature])
+        for line, feature in np.argwhere(features)
+        if only is None or feature in (0, 2, *only)
+        for anchor in (0, 2)
+    )
+
+
 def test_positions_run_on_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
