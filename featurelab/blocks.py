@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from featurelab.frames import aggregate, cached
+from featurelab.frames import aggregate, cached, settings
 
 # Up to this many partial sums are collected as they are. More are added up by a shuffle first.
 MAX_PARTIAL_SUMS = 1_000_000
@@ -21,6 +22,10 @@ MAX_PARTIAL_SUMS = 1_000_000
 # The most summaries that are merged in one place.
 FAN_IN = 32
 
+# Spark closes an Arrow batch after a number of rows or of bytes. A block is a single row, so only bytes count there.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+MAX_BLOCK_BYTES = 2**20
+
 # From the rows of one task to a vector of sums.
 Summariser = Callable[[Iterable[pa.RecordBatch]], np.ndarray]
 
@@ -89,7 +94,8 @@ class Blocks:
     @classmethod
     @contextmanager
     def of(cls, frame: DataFrame) -> Iterator[Blocks]:
-        with cached(frame.mapInArrow(_serialise, "block binary")) as table:
+        """Cache ``frame``. Meanwhile the session's Arrow batches are small, so a task holds only a block or two."""
+        with _small_batches(frame.sparkSession), cached(frame.mapInArrow(_serialise, "block binary")) as table:
             yield cls(table, frame.schema)
 
     @property
@@ -105,6 +111,13 @@ class Blocks:
         return self.table.rdd.getNumPartitions()
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Close Arrow batches at ``MAX_BLOCK_BYTES``, unless the session already closes them earlier."""
+    amount, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(BATCH_BYTES_SETTING).lower()).groups()
+    is_small = int(amount) * 1024 ** "bkmgtp".index(unit or "b") <= MAX_BLOCK_BYTES
+    return settings(spark, {} if is_small else {BATCH_BYTES_SETTING: str(MAX_BLOCK_BYTES)})
+
+
 def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         block = pa.BufferOutputStream()

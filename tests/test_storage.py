@@ -78,6 +78,21 @@ def test_blocks_reach_a_task_a_few_at_a_time(spark):
         assert max(size for (size,) in blocks.table.mapInArrow(sizes, "size bigint").collect()) < 200_000
 
 
+@pytest.mark.parametrize("batch_bytes", [None, "1GB"])
+def test_a_task_holds_few_blocks_however_long_its_partition_is(spark, batch_bytes):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if batch_bytes:
+        session.conf.set(setting, batch_bytes)
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with Blocks.of(session.range(2_000_000, numPartitions=1)) as blocks:
+        assert blocks.sum(lambda batches: np.array([sum(map(len, batches)), 0.0]), 2).tolist() == [2_000_000, 0]
+        assert max(size for (size,) in blocks.table.mapInArrow(sizes, "size bigint").collect()) < 2_500_000
+    assert session.conf.get(setting, None) == batch_bytes
+
+
 def test_a_cache_is_released_by_whoever_made_it(spark):
     with cached(spark.range(7)) as outer:
         with cached(outer):
