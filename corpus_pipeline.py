@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from featurelab.llm.documents import clean_text
 from featurelab.llm.exact_copies import drop_exact_copies
 from featurelab.llm.language import keep_identified, train_language_model
+from featurelab.llm.memory import small_batches
 from featurelab.llm.mixing import mix_documents
 from featurelab.llm.near_copies import Likeness, drop_near_copies
 from featurelab.llm.queries import packing_list, read_documents, standard_mix
@@ -75,7 +76,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read back by the next."""
     docs = read_documents(spark, sf_dir)
-    with staging(spark) as stage:
+    with staging(spark) as stage, small_batches(spark):
         for _, function in STAGES:
             docs = stage(function(spark, docs, sf_dir))
         return storage.checkpoint(docs)

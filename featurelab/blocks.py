@@ -95,7 +95,7 @@ class Blocks:
     @contextmanager
     def of(cls, frame: DataFrame) -> Iterator[Blocks]:
         """Cache ``frame``. Meanwhile the session's Arrow batches are small, so a task holds only a block or two."""
-        with _small_batches(frame.sparkSession), cached(frame.mapInArrow(_serialise, "block binary")) as table:
+        with limit_batches(frame.sparkSession), cached(frame.mapInArrow(_serialise, "block binary")) as table:
             yield cls(table, frame.schema)
 
     @property
@@ -111,11 +111,11 @@ class Blocks:
         return self.table.rdd.getNumPartitions()
 
 
-def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Close Arrow batches at ``MAX_BLOCK_BYTES``, unless the session already closes them earlier."""
+def limit_batches(spark: SparkSession, n_bytes: int = MAX_BLOCK_BYTES) -> AbstractContextManager[None]:
+    """Close Arrow batches at ``n_bytes``, unless the session already closes them earlier."""
     amount, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(BATCH_BYTES_SETTING).lower()).groups()
-    is_small = int(amount) * 1024 ** "bkmgtp".index(unit or "b") <= MAX_BLOCK_BYTES
-    return settings(spark, {} if is_small else {BATCH_BYTES_SETTING: str(MAX_BLOCK_BYTES)})
+    is_small = int(amount) * 1024 ** "bkmgtp".index(unit or "b") <= n_bytes
+    return settings(spark, {} if is_small else {BATCH_BYTES_SETTING: str(n_bytes)})
 
 
 def _serialise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from featurelab.errors import InputError
 from featurelab.frames import aggregate
 from featurelab.llm.documents import clean_text
+from featurelab.llm.memory import releases_memory, small_batches
 from featurelab.llm.staging import staging
 from featurelab.llm.words import Words, mix, owners, ranges, run_starts, running_sum, slices, span_hashes, utf8_bytes
 
@@ -55,7 +56,7 @@ def train_language_model(docs: DataFrame, longest_ngram: int = 5, features_per_s
     each shard keeps its most frequent ones, so the model does not grow with the corpus and no task sorts a language.
     """
     labelled = docs.select(F.col("lang").cast("string"), clean_text().alias("text")).where("lang IS NOT NULL")
-    with staging(docs.sparkSession) as stage:
+    with staging(docs.sparkSession) as stage, small_batches(docs.sparkSession):
         counted = labelled.mapInArrow(_count_words, "lang string, feature string, n bigint")
         words = stage(aggregate(counted, ["lang", "feature"], n="sum(n)"))
         features = words.withColumn("level", F.lit(WORD_LEVEL)).unionByName(_count_ngrams(words, longest_ngram))
@@ -81,9 +82,11 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     """
 
     @F.arrow_udf("lang_pred string, score double")
-    def identify(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], SLICE_BYTES)
-        return pa.concat_arrays([_identify(part["text"], model) for part in parts])
+    @releases_memory
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = slices([pa.record_batch({"text": texts})], SLICE_BYTES)
+            yield pa.concat_arrays([_identify(part["text"], model) for part in parts])
 
     return identify(clean_text(text))
 
@@ -111,6 +114,7 @@ def _padded(words: pa.Array, after: str = " ") -> pa.Array:
     return pc.binary_join_element_wise(before, words, after, nothing)
 
 
+@releases_memory
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of words, each with a space at both ends so that its n-grams can tell where it starts and ends."""
     for batch in slices(batches, SLICE_BYTES):

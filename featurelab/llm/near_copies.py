@@ -33,6 +33,7 @@ from featurelab.frames import aggregate, broadcast_if_small
 from featurelab.llm.components import connected_components
 from featurelab.llm.count_tree import LINK_SCHEMA, link_sets
 from featurelab.llm.documents import clean_text, document_key, rows_with_key
+from featurelab.llm.memory import releases_memory, small_batches
 from featurelab.llm.skew import join_salted
 from featurelab.llm.staging import Stage, staging
 from featurelab.llm.words import Words, list_array, running_sum, slices
@@ -88,7 +89,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame
 
     A family of n near copies has up to n² / 2 of them, so prefer the components where they are enough.
     """
-    with staging(docs.sparkSession) as stage:
+    with staging(docs.sparkSession) as stage, small_batches(docs.sparkSession):
         join = _Join(docs, likeness, stage, every_link=True)
         links = join.search_at_home().unionByName(join.search_away(join.homes.withColumn("component", F.col("node"))))
         ids = stage(join.classes.join(join.sets, "content").select("node", "class_id"))
@@ -99,7 +100,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame
 
 def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Where ids are null or clash, several components can have one ``component_id``. Their ``mark`` differs."""
-    with staging(docs.sparkSession) as stage:
+    with staging(docs.sparkSession) as stage, small_batches(docs.sparkSession):
         join = _Join(docs, likeness, stage, every_link=False)
         components = connected_components(_spokes(join.search_at_home()), stage)
         late_links = stage(_spokes(join.search_away(_labelled(join.homes, components))))
@@ -159,6 +160,7 @@ def _shingled(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     """Each ``document`` with the size and hash of its set, as ``content``, and its ``shingles`` in the lowest share."""
     highest = np.uint64(min(share, 1) * (2**64 - 1) // 1)
 
+    @releases_memory
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, offsets = Words.of(pc.ascii_lower(batch["text"])).shingle_sets(width)

@@ -13,6 +13,7 @@ from featurelab.errors import InputError, RequestError
 from featurelab.frames import aggregate, broadcast_if_small, collect_bounded, small_table
 from featurelab.llm.bin_plan import Slots, plan_bins
 from featurelab.llm.documents import id_and_text
+from featurelab.llm.memory import releases_memory, small_batches
 from featurelab.llm.skew import range_totals, with_sum_before
 from featurelab.llm.tokenizing import Tokenizer
 from featurelab.llm.words import owners, ranges, running_sum
@@ -31,6 +32,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     if capacity < 1:
         raise RequestError("a sequence must hold at least one token")
 
+    @releases_memory
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, encoded in tokenizer.encode(batches):
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
@@ -63,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     rows = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("position"))
     random_key = F.expr("xxhash64(row.doc_id, row.piece, if(row.doc_id IS NULL, position, NULL))")
-    rows = storage.checkpoint(rows.withColumns({"random_key": random_key, "one": F.lit(1)}))
+    with small_batches(pieces.sparkSession):
+        rows = storage.checkpoint(rows.withColumns({"random_key": random_key, "one": F.lit(1)}))
     totals = range_totals(rows, "length", "one")
     counts = dict(collect_bounded(aggregate(totals, ["length"], n="sum(total)"), capacity, "lengths of pieces"))
     if not all(length in range(1, capacity + 1) for length in counts):
