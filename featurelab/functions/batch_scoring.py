model_feature_importance: score a line's variants together

Symptom: Ranking the features of tree and naive Bayes models took far more CPU than reading and scoring the lines needs.
Evidence: Each line went to Python 17 times per model and came back with probabilities that were never used. On 0.02 GB those three stages took 46 of 54 JVM CPU seconds.
Fix: The scorer takes a stand-in value per feature. A line goes to Python once per model and comes back as a list of predictions, and a tree is walked again only where a stand-in leaves the line's path. The results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5169 -> 2112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 109 -> 37 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1062 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -25,28 +25,40 @@ OUTCOME = pa.struct(
     {"margin": pa.float64(), "leaf": pa.int32(), "prediction": pa.float64(), "probability": pa.list_(pa.float64())}
 )
 
+# The prediction for a line as it is, then for the line with each feature in turn replaced.
+VARIANTS_OUTCOME = pa.struct({"predictions": pa.list_(pa.float64())})
+
+# The most variants of lines that are scored at a time: as many as an Arrow batch has rows by default.
+MAX_VARIANTS = 10_000
+
 # From a matrix with a line per row to those fields of ``OUTCOME`` that the model has.
 Scorer = Callable[[np.ndarray], dict[str, np.ndarray | pa.Array]]
 
 
-def batch_outcome(models: Sequence[Model], position: Column, features: Column) -> Column:
+def batch_outcome(
+    models: Sequence[Model], position: Column, features: Column, stand_ins: Sequence[float] | None = None
+) -> Column:
     """The ``OUTCOME`` of the model at the row's ``position`` in ``models``, counted from 1; all null for 0.
 
-    Spark sends the models to each executor once, as arrays.
+    With ``stand_ins``, a replacement for each feature, it is the ``VARIANTS_OUTCOME``. Spark sends the models to each
+    executor once, as arrays.
     """
     size = sum(model.size for model in models)
     if size > MAX_SIZE:
         raise InputError(f"the models hold {size:,} numbers, but one pass takes at most {MAX_SIZE:,}")
-    scorers = [_scorer(model) for model in models]
+    if stand_ins is None:
+        outcome, scorers = OUTCOME, [_scorer(model) for model in models]
+    else:
+        outcome, scorers = VARIANTS_OUTCOME, [_variant_scorer(model, np.array(stand_ins)) for model in models]
 
-    @F.arrow_udf(from_arrow_type(OUTCOME))
+    @F.arrow_udf(from_arrow_type(outcome))
     def score(positions: pa.Array, vectors: pa.Array) -> pa.Array:
         order = np.argsort(positions.to_numpy(), kind="stable")
         asked_for, starts = np.unique(positions.to_numpy()[order], return_index=True)
         outcomes = []
         for position, rows in zip(asked_for, np.split(order, starts[1:]), strict=True):
             fields = scorers[position - 1](_as_matrix(vectors.take(rows))) if position else {}
-            outcomes.append(_as_outcomes(fields, len(rows)))
+            outcomes.append(_as_outcomes(fields, len(rows), outcome))
         return pa.concat_arrays(outcomes).take(np.argsort(order, kind="stable"))
 
     return score(position, features)
@@ -76,9 +88,9 @@ def sparse_outcome(model: Model, known: Sequence[int]) -> Column:
     return score("features", "feature_values")
 
 
-def _as_outcomes(fields: dict, n_rows: int) -> pa.StructArray:
-    columns = [fields.get(field.name, pa.nulls(n_rows, field.type)) for field in OUTCOME]
-    return pa.StructArray.from_arrays(columns, type=OUTCOME)
+def _as_outcomes(fields: dict, n_rows: int, outcome: pa.StructType = OUTCOME) -> pa.StructArray:
+    columns = [fields.get(field.name, pa.nulls(n_rows, field.type)) for field in outcome]
+    return pa.StructArray.from_arrays(columns, type=outcome)
 
 
 def _cutoff(model: Model) -> float | None:
@@ -102,6 +114,25 @@ class _TreeArrays(NamedTuple):
             at = self.children[2 * at + (cells[starts + self.features[at]] > self.thresholds[at])]
         return at
 
+    def variant_leaves(self, variants: np.ndarray, stand_ins: np.ndarray) -> np.ndarray:
+        """The ``leaves`` of ``_variants``. One ends where its line does, unless its stand-in turns off that path."""
+        n_variants = len(stand_ins) + 1
+        originals = np.arange(0, len(variants), n_variants)
+        cells, starts = variants.ravel(), originals * len(stand_ins)
+        at, turns_off = np.zeros(len(originals), dtype=np.intp), np.zeros(len(variants), dtype=bool)
+        for _ in range(self.depth):
+            features, thresholds = self.features[at], self.thresholds[at]
+            goes_right = cells[starts + features] > thresholds
+            turns_off[originals + 1 + features] |= goes_right != (stand_ins[features] > thresholds)
+            at = self.children[2 * at + goes_right]
+        leaves, others = at.repeat(n_variants), np.flatnonzero(turns_off)
+        leaves[others] = self.leaves(variants.take(others, axis=0))
+        return leaves
+
+
+# From a tree and a matrix with a line per row to the position of each line's leaf.
+Walk = Callable[[_TreeArrays, np.ndarray], np.ndarray]
+
 
 def _tree_arrays(model: Model, tree: Tree) -> _TreeArrays:
     children = [(at, at) if node.is_leaf else (node.left_node, node.right_node) for at, node in enumerate(tree.nodes)]
@@ -110,18 +141,39 @@ def _tree_arrays(model: Model, tree: Tree) -> _TreeArrays:
     return _TreeArrays(tree.depth, features, thresholds, np.ravel(children), model.leaf_scores(tree))
 
 
-def _scorer(model: Model) -> Scorer:
+def _scorer(model: Model, walk: Walk = _TreeArrays.leaves) -> Scorer:
     labels = np.array(model.labels)
     if model.trees:
-        return partial(_score_trees, [_tree_arrays(model, tree) for tree in model.trees], model.n_votes, labels)
+        return partial(_score_trees, [_tree_arrays(model, tree) for tree in model.trees], walk, model.n_votes, labels)
     return partial(_score_sums, *model.linear_form(), model.reads_presence, _cutoff(model), labels)
 
 
-def _score_trees(trees: Sequence[_TreeArrays], n_votes: int, labels: np.ndarray, lines: np.ndarray) -> dict:
-    first_leaves = trees[0].leaves(lines)
+def _variant_scorer(model: Model, stand_ins: np.ndarray) -> Scorer:
+    scorer = _scorer(model, partial(_TreeArrays.variant_leaves, stand_ins=stand_ins))
+    return partial(_score_variants, scorer, stand_ins)
+
+
+def _score_variants(scorer: Scorer, stand_ins: np.ndarray, lines: np.ndarray) -> dict:
+    n_variants = len(stand_ins) + 1
+    step = max(1, MAX_VARIANTS // n_variants)
+    parts = (_variants(lines[start : start + step], stand_ins) for start in range(0, len(lines), step))
+    predictions = np.concatenate([scorer(part)["prediction"] for part in parts])
+    return {"predictions": pa.ListArray.from_arrays(np.arange(len(lines) + 1) * n_variants, predictions)}
+
+
+def _variants(lines: np.ndarray, stand_ins: np.ndarray) -> np.ndarray:
+    """Each line, followed by a copy per feature in which that feature has its stand-in."""
+    features = np.arange(len(stand_ins))
+    variants = lines[:, np.newaxis].repeat(len(features) + 1, axis=1)
+    variants[:, features + 1, features] = stand_ins
+    return variants.reshape(-1, len(features))
+
+
+def _score_trees(trees: Sequence[_TreeArrays], walk: Walk, n_votes: int, labels: np.ndarray, lines: np.ndarray) -> dict:
+    first_leaves = walk(trees[0], lines)
     scores = trees[0].scores.take(first_leaves, axis=0)
     for tree in trees[1:]:
-        scores += tree.scores.take(tree.leaves(lines), axis=0)
+        scores += tree.scores.take(walk(tree, lines), axis=0)
     scores /= n_votes
     outcome = _classify(labels, scores.argmax(axis=1), scores) if len(labels) else {"prediction": scores[:, 0]}
     return outcome | {"leaf": first_leaves.astype(np.int32)}

@@ -6,14 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from featurelab.frames import aggregate, compute_once
-from featurelab.functions.sql import constants, for_each
+from featurelab.frames import aggregate
+from featurelab.functions.formulas import can_express
 from featurelab.models.model import Model
 from featurelab.operators.binning import feature_cells
 from featurelab.operators.evaluation import error_of
-from featurelab.operators.scoring import score_with_each
-
-UNCHANGED = -1
+from featurelab.operators.scoring import UNCHANGED, list_variants, score_with_each
 
 
 def feature_importance(examples: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -24,13 +22,14 @@ def feature_importance(examples: DataFrame, models: Sequence[Model]) -> DataFram
     """
     mean = "IF(min(value) = max(value), min(value), avg(value))"
     means = [value for _, value in sorted(aggregate(feature_cells(examples), ["feature"], mean=mean).collect())]
-    variants = examples.selectExpr(
-        "label", "features AS original", f"explode(sequence({UNCHANGED}, {len(means) - 1})) AS feature"
-    ).selectExpr("*", f"get({constants(means, 'DOUBLE')}, feature) AS mean")
-    features = for_each(range(len(means)), lambda feature: f"IF(feature = {feature}, mean, get(original, {feature}))")
-    variants = compute_once(variants, features=f"CAST({features} AS ARRAY<DOUBLE>)").drop("original", "mean")
+    lines = examples.select("label", "features")
+    if all(map(can_express, models)):
+        # Formulas run in the JVM, where they can share the variants. Other models are sent only the lines.
+        scored = score_with_each(list_variants(lines, means), models)
+    else:
+        scored = score_with_each(lines, models, stand_ins=means)
     keys = ["model_id", "feature"]
-    errors = aggregate(score_with_each(variants, models), keys, n_lines="count(*)", error=error_of(models))
+    errors = aggregate(scored, keys, n_lines="count(*)", error=error_of(models))
     base = f"max(IF(feature = {UNCHANGED}, error, NULL)) OVER (PARTITION BY model_id) AS base_error"
     compared = errors.selectExpr(*keys, "n_lines", base, "error AS replaced_error").where(f"feature != {UNCHANGED}")
     rated = compared.selectExpr("*", "round(replaced_error - base_error, 9) AS importance")

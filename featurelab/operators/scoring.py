@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.frames import unpack
+from featurelab.frames import compute_once, unpack
 from featurelab.functions import formulas
 from featurelab.functions.batch_scoring import OUTCOME, batch_outcome
-from featurelab.functions.sql import constants, is_in
+from featurelab.functions.sql import constants, for_each, is_in
 from featurelab.models.model import Model
 
 SCORED = "scored"
@@ -20,8 +20,11 @@ INVALID_LINE, NO_MODEL, NEGATIVE_FEATURE = UNSCORED = "invalid_line", "no_model"
 IS_SCORED = f"status = '{SCORED}'"
 HAS_NEGATIVE_FEATURE = "(array_min(features) < 0)"
 
+# In place of a replaced feature: the row as it is.
+UNCHANGED = -1
 
-def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+
+def score_requested(rows: DataFrame, models: Sequence[Model], stand_ins: Sequence[float] | None = None) -> DataFrame:
     """Score each row with the model that its ``model_id`` names. Null ``features`` mark an invalid line.
 
     Every row is kept and gets:
@@ -33,30 +36,45 @@ def score_requested(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
       the lowest class index;
     - ``probability``: a classifier's probabilities, in ascending order of the labels.
 
+    With ``stand_ins``, a value for each feature, a row is scored ``UNCHANGED`` and with each ``feature`` in turn set to
+    its stand-in. Each of these variants is a row with a ``status`` and a ``prediction``, but without ``features``.
+
     How a model is computed follows from its kind alone, so its scores never depend on which others are in the pass.
     """
     routed = rows.selectExpr("*", f"{_status(models)} AS status")
     sums = [model for model in models if formulas.can_express(model)]
     others = [model for model in models if not formulas.can_express(model)]
+    if stand_ins is not None:
+        return _score_variants(routed, sums, others, stand_ins)
     if not others:
         return _apply_formulas(routed, sums)
-    position = F.expr(f"IF({IS_SCORED}, array_position({_ids(others)}, model_id), 0)")
-    outcome = batch_outcome(others, position, F.col("features"))
+    outcome = batch_outcome(others, _position(others, IS_SCORED), F.col("features"))
     if not sums:
         return unpack(routed, outcome)
     both = _apply_formulas(unpack(routed, F.struct(outcome.alias("in_batch"))), sums)
     return both.withColumns({name: F.coalesce(name, f"in_batch.{name}") for name in OUTCOME.names}).drop("in_batch")
 
 
-def offer_to_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+def offer_to_each(rows: DataFrame, models: Sequence[Model], stand_ins: Sequence[float] | None = None) -> DataFrame:
     """Like ``score_requested``, with one copy of each valid row per model. An invalid row stays one, of no model."""
     offers = f"explode_outer(IF(features IS NULL, NULL, {_ids(models)})) AS model_id"
-    return score_requested(rows.drop("model_id").selectExpr("*", offers), models)
+    return score_requested(rows.drop("model_id").selectExpr("*", offers), models, stand_ins)
 
 
-def score_with_each(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """One row for each model and each row that it can score."""
-    return offer_to_each(rows, models).where(IS_SCORED)
+def score_with_each(rows: DataFrame, models: Sequence[Model], stand_ins: Sequence[float] | None = None) -> DataFrame:
+    """One row for each model and each row that it can score, or with ``stand_ins`` for each variant of that row."""
+    return offer_to_each(rows, models, stand_ins).where(IS_SCORED)
+
+
+def list_variants(rows: DataFrame, stand_ins: Sequence[float], is_needed: str = "true") -> DataFrame:
+    """Each row ``UNCHANGED`` and with each ``feature`` in turn set to its stand-in.
+
+    A variant's ``features`` are null unless it meets the condition ``is_needed``.
+    """
+    originals, values = rows.withColumnRenamed("features", "original"), constants(stand_ins, "DOUBLE")
+    variants = originals.selectExpr("*", f"explode(sequence({UNCHANGED}, {len(stand_ins) - 1})) AS feature")
+    features = for_each(range(len(stand_ins)), lambda i: f"IF(feature = {i}, get({values}, {i}), get(original, {i}))")
+    return variants.selectExpr("* EXCEPT (original)", f"IF({is_needed}, {features}, NULL)::ARRAY<DOUBLE> AS features")
 
 
 def prediction_of(model: Model) -> Column:
@@ -74,6 +92,10 @@ def _ids(models: Sequence[Model]) -> str:
     return constants((model.model_id for model in models), "BIGINT")
 
 
+def _position(models: Sequence[Model], is_due: str) -> Column:
+    return F.expr(f"IF({is_due}, array_position({_ids(models)}, model_id), 0)")
+
+
 def _by_model(models: Sequence[Model], model_id: str, formula: Callable[[Model], object], sql_type: str) -> str:
     """Choose among the models' formulas by ``model_id``; null if it is none of theirs."""
     ids_by_formula: dict[object, list[int]] = {}
@@ -83,16 +105,39 @@ def _by_model(models: Sequence[Model], model_id: str, formula: Callable[[Model],
     return f"CASE {branches} END" if models else f"CAST(NULL AS {sql_type})"
 
 
+def _takes_counts(models: Sequence[Model]) -> str:
+    return is_in("model_id", (model.model_id for model in models if model.takes_counts))
+
+
 def _status(models: Sequence[Model]) -> str:
     width = _by_model(models, "model_id", lambda model: model.n_features, "INT")
-    takes_counts = is_in("model_id", (model.model_id for model in models if model.takes_counts))
     return f"""
         CASE WHEN features IS NULL OR size(features) != {width} THEN '{INVALID_LINE}'
              WHEN {width} IS NULL THEN '{NO_MODEL}'
-             WHEN {takes_counts} AND {HAS_NEGATIVE_FEATURE} THEN '{NEGATIVE_FEATURE}'
+             WHEN {_takes_counts(models)} AND {HAS_NEGATIVE_FEATURE} THEN '{NEGATIVE_FEATURE}'
              ELSE '{SCORED}' END"""
 
 
+def _score_variants(routed: DataFrame, sums: list[Model], others: list[Model], stand_ins: Sequence[float]) -> DataFrame:
+    """Score a row's variants in one trip to Python, and only then make them rows.
+
+    A variant's features are spelled out only for a formula, or where a negative one could change its status.
+    """
+    is_due = f"status IN ('{SCORED}', '{NEGATIVE_FEATURE}')"
+    in_batch = F.lit(None).cast("array<double>")
+    if others:
+        in_batch = batch_outcome(others, _position(others, is_due), F.col("features"), stand_ins)["predictions"]
+    is_sum = is_in("model_id", (model.model_id for model in sums))
+    turns_negative = is_in("feature", (feature for feature, value in enumerate(stand_ins) if value < 0))
+    in_doubt = f"{_takes_counts(others)} AND ({turns_negative} OR NOT {IS_SCORED}) AND {is_due}"
+    variants = list_variants(routed.withColumn("in_batch", in_batch), stand_ins, f"{is_sum} OR {in_doubt}")
+    # This also keeps features and formulas in separate methods, each short enough for the JVM to compile it.
+    checked = compute_once(variants, own_status=f"IF({in_doubt}, {_status(others)}, status)")
+    scored = _apply_formulas(checked.withColumn("status", F.col("own_status")), sums)
+    prediction = F.expr(f"coalesce(prediction, IF({IS_SCORED}, get(in_batch, feature + 1), NULL)) AS prediction")
+    return scored.select(*routed.drop("features").columns, "feature", prediction)
+
+
 def _apply_formulas(routed: DataFrame, models: Sequence[Model]) -> DataFrame:
     classifiers = [model for model in models if model.is_classifier]
     margin = partial(formulas.margin, as_loop=sum(model.n_features for model in models) > formulas.MAX_COEFFICIENTS)
