@@ -132,23 +132,40 @@ def _read(spark: SparkSession, urls: Iterable[str]) -> DataFrame:
     return _located(spark.read.schema(INPUT_SCHEMA).parquet(*patterns))
 
 
+def _place() -> Column:
+    return F.xxhash64("file", "row")
+
+
+def _suspects(arrivals: DataFrame, hits: DataFrame, n_hits: int) -> DataFrame:
+    """The arrivals whose digest repeats. Each is told whether it ``is_first``, so no text has to move to find that out.
+
+    The broadcast is kept small by a short key in place of the digest, provided that it tells the hits apart. Another
+    digest may pass for a hit that way, but it will find no first text to be compared with.
+    """
+    arrivals, short_key = arrivals.withColumn("place", _place()), F.xxhash64("digest").alias("key")
+    firsts = hits.select("digest", "n_seen", _place().alias("first_place"))
+    if n_hits <= MAX_BROADCAST_ROWS and hits.select(short_key).distinct().count() == n_hits:
+        found = arrivals.select("*", short_key).join(F.broadcast(firsts.select("*", short_key).drop("digest")), "key")
+    else:
+        found = join_salted(arrivals, firsts, "digest", count="n_seen", spread="place")
+    return found.selectExpr("doc_id", "digest", "text", "place", "n_seen", "place = first_place AS is_first")
+
+
 def _ledger_rows(updates: DataFrame, digest: Digest, stage: Stage) -> DataFrame:
     """The rows of one batch, given the entries of the state that it changed. Only repeated digests need their texts."""
-    spark = updates.sparkSession
+    spark, as_first = updates.sparkSession, ("doc_id", "digest", "string(NULL) AS variant")
     entries = updates.where("digest IS NOT NULL").select("digest", "n_seen", "first.*")
-    singles = entries.where("n_seen = 1").selectExpr("doc_id", "digest", "string(NULL) AS variant")
+    singles = entries.where("n_seen = 1").selectExpr(*as_first)
     hits = stage(entries.where("n_seen > 1").select("digest", "n_seen", "file", "row"))
     if not (n_hits := hits.count()):
         return singles
     new_files = _files(updates.where("digest IS NULL"))
-    arrivals = _digested(_read(spark, new_files), digest).withColumn("place", F.xxhash64("file", "row"))
-    if n_hits <= MAX_BROADCAST_ROWS:
-        suspects = stage(arrivals.join(F.broadcast(hits), "digest", "left_semi"))
-    else:
-        suspects = stage(join_salted(arrivals, hits, "digest", count="n_seen", spread="place", how="left_semi"))
-    holders = suspects.select("file", "row", "text")
+    suspects = stage(_suspects(_digested(_read(spark, new_files), digest), hits, n_hits))
+    new_firsts, repeats = suspects.where("is_first"), suspects.where("NOT is_first").drop("n_seen")
+    firsts = new_firsts.selectExpr("digest", "n_seen", "text AS original")
     if old_files := _files(hits) - new_files:
-        holders = holders.unionByName(_read(spark, old_files).drop("doc_id"))
-    firsts = stage(hits.join(holders, ["file", "row"]).select("digest", "n_seen", normalised("text").alias("original")))
-    compared = join_salted(suspects, firsts, "digest", count="n_seen", spread="place")
-    return singles.unionByName(compared.selectExpr("doc_id", "digest", "nullif(text, original) AS variant"))
+        old_firsts = hits.join(_read(spark, old_files), ["file", "row"])
+        firsts = firsts.unionByName(stage(old_firsts.select("digest", "n_seen", normalised("text").alias("original"))))
+    compared = join_salted(repeats, firsts, "digest", count="n_seen", spread="place")
+    checked = compared.selectExpr("doc_id", "digest", "nullif(text, original) AS variant")
+    return singles.unionByName(new_firsts.selectExpr(*as_first)).unionByName(checked)

@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from featurelab.frames import settings
 from featurelab.llm.exact_copies import STATE_STORE, drop_exact_copies, read_copies, track_copies
 from featurelab.sources import storage
-from tests.llm.corpus import ODD_ROWS, documents, in_any_order
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, random_words
 
 EARLY = [(50, "one two"), (51, "one\ttwo"), (52, "One two"), (53, " one two"), (54, "alone"), *ODD_ROWS]
 LATE = [(5, "one \r\n two"), (6, "\n\none two"), (7, "one two"), (8, "long " * 99_999), (9, "long\n" * 99_999)]
@@ -60,5 +61,41 @@ def test_filter_keeps_one_whole_row_of_each_text_also_with_too_many_hits_to_broa
     assert kept.columns == docs.columns
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_the_text_of_a_copy_is_shuffled_only_once(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "copies")
+    rows = [(doc_id, " ".join(random_words(doc_id % 20, 10_000, 10**12))) for doc_id in range(40)]
+    documents(spark, rows).write.parquet(inbox)
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        track_copies(spark, inbox, folder)
+    assert tracked(spark, folder) == plain_copies(rows)
+    assert 0.5 < (shuffled_bytes(spark) - before) / sum(len(text) for _, text in rows) < 1.2
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_odd_rows_meet_first_texts_of_the_same_and_earlier_batches(spark, tmp_path, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("featurelab.llm.exact_copies.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "copies")
+    for arrived in (EARLY * 2, LATE + ODD_ROWS):
+        documents(spark, arrived).write.mode("append").parquet(inbox)
+        track_copies(spark, inbox, folder)
+    assert tracked(spark, folder) == plain_copies(EARLY * 2 + LATE + ODD_ROWS)
+
+
+@pytest.mark.parametrize("texts", ["aab", "aabbc"])
+def test_digests_that_share_their_short_key_stay_apart(spark, tmp_path, monkeypatch, texts):
+    inbox, folder, xxhash64 = str(tmp_path / "inbox"), str(tmp_path / "copies"), F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *names: F.length("digest") if names == ("digest",) else xxhash64(*names))
+    documents(spark, list(enumerate(texts))).write.parquet(inbox)
+    track_copies(spark, inbox, folder)
+    assert tracked(spark, folder) == plain_copies(enumerate(texts))
+
+
 def test_empty_table(spark):
     assert drop_exact_copies(documents(spark, [])).collect() == []
